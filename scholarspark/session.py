@@ -1,0 +1,34 @@
+"""Session defaults and a helper for running independent Spark actions side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join partition even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Read the last of two JSON members with one name instead of rejecting the record.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def create_session(app_name: str = "scholarspark", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings; master and sizes come from ``settings`` or spark-submit."""
+    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent actions at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. All actions end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,103 @@
+"""Small file operations on whatever file system a path names: local, HDFS or an object store."""
+
+import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    return posixpath.join(str(folder), *names)
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:16]}"
+
+
+class Files:
+    """The session's Hadoop file systems, for folder listings, renames and control files."""
+
+    def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location
+
+    def absolute(self, path: str) -> str:
+        """The path in a form that does not depend on the working directory."""
+        system, location = self._locate(path)
+        return path if location.isAbsolute() else system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones. A missing folder has none."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        found = (status.getPath().getName() for status in system.listStatus(location))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def make_folder(self, folder: str) -> None:
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder into an existing folder. The target must not exist yet."""
+        system, destination = self._locate(target)
+        if system.exists(destination):
+            raise FileExistsError(target)
+        if not system.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, own_path: str) -> None:
+        """Delete a temporary file or folder. Callers pass only names that they have just made up."""
+        system, location = self._locate(own_path)
+        system.delete(location, True)
+
+    def read_text(self, path: str) -> str:
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a UTF-8 file that appears whole or not at all. The file must not exist yet."""
+        draft = self._write_draft(path, text)
+        try:
+            self.move(draft, path)
+        except OSError:
+            self.remove(draft)
+            raise
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a UTF-8 file new content in one step, so that readers see the old text or the new."""
+        draft = self._write_draft(path, text)
+        system, location = self._locate(path)
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
+        context.rename(self._path(draft), location, options)
+
+    def _write_draft(self, path: str, text: str) -> str:
+        draft = join(posixpath.dirname(path), unique_name("_draft"))
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        return draft

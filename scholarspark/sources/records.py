@@ -1,0 +1,29 @@
+"""Control values, such as a run's counts or a mark, on their way between Python and Spark.
+
+Both directions go through Arrow: instants keep their zone and no Python worker is started.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
+    """A few records as a DataFrame. Missing members are null; members outside the schema are ignored."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
+def only_record(summary: DataFrame) -> dict[str, Any]:
+    """The values of a DataFrame that has exactly one row."""
+    [record] = summary.toArrow().to_pylist()
+    return record
+
+
+def utc_text(moment: datetime | None) -> str | None:
+    """An instant as UTC ISO text, the form in which marks are stored and reported."""
+    return moment and moment.astimezone(UTC).isoformat().replace("+00:00", "Z")

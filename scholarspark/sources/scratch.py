@@ -1,0 +1,49 @@
+"""Working folders below ``spark.checkpoint.dir``, which every executor can reach and none takes down."""
+
+import tempfile
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scholarspark.sources.files import Files, join, unique_name
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="scholarspark-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a fresh folder in the shared checkpoint folder."""
+    return join(_shared_root(spark), "scholarspark", unique_name(label))
+
+
+class Scratch:
+    """Intermediate tables of one job. As a context manager it removes them when the job ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back, which cuts their lineage and tells Spark their size."""
+        path = join(self._folder, unique_name("table"))
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        Files(self._spark).remove(self._folder)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows that a returned DataFrame will still read, so they outlive the call."""
+    return Scratch(rows.sparkSession, label).store(rows)
