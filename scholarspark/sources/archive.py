@@ -62,19 +62,19 @@ class Archive:
         ``line_order`` sorts the lines of a batch as they were delivered. It is made of a line's file,
         split and place in the scan, so it costs no shuffle and a retried task repeats it exactly.
         """
-        if batch_id is None:
-            self._files.make_folder(self.root)
+        if batch_id is None and self.batch_ids():
             lines = self._spark.read.schema("payload string, batch_id string").text(self.root)
+            # Spark reads an empty partition value back as null.
+            batch = F.coalesce("batch_id", F.lit(""))
         else:
-            lines = self._spark.read.schema("payload string").text(self.batch_path(batch_id))
-            lines = lines.select("payload", "_metadata", F.lit(batch_id).alias("batch_id"))
+            folders = [] if batch_id is None else [self.batch_path(batch_id)]
+            lines = self._spark.read.schema("payload string").text(folders)
+            batch = F.lit(batch_id).cast("string")
         line_order = F.struct(
             F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int").alias("part"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
         )
-        # Spark reads an empty partition value back as null.
-        batch = F.coalesce("batch_id", F.lit(""))
         return lines.select(batch.alias("batch_id"), line_order.alias("line_order"), "payload")
 
     @contextmanager
