@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Variant types of a JSON integer: 64 bits, or a decimal too long for that.
-_INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
+# Variant types of a JSON string or integer; an integer too long for 64 bits is a decimal.
+_STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def _path(steps: tuple[str | int, ...]) -> str:
@@ -16,8 +16,8 @@ def member(value: Column, *steps: str | int, as_type: str = "variant") -> Column
     return F.try_variant_get(value, _path(steps), as_type)
 
 
-def is_object(value: Column, *steps: str | int) -> Column:
-    return member(value, *steps, as_type="struct<>").isNotNull()
+def is_object(value: Column) -> Column:
+    return member(value, as_type="struct<>").isNotNull()
 
 
 def elements(value: Column, *steps: str | int) -> Column:
@@ -25,23 +25,20 @@ def elements(value: Column, *steps: str | int) -> Column:
     return F.coalesce(member(value, *steps, as_type="array<variant>"), F.array())
 
 
-def string(value: Column, *steps: str | int) -> Column:
+def string(value: Column) -> Column:
     """A JSON string unchanged; null for every other type."""
-    kind = F.schema_of_variant(member(value, *steps))
-    return F.when(kind == "STRING", member(value, *steps, as_type="string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def string_or_digits(value: Column, *steps: str | int) -> Column:
+def string_or_digits(value: Column) -> Column:
     """A JSON string unchanged, or the digits of a JSON integer; null for every other type."""
-    kind = F.schema_of_variant(member(value, *steps))
-    return F.when((kind == "STRING") | kind.rlike(_INTEGER_TYPE), member(value, *steps, as_type="string"))
+    return F.when(F.schema_of_variant(value).rlike(_STRING_OR_INTEGER), value.cast("string"))
 
 
-def integer(value: Column, *steps: str | int) -> Column:
+def integer(value: Column) -> Column:
     """A JSON number cut toward zero, or a string of digits with an optional sign; otherwise null."""
-    whole = member(value, *steps, as_type="string").rlike(r"\A[+-]?[0-9]+\z")
-    fractional = F.schema_of_variant(member(value, *steps)).rlike("^(DECIMAL|DOUBLE)")
-    return F.when(whole | fractional, member(value, *steps, as_type="bigint"))
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number | value.cast("string").rlike(r"\A[+-]?[0-9]+\z"), value.try_cast("bigint"))
 
 
 def type_name(value: Column) -> Column:

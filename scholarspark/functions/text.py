@@ -48,7 +48,9 @@ def decode_entities_in_list(texts: Column) -> Column:
 
 def strip_tags(text: Column) -> Column:
     """Turn each run of tags and white space into one space, trim, and turn empty text into null."""
-    return blank_to_null(F.regexp_replace(text, f"(?:{_TAG}|{_SPACE})++", " "))
+    # Most text is tidy ASCII, for which this test is several times cheaper than the replacement.
+    untidy = text.contains("<") | text.contains("  ") | text.rlike("[^ -~]")
+    return blank_to_null(F.when(untidy, F.regexp_replace(text, f"(?:{_TAG}|{_SPACE})++", " ")).otherwise(text))
 
 
 def plain_text(text: Column) -> Column:

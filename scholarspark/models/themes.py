@@ -1,21 +1,139 @@
 """Discover themes in titles without a dictionary.
 
-A title is too short to mix themes, so each gets exactly one: titles become unit TF-IDF vectors, which
-k-means clusters. A theme is described by the heaviest words of its centre.
+Titles are too short for models that learn from each document's own word counts. This one learns from
+how often words occur near each other in all titles together, and factorizes those associations into
+non-negative themes (Yan, Guo, Liu, Cheng and Wang, SDM 2013). Spark counts words, counts their
+neighbours, and assigns the titles. The factorization sees only a matrix whose size the vocabulary fixes.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from scholarspark import schemas
 from scholarspark.functions.text import words
+from scholarspark.operators.frames import join_summary
 from scholarspark.operators.gold import publication_month
+from scholarspark.schemas import INT, TEXT, struct
 from scholarspark.sources.records import from_records
 
+NO_THEME = 0
+
+# Words count as neighbours at these distances. Adjacent words are left out: they mostly form fixed
+# phrases, which would each become a theme of their own.
+_NEAREST, _FARTHEST = 2, 8
+# Added to observed and expected counts, so that a few chance meetings of rare words mean nothing.
+_SMOOTHING = 3
+_FACTORIZATION_STEPS = 200
+
+
+@dataclass(frozen=True)
+class Themes:
+    """``weights`` has a row per word of ``vocabulary`` and a column per theme; themes count from 1."""
+
+    vocabulary: list[str]
+    weights: np.ndarray
+
+    def top_words(self, count: int = 8) -> dict[int, list[str]]:
+        return {
+            theme_id: [self.vocabulary[row] for row in np.argsort(-column, kind="stable")[:count] if column[row] > 0]
+            for theme_id, column in enumerate(self.weights.T, start=1)
+        }
+
+    def assign(self, works: DataFrame) -> DataFrame:
+        """Add ``theme_id``: the theme in which the title's words weigh most, or ``NO_THEME`` if none does."""
+        vocabulary = self.vocabulary
+        weights = np.pad(self.weights, ((0, 1), (1, 0)))
+
+        @F.arrow_udf(INT)
+        def heaviest_theme(terms: pa.Array) -> pa.Array:
+            flat = terms.flatten()
+            rows = pc.index_in(flat, pa.array(vocabulary, flat.type)).fill_null(len(vocabulary)).to_numpy()
+            titles = pc.list_parent_indices(terms).to_numpy()
+            scores = [np.bincount(titles, theme[rows], len(terms)) for theme in weights.T]
+            return pa.array(np.argmax(scores, axis=0), pa.int32())
+
+        return _with_terms(works).select(*works.columns, heaviest_theme("terms").alias("theme_id"))
+
+
+def learn_themes(works: DataFrame, themes: int = 16, vocabulary_size: int = 3_000, min_titles: int = 5) -> Themes:
+    """Learn themes from all titles, over the ``vocabulary_size`` most frequent words. The result is repeatable."""
+    titles = _with_terms(works).select("terms")
+    frequent = (
+        titles.select(F.explode_outer("terms").alias("word"))
+        .groupBy("word")
+        .agg(F.count("word").alias("titles"))
+        .where(F.col("titles") >= min_titles)
+        .orderBy(F.desc("titles"), "word")
+    )
+    vocabulary = [row.word for row in frequent.take(vocabulary_size)]
+    return Themes(vocabulary, _factorize(_associations(_neighbour_counts(titles, vocabulary)), themes))
+
+
+def theme_trends(works: DataFrame, model: Themes) -> DataFrame:
+    """Per theme and month: its ``theme_words``, its papers and their share of all the month's papers."""
+    entries = [{"theme_id": theme_id, "theme_words": found} for theme_id, found in model.top_words().items()]
+    described = from_records(works.sparkSession, entries, struct(theme_id=INT, theme_words=ArrayType(TEXT)))
+    counts = model.assign(works).groupBy("theme_id", publication_month()).agg(F.count("*").alias("paper_count"))
+    months = works.groupBy(publication_month()).agg(F.count("*").alias("month_papers"))
+    return (
+        join_summary(counts, months, ["publication_month"])
+        .join(described, "theme_id", "left")
+        .select(
+            "theme_id",
+            F.coalesce("theme_words", F.array()).alias("theme_words"),
+            "publication_month",
+            "paper_count",
+            (F.col("paper_count") / F.col("month_papers")).alias("paper_share"),
+        )
+    )
+
+
+def _with_terms(works: DataFrame) -> DataFrame:
+    """Add ``terms``: the title's distinct words in order, without stop words, numbers and single letters."""
+    telling = F.filter(F.array_distinct(words("title")), lambda word: ~word.rlike(r"\A(\p{Nd}+|[a-z])\z"))
+    remover = StopWordsRemover(inputCol="title_words", outputCol="terms", caseSensitive=True)
+    return remover.transform(works.withColumn("title_words", telling))
+
+
+def _neighbour_counts(titles: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often each two vocabulary words are neighbours. The work is linear in the length of a title."""
+    entries = [{"word": word, "id": place} for place, word in enumerate(vocabulary)]
+    ids = F.broadcast(from_records(titles.sparkSession, entries, struct(word=TEXT, id=INT)))
+    following = F.slice("terms", F.col("place") + 1 + _NEAREST, _FARTHEST - _NEAREST + 1)
+    cells = (
+        titles.select("terms", F.posexplode_outer("terms").alias("place", "word"))
+        .join(ids.toDF("word", "row"), "word")
+        .select("row", F.explode(following).alias("word"))
+        .join(ids.toDF("word", "column"), "word")
+        .groupBy("row", "column")
+        .count()
+        .toArrow()
+    )
+    counts = np.zeros((len(vocabulary), len(vocabulary)))
+    counts[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["count"].to_numpy()
+    return counts + counts.T
+
+
+def _associations(counts: np.ndarray) -> np.ndarray:
+    """Positive pointwise mutual information: how far two words meet more often than by chance."""
+    totals = counts.sum(axis=0)
+    expected = np.outer(totals, totals) / max(totals.sum(), 1)
+    return np.log((counts + _SMOOTHING) / (expected + _SMOOTHING)).clip(min=0)
+
 
-def theme_trends(works: DataFrame) -> DataFrame:
-    raise NotImplementedError
+def _factorize(associations: np.ndarray, themes: int) -> np.ndarray:
+    """Non-negative ``W`` with ``W @ W.T`` near the associations, starting from their leading eigenvectors."""
+    strengths, directions = np.linalg.eigh(associations)
+    leading = [place for place in np.argsort(-strengths)[:themes] if strengths[place] > 1e-9]
+    start = directions[:, leading] * np.sqrt(strengths[leading])
+    heavier_side = np.where((start * np.abs(start)).sum(axis=0) < 0, -1, 1)
+    weights = (start * heavier_side).clip(min=0) + 0.01
+    for _ in range(_FACTORIZATION_STEPS):
+        weights *= 0.5 + 0.5 * (associations @ weights) / (weights @ (weights.T @ weights) + 1e-12)
+    return weights.round(6)

@@ -27,7 +27,7 @@ class Scope:
 
 def typed_items(lines: DataFrame) -> DataFrame:
     """The lines with the members that can be read, and filtered on, without cleaning any text."""
-    return flatten.with_typed_fields(flatten.with_publication_date(flatten.parse_objects(lines)))
+    return flatten.with_typed_fields(flatten.with_publication_date(flatten.parse_items(lines)))
 
 
 def _published_between(first: Column, last: Column) -> Column:

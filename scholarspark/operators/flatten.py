@@ -1,10 +1,14 @@
 """Flatten raw JSON work items into the Bronze columns.
 
 Each step adds columns to the lines and drops none, so no line is lost and nothing is shuffled. The
-text is parsed once, into the variant column ``item``. A bad value gives null or 0 in its own column
-and never fails a batch; validation later decides what that means for the work.
+text is parsed once, into the struct ``item`` with a variant per member. A bad value gives null or 0 in
+its own column and never fails a batch; validation later decides what that means for the work.
+
+The larger expressions are cached, because a stream would otherwise rebuild them for every portion.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,24 @@ from scholarspark.functions.times import date_from_parts, parse_instant
 from scholarspark.operators.frames import computed_once
 from scholarspark.schemas import KEY
 
+# The members of a work item that the warehouse asks the source for.
+REQUESTED_MEMBERS = (
+    "DOI",
+    "title",
+    "container-title",
+    "publisher",
+    "type",
+    "published",
+    "published-print",
+    "published-online",
+    "indexed",
+    "is-referenced-by-count",
+    "references-count",
+    "subject",
+    "author",
+    "URL",
+)
+
 # The members that can hold a publication date, in order of preference.
 DATE_MEMBERS = ("published-print", "published-online", "published")
 
@@ -22,27 +44,38 @@ DATE_MEMBERS = ("published-print", "published-online", "published")
 FALLBACK_KEY_PREFIX = "missing-doi-"
 FALLBACK_KEY_DIGITS = 24
 
-_END_MARK = "end of the JSON text"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
-def parse_objects(rows: DataFrame, source: str = "payload", target: str = "item") -> DataFrame:
-    """Add ``target``: the text in ``source`` as a variant, or null unless it is exactly one JSON object.
+def parse_objects(rows: DataFrame, source: Column, shape: str, target: str = "item") -> DataFrame:
+    """Add ``target``: the text as a struct or map of variants, or null unless it is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value, so two records glued together would pass
-    as one. Parsing the text inside a list shows whether the end really comes next.
+    as one. Parsing the text inside an envelope shows whether its end really comes next.
     """
-    listed = F.col("_listed")
-    is_sound = js.is_object(listed, 0) & (js.member(listed, 1, as_type="string") == _END_MARK)
-    return (
-        rows.withColumn("_listed", F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END_MARK}"]'))))
-        .withColumn(target, computed_once(F.when(is_sound, js.member(listed, 0))))
-        .drop("_listed")
-    )
+    enveloped = F.concat(F.lit('{"values":['), source, F.lit('],"closed":true}'))
+    parsed = F.from_json(enveloped, f"values array<{shape}>, closed boolean, damaged string", _STRICT_JSON)
+    only_value = F.expr("IF(_json.closed AND _json.damaged IS NULL AND size(_json.values) = 1, _json.values[0], NULL)")
+    return rows.withColumn("_json", parsed).select(*rows.columns, computed_once(only_value).alias(target))
 
 
-def date_parts(member: str) -> Column:
-    """Year, month and day as the item's date member sends them, as a list of texts."""
-    return js.member(F.col("item"), member, "date-parts", 0, as_type="array<string>")
+def parse_items(rows: DataFrame, source: str = "payload") -> DataFrame:
+    """Add ``item``, the requested members of the work item in ``source``; others are skipped unread."""
+    members = ", ".join(f"`{name}`: variant" for name in REQUESTED_MEMBERS)
+    return parse_objects(rows, F.col(source), f"struct<{members}>")
+
+
+def item_member(name: str) -> Column:
+    return F.col(f"item.`{name}`")
+
+
+def date_parts(name: str) -> Column:
+    """Year, month and day as one of the item's date members sends them, as a list of texts."""
+    return js.member(item_member(name), "date-parts", 0, as_type="array<string>")
 
 
 def with_publication_date(items: DataFrame) -> DataFrame:
@@ -50,51 +83,75 @@ def with_publication_date(items: DataFrame) -> DataFrame:
 
     An impossible date gives null. It does not fall through to the next member, which would hide it.
     """
-    offers = [
-        F.when(F.size(date_parts(name)) > 0, F.struct(F.lit(name).alias("name"), date_parts(name).alias("parts")))
-        for name in DATE_MEMBERS
-    ]
-    chosen = F.col("_chosen")
-    dated = {"date_source": chosen["name"], "published_date": date_from_parts(chosen["parts"])}
-    return items.withColumn("_chosen", F.coalesce(*offers)).withColumns(dated).drop("_chosen")
+    return items.withColumn("_chosen", _first_dated_member()).withColumns(_date_columns()).drop("_chosen")
+
+
+@cache
+def _first_dated_member() -> Column:
+    def offer(name: str) -> Column:
+        parts = date_parts(name)
+        return F.when(F.size(parts) > 0, F.struct(F.lit(name).alias("name"), parts.alias("parts")))
+
+    return F.coalesce(*map(offer, DATE_MEMBERS))
+
+
+@cache
+def _date_columns() -> dict[str, Column]:
+    return {"date_source": F.col("_chosen.name"), "published_date": date_from_parts(F.col("_chosen.parts"))}
 
 
 def with_typed_fields(items: DataFrame) -> DataFrame:
     """Add the members that only need a type: work type, both counts, subjects, indexed time and address."""
-    item = F.col("item")
-    return items.withColumns(
-        {
-            "work_type": js.string(item, "type"),
-            "citation_count": F.coalesce(js.integer(item, "is-referenced-by-count"), F.lit(0)),
-            "reference_count": F.coalesce(js.integer(item, "references-count"), F.lit(0)),
-            "subjects": F.transform(js.elements(item, "subject"), lambda subject: js.string(subject)),
-            "indexed_at": parse_instant(js.member(item, "indexed", "date-time", as_type="string")),
-            "source_url": js.string(item, "URL"),
-        }
-    )
+    return items.withColumns(_typed_columns())
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {
+        "work_type": js.string(item_member("type")),
+        "citation_count": F.zeroifnull(js.integer(item_member("is-referenced-by-count"))),
+        "reference_count": F.zeroifnull(js.integer(item_member("references-count"))),
+        "subjects": F.transform(js.elements(item_member("subject")), js.string),
+        "indexed_at": parse_instant(js.member(item_member("indexed"), "date-time", as_type="string")),
+        "source_url": js.string(item_member("URL")),
+    }
+
+
+def with_first_values(items: DataFrame) -> DataFrame:
+    """Add ``first_title`` and ``first_venue`` as sent, stripped but still marked up."""
+    sent = _marked_up_columns()
+    return items.withColumns({f"first_{name}": text.strip_white_space(sent[name]) for name in ("title", "venue")})
 
 
 def with_clean_text(items: DataFrame) -> DataFrame:
     """Add ``title``, ``venue`` and ``publisher`` as plain text. Of a list only the first value counts."""
-    item = F.col("item")
-    return items.withColumns(
-        {
-            "title": text.plain_text(js.string_or_digits(item, "title", 0)),
-            "venue": text.plain_text(js.string_or_digits(item, "container-title", 0)),
-            "publisher": text.plain_text(js.string_or_digits(item, "publisher")),
-        }
-    )
+    return items.withColumns({name: text.plain_text(sent) for name, sent in _marked_up_columns().items()})
+
+
+@cache
+def _marked_up_columns() -> dict[str, Column]:
+    return {
+        "title": js.string_or_digits(js.member(item_member("title"), 0)),
+        "venue": js.string_or_digits(js.member(item_member("container-title"), 0)),
+        "publisher": js.string_or_digits(item_member("publisher")),
+    }
 
 
 def with_authors(items: DataFrame) -> DataFrame:
     """Add ``authors``: every entry in byline order, with plain-text names and the researcher id as sent."""
+    entries = js.member(item_member("author"), as_type="array<struct<given: variant, family: variant, ORCID: variant>>")
+    given, family, orcid = _sent_author_parts()
+    authors = F.arrays_zip(text.plain_texts(given).alias("given"), text.plain_texts(family).alias("family"), orcid)
+    return items.withColumn("_entries", F.coalesce(entries, F.array())).select(*items.columns, authors.alias("authors"))
 
-    def names(part: str) -> Column:
-        return text.plain_texts(F.transform("_entries", lambda entry: js.string_or_digits(entry, part)))
 
-    orcids = F.transform("_entries", lambda entry: js.string(entry, "ORCID"))
-    authors = F.arrays_zip(names("given").alias("given"), names("family").alias("family"), orcids.alias("orcid"))
-    return items.withColumn("_entries", js.elements(F.col("item"), "author")).withColumn("authors", authors).drop("_entries")
+@cache
+def _sent_author_parts() -> tuple[Column, Column, Column]:
+    return (
+        F.transform("_entries.given", js.string_or_digits),
+        F.transform("_entries.family", js.string_or_digits),
+        F.transform("_entries.ORCID", js.string).alias("orcid"),
+    )
 
 
 def with_record_key(items: DataFrame) -> DataFrame:
@@ -103,22 +160,29 @@ def with_record_key(items: DataFrame) -> DataFrame:
     Without a DOI the key hashes title, publisher and date, so redeliveries still meet. An unreadable
     line hashes its own text, so each one reaches quarantine by itself.
     """
-    sent_doi = js.string_or_digits(F.col("item"), "DOI")
+    return items.withColumn("doi", _doi()).withColumns(_key_columns())
+
+
+@cache
+def _doi() -> Column:
+    return text.empty_to_null(F.lower(text.strip_white_space(js.string_or_digits(item_member("DOI")))))
+
+
+@cache
+def _key_columns() -> dict[str, Column]:
     readable = F.col("item").isNotNull()
     described = text.identity_text(F.col("title"), F.col("publisher"), F.col("published_date"))
     identity = F.when(readable, described).otherwise(F.col("payload"))
-    return items.withColumn("doi", text.empty_to_null(F.lower(text.strip_white_space(sent_doi)))).withColumns(
-        {
-            KEY: F.coalesce("doi", text.short_digest(FALLBACK_KEY_PREFIX, identity, FALLBACK_KEY_DIGITS)),
-            "key_kind": F.when(F.col("doi").isNotNull(), "doi").when(readable, "fallback").otherwise("unreadable"),
-        }
-    )
+    return {
+        KEY: F.coalesce("doi", text.short_digest(FALLBACK_KEY_PREFIX, identity, FALLBACK_KEY_DIGITS)),
+        "key_kind": F.when(F.col("doi").isNotNull(), "doi").when(readable, "fallback").otherwise("unreadable"),
+    }
 
 
 def flatten_lines(lines: DataFrame) -> DataFrame:
     """One flat work per line: the line's other columns, then those of ``schemas.FLAT_WORK``."""
     works = (
-        parse_objects(lines)
+        parse_items(lines)
         .transform(with_publication_date)
         .transform(with_typed_fields)
         .transform(with_clean_text)
@@ -132,12 +196,3 @@ def flatten_lines(lines: DataFrame) -> DataFrame:
 def with_json_lists(works: DataFrame) -> DataFrame:
     """Add subjects and authors as JSON text, for consumers without list types."""
     return works.withColumns({"subjects_json": js.json_text("subjects"), "authors_json": js.json_text("authors")})
-
-
-def with_first_values(items: DataFrame) -> DataFrame:
-    """Add ``first_title`` and ``first_venue`` as sent, stripped but still marked up."""
-
-    def first_of(name: str) -> Column:
-        return text.strip_white_space(js.string_or_digits(F.col("item"), name, 0))
-
-    return items.withColumns({"first_title": first_of("title"), "first_venue": first_of("container-title")})

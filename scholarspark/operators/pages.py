@@ -15,15 +15,15 @@ FIRST_CURSOR = "*"
 
 def _read_responses(responses: DataFrame) -> DataFrame:
     """Each response with its ``items`` and ``next_cursor``, and whether it is ``usable`` at all."""
-    answered = responses.withColumn("answer", F.when(F.col("http_status") == 200, F.col("response_body")))
-    body = F.col("body")
-    return parse_objects(answered, "answer", "body").select(
+    answer = F.when(F.col("http_status") == 200, F.col("response_body"))
+    message = F.col("body.message")
+    return parse_objects(responses, answer, "struct<message: variant>", "body").select(
         "response_id",
         "batch_id",
         F.col("request_cursor").alias("cursor"),
-        js.is_object(body, "message").alias("usable"),
-        js.elements(body, "message", "items").alias("items"),
-        empty_to_null(js.string(body, "message", "next-cursor")).alias("next_cursor"),
+        js.is_object(message).alias("usable"),
+        js.elements(message, "items").alias("items"),
+        empty_to_null(js.string(js.member(message, "next-cursor"))).alias("next_cursor"),
     )
 
 
@@ -45,7 +45,7 @@ def page_items(responses: DataFrame) -> DataFrame:
             "response_id",
             (F.col("offset") + 1).alias("item_position"),
             "batch_id",
-            js.string(item, "DOI").alias("raw_doi"),
+            js.string(js.member(item, "DOI")).alias("raw_doi"),
             F.to_json(item).alias("item_json"),
         )
     )

@@ -8,30 +8,13 @@ from pyspark.sql import functions as F
 from scholarspark.functions import json_values as js
 from scholarspark.functions.text import plain_texts
 from scholarspark.functions.times import date_from_parts
-from scholarspark.operators.flatten import date_parts, parse_objects
+from scholarspark.operators.flatten import REQUESTED_MEMBERS, date_parts, item_member, parse_items, parse_objects
 from scholarspark.operators.frames import join_summary
 
-# The members of a work item that the warehouse asks the source for.
-REQUESTED_MEMBERS = (
-    "DOI",
-    "title",
-    "container-title",
-    "publisher",
-    "type",
-    "published",
-    "published-print",
-    "published-online",
-    "indexed",
-    "is-referenced-by-count",
-    "references-count",
-    "subject",
-    "author",
-    "URL",
-)
-
-
-def _members() -> Column:
-    return js.member(F.col("item"), as_type="map<string,variant>")
+
+def _with_members(lines: DataFrame) -> DataFrame:
+    """Add ``members``, a map of all top-level members; null for a line that is no JSON object."""
+    return parse_objects(lines, F.col("payload"), "map<string, variant>", "members")
 
 
 def keep_members(lines: DataFrame, wanted: Sequence[str] = REQUESTED_MEMBERS) -> DataFrame:
@@ -39,14 +22,13 @@ def keep_members(lines: DataFrame, wanted: Sequence[str] = REQUESTED_MEMBERS) ->
 
     Adds ``kept_fields`` (in the order of ``wanted``), ``dropped_count`` and the smaller ``item_json``.
     """
-    present = F.array_intersect(F.lit(list(wanted)), F.map_keys("_members"))
-    kept = F.map_filter("_members", lambda name, _: name.isin(*wanted))
-    objects = parse_objects(lines).where(F.col("item").isNotNull()).withColumn("_members", _members())
+    names, wanted_names = F.map_keys("members"), F.lit(list(wanted))
+    objects = _with_members(lines).where(F.col("members").isNotNull())
     return objects.select(
         *lines.columns,
-        F.array_join(present, ",").alias("kept_fields"),
-        (F.size("_members") - F.size(present)).alias("dropped_count"),
-        js.json_text(kept).alias("item_json"),
+        F.array_join(F.array_intersect(wanted_names, names), ",").alias("kept_fields"),
+        F.size(F.array_except(names, wanted_names)).alias("dropped_count"),
+        js.json_text(F.map_filter("members", lambda name, _: name.isin(*wanted))).alias("item_json"),
     )
 
 
@@ -55,11 +37,20 @@ def member_profile(lines: DataFrame) -> DataFrame:
 
     Lines that are no JSON object count under an empty name with the type ``unreadable``.
     """
-    types = F.transform_values(_members(), lambda _, value: js.type_name(value))
-    found = F.coalesce(types, F.create_map(F.lit(""), F.lit("unreadable")))
+    names = F.map_keys("members")
+
+    def is_last_of_its_name(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
+
+    entries = F.map_entries(F.transform_values("members", lambda _, value: js.type_name(value)))
+    found = (
+        F.when(F.isnull("members"), F.map_entries(F.create_map(F.lit(""), F.lit("unreadable"))))
+        .when(F.size(F.array_distinct(names)) == F.size(names), entries)
+        .otherwise(F.filter(entries, is_last_of_its_name))
+    )
     counts = (
-        parse_objects(lines)
-        .select("batch_id", "line_id", F.explode(found).alias("field_name", "json_type"))
+        _with_members(lines)
+        .select("batch_id", "line_id", F.inline(found).alias("field_name", "json_type"))
         .groupBy("batch_id", "field_name", "json_type")
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
@@ -81,12 +72,12 @@ def backfill_from_payloads(bronze: DataFrame) -> DataFrame:
     """
 
     def affiliations_of(author: Column) -> Column:
-        return F.transform(js.elements(author, "affiliation"), lambda entry: js.string(entry, "name"))
+        return F.transform(js.elements(author, "affiliation"), lambda entry: js.string(js.member(entry, "name")))
 
-    sent_names = F.flatten(F.transform(js.elements(F.col("item"), "author"), affiliations_of))
+    sent_names = F.flatten(F.transform(js.elements(item_member("author")), affiliations_of))
     both_have_days = (F.size("_online") >= 3) & (F.size("_print") >= 3)
     return (
-        parse_objects(bronze, "raw_payload")
+        parse_items(bronze, "raw_payload")
         .withColumns({"_online": date_parts("published-online"), "_print": date_parts("published-print")})
         .withColumns({"online_date": date_from_parts(F.col("_online")), "print_date": date_from_parts(F.col("_print"))})
         .select(

@@ -4,42 +4,31 @@ Both sides are derived from one list of rules, so every Bronze row lands on exac
 """
 
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EARLIEST_YEAR = 1900
-
-
-def _requirements(today: date) -> dict[str, Column]:
-    """Each quarantine reason, in reporting order, with the never-null condition that avoids it.
-
-    The conditions compare bare columns with constants, so that Parquet scans can apply them.
-    """
-    title, published = F.col("title"), F.col("published_date")
-    citations, references = F.col("citation_count"), F.col("reference_count")
-    in_range = published.between(date(EARLIEST_YEAR, 1, 1), date(today.year, 12, 31))
-    return {
-        "missing_doi": F.col("doi").isNotNull(),
-        "missing_title": title.isNotNull() & (F.trim(title) != ""),
-        "missing_or_invalid_date": published.isNotNull(),
-        "date_out_of_range": published.isNull() | in_range,
-        "negative_citation_count": citations.isNull() | (citations >= 0),
-        "negative_reference_count": references.isNull() | (references >= 0),
-    }
+# Each quarantine reason, in reporting order, with the never-null condition that avoids it. The
+# conditions compare bare columns with constants, so that Parquet scans can apply them.
+REQUIREMENTS = {
+    "missing_doi": "doi IS NOT NULL",
+    "missing_title": "title IS NOT NULL AND trim(title) != ''",
+    "missing_or_invalid_date": "published_date IS NOT NULL",
+    "date_out_of_range": "published_date IS NULL OR published_date BETWEEN DATE '1900-01-01' AND DATE '{year}-12-31'",
+    "negative_citation_count": "citation_count IS NULL OR citation_count >= 0",
+    "negative_reference_count": "reference_count IS NULL OR reference_count >= 0",
+}
 
 
 def is_valid(today: date) -> Column:
     """Whether a flat work breaks no rule. Dates pass up to the end of today's year."""
-    return reduce(and_, _requirements(today).values())
+    return F.expr(" AND ".join(f"({holds})" for holds in REQUIREMENTS.values()).format(year=today.year))
 
 
 def quarantine_reason(today: date) -> Column:
     """Every rule that a flat work breaks, joined by ``;``; null for a valid work."""
-    broken = (F.when(~holds, reason) for reason, holds in _requirements(today).items())
-    return F.nullif(F.concat_ws(";", *broken), F.lit(""))
+    broken = ", ".join(f"IF({holds}, NULL, '{reason}')" for reason, holds in REQUIREMENTS.items())
+    return F.expr(f"nullif(concat_ws(';', {broken}), '')".format(year=today.year))
 
 
 def quarantine_works(bronze: DataFrame, today: date) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarspark.operators.flatten import parse_objects
+from scholarspark.operators.flatten import parse_items
 from scholarspark.operators.silver import silver_works
 from scholarspark.operators.tagging import Tagger
 from scholarspark.plans.build import tables_from_bronze, tables_from_silver
@@ -23,7 +23,7 @@ def source_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parse_objects(source_lines(spark, sf_dir))
+    return parse_items(source_lines(spark, sf_dir))
 
 
 def bronze_and_deliveries(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -22,4 +22,5 @@ def cited_work_predictor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def semantic_topic_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Themes found in titles without a dictionary, each with its words and its share month by month."""
-    return themes.theme_trends(valid_works(spark, sf_dir))
+    works = valid_works(spark, sf_dir)
+    return themes.theme_trends(works, themes.learn_themes(works))

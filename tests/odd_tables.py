@@ -73,7 +73,7 @@ AUTHOR_ENTRIES = [
     None,
     "Plain Name",
 ]
-UNREADABLE = ["", " ", "busy", "null", "42", "[]", '[{"DOI": "10.1/a"}]', '{"DOI": "10.1/a"', '{"a": 1} x', '{"a": 1},{"b": 2}']
+UNREADABLE = ["", " ", "busy", "null", "42", "[]", '[{"DOI": "10.1/a"}]', '{"DOI": "10.1/a"', '{"a": 1} x', '{"a": 1},{"b": 2}', '{"a": 1}]}', "{'a': 1}", '{"title": ["cut']
 
 KEYS = ["10.1/a", "10.1/A", " 10.1/a", "missing-doi-1", "é", "\U0001f600", "\uffee", ""] + [f"10.2/{n}" for n in range(190)]
 TITLES = [
@@ -190,7 +190,7 @@ def _item(draw: random.Random) -> dict:
 
 def _payload(draw: random.Random) -> str:
     text = json.dumps(_item(draw), ensure_ascii=draw.random() < 0.5, indent=_mostly(draw, [None], [1]))
-    return _mostly(draw, [text], ["{}", f" {text}\r\n", *UNREADABLE])
+    return _mostly(draw, [text], ["{}", f" {text}\r\n", '{"DOI": 1, "x": 1, "DOI": "10.1/a", "x": []}', *UNREADABLE])
 
 
 def _response(draw: random.Random, response_id: int) -> dict:

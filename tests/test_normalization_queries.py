@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from scholarspark.operators.payloads import REQUESTED_MEMBERS
+from scholarspark.operators.flatten import REQUESTED_MEMBERS
 from scholarspark.queries import extraction, normalization
 from tests import brute_force as bf
 from tests.support import assert_same_rows, input_rows, rows_of, sql_rows
