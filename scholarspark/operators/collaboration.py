@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from scholarspark.operators.authors import person_works, with_team
 from scholarspark.operators.components import connected_components
 from scholarspark.operators.frames import join_summary
-from scholarspark.operators.network import LINKS_PER_TASK, Network
+from scholarspark.operators.network import WORKS_PER_PART, Network
 from scholarspark.operators.silver import publication_span
-from scholarspark.schemas import KEY
 from scholarspark.sources.scratch import Scratch, materialize
 
 # The persons of a larger team are compared in tiles of about this many.
@@ -24,39 +23,38 @@ def lasting_pairs(works: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     one lookup then finds the only shared work that can have been set aside. A huge team, being its
     members' largest, yields no candidates and still counts in full.
     """
-    # The size leads the struct, so works compare by it.
-    work = F.struct("team_size", KEY, "published_date")
-    links = materialize(person_works(works).where("team_size > 1").select("person", work.alias("work")), "teams")
-    largest = links.groupBy("person").agg(F.max("work").alias("largest"))
-    rest = join_summary(links, largest, ["person"]).where("work != largest")
+    # The size leads the struct, so works compare by it; the number only tells equal sizes apart.
+    work = F.struct(F.size("team").alias("size"), F.monotonically_increasing_id().alias("number"))
+    teams = with_team(works).where(F.size("team") > 1).select("team", work.alias("work"), "published_date")
+    links = materialize(teams.select(F.explode("team").alias("person"), "work", "published_date"), "teams")
+    largest = links.groupBy("person").agg(F.max("work").alias("largest"), F.count("*").alias("papers"))
+    rest = join_summary(links, largest.where("papers > 1"), ["person"]).where("work != largest")
+    rest = materialize(rest.select("person", "largest", "work.*", "published_date"), "smaller-teams")
 
-    tiles = F.ceil(F.col("work.team_size") / tile_size).cast("int")
-    firsts = rest.toDF("person_a", "work", "largest_a").withColumn("tile", F.pmod(F.hash("person_a"), tiles))
-    seconds = rest.toDF("person_b", "work", "largest_b").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    weight = 1 / (F.col("work.team_size") - 1)
+    def side(name: str) -> DataFrame:
+        return rest.withColumnsRenamed({"person": f"person_{name}", "largest": f"largest_{name}"})
+
+    tiles = F.ceil(F.col("size") / tile_size)
+    firsts = side("a").withColumn("tile", F.pmod(F.xxhash64("person_a"), tiles))
+    seconds = side("b").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("size", "published_date")
     candidates = (
-        firsts.join(seconds, ["work", "tile"])
+        firsts.join(seconds, ["number", "tile"])
         .where("person_a < person_b")
         .groupBy("person_a", "person_b", "largest_a", "largest_b")
-        .agg(
-            F.count("*").alias("shared_papers"),
-            F.sum(weight).alias("strength"),
-            *publication_span("work.published_date", "work.published_date"),
-        )
+        .agg(F.count("*").alias("shared_papers"), F.sum(1 / (F.col("size") - 1)).alias("strength"), *publication_span())
     )
     # Only the smaller of the two largest works can be shared: it is if the other person is on it.
     other_person = F.when(F.col("largest_a") < F.col("largest_b"), F.col("person_b")).otherwise(F.col("person_a"))
-    set_aside = links.select("person", "work", weight.alias("weight"), F.col("work.published_date").alias("published"))
     return (
-        candidates.withColumns({"person": other_person, "work": F.least("largest_a", "largest_b")})
-        .join(set_aside, ["person", "work"], "left")
+        candidates.withColumns({"person": other_person, "number": F.least("largest_a", "largest_b")["number"]})
+        .join(links.select("person", "work.*", "published_date"), ["person", "number"], "left")
         .select(
             "person_a",
             "person_b",
-            (F.col("shared_papers") + F.isnotnull("weight").cast("int")).alias("shared_papers"),
-            (F.col("strength") + F.zeroifnull("weight")).alias("strength"),
-            F.least("first_publication_date", "published").alias("first_publication_date"),
-            F.greatest("latest_publication_date", "published").alias("latest_publication_date"),
+            (F.col("shared_papers") + F.isnotnull("size").cast("int")).alias("shared_papers"),
+            (F.col("strength") + F.zeroifnull(1 / (F.col("size") - 1))).alias("strength"),
+            F.least("first_publication_date", "published_date").alias("first_publication_date"),
+            F.greatest("latest_publication_date", "published_date").alias("latest_publication_date"),
         )
         .where("shared_papers > 1")
     )
@@ -82,25 +80,24 @@ def components(works: DataFrame) -> DataFrame:
 
 
 def influence_rank(
-    works: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_task: int = LINKS_PER_TASK
+    works: DataFrame, iterations: int = 20, damping: float = 0.85, works_per_part: int = WORKS_PER_PART
 ) -> DataFrame:
     """Score persons by a damped random walk from a person to one of their works and on to one of its authors.
 
     The scores add up to 1.
     """
+    sent = (F.col("score") / F.col("paper_count")).alias("share")
+    returned = F.avg("share").alias("share")
+    rescored = [F.count("*").alias("paper_count"), (1 - damping + damping * F.sum("share")).alias("score")]
     with Scratch(works.sparkSession, "influence") as scratch:
-        network = Network(person_works(works.withColumnRenamed(KEY, "work")), scratch, links_per_task)
+        network = Network(with_team(works), scratch, works_per_part)
         # Scores have a mean of 1 during the walk and are divided by the number of persons at its end.
-        scores = network.paper_counts().withColumn("score", F.lit(1.0))
+        scores = network.persons.select("person", "paper_count", F.lit(1.0).alias("score"))
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_STORE == 0:
                 scores = scratch.store(scores)
-            sent = scores.select("person", (F.col("score") / F.col("paper_count")).alias("share"))
-            returned = network.send(sent, "person").groupBy("work").agg(F.avg("share").alias("share"))
-            scores = (
-                network.send(returned, "work")
-                .groupBy("person")
-                .agg(F.count("*").alias("paper_count"), (1 - damping + damping * F.sum("share")).alias("score"))
-            )
-        scores = materialize(scores, "influence")
-    return scores.withColumn("score", F.try_divide("score", F.lit(scores.count())))
+            at_works = network.to_works(scores.select("person", "paper_count", sent)).groupBy("work").agg(returned)
+            scores = network.to_persons(at_works).groupBy("person").agg(*rescored)
+        named = scores.join(network.persons.select("person", "name"), "person")
+        score = F.try_divide("score", F.lit(network.persons.count())).alias("score")
+        return materialize(named.select(F.col("name").alias("person"), "paper_count", score), "influence")

@@ -6,18 +6,18 @@ that leans heavily on a larger neighbour then joins it. Both rules look only at
 groups do not grow coarser as the collection grows, as they do when modularity is maximized.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarspark.operators.authors import person_works
-from scholarspark.operators.frames import join_summary, stack
-from scholarspark.operators.network import LINKS_PER_TASK, Network
+from scholarspark.operators.authors import person_works, with_team
+from scholarspark.operators.frames import join_summary
+from scholarspark.operators.network import WORKS_PER_PART, Network
 from scholarspark.schemas import KEY
 from scholarspark.sources.scratch import Scratch, materialize
 
 
 def assign_communities(
-    works: DataFrame, sweeps: int = 4, merge_share: float = 0.1, links_per_task: int = LINKS_PER_TASK
+    works: DataFrame, sweeps: int = 4, merge_share: float = 0.1, works_per_part: int = WORKS_PER_PART
 ) -> DataFrame:
     """Each ``person`` who has a co-author, with their ``community``, named after its least person.
 
@@ -25,38 +25,48 @@ def assign_communities(
     at the more prolific person.
     """
     with Scratch(works.sparkSession, "communities") as scratch:
-        joint = person_works(works.withColumnRenamed(KEY, "work")).where("team_size > 1")
-        network = Network(joint, scratch, links_per_task)
-        persons = network.paper_counts().select("person", F.struct("paper_count", "person").alias("label"))
+        network = Network(with_team(works).where(F.size("team") > 1), scratch, works_per_part)
+        labels = network.persons.select("person", "paper_count", F.col("person").alias("label"))
         for _ in range(sweeps):
-            labelled_works = _majority(network.send(persons, "person"), "work")
-            persons = scratch.store(_majority(network.send(labelled_works, "work"), "person"))
+            at_works = network.to_works(labels).groupBy("work").agg(F.mode("label", deterministic=True).alias("label"))
+            # A hub can hear of very many labels, so persons count votes in two steps and not by ``mode``.
+            votes = network.to_persons(at_works).groupBy("person", "label").count()
+            labels = votes.groupBy("person").agg(F.sum("count").alias("paper_count"), _most_counted("label"))
+        labels = scratch.store(labels)
 
-        merges = _fragment_merges(network, persons, merge_share, scratch)
-        merged = join_summary(persons, merges, ["label"], "left").select("person", F.coalesce("into", "label").alias("label"))
-        merged = materialize(merged, "communities")
-    names = merged.groupBy("label").agg(F.min("person").alias("community"))
-    return join_summary(merged, names, ["label"]).select("person", "community")
+        merged = scratch.store(
+            labels.join(_fragment_merges(network, labels, merge_share, scratch), "label", "left")
+            .join(network.persons.select("person", "name"), "person")
+            .select("name", F.coalesce("into", "label").alias("label"))
+        )
+        names = merged.groupBy("label").agg(F.min("name").alias("community"))
+        members = join_summary(merged, names, ["label"]).select(F.col("name").alias("person"), "community")
+        return materialize(members, "communities")
 
 
-def _majority(votes: DataFrame, voter: str) -> DataFrame:
-    tally = votes.groupBy(voter, "label").count()
-    return tally.groupBy(voter).agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+def _most_counted(label: str) -> Column:
+    return F.min(F.struct(-F.col("count"), label))[label].alias(label)
 
 
-def _fragment_merges(network: Network, persons: DataFrame, merge_share: float, scratch: Scratch) -> DataFrame:
-    """Each ``label`` that has at least ``merge_share`` of its links with a larger one, and that one as ``into``."""
-    links = network.send(persons, "person")
-    work_labels = _majority(links, "work").withColumnRenamed("label", "into")
+def _fragment_merges(network: Network, labels: DataFrame, merge_share: float, scratch: Scratch) -> DataFrame:
+    """Each ``label`` that has at least ``merge_share`` of its links with a larger one, and that one as ``into``.
+
+    A link ties the label of a person to the label of one of their works.
+    """
+    teams = network.to_works(labels).groupBy("work")
+    links = teams.agg(F.mode("label", deterministic=True).alias("into"), F.collect_list("label").alias("labels"))
     both_ways = F.array(F.struct("label", "into"), F.struct(F.col("into").alias("label"), F.col("label").alias("into")))
-    ties = scratch.store(join_summary(links, work_labels, ["work"]).select(F.inline(both_ways)).groupBy("label", "into").count())
+    ties = links.withColumn("label", F.explode("labels")).select(F.inline(both_ways))
+    ties = scratch.store(ties.groupBy("label", "into").count())
+
     volumes = ties.groupBy("label").agg(F.sum("count").alias("volume"))
-    weighed = join_summary(join_summary(ties, volumes, ["label"]), volumes.toDF("into", "into_volume"), ["into"])
-    outweighed = (F.col("volume") < F.col("into_volume")) | ((F.col("volume") == F.col("into_volume")) & (F.col("label") < F.col("into")))
     wishes = scratch.store(
-        weighed.where(outweighed & (F.col("count") >= merge_share * F.col("volume")))
+        join_summary(ties, volumes, ["label"])
+        .where(F.col("count") >= merge_share * F.col("volume"))
+        .transform(join_summary, volumes.toDF("into", "into_volume"), ["into"])
+        .where(F.array("volume", "into") < F.array("into_volume", "label"))
         .groupBy("label")
-        .agg(F.max(F.struct("count", "into"))["into"].alias("into"))
+        .agg(_most_counted("into"))
     )
     # Nothing merges into a group that is itself moving, so merges cannot chain distant groups together.
     return wishes.join(wishes.select(F.col("label").alias("into")), "into", "left_anti")

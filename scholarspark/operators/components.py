@@ -26,11 +26,13 @@ def connected_components(edges: DataFrame, batches_at_a_time: int = BATCHES_AT_A
     Nodes are text. The leader is one of the component's nodes. An edge to itself introduces a lone node.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        edges = scratch.store(edges.select("source", "target").distinct())
+        # Proposals depend on which edges a task sees together; stored edges make a retry see the same.
+        edges = scratch.store(edges.select("source", "target"))
         passes = []
         while not passes or not edges.isEmpty():
-            passes.append(scratch.store(_choose_leaders(edges, len(passes), batches_at_a_time)))
-            edges = scratch.store(_contract(edges, passes[-1]))
+            choices = scratch.store(_choose_leaders(edges, len(passes), batches_at_a_time))
+            passes.append(choices.select("node", "leader"))
+            edges = scratch.store(_contract(choices))
 
         components = passes.pop()
         for earlier in reversed(passes):
@@ -40,15 +42,20 @@ def connected_components(edges: DataFrame, batches_at_a_time: int = BATCHES_AT_A
 
 
 def _choose_leaders(edges: DataFrame, seed: int, batches_at_a_time: int) -> DataFrame:
-    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
-    proposals = hashed.mapInArrow(_local_leaders(batches_at_a_time), "node string, leader string, hash long")
-    return proposals.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = edges.join(leaders.toDF("source", "one"), "source").join(leaders.toDF("target", "other"), "target")
-    ends = [F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")]
-    return merged.where("one != other").select(*ends).distinct()
+    """Each node's lowest-hashed ``leader`` and all that were ``proposed``, one for each chunk of edges."""
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("source", "target"))
+    proposals = edges.select("source", "target", *hashes).mapInArrow(
+        _local_leaders(batches_at_a_time), "node string, leader string, hash long"
+    )
+    lowest_first = F.sort_array(F.collect_list(F.struct("hash", "leader")))["leader"]
+    return proposals.groupBy("node").agg(lowest_first.alias("proposed")).withColumn("leader", F.col("proposed")[0])
+
+
+def _contract(choices: DataFrame) -> DataFrame:
+    """The edges between leaders. The proposals connect exactly what the old edges did, and are fewer."""
+    ties = choices.select(F.col("leader").alias("one"), F.explode("proposed").alias("node")).distinct()
+    merged = ties.join(choices.select("node", F.col("leader").alias("other")), "node").where("one != other")
+    return merged.select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")).distinct()
 
 
 def _local_leaders(batches_at_a_time: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,4 +1,4 @@
-"""The collaboration network as stored links between persons and works, for iterative algorithms.
+"""The collaboration network, stored for algorithms that send values along it again and again.
 
 A work with k authors is k links and never k(k-1)/2 pairs, so huge teams cost no more than their size.
 """
@@ -6,40 +6,51 @@ A work with k authors is k links and never k(k-1)/2 pairs, so huge teams cost no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.frames import stack
+from scholarspark.session import run_together
 from scholarspark.sources.scratch import Scratch
 
-# A person or work with more links than this is a hub, and its links are spread over several tasks.
-LINKS_PER_TASK = 500_000
-_MAX_HUBS = 10_000
-
-_OTHER_END = {"person": "work", "work": "person"}
+# A person's works are listed in parts of about this many, so that no row or task holds a hub whole.
+WORKS_PER_PART = 20_000
 
 
 class Network:
-    """Links between ``person`` and ``work``, along which values are sent in either direction.
+    """Links between numbered persons and works, kept as lists of neighbours in both directions.
 
-    Values arrive from an aggregation by the sending node, so the join reuses their partitioning and
-    a step costs one shuffle. Adaptive execution cannot split such a join, so hubs are salted here.
+    ``persons`` gives each ``person`` number its ``name`` and ``paper_count``. Lower numbers go to the more
+    prolific and then to the lesser name, so numbers compare alike however the input is partitioned.
+    Everything is stored as soon as it is numbered, so a lost executor cannot renumber it.
     """
 
-    def __init__(self, links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK):
-        self.links = scratch.store(links.select("person", "work"))
-        ends = stack(*(self.links.select(F.lit(end).alias("end"), F.xxhash64(end).alias("node")) for end in _OTHER_END))
-        degrees = ends.groupBy("end", "node").agg(F.count("*").alias("degree"))
-        self._hubs = degrees.where(F.col("degree") > links_per_task).orderBy(F.desc("degree")).take(_MAX_HUBS)
-        self._links_per_task = links_per_task
-
-    def send(self, values: DataFrame, sender: str) -> DataFrame:
-        """Every link with the row of ``values`` for its ``sender`` end, ``person`` or ``work``."""
-        hubs = [hub for hub in self._hubs if hub.end == sender]
-        if not hubs:
-            return self.links.join(values, sender)
-        salts = -(-max(hub.degree for hub in hubs) // self._links_per_task)
-        spread = F.when(F.xxhash64(sender).isin([hub.node for hub in hubs]), salts).otherwise(1)
-        links = self.links.withColumn("salt", F.pmod(F.hash(_OTHER_END[sender]), spread))
-        copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-        return links.join(copies, [sender, "salt"]).drop("salt")
-
-    def paper_counts(self) -> DataFrame:
-        return self.links.groupBy("person").agg(F.count("*").alias("paper_count"))
+    def __init__(self, teams: DataFrame, scratch: Scratch, works_per_part: int = WORKS_PER_PART):
+        numbered = teams.select(F.monotonically_increasing_id().alias("work"), "team")
+        named = scratch.store(numbered.select("work", F.explode("team").alias("name")))
+        self.persons = scratch.store(
+            named.groupBy("name")
+            .agg(F.count("*").alias("paper_count"))
+            .orderBy(F.desc("paper_count"), "name")
+            .withColumn("person", F.monotonically_increasing_id())
+        )
+        self._parts = F.ceil(F.col("paper_count") / works_per_part)
+        links = named.join(self.persons, "name").withColumn("part", F.pmod(F.xxhash64("work"), self._parts))
+        self._works_of, self._persons_of, most_papers = run_together(
+            teams.sparkSession,
+            lambda: scratch.store(links.groupBy("person", "part").agg(F.collect_list("work").alias("works"))),
+            lambda: scratch.store(links.groupBy("work").agg(F.collect_list("person").alias("persons"))),
+            lambda: self.persons.agg(F.zeroifnull(F.max("paper_count"))).first()[0],
+        )
+        self._has_hubs = most_papers > works_per_part
+
+    def to_works(self, values: DataFrame) -> DataFrame:
+        """Each row of ``values`` (``person``, ``paper_count``, ...) once for every ``work`` of its person."""
+        keys = ["person"]
+        if self._has_hubs:
+            # Joining by part spreads a hub over many tasks, but costs a shuffle that is otherwise saved.
+            keys.append("part")
+            values = values.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
+        listed = self._works_of.join(values.hint("shuffle_hash"), keys)
+        return listed.withColumn("work", F.explode("works")).drop("works", "part")
+
+    def to_persons(self, values: DataFrame) -> DataFrame:
+        """Each row of ``values`` (``work``, ...) once for every ``person`` on its work."""
+        listed = self._persons_of.join(values.hint("shuffle_hash"), "work")
+        return listed.withColumn("person", F.explode("persons")).drop("persons")

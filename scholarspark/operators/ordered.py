@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.operators.frames import stack
 
-ROWS_PER_SLICE = 200_000
+ROWS_PER_SLICE = 20_000
 # Bounds on what is measured and shipped in a plan. Beyond them tasks get longer; results stay exact.
 _MAX_SLICES = 20_000
 _MAX_LONG_GROUPS = 10_000

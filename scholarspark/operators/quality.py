@@ -1,5 +1,6 @@
 """Data tests. Each kind can list its offending rows, and ``run_checks`` counts those of many at once."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -86,32 +87,39 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
     A table's row checks share one scan, and all uniqueness checks share one shuffle.
     """
-    numbered = list(enumerate(checks))
-    failures, values = [], []
-    for name, table in tables.items():
-        own = [(check_no, check) for check_no, check in numbered if check.table == name]
-        broken = [F.when(check.broken, check_no) for check_no, check in own if isinstance(check, RowCheck)]
-        if broken:
-            failures.append(table.select(F.explode(F.array(*broken)).alias("check_no")).dropna())
-        held = [
-            F.struct(F.lit(check_no).alias("check_no"), F.col(check.column).cast("string").alias("value"))
-            for check_no, check in own
-            if isinstance(check, Unique)
-        ]
-        if held:
-            values.append(table.select(F.inline(F.array(*held))).dropna())
-    if values:
-        failures.append(stack(*values).groupBy("check_no", "value").count().where("count > 1").select("check_no"))
-    for check_no, check in numbered:
-        if isinstance(check, Relationship):
-            lost = orphans(tables[check.table], tables[check.parent], check.column)
-            failures.append(lost.select(F.lit(check_no).alias("check_no")))
-
+    finders = {RowCheck: _broken_rows, Unique: _repeats, Relationship: _orphaned_rows}
+    counts = []
+    for kind, find_failures in finders.items():
+        if of_kind := {check_no: check for check_no, check in enumerate(checks) if isinstance(check, kind)}:
+            counts.append(find_failures(tables, of_kind).groupBy("check_no").count())
     roster = from_records(
-        failures[0].sparkSession,
-        [{"check_no": check_no, "table_name": check.table, "check_name": check.name} for check_no, check in numbered],
+        counts[0].sparkSession,
+        [{"check_no": n, "table_name": check.table, "check_name": check.name} for n, check in enumerate(checks)],
         schemas.struct(check_no=schemas.INT, table_name=schemas.TEXT, check_name=schemas.TEXT),
     )
-    return roster.join(stack(*failures).groupBy("check_no").count(), "check_no", "left").select(
+    return roster.join(stack(*counts), "check_no", "left").select(
         "table_name", "check_name", F.zeroifnull("count").alias("failures"), F.isnull("count").alias("passed")
     )
+
+
+def _checked_values(tables: Mapping[str, DataFrame], values: Mapping[int, tuple[str, Column]]) -> DataFrame:
+    """Each check's non-null ``value`` on every row of its table, from one scan per table."""
+    by_table = defaultdict(list)
+    for check_no, (table, value) in values.items():
+        by_table[table].append(value.alias(str(check_no)))
+    scans = (tables[name].select(*columns).unpivot([], None, "check_no", "value") for name, columns in by_table.items())
+    return stack(*scans).where(F.isnotnull("value")).withColumn("check_no", F.col("check_no").cast("int"))
+
+
+def _broken_rows(tables: Mapping[str, DataFrame], checks: Mapping[int, RowCheck]) -> DataFrame:
+    return _checked_values(tables, {n: (check.table, check.broken) for n, check in checks.items()}).where("value")
+
+
+def _repeats(tables: Mapping[str, DataFrame], checks: Mapping[int, Unique]) -> DataFrame:
+    values = {n: (check.table, F.col(check.column).cast("string")) for n, check in checks.items()}
+    return _checked_values(tables, values).groupBy("check_no", "value").count().where("count > 1").drop("count")
+
+
+def _orphaned_rows(tables: Mapping[str, DataFrame], checks: Mapping[int, Relationship]) -> DataFrame:
+    lost = {n: orphans(tables[check.table], tables[check.parent], check.column) for n, check in checks.items()}
+    return stack(*(rows.select(F.lit(check_no).alias("check_no")) for check_no, rows in lost.items()))

@@ -1,13 +1,23 @@
 """Session defaults and a helper for running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The streams never evict state, so it belongs on the executors' disks and not on their heaps.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
+    **ON_DISK_STATE,
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,6 +34,22 @@ def create_session(app_name: str = "scholarspark", settings: Mapping[str, str] |
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within a block. A stream started there keeps them, since it copies the session."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks do not leave the cluster idle.
 

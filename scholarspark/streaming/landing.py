@@ -4,25 +4,17 @@ Every streaming job in this package returns a ``DataStreamWriter``; ``start`` gi
 and a trigger. Started again on the same checkpoint, a job loses and doubles nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from scholarspark.session import ON_DISK_STATE, session_settings
 from scholarspark.sources.files import Files, join
 from scholarspark.sources.scratch import new_folder
 
-# State that is never evicted belongs on the executors' disks and not on their heaps.
-ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 1024 * 1024
 
@@ -63,19 +55,3 @@ def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], porti
         with session_settings(spark, {**ON_DISK_STATE, _PARTITIONS: str(partitions)}):
             query = start(writer, checkpoint)
         query.awaitTermination()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings within a block. A stream started there keeps them, since it copies the session."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

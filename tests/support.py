@@ -12,9 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from scholarspark.operators.silver import silver_works
 from scholarspark.queries.statements import statement
+from scholarspark.sources.catalog import Table
 from scholarspark.sources.records import from_records
 from scholarspark.sources.tables import INPUT_SCHEMAS, table_path
+from scholarspark.sources.warehouse import Warehouse
 
 TODAY = date(2026, 9, 12)
 
@@ -72,10 +75,30 @@ def line(line_id: int, payload: dict | str, batch_id: str = "b1") -> dict:
     return {"line_id": line_id, "batch_id": batch_id, "received_at": at("2026-07-15T00:00:00"), "payload": text}
 
 
+def response(response_id: int, batch_id: str, cursor: str, next_cursor: str | None) -> dict:
+    """A usable page with one item."""
+    body = json.dumps({"message": {"items": [item(f"10.7/{response_id}")], "next-cursor": next_cursor}})
+    request = {"response_id": response_id, "batch_id": batch_id, "request_cursor": cursor}
+    return request | {"http_status": 200, "fetched_at": at("2026-07-15T00:00:00"), "response_body": body}
+
+
 def frame(spark, table: str, rows: list[dict]) -> DataFrame:
     return from_records(spark, rows, INPUT_SCHEMAS[table])
 
 
+def valid(spark, rows: list[dict]) -> DataFrame:
+    return silver_works(frame(spark, "raw_works", rows), TODAY)
+
+
+def store(warehouse: Warehouse, table: Table, rows: list[dict]) -> None:
+    with warehouse.transaction() as transaction:
+        transaction.replace(table, from_records(warehouse.spark, rows, table.schema))
+
+
+def files_below(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
+
+
 def write_table(folder: Path, table: str, rows: list[dict], name: str | None = None) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[table]))
