@@ -19,8 +19,9 @@ from scholarspark.plans.report import publish_report
 from scholarspark.session import create_session
 from scholarspark.sources.catalog import BRONZE, LEDGER, MARKS
 from scholarspark.sources.files import Files
+from scholarspark.sources.json_lines import read_json_lines
 from scholarspark.sources.records import only_record
-from scholarspark.sources.tables import table_path
+from scholarspark.sources.tables import spread_for_parsing, table_path
 from scholarspark.sources.warehouse import Warehouse
 from scholarspark.streaming.bronze import ingest_stream
 from scholarspark.streaming.landing import read_landing, start
@@ -66,7 +67,7 @@ def run_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
 def bootstrap_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
     """Load saved service responses, build and test, and write the report if all tests pass."""
     responses = warehouse.spark.read.schema(schemas.RESPONSE_PAGES).parquet(options.responses)
-    return _tests(bootstrap(warehouse, responses, options.today, options.dictionary))
+    return _tests(bootstrap(warehouse, spread_for_parsing(responses), options.today, options.dictionary))
 
 
 def stream_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
@@ -90,7 +91,9 @@ def compact_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcom
 
 
 def _source(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return warehouse.spark.read.schema(schemas.WORK_LINES).parquet(options.source)
+    if options.source_format == "jsonl":
+        return spread_for_parsing(read_json_lines(warehouse.spark, options.source))
+    return spread_for_parsing(warehouse.spark.read.schema(schemas.WORK_LINES).parquet(options.source))
 
 
 def _extraction(options: argparse.Namespace) -> dict[str, Any]:
@@ -109,7 +112,8 @@ def _bronze_size(warehouse: Warehouse) -> Outcome:
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     extracting = {
-        "--source": {"required": True, "help": "Parquet table of source lines"},
+        "--source": {"required": True, "help": "file or folder of source lines"},
+        "--source-format": {"choices": ["parquet", "jsonl"], "default": "parquet"},
         "--search": {"default": Scope.search_text, "help": "words to look for in titles"},
         "--from-pub-date": {**day, "default": Scope.from_pub_date, "help": "first publication date"},
         "--until-pub-date": {**day, "help": "last publication date"},

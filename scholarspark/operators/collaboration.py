@@ -12,7 +12,7 @@ from scholarspark.sources.scratch import Scratch, materialize
 
 # The persons of a larger team are compared in tiles of about this many.
 TILE_SIZE = 500
-_ITERATIONS_PER_STORE = 4
+_ITERATIONS_PER_STORE = 2
 
 
 def lasting_pairs(works: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:

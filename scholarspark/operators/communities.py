@@ -28,11 +28,9 @@ def assign_communities(
         network = Network(with_team(works).where(F.size("team") > 1), scratch, works_per_part)
         labels = network.persons.select("person", "paper_count", F.col("person").alias("label"))
         for _ in range(sweeps):
-            at_works = network.to_works(labels).groupBy("work").agg(F.mode("label", deterministic=True).alias("label"))
-            # A hub can hear of very many labels, so persons count votes in two steps and not by ``mode``.
-            votes = network.to_persons(at_works).groupBy("person", "label").count()
-            labels = votes.groupBy("person").agg(F.sum("count").alias("paper_count"), _most_counted("label"))
-        labels = scratch.store(labels)
+            at_works = _majority(network.to_works(labels), "work").drop("votes")
+            at_persons = _majority(network.to_persons(at_works), "person")
+            labels = scratch.store(at_persons.withColumnRenamed("votes", "paper_count"))
 
         merged = scratch.store(
             labels.join(_fragment_merges(network, labels, merge_share, scratch), "label", "left")
@@ -44,6 +42,12 @@ def assign_communities(
         return materialize(members, "communities")
 
 
+def _majority(heard: DataFrame, voter: str) -> DataFrame:
+    """The ``label`` that each voter heard most often, and all the ``votes`` that it heard."""
+    tally = heard.groupBy(voter, "label").count()
+    return tally.groupBy(voter).agg(_most_counted("label"), F.sum("count").alias("votes"))
+
+
 def _most_counted(label: str) -> Column:
     return F.min(F.struct(-F.col("count"), label))[label].alias(label)
 
@@ -53,11 +57,10 @@ def _fragment_merges(network: Network, labels: DataFrame, merge_share: float, sc
 
     A link ties the label of a person to the label of one of their works.
     """
-    teams = network.to_works(labels).groupBy("work")
-    links = teams.agg(F.mode("label", deterministic=True).alias("into"), F.collect_list("label").alias("labels"))
+    most_counted_first = Window.partitionBy("work").orderBy(F.desc("count"), "label")
+    links = network.to_works(labels).groupBy("work", "label").count().withColumn("into", F.first("label").over(most_counted_first))
     both_ways = F.array(F.struct("label", "into"), F.struct(F.col("into").alias("label"), F.col("label").alias("into")))
-    ties = links.withColumn("label", F.explode("labels")).select(F.inline(both_ways))
-    ties = scratch.store(ties.groupBy("label", "into").count())
+    ties = scratch.store(links.select(F.inline(both_ways), "count").groupBy("label", "into").agg(F.sum("count").alias("count")))
 
     volumes = ties.groupBy("label").agg(F.sum("count").alias("volume"))
     wishes = scratch.store(

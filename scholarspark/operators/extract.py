@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scholarspark.functions.text import words
 from scholarspark.functions.times import instant
 from scholarspark.operators import flatten
-from scholarspark.operators.frames import computed_once, where_computed
+from scholarspark.operators.frames import broadcast_if_few, computed_once, where_computed
 from scholarspark.schemas import KEY
 
 JOURNAL_ARTICLE = "journal-article"
@@ -60,24 +60,26 @@ def title_search(works: DataFrame, search_text: str, *, whole_phrase: bool = Fal
     return where_computed(scored, F.col("has_phrase") if whole_phrase else F.col("matched_words") > 0)
 
 
-def backlog_order() -> list[Column]:
-    """Oldest-indexed first, so that the mark a capped run saves leaves no older record behind."""
-    return [F.asc_nulls_last("indexed_at"), F.asc(KEY), F.asc("line_id")]
+def _backlog_order() -> Column:
+    return F.struct(F.isnull("indexed_at").alias("undated"), "indexed_at", KEY, "line_id")
 
 
 def oldest_indexed(works: DataFrame, max_records: int) -> DataFrame:
-    """The first works in backlog order; a cap below 1 gives none."""
-    return works.orderBy(*backlog_order()).limit(max(max_records, 0))
+    """The oldest-indexed works, so that a capped run's mark leaves none behind. A cap below 1 gives none."""
+    return works.orderBy(_backlog_order()).limit(max(max_records, 0))
 
 
-def fetch(lines: DataFrame, scope: Scope, mark: datetime | None) -> DataFrame:
-    """The lines that a run of the scope fetches, with their key and indexed time.
+def fetch(lines: DataFrame, scope: Scope, mark: datetime | None, max_records: int | None = None) -> DataFrame:
+    """What a run of the scope fetches: each line's ``payload``, key, indexed time and ``fetch_order``.
 
     The cheap filters come first, so only lines that pass them have their text cleaned.
     """
     recent = indexed_since(in_type_window(typed_items(lines), scope), mark)
-    found = title_search(flatten.with_clean_text(recent), scope.search_text)
-    return flatten.with_record_key(found).select(*lines.columns, KEY, "indexed_at")
+    found = flatten.with_record_key(title_search(flatten.with_clean_text(recent), scope.search_text))
+    found, order = found.select("line_id", "payload", KEY, "indexed_at"), F.col("line_id")
+    if max_records is not None:
+        found, order = oldest_indexed(found, max_records), _backlog_order()
+    return found.withColumn("fetch_order", order).drop("line_id")
 
 
 def fetch_for_scopes(lines: DataFrame, marked_scopes: DataFrame, work_type: str = JOURNAL_ARTICLE) -> DataFrame:
@@ -94,10 +96,11 @@ def fetch_for_scopes(lines: DataFrame, marked_scopes: DataFrame, work_type: str
         .select("line_id", "facts.*")
         .withColumn("word", F.explode("title_words"))
     )
-    search_words = marked_scopes.withColumn("search_words", F.array_distinct(words("search_text")))
+    searches = marked_scopes.withColumn("search_words", F.array_distinct(words("search_text")))
+    search_words = broadcast_if_few(searches.withColumn("word", F.explode("search_words")))
     mark = F.col("mark_used")
     return (
-        title_words.join(search_words.withColumn("word", F.explode("search_words")), "word")
+        title_words.join(search_words, "word")
         .where(F.col("word") == F.array_min(F.array_intersect("title_words", "search_words")))
         .where(_published_between(F.col("from_pub_date"), F.col("until_pub_date")))
         .where(mark.isNull() | (F.col("indexed_at") >= mark))

@@ -23,6 +23,11 @@ def single_value(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Mark short rows for broadcasting if a count shows that they are few; otherwise they are shuffled."""
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, in a way that survives a hot key.
 

@@ -41,14 +41,18 @@ class Network:
         self._has_hubs = most_papers > works_per_part
 
     def to_works(self, values: DataFrame) -> DataFrame:
-        """Each row of ``values`` (``person``, ``paper_count``, ...) once for every ``work`` of its person."""
+        """Each row of ``values`` (``person``, ``paper_count``, ...) once for every ``work`` of its person.
+
+        The rows come partitioned by work. A work's few authors seldom share a task, so aggregating
+        before that shuffle would cost more than it saves.
+        """
         keys = ["person"]
         if self._has_hubs:
             # Joining by part spreads a hub over many tasks, but costs a shuffle that is otherwise saved.
             keys.append("part")
             values = values.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
         listed = self._works_of.join(values.hint("shuffle_hash"), keys)
-        return listed.withColumn("work", F.explode("works")).drop("works", "part")
+        return listed.withColumn("work", F.explode("works")).drop("works", "part").repartition("work")
 
     def to_persons(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` (``work``, ...) once for every ``person`` on its work."""

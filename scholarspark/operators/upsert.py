@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark import schemas
@@ -52,6 +52,15 @@ def stored_versions(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
     return bronze.join(deliveries.select(KEY).distinct(), KEY, "left_semi")
 
 
+def line_counts(is_new: Column, lines: str) -> list[Column]:
+    """Aggregates for the ``fetched``, ``inserted`` and ``updated`` lines, over rows that count a key's lines."""
+    return [
+        F.zeroifnull(F.sum(lines)).alias("fetched"),
+        sum_where(is_new, lines).alias("inserted"),
+        sum_where(~is_new, lines).alias("updated"),
+    ]
+
+
 def load_counts(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per batch, loaded in ``batch_id`` order: rows ``fetched``, ``inserted``, ``updated``, and ``new_keys``.
 
@@ -67,12 +76,7 @@ def load_counts(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
         .join(known, KEY, "left")
         .withColumn("is_new", F.col("known").isNull() & is_first_batch)
         .groupBy("batch_id")
-        .agg(
-            F.sum("rows").alias("fetched"),
-            sum_where(is_new, "rows").alias("inserted"),
-            sum_where(~is_new, "rows").alias("updated"),
-            F.count_if(is_new).alias("new_keys"),
-        )
+        .agg(*line_counts(is_new, "rows"), F.count_if(is_new).alias("new_keys"))
     )
 
 

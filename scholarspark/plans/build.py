@@ -1,7 +1,9 @@
 """The transform job: rebuild the Silver, quarantine and Gold tables from Bronze, and test them."""
 
+import json
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
@@ -18,8 +20,11 @@ from scholarspark.session import run_together
 from scholarspark.sources import catalog
 from scholarspark.sources.catalog import Table
 from scholarspark.sources.dictionary import load_dictionary, starter_dictionary
+from scholarspark.sources.files import Files
 from scholarspark.sources.warehouse import Transaction, Warehouse
 
+_log = logging.getLogger(__name__)
+
 REQUIRED_COLUMNS = {
     "raw_works": (KEY, "raw_payload"),
     "silver_works": (KEY, "doi", "title", "published_date"),
@@ -67,6 +72,10 @@ class Verdict:
     def passed(self) -> bool:
         return not self.failed_checks
 
+    @property
+    def status(self) -> str:
+        return "passed" if self.passed else "failed"
+
 
 def standard_checks(today: date) -> list[Check]:
     """The data tests of a build. Silver admits any day of this year; the last test is stricter."""
@@ -81,8 +90,9 @@ def standard_checks(today: date) -> list[Check]:
 
 def quality_gate(tables: Mapping[str, DataFrame], today: date) -> Verdict:
     """Run every standard check on Bronze and the derived tables, given by name."""
-    results = run_checks(tables, standard_checks(today)).collect()
-    return Verdict(tuple(CheckResult(*row) for row in results))
+    verdict = Verdict(tuple(CheckResult(*row) for row in run_checks(tables, standard_checks(today)).collect()))
+    _log.info("data tests %s; failed checks: %s", verdict.status, verdict.failed_checks)
+    return verdict
 
 
 def tables_from_bronze(bronze: DataFrame, today: date) -> dict[Table, DataFrame]:
@@ -121,9 +131,16 @@ def rebuild_tables(warehouse: Warehouse, today: date, dictionary_csv: str | None
 
 
 def build(warehouse: Warehouse, today: date, dictionary_csv: str | None = None) -> Verdict:
-    """Rebuild every table and test what was stored. The tables stay, for diagnosis, if a test fails."""
+    """Rebuild every table, test what was stored, and record the verdict in ``reports/latest_build.json``.
+
+    The tables of a failed build stay, for diagnosis.
+    """
     rebuild_tables(warehouse, today, dictionary_csv)
-    return quality_gate(warehouse.snapshot().read_all(catalog.BRONZE, *catalog.BUILT_TABLES), today)
+    built = warehouse.snapshot()
+    verdict = quality_gate(built.read_all(catalog.BRONZE, *catalog.BUILT_TABLES), today)
+    record = {"status": verdict.status, "warehouse_version": built.version, **asdict(verdict)}
+    Files(warehouse.spark).replace_text(warehouse.verdict_path, json.dumps(record, indent=2) + "\n")
+    return verdict
 
 
 def _replace_together(transaction: Transaction, tables: Mapping[Table, DataFrame]) -> None:

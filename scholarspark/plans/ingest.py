@@ -1,21 +1,20 @@
 """The ingest job: fetch what is new, archive it, flatten it, upsert it, advance the mark, log the run."""
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark import schemas
-from scholarspark.functions.numbers import sum_where
 from scholarspark.functions.times import instant
 from scholarspark.operators import extract
 from scholarspark.operators.extract import Scope
 from scholarspark.operators.flatten import flatten_lines
 from scholarspark.operators.marks import with_marks
-from scholarspark.operators.upsert import last_per_key, stored_versions
-from scholarspark.plans.runs import LoadCounts, logged_run
+from scholarspark.operators.upsert import last_per_key, line_counts, stored_versions
+from scholarspark.plans.runs import LoadCounts, Run, logged_run
 from scholarspark.schemas import KEY
 from scholarspark.session import run_together
 from scholarspark.sources.catalog import BRONZE, MARKS
@@ -69,50 +68,42 @@ def ingest(
     Works, mark and success are published together. After any error only the failed ledger row and the
     archive remain, and the next run starts from the same place.
     """
-    position = position_of(warehouse, scope, full_refresh)
-    with (
-        logged_run(warehouse, scope.search_text, position.mark_used) as run,
-        Scratch(warehouse.spark, "ingest") as scratch,
-    ):
-        fetched = extract.fetch(source, scope, position.mark_used)
-        if max_records is None:
-            lines, order = fetched.select("line_id", "payload"), ["line_id"]
-        else:
-            lines, order = extract.oldest_indexed(fetched, max_records), extract.backlog_order()
-        # Storing the lines keeps the archive's range partitioning from searching the source twice.
-        raw_file = warehouse.archive.add_batch(run.batch_id, scratch.store(lines), order)
-        works = scratch.store(flatten_lines(warehouse.archive.read(run.batch_id)))
-
+    spark, position = warehouse.spark, position_of(warehouse, scope, full_refresh)
+    with logged_run(warehouse, scope.search_text, position.mark_used) as run, Scratch(spark, "ingest") as scratch:
+        lines = scratch.store(extract.fetch(source, scope, position.mark_used, max_records))
+        raw_file = warehouse.archive.add_batch(run.batch_id, lines, ["fetch_order"])
         with warehouse.transaction() as transaction:
-            counts, newest = _load(transaction, works, run.started_at)
-            run_together(
-                warehouse.spark,
-                lambda: _save_mark(transaction, position.state_key, newest),
-                lambda: run.log_success(transaction, counts),
-            )
+            tally = _tally(transaction.read(BRONZE), lines)
+
+            def record_outcome() -> tuple[LoadCounts, datetime | None]:
+                found = only_record(tally)
+                newest, counts = found.pop("newest"), LoadCounts(**found)
+                _save_mark(transaction, position.state_key, newest)
+                run.log_success(transaction, counts)
+                return counts, newest or position.mark_used
+
+            (counts, new_mark), _ = run_together(spark, record_outcome, lambda: _upsert_lines(transaction, lines, run))
             if audit:
                 audit(transaction)
-    return IngestResult(
-        run.batch_id, position.mode, position.mark_used, **asdict(counts), new_mark=newest or position.mark_used, raw_file=raw_file
-    )
+    return IngestResult(run.batch_id, position.mode, position.mark_used, *astuple(counts), new_mark, raw_file)
+
+
+def _upsert_lines(transaction: Transaction, lines: DataFrame, run: Run) -> None:
+    """Keys are known from fetching, so only the last line of each has to be flattened."""
+    works = flatten_lines(last_per_key(lines, [KEY], ["fetch_order"]).select("payload"))
+    stamps = {"batch_id": F.lit(run.batch_id), "ingested_at": instant(run.started_at)}
+    transaction.upsert(BRONZE, works.withColumns(stamps))
 
 
-def _load(transaction: Transaction, works: DataFrame, now: datetime) -> tuple[LoadCounts, datetime | None]:
-    """Upsert one flattened batch and return its counts and greatest indexed time."""
-    known = stored_versions(transaction.read(BRONZE), works).select(KEY, F.lit(True).alias("known"))
-    summary = (
-        works.groupBy(KEY)
+def _tally(bronze: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row with the counts of a run and its ``newest`` indexed time."""
+    known = stored_versions(bronze, lines).select(KEY, F.lit(True).alias("known"))
+    return (
+        lines.groupBy(KEY)
         .agg(F.count("*").alias("lines"), F.max("indexed_at").alias("newest"))
         .join(known, KEY, "left")
-        .agg(
-            sum_where(F.isnull("known"), "lines").alias("inserted"),
-            sum_where(F.col("known"), "lines").alias("updated"),
-            F.max("newest").alias("newest"),
-        )
+        .agg(*line_counts(F.isnull("known"), "lines"), F.max("newest").alias("newest"))
     )
-    latest = last_per_key(works, [KEY], ["line_order"]).withColumn("ingested_at", instant(now))
-    found, _ = run_together(transaction.spark, lambda: only_record(summary), lambda: transaction.upsert(BRONZE, latest))
-    return LoadCounts(found["inserted"] + found["updated"], found["inserted"], found["updated"]), found["newest"]
 
 
 def _save_mark(transaction: Transaction, state_key: str, mark: datetime | None) -> None:

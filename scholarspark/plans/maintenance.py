@@ -14,6 +14,7 @@ from scholarspark.session import run_together
 from scholarspark.sources import catalog
 from scholarspark.sources.dictionary import load_dictionary
 from scholarspark.sources.export import YearlyExport
+from scholarspark.sources.tables import spread_for_parsing
 from scholarspark.sources.warehouse import Warehouse
 
 
@@ -46,7 +47,8 @@ def record_run_events(warehouse: Warehouse, events: DataFrame) -> None:
 def backfill_payload_columns(warehouse: Warehouse) -> None:
     """Store Bronze, otherwise unchanged, with the columns that its payloads yield."""
     with warehouse.transaction() as transaction:
-        transaction.replace(catalog.BACKFILLED_WORKS, backfill_from_payloads(transaction.read(catalog.BRONZE)))
+        bronze = spread_for_parsing(transaction.read(catalog.BRONZE))
+        transaction.replace(catalog.BACKFILLED_WORKS, backfill_from_payloads(bronze))
 
 
 def restate_months(warehouse: Warehouse, deliveries: DataFrame, today: date) -> DataFrame:

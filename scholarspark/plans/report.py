@@ -39,7 +39,7 @@ def _document(record: Mapping[str, Any]) -> dict[str, Any]:
         "citation_metrics": {name: flat[name] for name in catalog.CITATION_METRICS.schema.names},
         "top_publishers": flat["top_publishers"],
         "topic_totals": flat["topic_totals"],
-        "latest_ingestion": None if flat["latest_batch_id"] is None else section("latest_"),
+        "latest_ingestion": section("latest_"),
         "generated_at": flat["generated_at"],
     }
 

@@ -11,7 +11,7 @@ from scholarspark.plans.build import tables_from_bronze, tables_from_silver
 from scholarspark.sources.catalog import BRONZE, SILVER_WORKS, Table
 from scholarspark.sources.dictionary import save_dictionary
 from scholarspark.sources.scratch import new_folder
-from scholarspark.sources.tables import read_for_parsing, read_table, table_path
+from scholarspark.sources.tables import read_table, spread_for_parsing, table_path
 from scholarspark.sources.warehouse import Warehouse
 
 # The day as of which the ready-made queries validate and report, fixed so that their results repeat.
@@ -19,7 +19,11 @@ TODAY = date(2026, 9, 12)
 
 
 def source_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_for_parsing(spark, sf_dir, "work_lines")
+    return spread_for_parsing(read_table(spark, sf_dir, "work_lines"))
+
+
+def saved_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread_for_parsing(read_table(spark, sf_dir, "response_pages"))
 
 
 def source_items(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from scholarspark.operators import pages, upsert
 from scholarspark.operators.extract import USUAL_CAP, Scope
 from scholarspark.plans import bulk_load, maintenance
 from scholarspark.plans.ingest import ingest, position_of
-from scholarspark.queries.common import bronze_and_deliveries, new_warehouse, source_lines
+from scholarspark.queries.common import bronze_and_deliveries, new_warehouse, saved_responses, source_lines
 from scholarspark.schemas import INSTANT, INT, KEY, LONG, TEXT, struct
 from scholarspark.session import run_together
 from scholarspark.sources.archive import describe_batches
 from scholarspark.sources.catalog import BRONZE, LEDGER, MARKS
 from scholarspark.sources.records import from_records, only_record
-from scholarspark.sources.tables import read_for_parsing, read_table
+from scholarspark.sources.tables import read_table
 from scholarspark.sources.warehouse import Snapshot, Warehouse
 
 _RUN_FIGURES = struct(mark_used=INSTANT, fetched=LONG, inserted=LONG, updated=LONG, bronze_records=LONG)
@@ -97,7 +97,7 @@ def _state_after_run(warehouse: Warehouse, batch_id: str) -> dict:
 def ingest_response_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze as loaded from saved service responses, with the number of deliveries of each work."""
     warehouse = new_warehouse(spark, sf_dir)
-    tally = bulk_load.load_responses(warehouse, read_for_parsing(spark, sf_dir, "response_pages"))
+    tally = bulk_load.load_responses(warehouse, saved_responses(spark, sf_dir))
     figures = ("work_type", "published_date", "citation_count", "reference_count")
     author_count = F.size("authors").alias("author_count")
     loaded = warehouse.read(BRONZE).join(tally, KEY)
@@ -125,12 +125,12 @@ def archive_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The work items of saved responses, without failed requests and second copies of a page."""
-    return pages.page_items(read_for_parsing(spark, sf_dir, "response_pages"))
+    return pages.page_items(saved_responses(spark, sf_dir))
 
 
 def page_cursor_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each fetch's cursor chain got, why it stopped, and which saved pages it never reached."""
-    return pages.cursor_walks(read_for_parsing(spark, sf_dir, "response_pages"))
+    return pages.cursor_walks(saved_responses(spark, sf_dir))
 
 
 def upsert_works(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Data tests with their offending rows, and reports on the quarantine."""
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,18 @@ from scholarspark.operators import quality, quarantine, silver
 from scholarspark.operators.audits import unvalidated_months
 from scholarspark.operators.frames import stack
 from scholarspark.operators.upsert import merge_deliveries
-from scholarspark.plans.build import MONTHLY_FIGURES, standard_checks
+from scholarspark.plans import build
 from scholarspark.queries.common import TODAY, bronze_and_deliveries, derived_tables, valid_works
-from scholarspark.schemas import KEY
+from scholarspark.schemas import BOOLEAN, KEY, LONG, TEXT, struct
+from scholarspark.sources.records import from_records
 from scholarspark.sources.tables import read_table
 
 
 def quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every data test of a build with its failures. ``plans.build.quality_gate`` adds the overall verdict."""
-    return quality.run_checks(derived_tables(spark, sf_dir), standard_checks(TODAY))
+    """All data tests of a build, on Bronze and the derived tables, with each one's failures."""
+    verdict = build.quality_gate(derived_tables(spark, sf_dir), TODAY)
+    schema = struct(table_name=TEXT, check_name=TEXT, failures=LONG, passed=BOOLEAN)
+    return from_records(spark, [asdict(check) for check in verdict.checks], schema)
 
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,7 +62,8 @@ def check_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_nonnegative(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The months whose figures turn negative without validation: what the quarantine keeps out of Gold."""
-    return unvalidated_months(read_table(spark, sf_dir, "raw_works")).where(quality.any_negative(MONTHLY_FIGURES))
+    months = unvalidated_months(read_table(spark, sf_dir, "raw_works"))
+    return months.where(quality.any_negative(build.MONTHLY_FIGURES))
 
 
 def check_not_future(spark: SparkSession, sf_dir: str, today: date = TODAY) -> DataFrame:

@@ -17,6 +17,7 @@ from scholarspark.queries.common import (
     derived_tables,
     dictionary_csv,
     new_warehouse,
+    saved_responses,
     source_lines,
     tagged_works,
     valid_works,
@@ -24,7 +25,7 @@ from scholarspark.queries.common import (
 from scholarspark.schemas import BOOLEAN, INSTANT, LONG, TEXT, struct
 from scholarspark.sources.catalog import BRONZE, BUILT_TABLES, LEDGER, MARKS
 from scholarspark.sources.records import from_records, only_record
-from scholarspark.sources.tables import read_for_parsing, read_table
+from scholarspark.sources.tables import read_table
 from scholarspark.sources.warehouse import Warehouse
 
 _STORED_TABLE = struct(layer=TEXT, table_name=TEXT, row_count=LONG)
@@ -74,7 +75,7 @@ def refresh_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bootstrap_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first run, from saved responses and no warehouse: its main figures and whether it could report."""
     warehouse = new_warehouse(spark, sf_dir)
-    responses = read_for_parsing(spark, sf_dir, "response_pages")
+    responses = saved_responses(spark, sf_dir)
     verdict = bootstrap(warehouse, responses, TODAY, dictionary_csv(spark, sf_dir))
     tables = warehouse.snapshot().read_all(BRONZE, LEDGER, *BUILT_TABLES)
     figures = side_by_side(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarspark import schemas
 from scholarspark.sources.files import Files, join, unique_name
+from scholarspark.sources.json_lines import line_order
 from scholarspark.sources.records import from_records
 
 _FOLDER_PREFIX = "batch_id="
@@ -59,8 +60,8 @@ class Archive:
     def read(self, batch_id: str | None = None) -> DataFrame:
         """One batch, or all, as ``batch_id``, ``line_order`` and ``payload``.
 
-        ``line_order`` sorts the lines of a batch as they were delivered. It is made of a line's file,
-        split and place in the scan, so it costs no shuffle and a retried task repeats it exactly.
+        ``line_order`` sorts the lines of a batch as they were delivered. Like any text reader, this
+        takes a U+FEFF at the very start of a file for a byte-order mark; the file itself keeps it.
         """
         if batch_id is None and self.batch_ids():
             lines = self._spark.read.schema("payload string, batch_id string").text(self.root)
@@ -70,12 +71,8 @@ class Archive:
             folders = [] if batch_id is None else [self.batch_path(batch_id)]
             lines = self._spark.read.schema("payload string").text(folders)
             batch = F.lit(batch_id).cast("string")
-        line_order = F.struct(
-            F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int").alias("part"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        return lines.select(batch.alias("batch_id"), line_order.alias("line_order"), "payload")
+        part_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
+        return lines.select(batch.alias("batch_id"), line_order(part_number).alias("line_order"), "payload")
 
     @contextmanager
     def _draft_folder(self) -> Iterator[str]:

@@ -1,5 +1,7 @@
 """The input tables of a data folder: one Parquet file or folder named ``<table>.parquet`` each."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark import schemas
@@ -19,8 +21,8 @@ INPUT_SCHEMAS = {
     "extract_state": schemas.EXTRACT_STATE,
 }
 
-# With this many stored bytes per core, a scan has enough row groups to occupy the cluster by itself.
-_BYTES_PER_CORE = 16 * 1024 * 1024
+# Spark makes no scan split smaller than this, so a lesser table cannot occupy every core by itself.
+_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,14 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose JSON is about to be parsed, in enough partitions to occupy every core.
+def spread_for_parsing(table: DataFrame) -> DataFrame:
+    """A stored table whose JSON is about to be parsed, in enough partitions to occupy every core.
 
-    Parsing costs far more than scanning, so a small table in a few files is first spread by its id
-    column. A large table already splits by itself and is not shuffled.
+    Parsing costs far more than scanning, so a small table in a few files is first spread by its first
+    column, the id. A large table already splits by itself and is not shuffled.
     """
-    table = read_table(spark, data_dir, name)
+    spark, paths = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if Files(spark).size(table_path(data_dir, name)) >= cores * _BYTES_PER_CORE:
+    if len(paths) >= cores or sum(Files(spark).size(unquote(path)) for path in paths) >= cores * _BYTES_PER_CORE:
         return table
-    return table if len(table.inputFiles()) >= cores else table.repartition(cores, table.columns[0])
+    return table.repartition(cores, table.columns[0])

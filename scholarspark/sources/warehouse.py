@@ -118,6 +118,7 @@ class Warehouse:
         self.root = self._files.absolute(str(root))
         self.archive = Archive(spark, join(self.root, "raw"))
         self.report_path = join(self.root, "reports", "latest_metrics.json")
+        self.verdict_path = join(self.root, "reports", "latest_build.json")
 
     def snapshot(self) -> Snapshot:
         version = self._newest_version()

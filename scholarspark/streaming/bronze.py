@@ -18,7 +18,7 @@ from scholarspark.operators.ledger import SUCCESS
 from scholarspark.operators.silver import silver_works
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.topics import topic_month_totals
-from scholarspark.operators.upsert import last_per_key, load_counts, stored_versions
+from scholarspark.operators.upsert import line_counts, stored_versions
 from scholarspark.plans.runs import LoadCounts, logged_run
 from scholarspark.schemas import KEY
 from scholarspark.session import run_together
@@ -53,12 +53,16 @@ def load_portion(warehouse: Warehouse, lines: DataFrame, portion_id: str) -> Non
     with logged_run(warehouse, batch_id=batch_id) as run, Scratch(spark, "portion") as scratch:
         warehouse.archive.add_batch(batch_id, lines, ["line_id"])
         numbered = lines.select(F.col("line_id").alias(DELIVERY_ID), F.lit(batch_id).alias("batch_id"), "payload")
-        works = scratch.store(flatten_lines(numbered))
+        works = scratch.store(_last_deliveries(flatten_lines(numbered)))
         with warehouse.transaction() as transaction:
-            counts = load_counts(transaction.read(BRONZE), works).select("fetched", "inserted", "updated")
-            winners = _newer_than_stored(transaction, works).withColumn("ingested_at", instant(run.started_at))
-            counted, _ = run_together(spark, counts.first, lambda: transaction.upsert(BRONZE, winners))
-            run.log_success(transaction, LoadCounts(*counted or ()))
+            compared = _with_stored_ids(transaction, works)
+            counts = compared.agg(*line_counts(F.isnull("known"), "lines"))
+            winners = _winners(compared).withColumn("ingested_at", instant(run.started_at))
+            run_together(
+                spark,
+                lambda: transaction.upsert(BRONZE, winners),
+                lambda: run.log_success(transaction, LoadCounts(*counts.first())),
+            )
 
 
 def topic_trends_stream(deliveries: DataFrame, warehouse: Warehouse, tagger: Tagger, today: date) -> DataStreamWriter:
@@ -84,7 +88,7 @@ def restate_topic_trends(warehouse: Warehouse, deliveries: DataFrame, tagger: Ta
     works = deliveries.withColumnsRenamed({"arrival_id": DELIVERY_ID, "received_at": "ingested_at"})
     with warehouse.transaction() as transaction:
         bronze = transaction.read(BRONZE)
-        winners = transaction.upsert(BRONZE, _newer_than_stored(transaction, works))
+        winners = transaction.upsert(BRONZE, _winners(_with_stored_ids(transaction, _last_deliveries(works))))
         added, withdrawn = (_topic_totals(rows, tagger, today) for rows in (winners, stored_versions(bronze, winners)))
         trends = restate(transaction.read(TOPIC_TRENDS), added, withdrawn, ["publication_month", "topic"])
         transaction.replace(TOPIC_TRENDS, trends)
@@ -94,13 +98,17 @@ def _topic_totals(bronze_rows: DataFrame, tagger: Tagger, today: date) -> DataFr
     return topic_month_totals(tagger.tag(silver_works(bronze_rows, today)))
 
 
-def _newer_than_stored(snapshot: Snapshot, works: DataFrame) -> DataFrame:
-    """Each key's work with the greatest delivery id, unless Bronze holds that one or a later one."""
+def _last_deliveries(works: DataFrame) -> DataFrame:
+    """Each key's work with the greatest delivery id, and the key's number of ``lines``."""
+    last = F.max_by(F.struct(*works.drop(KEY).columns), DELIVERY_ID)
+    return works.groupBy(KEY).agg(last.alias("last"), F.count("*").alias("lines")).select(KEY, "last.*", "lines")
+
+
+def _with_stored_ids(snapshot: Snapshot, works: DataFrame) -> DataFrame:
+    """Add ``known`` and the ``stored_id`` of its delivery to each work whose key Bronze holds."""
     stored = stored_versions(snapshot.read(BRONZE, with_bookkeeping=True), works)
-    stored_ids = stored.select(KEY, F.col(DELIVERY_ID).alias("stored_id")).where(F.isnotnull("stored_id"))
-    return (
-        last_per_key(works, [KEY], [DELIVERY_ID])
-        .join(stored_ids, KEY, "left")
-        .where(F.isnull("stored_id") | (F.col(DELIVERY_ID) > F.col("stored_id")))
-        .drop("stored_id")
-    )
+    return works.join(stored.select(KEY, F.lit(True).alias("known"), F.col(DELIVERY_ID).alias("stored_id")), KEY, "left")
+
+
+def _winners(compared: DataFrame) -> DataFrame:
+    return compared.where(F.isnull("stored_id") | (F.col(DELIVERY_ID) > F.col("stored_id")))

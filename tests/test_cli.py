@@ -1,11 +1,13 @@
 """The commands, run in the tests' own session."""
 
+import gzip
 import json
 
 import pytest
 
 from scholarspark.cli import main
-from tests.support import item, line, response, work, write_table
+from scholarspark.sources.catalog import BRONZE
+from tests.support import item, line, response, values_of, work, write_table
 
 
 @pytest.fixture
@@ -43,3 +45,15 @@ def test_every_way_of_loading_feeds_one_archive(command, tmp_path):
     assert command("stream", "--landing", tmp_path / "landing", "--checkpoint", tmp_path / "progress")[1] == {"bronze_records": 3}
     assert "bronze/raw_works" in command("compact")[1]["folder"]
     assert command("replay")[1] == {"bronze_records": 3}
+
+
+def test_json_lines_files_load_in_the_order_of_their_names(command, warehouse, tmp_path):
+    def versions(*numbers: int) -> bytes:
+        return "".join(json.dumps(item("a", **{"references-count": n})) + "\n" for n in numbers).encode()
+
+    folder = tmp_path / "saved 100% lines"
+    folder.mkdir()
+    (folder / "1.jsonl").write_bytes(versions(*range(50)))
+    (folder / "2.jsonl.gz").write_bytes(gzip.compress(versions(8, 7)))
+    assert command("ingest", "--source", folder, "--source-format", "jsonl")[1]["fetched"] == 52
+    assert values_of(warehouse.read(BRONZE), "reference_count") == [7]

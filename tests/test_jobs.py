@@ -162,6 +162,7 @@ def test_the_report_is_replaced_only_by_a_run_whose_tests_pass(spark, warehouse)
     ahead = source(spark, item("b", "2026-08-01T00:00:00Z", published={"date-parts": [[2026, 12, 1]]}))
     second = refresh(warehouse, ahead, TODAY)
     assert second.verdict.failed_checks == ["silver_works.not_future:published_date"]
+    assert json.loads(Path(warehouse.verdict_path).read_bytes())["status"] == "failed"
     assert Path(warehouse.report_path).read_text(encoding="utf-8") == text
     assert values_of(warehouse.read(catalog.SILVER_WORKS), KEY) == ["a", "b"]
     assert values_of(warehouse.read(MARKS), "state_value") == ["2026-08-01T00:00:00Z"]
@@ -180,7 +181,8 @@ def test_an_empty_warehouse_reports_nulls_once_it_is_built(warehouse):
     report = json.loads(Path(warehouse.report_path).read_bytes())
     assert report["publication_window"] == {"from": None, "to": None}
     assert list(report["citation_metrics"].values()) == [0, None, None, None, None, None]
-    assert (report["top_publishers"], report["topic_totals"], report["latest_ingestion"]) == ([], [], None)
+    assert list(report["latest_ingestion"].values()) == [None] * 6
+    assert report["top_publishers"] == report["topic_totals"] == []
 
 
 def test_advancing_marks_leaves_other_keys_as_they_were(spark, odd_dir):
