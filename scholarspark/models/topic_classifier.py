@@ -28,7 +28,8 @@ def with_labels(works: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each work's newest non-null ``labelled_topic`` and its ``data_role``: train, test or unlabelled."""
     newest = last_per_key(labels.dropna(subset=[KEY, "topic"]), [KEY], ["label_id"])
     role = F.when(F.isnull("labelled_topic"), "unlabelled").when(is_held_out(), "test").otherwise("train")
-    return works.join(newest.select(KEY, F.col("topic").alias("labelled_topic")), KEY, "left").withColumn("data_role", role)
+    labelled = works.join(newest.select(KEY, F.col("topic").alias("labelled_topic")), KEY, "left")
+    return labelled.withColumn("data_role", role)
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
@@ -47,7 +48,9 @@ def train(labelled: DataFrame) -> PipelineModel | None:
 def predict(model: PipelineModel | None, works: DataFrame) -> DataFrame:
     """Add ``predicted_topic`` and its ``confidence`` to any works with a title."""
     if model is None:
-        return works.withColumns({"predicted_topic": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        return works.withColumns(
+            {"predicted_topic": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
     indexer, *scorers = model.stages
     return PipelineModel(scorers).transform(_with_terms(works)).select(
         *works.columns,

@@ -103,7 +103,9 @@ def crowded_seconds(bronze: DataFrame, cap: int = USUAL_CAP) -> DataFrame:
     return (
         day_by_day.with_total_before(seconds, "works_before", works)
         .where(works > 1)
-        .select(F.timestamp_seconds(second).alias("indexed_second"), works, "works_before", (works >= cap).alias("stalls"))
+        .select(
+            F.timestamp_seconds(second).alias("indexed_second"), works, "works_before", (works >= cap).alias("stalls")
+        )
     )
 
 

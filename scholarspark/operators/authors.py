@@ -69,7 +69,7 @@ def identity_groups(authorships: DataFrame) -> DataFrame:
     named = authorships.dropna(subset=["given_name", "family_name"]).select(
         F.concat(F.lit("n"), F.lower("full_name")).alias("node"), F.concat(F.lit("i"), "orcid").alias("id_node")
     )
-    nodes = connected_components(named.select(F.col("node").alias("source"), F.coalesce("id_node", "node").alias("target")))
+    nodes = connected_components(named.select("node", F.coalesce("id_node", "node")).toDF("source", "target"))
     name = F.when(F.col("node").startswith("n"), F.substr("node", F.lit(2)))
     groups = nodes.groupBy("leader").agg(
         F.min(name).alias("group_name"),

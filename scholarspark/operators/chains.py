@@ -44,7 +44,8 @@ def _walk_by_doubling(pages: DataFrame, start: str, longest: int) -> DataFrame:
     """After k steps each ``jump`` spans 2**k pages and the first 2**k pages of each chain are reached."""
     page = ["batch_id", "cursor"]
     with Scratch(pages.sparkSession, "chains") as scratch:
-        state = scratch.store(pages.select(*page, F.col("successor").alias("jump"), (F.col("cursor") == start).alias("reached")))
+        is_first = F.col("cursor") == start
+        state = scratch.store(pages.select(*page, F.col("successor").alias("jump"), is_first.alias("reached")))
         for _ in range((longest - 1).bit_length()):
             landings = state.where("reached").select("batch_id", F.col("jump").alias("cursor")).distinct()
             onward = state.select("batch_id", F.col("cursor").alias("jump"), F.col("jump").alias("double_jump"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.operators.frames import join_summary
-from scholarspark.operators.gold import paper_totals, publication_year
+from scholarspark.operators.gold import paper_totals, publication_year, publisher_order
 from scholarspark.schemas import KEY
 
 UNMATCHED = "Unmatched"
@@ -61,7 +61,7 @@ def publisher_concentration(works: DataFrame) -> DataFrame:
         F.count("*").alias("publisher_count"),
         F.sum(papers.cast("double") * papers).alias("squares"),
     )
-    largest_first = Window.partitionBy("publication_year").orderBy(papers.desc(), F.desc("total_citations"), "publisher")
+    largest_first = Window.partitionBy("publication_year").orderBy(*publisher_order())
     leaders = (
         publishers.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= 5)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.authors import person_works, with_team
+from scholarspark.operators.authors import with_team
 from scholarspark.operators.components import connected_components
 from scholarspark.operators.frames import join_summary
 from scholarspark.operators.network import WORKS_PER_PART, Network

@@ -58,9 +58,14 @@ def _fragment_merges(network: Network, labels: DataFrame, merge_share: float, sc
     A link ties the label of a person to the label of one of their works.
     """
     most_counted_first = Window.partitionBy("work").orderBy(F.desc("count"), "label")
-    links = network.to_works(labels).groupBy("work", "label").count().withColumn("into", F.first("label").over(most_counted_first))
+    links = network.to_works(labels).groupBy("work", "label").count()
     both_ways = F.array(F.struct("label", "into"), F.struct(F.col("into").alias("label"), F.col("label").alias("into")))
-    ties = scratch.store(links.select(F.inline(both_ways), "count").groupBy("label", "into").agg(F.sum("count").alias("count")))
+    ties = scratch.store(
+        links.withColumn("into", F.first("label").over(most_counted_first))
+        .select(F.inline(both_ways), "count")
+        .groupBy("label", "into")
+        .agg(F.sum("count").alias("count"))
+    )
 
     volumes = ties.groupBy("label").agg(F.sum("count").alias("volume"))
     wishes = scratch.store(
@@ -80,18 +85,32 @@ def describe_communities(tagged: DataFrame, members: DataFrame, leading: int = 3
 
     ``internal_share`` is the share of the members' co-authors, paper by paper, who are members too.
     """
-    authorships = person_works(tagged).select("person", KEY, "team_size", "topics").join(members, "person")
     inside, team = F.col("inside"), F.col("team_size")
     papers = materialize(
-        authorships.groupBy("community", KEY, team, "topics").agg(F.count("*").alias("inside")).drop(KEY), "community-papers"
+        person_works(tagged)
+        .join(members, "person")
+        .groupBy("community", KEY, team, "topics")
+        .agg(F.count("*").alias("inside"))
+        .drop(KEY),
+        "community-papers",
     )
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_persons"))
+    internal_share = F.sum(F.try_divide(inside * (inside - 1), team - 1)) / F.sum(F.when(team > 1, inside))
     cohesion = papers.groupBy("community").agg(
-        F.count("*").alias("community_papers"),
-        (F.sum(F.try_divide(inside * (inside - 1), team - 1)) / F.sum(F.when(team > 1, inside))).alias("internal_share"),
+        F.count("*").alias("community_papers"), internal_share.alias("internal_share")
+    )
+    profiles = (
+        members.groupBy("community")
+        .agg(F.count("*").alias("community_persons"))
+        .join(cohesion, "community")
+        .join(_leading_topics(papers, leading), "community", "left")
+        .withColumn("leading_topics", F.coalesce("leading_topics", F.array()))
     )
+    return join_summary(members, profiles, ["community"])
+
+
+def _leading_topics(papers: DataFrame, leading: int) -> DataFrame:
     most_papers_first = Window.partitionBy("community").orderBy(F.desc("count"), "topic")
-    topics = (
+    return (
         papers.select("community", F.explode("topics").alias("topic"))
         .groupBy("community", "topic")
         .count()
@@ -100,5 +119,3 @@ def describe_communities(tagged: DataFrame, members: DataFrame, leading: int = 3
         .groupBy("community")
         .agg(F.sort_array(F.collect_list(F.struct("place", "topic")))["topic"].alias("leading_topics"))
     )
-    profiles = sizes.join(cohesion, "community").join(topics, "community", "left")
-    return join_summary(members, profiles, ["community"]).withColumn("leading_topics", F.coalesce("leading_topics", F.array()))

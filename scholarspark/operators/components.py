@@ -36,8 +36,8 @@ def connected_components(edges: DataFrame, batches_at_a_time: int = BATCHES_AT_A
 
         components = passes.pop()
         for earlier in reversed(passes):
-            later = components.toDF("leader", "final")
-            components = earlier.join(later, "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
+            followed = earlier.join(components.toDF("leader", "final"), "leader", "left")
+            components = followed.select("node", F.coalesce("final", "leader").alias("leader"))
         return materialize(components, "components")
 
 

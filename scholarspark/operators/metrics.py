@@ -35,7 +35,8 @@ def publication_window(works: DataFrame) -> DataFrame:
 
 
 def top_publishers(publisher_stats: DataFrame, count: int = 5) -> DataFrame:
-    return publisher_stats.select("publisher", "paper_count", "total_citations").orderBy(*publisher_order()).limit(count)
+    largest = publisher_stats.orderBy(*publisher_order()).limit(count)
+    return largest.select("publisher", "paper_count", "total_citations")
 
 
 def topic_totals(topic_trends: DataFrame) -> DataFrame:

@@ -68,8 +68,8 @@ def topic_growth(works: DataFrame, tagged: DataFrame) -> DataFrame:
     series = (
         _monthly_papers(tagged)
         .withColumn("series_end", series_end)
-        .withColumn("covered", covered)
-        .select("topic", "paper_count", F.posexplode(_month_range(month, F.col("covered"))).alias("gap", "publication_month"))
+        .withColumn("months", _month_range(month, covered))
+        .select("topic", "paper_count", F.posexplode("months").alias("gap", "publication_month"))
         .withColumn("paper_count", F.when(F.col("gap") == 0, F.col("paper_count")).otherwise(0))
     )
 

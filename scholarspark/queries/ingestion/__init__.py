@@ -34,7 +34,9 @@ def ingest_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     totals = warehouse.read(BRONZE).agg(
         F.count("*").alias("bronze_records"), F.zeroifnull(F.sum("citation_count")).alias("bronze_citations")
     )
-    schema = struct(struct(batch_id=TEXT, mode=TEXT), _RUN_FIGURES, bronze_citations=LONG, new_mark=INSTANT, raw_file=TEXT)
+    schema = struct(
+        struct(batch_id=TEXT, mode=TEXT), _RUN_FIGURES, bronze_citations=LONG, new_mark=INSTANT, raw_file=TEXT
+    )
     return from_records(spark, [asdict(result) | only_record(totals)], schema)
 
 
@@ -45,7 +47,8 @@ def ingest_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     result = ingest(warehouse, source_lines(spark, sf_dir), full_refresh=True)
     action = F.when(F.col("batch_id") != result.batch_id, "kept").when(F.col("known"), "updated").otherwise("inserted")
     figures = ("published_date", "citation_count", "reference_count", "indexed_at")
-    return warehouse.read(BRONZE).join(known_before, KEY, "left").select(*_DESCRIPTION, *figures, action.alias("action"))
+    loaded = warehouse.read(BRONZE).join(known_before, KEY, "left")
+    return loaded.select(*_DESCRIPTION, *figures, action.alias("action"))
 
 
 def ingest_capped_runs(spark: SparkSession, sf_dir: str, runs: int = 3, max_records: int = USUAL_CAP) -> DataFrame:
@@ -89,7 +92,9 @@ def _state_after_run(warehouse: Warehouse, batch_id: str) -> dict:
         )
     )
     run, records, position = run_together(
-        warehouse.spark, lambda: only_record(logged), warehouse.read(BRONZE).count, lambda: position_of(warehouse, Scope())
+        warehouse.spark, lambda: only_record(logged), warehouse.read(BRONZE).count, lambda: position_of(
+            warehouse, Scope()
+        )
     )
     return run | {"bronze_records": records, "saved_mark": position.mark_used}
 
@@ -120,7 +125,8 @@ def archive_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = _archived_warehouse(spark, sf_dir)
     tally = bulk_load.replay_archive(warehouse)
     figures = ("published_date", "citation_count", "indexed_at", F.md5("raw_payload").alias("payload_md5"))
-    return warehouse.read(BRONZE).join(tally, KEY).select(*_DESCRIPTION, *figures, "batch_id", "first_batch_id", "deliveries")
+    rebuilt = warehouse.read(BRONZE).join(tally, KEY)
+    return rebuilt.select(*_DESCRIPTION, *figures, "batch_id", "first_batch_id", "deliveries")
 
 
 def page_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

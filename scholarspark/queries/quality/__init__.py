@@ -27,7 +27,8 @@ def quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Bronze rows that lack a required value, once per missing column, with the load they came from."""
     required = (KEY, "raw_payload", "doi", "title", "published_date")
-    return quality.missing_values(read_table(spark, sf_dir, "raw_works"), required).select(KEY, "column_name", "batch_id")
+    missing = quality.missing_values(read_table(spark, sf_dir, "raw_works"), required)
+    return missing.select(KEY, "column_name", "batch_id")
 
 
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def check_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The authorships left without a valid work if Silver works are refreshed and the author table is not."""
     refreshed = silver.silver_works(merge_deliveries(*bronze_and_deliveries(spark, sf_dir)), TODAY)
     stale_authors = silver.silver_authors(valid_works(spark, sf_dir))
-    return quality.orphans(stale_authors, refreshed, KEY).select("author_record_id", KEY, "author_position", "full_name")
+    orphans = quality.orphans(stale_authors, refreshed, KEY)
+    return orphans.select("author_record_id", KEY, "author_position", "full_name")
 
 
 def check_nonnegative(spark: SparkSession, sf_dir: str) -> DataFrame:

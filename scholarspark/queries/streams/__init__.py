@@ -16,7 +16,16 @@ def streaming_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze after all source lines have streamed in, with the line that each delivered work came from."""
     warehouse = new_warehouse(spark, sf_dir, BRONZE)
     replay(source_lines(spark, sf_dir), lambda lines: bronze.ingest_stream(lines, warehouse))
-    columns = ("doi", "title", "publisher", "venue", "published_date", "citation_count", "reference_count", "indexed_at")
+    columns = (
+        "doi",
+        "title",
+        "publisher",
+        "venue",
+        "published_date",
+        "citation_count",
+        "reference_count",
+        "indexed_at",
+    )
     stored = warehouse.snapshot().read(BRONZE, with_bookkeeping=True)
     return stored.select(KEY, *columns, F.col(DELIVERY_ID).alias("last_line_id"))
 

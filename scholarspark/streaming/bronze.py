@@ -107,7 +107,8 @@ def _last_deliveries(works: DataFrame) -> DataFrame:
 def _with_stored_ids(snapshot: Snapshot, works: DataFrame) -> DataFrame:
     """Add ``known`` and the ``stored_id`` of its delivery to each work whose key Bronze holds."""
     stored = stored_versions(snapshot.read(BRONZE, with_bookkeeping=True), works)
-    return works.join(stored.select(KEY, F.lit(True).alias("known"), F.col(DELIVERY_ID).alias("stored_id")), KEY, "left")
+    known = stored.select(KEY, F.lit(True).alias("known"), F.col(DELIVERY_ID).alias("stored_id"))
+    return works.join(known, KEY, "left")
 
 
 def _winners(compared: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 1024 * 1024
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_portion: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_portion: int | None = None
+) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_bytes_per_portion is not None:

@@ -87,7 +87,9 @@ def flat(payload: str) -> dict:
         "reference_count": count_of(reach(item, "references-count")),
         "subjects": [typed(subject, str) for subject in typed(reach(item, "subject"), list) or []],
         "authors": [
-            {part: plain(reach(entry, part)) for part in ("given", "family")} | {"orcid": typed(reach(entry, "ORCID"), str)}
+            {part: plain(reach(entry, part)) for part in ("given", "family")} | {
+                "orcid": typed(reach(entry, "ORCID"), str)
+            }
             for entry in typed(reach(item, "author"), list) or []
         ],
         "indexed_at": instant_of(reach(item, "indexed", "date-time")),
@@ -162,7 +164,9 @@ def default_mark(sf_dir: str) -> datetime | None:
 
 
 def message_of(response: dict) -> dict | None:
-    return typed(reach(json_object(response["response_body"]), "message"), dict) if response["http_status"] == 200 else None
+    return typed(
+        reach(json_object(response["response_body"]), "message"), dict
+    ) if response["http_status"] == 200 else None
 
 
 def counted_pages(responses: list[dict]) -> dict[tuple[str, str], dict]:
@@ -222,7 +226,9 @@ def replayed(deliveries: Iterable[tuple[str, str]]) -> list[dict]:
 
 
 def bronze_from_pages(sf_dir: str) -> list[dict]:
-    return replayed((row["batch_id"], json.dumps(row["item"])) for row in page_items(input_rows(sf_dir, "response_pages")))
+    return replayed(
+        (row["batch_id"], json.dumps(row["item"])) for row in page_items(input_rows(sf_dir, "response_pages"))
+    )
 
 
 def grouped(pairs: Iterable[tuple]) -> dict:

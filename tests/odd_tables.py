@@ -73,9 +73,25 @@ AUTHOR_ENTRIES = [
     None,
     "Plain Name",
 ]
-UNREADABLE = ["", " ", "busy", "null", "42", "[]", '[{"DOI": "10.1/a"}]', '{"DOI": "10.1/a"', '{"a": 1} x', '{"a": 1},{"b": 2}', '{"a": 1}]}', "{'a': 1}", '{"title": ["cut']
+UNREADABLE = [
+    "",
+    " ",
+    "busy",
+    "null",
+    "42",
+    "[]",
+    '[{"DOI": "10.1/a"}]',
+    '{"DOI": "10.1/a"',
+    '{"a": 1} x',
+    '{"a": 1},{"b": 2}',
+    '{"a": 1}]}',
+    "{'a': 1}",
+    '{"title": ["cut',
+]
 
-KEYS = ["10.1/a", "10.1/A", " 10.1/a", "missing-doi-1", "é", "\U0001f600", "\uffee", ""] + [f"10.2/{n}" for n in range(190)]
+KEYS = ["10.1/a", "10.1/A", " 10.1/a", "missing-doi-1", "é", "\U0001f600", "\uffee", ""] + [
+    f"10.2/{n}" for n in range(190)
+]
 TITLES = [
     "Graph networks and tree search",
     "  graph  networks, and TREE-search!  ",
@@ -88,8 +104,21 @@ TITLES = [
     "\t",
 ]
 NAMES = [None, "", " ", "Harbour Press", "HARBOUR PRESS", " Harbour Press ", "Unknown", "Éditions\u00a0", "Zed"]
-DAYS = [date(2024, 1, 1), date(2024, 2, 29), date(2025, 6, 1), date(2025, 12, 31), date(2026, 9, 12), date(2026, 12, 31)]
-MOMENTS = [at("2026-06-30T23:59:59.999999"), at("2026-07-01"), at("2026-07-01T00:00:00.5"), at("2026-08-01"), at("2026-09-05")]
+DAYS = [
+    date(2024, 1, 1),
+    date(2024, 2, 29),
+    date(2025, 6, 1),
+    date(2025, 12, 31),
+    date(2026, 9, 12),
+    date(2026, 12, 31),
+]
+MOMENTS = [
+    at("2026-06-30T23:59:59.999999"),
+    at("2026-07-01"),
+    at("2026-07-01T00:00:00.5"),
+    at("2026-08-01"),
+    at("2026-09-05"),
+]
 KEYWORDS = [
     ("Graphs", "graph network"),
     ("Graphs", "graph network"),
@@ -224,7 +253,11 @@ def _flat_work(draw: random.Random, key: str) -> dict:
         "publisher": draw.choice(NAMES),
         "venue": draw.choice(NAMES),
         "work_type": draw.choice([None, "report"]),
-        "published_date": _mostly(draw, DAYS, [None, date(1899, 12, 31), date(1900, 1, 1), date(2027, 1, 1), date(draw.randrange(2005, 2020), 5, 5)]),
+        "published_date": _mostly(
+            draw,
+            DAYS,
+            [None, date(1899, 12, 31), date(1900, 1, 1), date(2027, 1, 1), date(draw.randrange(2005, 2020), 5, 5)],
+        ),
         "citation_count": _mostly(draw, [0, 0, 1, 2, 5, 40], [None, -99_999, 2**40]),
         "reference_count": _mostly(draw, [0, 8], [None, None, -1]),
         "subjects": draw.choice([None, [], [None, " "], ["Tides", " Tides", "tides"], ["Unknown", "Tides"]]),

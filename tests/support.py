@@ -144,7 +144,9 @@ def _sort_key(row: dict) -> list:
     return [(type(value).__name__, comparable(value)) for value in exact_first]
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], *, ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: DataFrame | list[dict], expected: DataFrame | list[dict], *, ordered: bool = False
+) -> None:
     """Both hold the same rows, in the columns of ``actual``. Doubles may differ by rounding noise."""
     actual, expected = (rows_of(side) if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert len(actual) == len(expected)
@@ -154,7 +156,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     for got, wanted in zip(actual, expected, strict=True):
         for name, value in got.items():
             both_doubles = isinstance(value, float) and isinstance(wanted[name], float)
-            same = math.isclose(value, wanted[name], rel_tol=1e-9, abs_tol=1e-12) if both_doubles else value == wanted[name]
+            same = math.isclose(
+                value, wanted[name], rel_tol=1e-9, abs_tol=1e-12
+            ) if both_doubles else value == wanted[name]
             assert same, f"{name}: {value!r} != {wanted[name]!r} in {got}"
 
 

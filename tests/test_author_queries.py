@@ -33,7 +33,12 @@ def test_author_identity_groups(spark, sf_dir):
     expected = []
     for names in bf.connected_sets([*([name] for name in ids_of), *sharing.values()]):
         ids = {orcid for name in names for orcid in ids_of[name]} - {None}
-        figures = {"group_name": min(names), "group_names": len(names), "group_orcids": len(ids), "is_ambiguous": len(ids) > 1}
+        figures = {
+            "group_name": min(names),
+            "group_names": len(names),
+            "group_orcids": len(ids),
+            "is_ambiguous": len(ids) > 1,
+        }
         expected += [figures | {"author_name": name, "authorships": len(ids_of[name])} for name in names]
     assert_same_rows(authors.author_identity_groups(spark, sf_dir), expected)
 
@@ -47,7 +52,9 @@ def test_communities_cover_all_collaborators_and_are_described_exactly(spark, sf
     teams = _teams(sf_dir)
     topics_of = bf.grouped((row[bf.KEY], row["topic"]) for row in sql_rows("work_topics", sf_dir))
     works_of = bf.grouped((person, key) for key, team in teams.items() for person in team)
-    assert sorted(row["person"] for row in actual) == sorted({name for team in teams.values() if len(team) > 1 for name in team})
+    assert sorted(row["person"] for row in actual) == sorted(
+        {name for team in teams.values() if len(team) > 1 for name in team}
+    )
 
     expected = []
     for members in bf.grouped((row["community"], row["person"]) for row in actual).values():
@@ -58,7 +65,9 @@ def test_communities_cover_all_collaborators_and_are_described_exactly(spark, sf
             "community": min(members),
             "community_persons": len(members),
             "community_papers": len(inside),
-            "internal_share": sum(n * (n - 1) / (len(teams[key]) - 1) for key, n in joint.items()) / sum(joint.values()),
+            "internal_share": sum(
+                n * (n - 1) / (len(teams[key]) - 1) for key, n in joint.items()
+            ) / sum(joint.values()),
             "leading_topics": sorted(topics, key=lambda topic: (-topics[topic], topic))[:3],
         }
         expected += [figures | {"person": person} for person in members]

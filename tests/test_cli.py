@@ -29,10 +29,15 @@ def test_adopt_run_and_report(command, tmp_path):
     with pytest.raises(ValueError, match="already has tables"):
         command("adopt", "--tables", tmp_path)
     source = tmp_path / "work_lines.parquet"
-    status, outcome = command("run", "--source", source, "--search", "ferries", "--dictionary", dictionary, "--today", "2026-09-12")
+    status, outcome = command(
+        "run", "--source", source, "--search", "ferries", "--dictionary", dictionary, "--today", "2026-09-12"
+    )
     assert (status, outcome["fetched"], outcome["failed_checks"]) == (0, 1, [])
     assert command("metrics")[1]["topic_totals"] == [{"topic": "Boats", "paper_count": 1}]
-    assert command("build", "--today", "2025-01-01") == (1, {"checks": 29, "failed_checks": ["silver_works.not_future:published_date"]})
+    assert command("build", "--today", "2025-01-01") == (
+        1,
+        {"checks": 29, "failed_checks": ["silver_works.not_future:published_date"]},
+    )
 
 
 def test_every_way_of_loading_feeds_one_archive(command, tmp_path):
@@ -41,8 +46,12 @@ def test_every_way_of_loading_feeds_one_archive(command, tmp_path):
     write_table(tmp_path / "landing", "work_lines", [line(2, item("streamed"))])
 
     assert command("bootstrap", "--responses", tmp_path / "response_pages.parquet", "--today", "2026-09-12")[0] == 0
-    assert command("ingest", "--source", tmp_path / "work_lines.parquet", "--max-records", 5, "--full-refresh")[1]["inserted"] == 1
-    assert command("stream", "--landing", tmp_path / "landing", "--checkpoint", tmp_path / "progress")[1] == {"bronze_records": 3}
+    assert command(
+        "ingest", "--source", tmp_path / "work_lines.parquet", "--max-records", 5, "--full-refresh"
+    )[1]["inserted"] == 1
+    assert command(
+        "stream", "--landing", tmp_path / "landing", "--checkpoint", tmp_path / "progress"
+    )[1] == {"bronze_records": 3}
     assert "bronze/raw_works" in command("compact")[1]["folder"]
     assert command("replay")[1] == {"bronze_records": 3}
 

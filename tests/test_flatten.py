@@ -51,7 +51,10 @@ def test_a_full_record(spark):
         "citation_count": 12,
         "reference_count": 30,
         "subjects": ["Tides", None],
-        "authors": [{"given": "Ida", "family": "Müller", "orcid": " id-1"}, dict.fromkeys(["given", "family", "orcid"])],
+        "authors": [
+            {"given": "Ida", "family": "Müller", "orcid": " id-1"},
+            dict.fromkeys(["given", "family", "orcid"]),
+        ],
         "indexed_at": at("2026-07-01"),
         "source_url": "https://link.example/1",
     }
@@ -60,7 +63,9 @@ def test_a_full_record(spark):
 
 def test_records_without_a_doi_share_a_key_only_if_they_agree(spark):
     described = {"title": ["Tides"], "publisher": "Harbour Press", "published": {"date-parts": [[2024]]}}
-    rows = flattened(spark, described, described | {"DOI": None, "title": ["TIDES"]}, described | {"DOI": None, "title": []})
+    rows = flattened(
+        spark, described, described | {"DOI": None, "title": ["TIDES"]}, described | {"DOI": None, "title": []}
+    )
     keys = [row["source_record_key"] for row in rows]
     assert keys[0] == keys[1] != keys[2]
     assert all(key.startswith("missing-doi-") and len(key) == 36 for key in keys)
@@ -68,7 +73,14 @@ def test_records_without_a_doi_share_a_key_only_if_they_agree(spark):
 
 
 def test_unreadable_lines_are_kept_each_under_its_own_key(spark):
-    payloads = ["", "busy", '{"DOI": "10.7/a"', '{"DOI": "10.7/a"}{"DOI": "10.7/b"}', '[{"DOI": "10.7/a"}]', '{"DOI": NaN}']
+    payloads = [
+        "",
+        "busy",
+        '{"DOI": "10.7/a"',
+        '{"DOI": "10.7/a"}{"DOI": "10.7/b"}',
+        '[{"DOI": "10.7/a"}]',
+        '{"DOI": NaN}',
+    ]
     rows = flattened(spark, *payloads)
     assert [row["raw_payload"] for row in rows] == payloads
     assert len({row["source_record_key"] for row in rows}) == len(payloads)
@@ -104,14 +116,23 @@ def test_plain_text_examples(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"<>&;# \t\x1c\x85\u2028\u200baé1", "amp", "lt", "&#x"])).map("".join), min_size=100))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*"<>&;# \t\x1c\x85\u2028\u200baé1", "amp", "lt", "&#x"])).map("".join), min_size=100
+    )
+)
 def test_plain_text_on_arbitrary_markup(spark, texts):
     assert applied(spark, text.plain_text, texts) == [bf.plain(value) for value in texts]
 
 
 def test_instants_survive_as_text_in_any_session_zone(spark):
     # The second and third are one wall-clock time in the session's zone, which leaves summer time then.
-    spellings = ["1969-12-31T23:59:59.5Z", "2026-04-04T13:30:00Z", "2026-04-04T14:30:00Z", "2026-07-01T00:00:00.000001Z"]
+    spellings = [
+        "1969-12-31T23:59:59.5Z",
+        "2026-04-04T13:30:00Z",
+        "2026-04-04T14:30:00Z",
+        "2026-07-01T00:00:00.000001Z",
+    ]
     moments = applied(spark, times.parse_instant, spellings)
     assert moments == [at(spelling) for spelling in spellings]
     assert applied(spark, times.iso_text, moments, INSTANT) == spellings
@@ -125,6 +146,14 @@ def test_floor_divide_is_exact_and_goes_down(spark):
 
 @pytest.mark.parametrize(("whole_phrase", "found"), [(False, [0, 1, 2]), (True, [0])])
 def test_title_search_by_word_or_phrase(spark, whole_phrase, found):
-    titles = ["On ARTIFICIAL Intelligence", "Artificial-intelligence tools", "Swarm intelligence", "Counterintelligence", None]
-    works = from_records(spark, [{"n": n, "title": title} for n, title in enumerate(titles)], struct(n=LONG, title=TEXT))
+    titles = [
+        "On ARTIFICIAL Intelligence",
+        "Artificial-intelligence tools",
+        "Swarm intelligence",
+        "Counterintelligence",
+        None,
+    ]
+    works = from_records(
+        spark, [{"n": n, "title": title} for n, title in enumerate(titles)], struct(n=LONG, title=TEXT)
+    )
     assert values_of(extract.title_search(works, "artificial intelligence", whole_phrase=whole_phrase), "n") == found

@@ -53,7 +53,12 @@ def test_a_run_stamps_its_rows_saves_its_mark_and_logs_itself(spark, warehouse):
 
     assert counts(result) == (4, 2, 2)
     [run] = rows_of(warehouse.read(LEDGER))
-    assert (run["batch_id"], run["status"], run["incremental_from"], run["fetched_count"]) == (result.batch_id, "success", None, 4)
+    assert (run["batch_id"], run["status"], run["incremental_from"], run["fetched_count"]) == (
+        result.batch_id,
+        "success",
+        None,
+        4,
+    )
     assert values_of(warehouse.read(BRONZE), KEY, "venue", "indexed_at", "batch_id", "ingested_at") == [
         ("a", None, at("2025-01-01"), result.batch_id, run["started_at"]),
         ("b", None, at("2026-07-01"), result.batch_id, run["started_at"]),
@@ -64,7 +69,9 @@ def test_a_run_stamps_its_rows_saves_its_mark_and_logs_itself(spark, warehouse):
 
 def test_capped_runs_reread_the_boundary_and_a_capped_backfill_moves_the_mark_back(spark, warehouse):
     moments = [at("2026-07-01") + timedelta(seconds=n) for n in range(199)]
-    backlog = source(spark, *(item(f"10.7/{n}", moment.isoformat()) for n, moment in reversed(list(enumerate(moments)))))
+    backlog = source(
+        spark, *(item(f"10.7/{n}", moment.isoformat()) for n, moment in reversed(list(enumerate(moments))))
+    )
     assert counts(ingest(warehouse, backlog, max_records=100)) == (100, 100, 0)
     assert counts(ingest(warehouse, backlog, max_records=100)) == (100, 99, 1)
     backfill = ingest(warehouse, backlog, max_records=2, full_refresh=True)
@@ -97,12 +104,16 @@ def test_a_late_failure_is_logged_and_leaves_no_trace_in_the_tables(spark, wareh
         ingest(warehouse, source(spark, item("a")), audit=refuse)
     assert warehouse.read(BRONZE).isEmpty()
     assert warehouse.read(MARKS).isEmpty()
-    assert values_of(warehouse.read(LEDGER), "status", "fetched_count", "error_message") == [("failed", 0, "too few works")]
+    assert values_of(warehouse.read(LEDGER), "status", "fetched_count", "error_message") == [
+        ("failed", 0, "too few works")
+    ]
     assert warehouse.archive.read().count() == 1
 
 
 def test_a_failing_source_is_logged(spark, warehouse):
-    broken = spark.range(1).select(F.col("id").alias("line_id"), F.raise_error("source is down").cast("string").alias("payload"))
+    broken = spark.range(1).select(
+        F.col("id").alias("line_id"), F.raise_error("source is down").cast("string").alias("payload")
+    )
     with pytest.raises(PySparkException, match="source is down"):
         ingest(warehouse, broken)
     [(status, message)] = values_of(warehouse.read(LEDGER), "status", "error_message")
@@ -192,7 +203,9 @@ def test_advancing_marks_leaves_other_keys_as_they_were(spark, odd_dir):
         delivery(2, "a", batch_id="b2", indexed_at=at("2020-01-01T00:00:00.25")),
         delivery(3, "a", batch_id="b3", indexed_at=None),
     ]
-    maintenance.advance_marks(warehouse, frame(spark, "staged_works", rows), read_table(spark, odd_dir, "extract_scopes"))
+    maintenance.advance_marks(
+        warehouse, frame(spark, "staged_works", rows), read_table(spark, odd_dir, "extract_scopes")
+    )
     stored = warehouse.read(MARKS).withColumn("stamped", F.isnotnull("updated_at"))
     assert values_of(stored, "state_key", "state_value", "stamped") == [
         ("indexed_at:84b93c9d3b02c32a", "2020-01-01T00:00:00.25Z", True),
@@ -224,7 +237,10 @@ def test_a_month_left_without_works_is_removed(spark, warehouse):
     store(warehouse, BRONZE, [work("a")])
     moved = frame(spark, "staged_works", [delivery(1, "a", published_date=date(2025, 4, 9))])
     restated = maintenance.restate_months(warehouse, moved, TODAY)
-    assert values_of(restated, "publication_month", "change_type") == [(date(2025, 3, 1), "removed"), (date(2025, 4, 1), "added")]
+    assert values_of(restated, "publication_month", "change_type") == [
+        (date(2025, 3, 1), "removed"),
+        (date(2025, 4, 1), "added"),
+    ]
     assert values_of(warehouse.read(catalog.PAPERS_BY_MONTH), "publication_month") == [date(2025, 4, 1)]
 
 

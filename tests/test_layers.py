@@ -48,7 +48,9 @@ def test_venue_spellings_share_an_id_until_merged(spark):
     venues = silver.silver_venues(valid(spark, [work(str(n), venue=name) for n, name in enumerate(spellings)]))
     first_id, second_id = values_of(venues, "venue_id")
     assert first_id == second_id
-    assert values_of(silver.merge_venue_spellings(venues), "venue", "spelling_count", "paper_count") == [("Tide Letters", 2, 3)]
+    assert values_of(silver.merge_venue_spellings(venues), "venue", "spelling_count", "paper_count") == [
+        ("Tide Letters", 2, 3)
+    ]
 
 
 def test_means_use_double_arithmetic(spark):
@@ -92,7 +94,9 @@ def broken_tables(spark):
     filler = {"date": date(2026, 12, 1), "bigint": -1}
     tables = {}
     for table in (catalog.BRONZE, *catalog.BUILT_TABLES):
-        row = {field.name: (filler | {"string": table.name}).get(field.dataType.simpleString()) for field in table.schema}
+        row = {
+            field.name: (filler | {"string": table.name}).get(field.dataType.simpleString()) for field in table.schema
+        }
         tables[table.name] = from_records(spark, [{}, row, row], table.schema)
     return tables
 

@@ -44,7 +44,9 @@ def test_every_work_gets_a_role_and_a_training_topic(spark, sf_dir):
 def test_the_classifier_is_accurate_reports_it_and_can_be_reloaded(spark, data_root, tmp_path, scale, least_accuracy):
     sf_dir = str(data_root / scale)
     works = valid_works(spark, sf_dir)
-    classified = rows_of(topic_classifier.train_and_classify(works, read_table(spark, sf_dir, "topic_labels"), str(tmp_path)))
+    classified = rows_of(
+        topic_classifier.train_and_classify(works, read_table(spark, sf_dir, "topic_labels"), str(tmp_path))
+    )
     accuracy = mean(row["predicted_topic"] == row["labelled_topic"] for row in classified if row["data_role"] == "test")
     assert accuracy >= least_accuracy
     assert json.loads((tmp_path / "quality.json").read_text())["accuracy"] == pytest.approx(accuracy)
@@ -71,7 +73,9 @@ def test_every_work_gets_a_chance_of_being_cited(spark, sf_dir):
     actual = rows_of(learning.cited_work_predictor(spark, sf_dir))
     assert all(0 <= row.pop("cited_probability") <= 1 for row in actual)
     works = sql_rows("silver_works", sf_dir)
-    assert_same_rows(actual, [row | {"is_cited": row["citation_count"] > 0, "held_out": held_out(row[KEY])} for row in works])
+    assert_same_rows(
+        actual, [row | {"is_cited": row["citation_count"] > 0, "held_out": held_out(row[KEY])} for row in works]
+    )
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -97,7 +101,9 @@ def test_held_out_citations_change_no_probability(spark, odd_dir):
 @pytest.mark.parametrize("citations", [0, 4])
 def test_training_works_that_all_agree(spark, citations):
     examples = citedness.examples_of(valid(spark, [work(str(n), citation_count=citations) for n in range(12)]), TODAY)
-    assert set(values_of(citedness.predict(citedness.train(examples), examples), "cited_probability")) == {min(citations, 1)}
+    assert set(
+        values_of(citedness.predict(citedness.train(examples), examples), "cited_probability")
+    ) == {min(citations, 1)}
 
 
 def test_theme_shares_cover_every_work_of_every_month(spark, sf_dir):

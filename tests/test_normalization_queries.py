@@ -20,7 +20,9 @@ def test_flat_works_with_json_lists(spark, sf_dir, name):
     actual = rows_of(getattr(normalization, name)(spark, sf_dir))
     assert not any("\\u00e9" in row["subjects_json"] + row["authors_json"] for row in actual)
     parsed = [row | {column: json.loads(row[column]) for column in ("subjects_json", "authors_json")} for row in actual]
-    expected = [row | {"subjects_json": row["subjects"], "authors_json": row["authors"]} for row in bf.flat_lines(sf_dir)]
+    expected = [
+        row | {"subjects_json": row["subjects"], "authors_json": row["authors"]} for row in bf.flat_lines(sf_dir)
+    ]
     assert_same_rows(parsed, expected)
 
 
@@ -56,7 +58,12 @@ def test_payload_backfill(spark, sf_dir):
             for place in bf.typed(bf.reach(entry, "affiliation"), list) or []
         }
         lag = (printed - online).days if online and printed and min(map(len, parts)) >= 3 else None
-        return row | {"online_date": online, "print_date": printed, "print_lag_days": lag, "affiliations": sorted(names - {None})}
+        return row | {
+            "online_date": online,
+            "print_date": printed,
+            "print_lag_days": lag,
+            "affiliations": sorted(names - {None}),
+        }
 
     expected = [backfilled(row) for row in input_rows(sf_dir, "raw_works")]
     assert_same_rows(normalization.payload_backfill(spark, sf_dir), expected)
@@ -67,8 +74,12 @@ def test_extract_fields(spark, sf_dir):
     for row in bf.flat_lines(sf_dir):
         if (item := bf.json_object(row["payload"])) is not None:
             kept = {name: item[name] for name in REQUESTED_MEMBERS if name in item}
-            expected.append(row | {"kept_fields": ",".join(kept), "dropped_count": len(item) - len(kept), "item_json": kept})
-    actual = [row | {"item_json": json.loads(row["item_json"])} for row in rows_of(extraction.extract_fields(spark, sf_dir))]
+            expected.append(
+                row | {"kept_fields": ",".join(kept), "dropped_count": len(item) - len(kept), "item_json": kept}
+            )
+    actual = [
+        row | {"item_json": json.loads(row["item_json"])} for row in rows_of(extraction.extract_fields(spark, sf_dir))
+    ]
     assert_same_rows(actual, expected)
 
 
@@ -88,7 +99,9 @@ def test_extract_title_search(spark, sf_dir):
 
 def test_extract_since_mark(spark, sf_dir):
     mark = bf.default_mark(sf_dir)
-    assert_same_rows(extraction.extract_since_mark(spark, sf_dir), [row for row in bf.flat_lines(sf_dir) if bf.is_since(row, mark)])
+    assert_same_rows(
+        extraction.extract_since_mark(spark, sf_dir), [row for row in bf.flat_lines(sf_dir) if bf.is_since(row, mark)]
+    )
 
 
 def test_extract_oldest_n(spark, sf_dir):

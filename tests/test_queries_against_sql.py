@@ -25,5 +25,7 @@ def _kind(field) -> str:
 @pytest.mark.parametrize("query", list(_queries_with_statements()))
 def test_query_matches_its_statement(spark, sf_dir, query):
     actual, expected = query(spark, sf_dir).toArrow(), sql_table(query.__name__, sf_dir)
-    assert [(field.name, _kind(field)) for field in actual.schema] == [(field.name, _kind(field)) for field in expected.schema]
+    assert [(field.name, _kind(field)) for field in actual.schema] == [
+        (field.name, _kind(field)) for field in expected.schema
+    ]
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), ordered=query.__name__ in SORTED_RESULTS)

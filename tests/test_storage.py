@@ -61,7 +61,9 @@ def test_a_table_without_a_key_refuses_upserts(spark, warehouse):
 
 
 @pytest.mark.parametrize(("scale", "folders_left"), [("sf0.1", 2), (None, 1)])
-def test_many_upserts_are_folded_and_rewrite_only_a_small_table(spark, warehouse, data_root, monkeypatch, scale, folders_left):
+def test_many_upserts_are_folded_and_rewrite_only_a_small_table(
+    spark, warehouse, data_root, monkeypatch, scale, folders_left
+):
     monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 2)
     store(warehouse, BRONZE, [work("first")])
     with warehouse.transaction() as transaction:
@@ -83,8 +85,13 @@ def _archived(warehouse, batch_id=None) -> list[str]:
 
 
 def test_a_large_batch_is_split_and_keeps_its_order(spark, warehouse):
-    lines = spark.range(20_000).select(F.lit("big").alias("batch_id"), "id", F.col("id").cast("string").alias("payload"))
-    small_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "4096"}
+    lines = spark.range(20_000).select(
+        F.lit("big").alias("batch_id"), "id", F.col("id").cast("string").alias("payload")
+    )
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "4096",
+    }
     with session_settings(spark, small_pieces):
         warehouse.archive.add_batches(lines.repartition(5, "payload"), ["id"])
         assert _archived(warehouse) == [str(n) for n in range(20_000)]
@@ -109,7 +116,24 @@ def test_a_batch_id_cannot_leave_the_archive(warehouse):
 
 
 def test_dictionary_cells_come_back_exactly(spark, tmp_path):
-    cells = [" a ", "a,b", '"', '""', '"a" b', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "#a", "%_", "é\U0001f600", "topic", " ", None]
+    cells = [
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        '"a" b',
+        "a\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "#a",
+        "%_",
+        "é\U0001f600",
+        "topic",
+        " ",
+        None,
+    ]
     rows = [{"topic": topic, "keyword": keyword} for topic in cells for keyword in [*cells, "keyword"]]
     save_dictionary(frame(spark, "topic_keywords", rows), str(tmp_path / "dictionary"))
     assert_same_rows(load_dictionary(spark, str(tmp_path / "dictionary")), rows)
@@ -118,7 +142,10 @@ def test_dictionary_cells_come_back_exactly(spark, tmp_path):
 def test_a_spreadsheet_export_loads(spark, tmp_path):
     path = tmp_path / "topics.csv"
     path.write_bytes('\ufefftopic,keyword\r\n"Tides, waves",marée\r\nEmpty,\r\n'.encode())
-    assert values_of(load_dictionary(spark, str(path)), "topic", "keyword") == [("Empty", None), ("Tides, waves", "marée")]
+    assert values_of(load_dictionary(spark, str(path)), "topic", "keyword") == [
+        ("Empty", None),
+        ("Tides, waves", "marée"),
+    ]
 
 
 def test_an_export_refresh_replaces_only_touched_years(spark, tmp_path):

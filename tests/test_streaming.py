@@ -87,7 +87,9 @@ def test_topic_trends_take_back_replaced_versions_once(spark, warehouse):
     second = frame(spark, "staged_works", [delivery(2, "a", title="Deep learning", citation_count=7)])
     for portion in (first, second, second, first):
         bronze.restate_topic_trends(warehouse, portion, tagger, TODAY)
-    assert values_of(warehouse.read(TOPIC_TRENDS), "topic", "paper_count", "total_citations") == [("Deep Learning", 1, 7)]
+    assert values_of(warehouse.read(TOPIC_TRENDS), "topic", "paper_count", "total_citations") == [
+        ("Deep Learning", 1, 7)
+    ]
 
 
 def _run_with_a_repeat(landing: Landing, job):
@@ -120,7 +122,10 @@ def test_daily_figures_count_a_repeated_portion_once(warehouse, deliveries):
 
 def test_replay_delivers_every_row_once_in_several_portions_and_restores_the_session(spark):
     portions, before = [], spark.conf.getAll
-    replay(spark.range(90), lambda rows: rows.writeStream.foreachBatch(lambda portion, _: portions.append(values_of(portion, "id"))))
+    replay(
+        spark.range(90),
+        lambda rows: rows.writeStream.foreachBatch(lambda portion, _: portions.append(values_of(portion, "id"))),
+    )
     assert len(portions) == 3
     assert sorted(value for portion in portions for value in portion) == list(range(90))
     assert spark.conf.getAll == before
