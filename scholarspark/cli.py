@@ -86,7 +86,7 @@ def replay_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome
 def compact_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
     """Rewrite Bronze as one Parquet folder."""
     with warehouse.transaction() as transaction:
-        transaction.compact(BRONZE)
+        transaction.compact(BRONZE, options.buckets)
     return {"folder": transaction.folders[BRONZE.name][0]}
 
 
@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         run_command: extracting | building,
         stream_command: streaming,
         replay_command: {},
-        compact_command: {},
+        compact_command: {"--buckets": {"type": int, "help": "lay Bronze out by key, so that loads never shuffle it"}},
     }
     parser = argparse.ArgumentParser(prog="scholarspark", description="Run a job on a warehouse of scholarly works.")
     choices = parser.add_subparsers(required=True)

@@ -65,7 +65,7 @@ def plain_texts(texts: Column) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` removes only U+0020."""
-    return F.regexp_replace(text, rf"\A{_SPACE}+|{_SPACE}+\z", "")
+    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -69,7 +69,7 @@ def ingest(
     archive remain, and the next run starts from the same place.
     """
     spark, position = warehouse.spark, position_of(warehouse, scope, full_refresh)
-    with logged_run(warehouse, scope.search_text, position.mark_used) as run, Scratch(spark, "ingest") as scratch:
+    with Scratch(spark, "ingest") as scratch, logged_run(warehouse, scope.search_text, position.mark_used) as run:
         lines = scratch.store(extract.fetch(source, scope, position.mark_used, max_records))
         raw_file = warehouse.archive.add_batch(run.batch_id, lines, ["fetch_order"])
         with warehouse.transaction() as transaction:

@@ -10,6 +10,7 @@ SELECT scope_id, batch_id, prior_mark,
        count(*) FILTER (indexed_at < prior_mark) AS late_rows,
        count(*) - count(indexed_at) AS undated_rows,
        count(DISTINCT source_record_key) FILTER (indexed_at < prior_mark) AS late_works,
-       (epoch_us(prior_mark) - epoch_us(min(indexed_at) FILTER (indexed_at < prior_mark))) // 1000000 AS max_lateness_seconds
+       (epoch_us(prior_mark) - epoch_us(min(indexed_at) FILTER (indexed_at < prior_mark))) // 1000000
+           AS max_lateness_seconds
 FROM staged_works JOIN marks USING (scope_id, batch_id)
 GROUP BY scope_id, batch_id, prior_mark

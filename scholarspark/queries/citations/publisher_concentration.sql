@@ -1,7 +1,8 @@
 WITH ranked AS (
     SELECT publication_year, publisher, count(*) AS papers,
            count(*) / sum(count(*)) OVER (PARTITION BY publication_year) AS share,
-           row_number() OVER (PARTITION BY publication_year ORDER BY count(*) DESC, sum(citation_count) DESC, publisher) AS place
+           row_number() OVER (PARTITION BY publication_year ORDER BY count(*) DESC, sum(citation_count) DESC, publisher)
+               AS place
     FROM ${dated_works}
     GROUP BY publication_year, publisher
 )

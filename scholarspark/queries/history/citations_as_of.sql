@@ -1,5 +1,8 @@
 WITH known AS (
-    FROM (SELECT *, unnest([DATE '2026-07-01', DATE '2026-08-01', DATE '2026-09-01']) AS cutoff_date FROM ${observations})
+    FROM (
+        SELECT *, unnest([DATE '2026-07-01', DATE '2026-08-01', DATE '2026-09-01']) AS cutoff_date
+        FROM ${observations}
+    )
     WHERE epoch_us(received_at) < epoch_us(cutoff_date)
     QUALIFY step = max(step) OVER (PARTITION BY cutoff_date, source_record_key)
 )

@@ -6,7 +6,8 @@ WITH judged AS (
 ),
 batches AS (
     SELECT batch_id, count(*) AS fetched, count(*) FILTER (NOT was_stored) AS inserted,
-           count(*) FILTER (was_stored) AS updated, count(DISTINCT source_record_key) FILTER (NOT was_stored) AS new_keys
+           count(*) FILTER (was_stored) AS updated,
+           count(DISTINCT source_record_key) FILTER (NOT was_stored) AS new_keys
     FROM judged GROUP BY batch_id
 )
 SELECT *, ((SELECT count(*) FROM raw_works) + sum(new_keys) OVER (ORDER BY batch_id))::BIGINT AS bronze_records

@@ -9,6 +9,8 @@ members AS (
                 WHEN entry.type IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL') THEN lower(entry.type)
                 ELSE 'number' END AS json_type
     FROM lines, json_each(item) entry
+    -- Of two members with one name, the last counts.
+    QUALIFY entry.id = max(entry.id) OVER (PARTITION BY line_id, entry.key)
     UNION ALL
     SELECT line_id, batch_id, batch_lines, '', 'unreadable' FROM lines WHERE item IS NULL
 )

@@ -35,16 +35,20 @@ columns_checked (table_name, required, identifying) AS (VALUES
 tallies AS (SELECT table_name, name, cell, count(*) AS copies FROM cells GROUP BY ALL),
 results (table_name, check_name, failures) AS (
     SELECT table_name, 'not_null:' || name, ifnull(sum(copies) FILTER (cell IS NULL), 0)::BIGINT
-    FROM (SELECT table_name, unnest(required) AS name FROM columns_checked) LEFT JOIN tallies USING (table_name, name)
+    FROM (SELECT table_name, unnest(required) AS name FROM columns_checked)
+    LEFT JOIN tallies USING (table_name, name)
     GROUP BY ALL
     UNION ALL
     SELECT table_name, 'unique:' || name, count(cell) FILTER (copies > 1)
-    FROM (SELECT table_name, unnest(identifying) AS name FROM columns_checked) LEFT JOIN tallies USING (table_name, name)
+    FROM (SELECT table_name, unnest(identifying) AS name FROM columns_checked)
+    LEFT JOIN tallies USING (table_name, name)
     GROUP BY ALL
     UNION ALL
-    SELECT 'silver_authors', 'relationships:source_record_key', count(*) FROM authorships ANTI JOIN works USING (source_record_key)
+    SELECT 'silver_authors', 'relationships:source_record_key', count(*)
+    FROM authorships ANTI JOIN works USING (source_record_key)
     UNION ALL
-    SELECT 'papers_by_month', 'nonnegative:metrics', count(*) FROM months WHERE least(paper_count, total_citations, average_citations) < 0
+    SELECT 'papers_by_month', 'nonnegative:metrics', count(*)
+    FROM months WHERE least(paper_count, total_citations, average_citations) < 0
     UNION ALL
     SELECT 'silver_works', 'not_future:published_date', count(*) FROM ${check_not_future}
 )

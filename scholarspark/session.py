@@ -1,8 +1,7 @@
 """Session defaults and a helper for running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,20 +33,14 @@ def create_session(app_name: str = "scholarspark", settings: Mapping[str, str] |
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings within a block. A stream started there keeps them, since it copies the session."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings. The caller's own session is not changed."""
+    session = spark.newSession()
+    changed_since_start = spark.conf.getAll.items() - session.conf.getAll.items()
+    inherited = {name: value for name, value in changed_since_start if session.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

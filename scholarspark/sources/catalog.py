@@ -58,3 +58,16 @@ BUILT_TABLES = (
     PUBLISHER_STATS,
     CITATION_METRICS,
 )
+
+ALL_TABLES = (
+    BRONZE,
+    BACKFILLED_WORKS,
+    MARKS,
+    LEDGER,
+    RUN_STATES,
+    INDEX_ACTIVITY,
+    HISTORY_PROGRESS,
+    CITATION_HISTORY,
+    PERSON_SKETCHES,
+    *BUILT_TABLES,
+)

@@ -16,7 +16,8 @@ from scholarspark import schemas
 from scholarspark.operators.frames import stack
 from scholarspark.operators.upsert import last_per_key, replace_by_key
 from scholarspark.sources.archive import Archive
-from scholarspark.sources.catalog import Table
+from scholarspark.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from scholarspark.sources.catalog import ALL_TABLES, Table
 from scholarspark.sources.files import Files, join, unique_name
 from scholarspark.sources.records import from_records
 
@@ -55,8 +56,16 @@ class Snapshot:
     def read_all(self, *tables: Table) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
+    def create_views(self) -> None:
+        """Make each stored table a temporary view under its name, for use in ``spark.sql``."""
+        for table in filter(self.has, ALL_TABLES):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def _scan(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.schema(schemas.struct(table.schema, table.bookkeeping)).parquet(folder)
+        schema = schemas.struct(table.schema, table.bookkeeping)
+        if bucket_count(folder):
+            return read_bucketed(self.spark, folder, schema, table.key)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def _newest_rows(self, table: Table, upserts: list[str]) -> DataFrame:
         if len(upserts) == 1:
@@ -89,9 +98,14 @@ class Transaction(Snapshot):
             self._fold_upserts(table)
         return self._scan(table, folder).select(*table.schema.names)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder, so that reading it needs no join."""
-        self.replace(table, self.read(table, with_bookkeeping=True))
+    def compact(self, table: Table, buckets: int | None = None) -> None:
+        """Rewrite a table as one folder, so that reading it needs no join.
+
+        With ``buckets`` it is laid out by key, and stays so in later rewrites. Loads and reads then join
+        it where it lies, also when the delivered keys are too many to broadcast.
+        """
+        buckets = buckets or (bucket_count(self.folders[table.name][0]) if self.has(table) else None)
+        self.folders[table.name] = [self._write(table, self.read(table, with_bookkeeping=True), buckets)]
 
     def _fold_upserts(self, table: Table) -> None:
         base, *upserts = self.folders[table.name]
@@ -101,11 +115,14 @@ class Transaction(Snapshot):
         else:
             self.folders[table.name] = [base, self._write(table, self._newest_rows(table, upserts))]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> str:
         folder = join(self._root, table.layer, table.name, unique_name(f"v{self.version}"))
         given = {field.name: field.dataType for field in table.bookkeeping if field.name in rows.columns}
         schema = schemas.struct(table.schema, **given)
-        rows.select(*schema.names).to(schema).write.parquet(folder)
+        rows = rows.select(*schema.names).to(schema)
+        if buckets:
+            return write_bucketed(rows, folder, table.key, buckets)
+        rows.write.parquet(folder)
         return folder
 
 

@@ -50,7 +50,7 @@ def load_portion(warehouse: Warehouse, lines: DataFrame, portion_id: str) -> Non
         return
     batch_id = attempt.batch_id if attempt else f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}{suffix}"
     spark = warehouse.spark
-    with logged_run(warehouse, batch_id=batch_id) as run, Scratch(spark, "portion") as scratch:
+    with Scratch(spark, "portion") as scratch, logged_run(warehouse, batch_id=batch_id) as run:
         warehouse.archive.add_batch(batch_id, lines, ["line_id"])
         numbered = lines.select(F.col("line_id").alias(DELIVERY_ID), F.lit(batch_id).alias("batch_id"), "payload")
         works = scratch.store(_last_deliveries(flatten_lines(numbered)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from scholarspark.session import ON_DISK_STATE, session_settings
+from scholarspark.session import ON_DISK_STATE, session_with
 from scholarspark.sources.files import Files, join
 from scholarspark.sources.scratch import new_folder
 
@@ -50,10 +50,12 @@ def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], porti
 
     # Adaptive execution cannot merge state partitions, so a small table gets fewer from the start.
     partitions = min(int(spark.conf.get(_PARTITIONS)), 1 + files.size(waiting) // _BYTES_PER_PARTITION)
-    writer = job(read_landing(spark, landing, table.schema))
-    for name in files.names(waiting) or [None]:
-        if name:
-            files.move(join(waiting, name), join(landing, name.replace("=", "-")))
-        with session_settings(spark, {**ON_DISK_STATE, _PARTITIONS: str(partitions)}):
-            query = start(writer, checkpoint)
-        query.awaitTermination()
+    session = session_with(spark, {**ON_DISK_STATE, _PARTITIONS: str(partitions)})
+    writer = job(read_landing(session, landing, table.schema))
+    names = files.names(waiting)
+    for name in names:
+        files.move(join(waiting, name), join(landing, name.replace("=", "-")))
+        start(writer, checkpoint).awaitTermination()
+    if not names:
+        # Even without input the job runs once, so that its empty output exists.
+        start(writer, checkpoint).awaitTermination()

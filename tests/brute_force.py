@@ -36,6 +36,10 @@ def scalar_text(value) -> str | None:
     return None if typed(value, str, int) is None else str(value)
 
 
+def stripped(text: str) -> str:
+    return regex.fullmatch(r"(?s)\p{White_Space}*(.*?)\p{White_Space}*", text)[1]
+
+
 def plain(value) -> str | None:
     between_tags = regex.split("<[^>]+>", html.unescape(scalar_text(value) or ""))
     return " ".join(word for piece in between_tags for word in piece.split()) or None
@@ -76,7 +80,7 @@ def flat(payload: str) -> dict:
     item = json_object(payload)
     dated = [name for name in ("published-print", "published-online", "published") if sent_parts(item, name)]
     row = {
-        "doi": (scalar_text(reach(item, "DOI")) or "").strip().lower() or None,
+        "doi": stripped(scalar_text(reach(item, "DOI")) or "").lower() or None,
         "title": plain(reach(item, "title", 0)),
         "publisher": plain(reach(item, "publisher")),
         "venue": plain(reach(item, "container-title", 0)),

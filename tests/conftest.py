@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -43,14 +44,9 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="session", params=["typical", "odd", "empty"])
-def sf_dir(request) -> str:
-    """Each of: the supplied tables, small tables full of odd rows, and tables without rows."""
-    return request.getfixturevalue(f"{request.param}_dir")
+def input_dirs(typical_dir, odd_dir, tmp_path_factory) -> list[str]:
+    """The supplied tables, small tables full of odd rows, and tables without rows."""
+    return [typical_dir, odd_dir, write_empty_tables(tmp_path_factory.mktemp("empty"))]
 
 
 @pytest.fixture

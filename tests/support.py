@@ -1,9 +1,12 @@
 """Builders for small rows, and comparisons of results. All example records are made up for the tests."""
 
+import inspect
 import json
 import math
+from collections.abc import Callable
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from functools import cache
+from functools import cache, partial, wraps
 from pathlib import Path
 
 import duckdb
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from scholarspark.operators.silver import silver_works
 from scholarspark.queries.statements import statement
+from scholarspark.session import run_together
 from scholarspark.sources.catalog import Table
 from scholarspark.sources.records import from_records
 from scholarspark.sources.tables import INPUT_SCHEMAS, table_path
@@ -22,6 +26,37 @@ from scholarspark.sources.warehouse import Warehouse
 TODAY = date(2026, 9, 12)
 
 
+def on_every_input(test: Callable) -> Callable:
+    """Run a test once for each of the ``input_dirs`` as its ``sf_dir``, side by side to save time."""
+
+    @wraps(test)
+    def run_all(spark, input_dirs, **arguments):
+        def run_one(sf_dir):
+            try:
+                test(spark, sf_dir, **arguments)
+            except Exception as error:
+                error.add_note(f"input tables: {sf_dir}")
+                raise
+
+        run_together(spark, *(partial(run_one, sf_dir) for sf_dir in input_dirs))
+
+    session, folder, *others = inspect.signature(test).parameters.values()
+    run_all.__signature__ = inspect.Signature([session, folder.replace(name="input_dirs"), *others])
+    return run_all
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

@@ -5,13 +5,14 @@ from collections import Counter
 
 from scholarspark.queries import authors, citations
 from tests import brute_force as bf
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, on_every_input, rows_of, sql_rows
 
 
 def _teams(sf_dir) -> dict[str, list[str]]:
     return bf.grouped((row[bf.KEY], row["person"]) for row in sql_rows("person_works", sf_dir))
 
 
+@on_every_input
 def test_coauthor_components(spark, sf_dir):
     teams = list(_teams(sf_dir).values())
     led = Counter(team[0] for team in teams)
@@ -26,6 +27,7 @@ def test_coauthor_components(spark, sf_dir):
     assert_same_rows(authors.coauthor_components(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_author_identity_groups(spark, sf_dir):
     named = [row for row in sql_rows("silver_authors", sf_dir) if row["given_name"] and row["family_name"]]
     ids_of = bf.grouped((row["full_name"].lower(), row["orcid"]) for row in named)
@@ -43,10 +45,12 @@ def test_author_identity_groups(spark, sf_dir):
     assert_same_rows(authors.author_identity_groups(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_author_influence_rank(spark, sf_dir):
     assert_same_rows(authors.author_influence_rank(spark, sf_dir), bf.walk_scores(list(_teams(sf_dir).values())))
 
 
+@on_every_input
 def test_communities_cover_all_collaborators_and_are_described_exactly(spark, sf_dir):
     actual = rows_of(authors.coauthor_communities(spark, sf_dir))
     teams = _teams(sf_dir)
@@ -74,6 +78,7 @@ def test_communities_cover_all_collaborators_and_are_described_exactly(spark, sf
     assert_same_rows(actual, expected)
 
 
+@on_every_input
 def test_distinct_author_estimates_are_close(spark, sf_dir):
     exact = bf.grouped(
         ((publisher, year), row["person"])
@@ -89,6 +94,7 @@ def test_distinct_author_estimates_are_close(spark, sf_dir):
         assert abs(row["approx_persons"] - len(set(persons))) <= max(2, 0.05 * len(set(persons)))
 
 
+@on_every_input
 def test_citation_quantile_estimates_are_close(spark, sf_dir):
     works = sql_rows("silver_works", sf_dir)
     exact = bf.grouped((publisher, row["citation_count"]) for row in works for publisher in (row["publisher"], None))

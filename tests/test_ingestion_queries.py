@@ -6,9 +6,10 @@ from pathlib import Path
 
 from scholarspark.queries import ingestion, reporting, streams
 from tests import brute_force as bf
-from tests.support import assert_same_rows, input_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, input_rows, on_every_input, rows_of, sql_rows
 
 
+@on_every_input
 def test_ingest_incremental(spark, sf_dir):
     [row] = rows_of(ingestion.ingest_incremental(spark, sf_dir))
     assert re.fullmatch(r"\d{8}T\d{6}Z_[0-9a-f]{8}", row.pop("batch_id"))
@@ -18,12 +19,14 @@ def test_ingest_incremental(spark, sf_dir):
     assert_same_rows([row], [bf.run_ingest(bf.stored_bronze(sf_dir), bf.flat_lines(sf_dir), bf.default_mark(sf_dir))])
 
 
+@on_every_input
 def test_ingest_full_refresh(spark, sf_dir):
     bronze = bf.stored_bronze(sf_dir)
     bf.run_ingest(bronze, bf.flat_lines(sf_dir), mark=None)
     assert_same_rows(ingestion.ingest_full_refresh(spark, sf_dir), list(bronze.values()))
 
 
+@on_every_input
 def test_ingest_capped_runs(spark, sf_dir):
     bronze, mark, expected = {}, None, []
     for run_no in (1, 2, 3):
@@ -32,6 +35,7 @@ def test_ingest_capped_runs(spark, sf_dir):
     assert_same_rows(ingestion.ingest_capped_runs(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_ingest_resume_after_failure(spark, sf_dir):
     bronze, mark = bf.stored_bronze(sf_dir), bf.default_mark(sf_dir)
     expected = []
@@ -44,6 +48,7 @@ def test_ingest_resume_after_failure(spark, sf_dir):
     assert_same_rows([row | {"error_message": row["error_message"] and True} for row in actual], expected)
 
 
+@on_every_input
 def test_page_scan(spark, sf_dir):
     actual = rows_of(ingestion.page_scan(spark, sf_dir))
     for row in actual:
@@ -51,14 +56,17 @@ def test_page_scan(spark, sf_dir):
     assert_same_rows(actual, bf.page_items(input_rows(sf_dir, "response_pages")))
 
 
+@on_every_input
 def test_page_cursor_walk(spark, sf_dir):
     assert_same_rows(ingestion.page_cursor_walk(spark, sf_dir), bf.cursor_walks(input_rows(sf_dir, "response_pages")))
 
 
+@on_every_input
 def test_ingest_response_pages(spark, sf_dir):
     assert_same_rows(ingestion.ingest_response_pages(spark, sf_dir), bf.bronze_from_pages(sf_dir))
 
 
+@on_every_input
 def test_raw_archive(spark, sf_dir):
     batches = bf.grouped((row["batch_id"], bf.archived_text(row["payload"])) for row in bf.flat_lines(sf_dir))
     expected = [
@@ -75,12 +83,14 @@ def test_raw_archive(spark, sf_dir):
     assert_same_rows(ingestion.raw_archive(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_archive_replay(spark, sf_dir):
     by_batch = sorted(bf.flat_lines(sf_dir), key=lambda row: row["batch_id"])
     expected = bf.replayed((row["batch_id"], bf.archived_text(row["payload"])) for row in by_batch)
     assert_same_rows(ingestion.archive_replay(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_streaming_ingest(spark, sf_dir):
     bronze = bf.stored_bronze(sf_dir) | {row[bf.KEY]: row for row in bf.flat_lines(sf_dir)}
     expected = [row | {"last_line_id": row.get("line_id")} for row in bronze.values()]
@@ -92,6 +102,7 @@ def _failed_checks(sf_dir, bronze):
     return sorted(f"{row['table_name']}.{row['check_name']}" for row in results if not row["passed"])
 
 
+@on_every_input
 def test_refresh_and_report(spark, sf_dir):
     stored = bf.stored_bronze(sf_dir)
     run = bf.run_ingest(stored, bf.flat_lines(sf_dir), bf.default_mark(sf_dir))
@@ -102,6 +113,7 @@ def test_refresh_and_report(spark, sf_dir):
     assert_same_rows(reporting.refresh_and_report(spark, sf_dir), [expected])
 
 
+@on_every_input
 def test_bootstrap_and_report(spark, sf_dir):
     bronze = bf.bronze_from_pages(sf_dir)
     failed = _failed_checks(sf_dir, bronze)
@@ -117,6 +129,7 @@ def test_bootstrap_and_report(spark, sf_dir):
     assert_same_rows(reporting.bootstrap_and_report(spark, sf_dir), [expected])
 
 
+@on_every_input
 def test_metrics_report(spark, sf_dir):
     [row] = rows_of(reporting.metrics_report(spark, sf_dir))
     assert row.pop("generated_at") is not None

@@ -14,7 +14,18 @@ from scholarspark.sources import catalog
 from scholarspark.sources.dictionary import starter_dictionary
 from scholarspark.sources.records import from_records
 from scholarspark.sources.tables import read_table
-from tests.support import TODAY, assert_same_rows, author, frame, rows_of, sql_rows, valid, values_of, work
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    author,
+    frame,
+    on_every_input,
+    rows_of,
+    sql_rows,
+    valid,
+    values_of,
+    work,
+)
 
 
 def test_year_bounds_follow_today(spark):
@@ -81,6 +92,7 @@ def test_many_wildcards_on_a_long_title_do_not_backtrack(spark):
     assert values_of(topics.topic_matches(tagged), KEY) == ["yes"]
 
 
+@on_every_input
 def test_a_dictionary_too_large_to_inline_gives_the_same_matches(spark, sf_dir):
     tagger = Tagger(read_table(spark, sf_dir, "draft_keywords"), max_inline_keywords=3)
     tagged = tagger.tag(silver.silver_works(read_table(spark, sf_dir, "raw_works"), TODAY))

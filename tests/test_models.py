@@ -15,7 +15,18 @@ from scholarspark.queries.common import valid_works
 from scholarspark.schemas import KEY
 from scholarspark.sources.tables import read_table
 from tests import brute_force as bf
-from tests.support import TODAY, assert_same_rows, frame, input_rows, rows_of, sql_rows, valid, values_of, work
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    frame,
+    input_rows,
+    on_every_input,
+    rows_of,
+    sql_rows,
+    valid,
+    values_of,
+    work,
+)
 
 
 def held_out(key: str) -> bool:
@@ -27,6 +38,7 @@ def newest_labels(sf_dir: str) -> dict[str, str]:
     return {row[KEY]: row["topic"] for row in labels if row["topic"] is not None}
 
 
+@on_every_input
 def test_every_work_gets_a_role_and_a_training_topic(spark, sf_dir):
     actual, labels = rows_of(learning.topic_classifier(spark, sf_dir)), newest_labels(sf_dir)
     titles = {row[KEY]: row["title"].lower() for row in sql_rows("silver_works", sf_dir)}
@@ -69,6 +81,7 @@ def test_one_topic_and_titles_without_words_are_enough_to_train(spark):
     assert values_of(topic_classifier.predict(model, works), "predicted_topic", "confidence") == [("Only", 1.0)]
 
 
+@on_every_input
 def test_every_work_gets_a_chance_of_being_cited(spark, sf_dir):
     actual = rows_of(learning.cited_work_predictor(spark, sf_dir))
     assert all(0 <= row.pop("cited_probability") <= 1 for row in actual)
@@ -106,6 +119,7 @@ def test_training_works_that_all_agree(spark, citations):
     ) == {min(citations, 1)}
 
 
+@on_every_input
 def test_theme_shares_cover_every_work_of_every_month(spark, sf_dir):
     actual = rows_of(learning.semantic_topic_model(spark, sf_dir))
     months = {row["publication_month"]: row["paper_count"] for row in sql_rows("papers_by_month", sf_dir)}

@@ -7,15 +7,17 @@ import pytest
 from scholarspark.operators.flatten import REQUESTED_MEMBERS
 from scholarspark.queries import extraction, normalization
 from tests import brute_force as bf
-from tests.support import assert_same_rows, input_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, input_rows, on_every_input, rows_of, sql_rows
 
 
 @pytest.mark.parametrize("name", ["clean_text", "resolve_dates", "record_keys", "typed_fields"])
+@on_every_input
 def test_one_row_per_line(spark, sf_dir, name):
     assert_same_rows(getattr(normalization, name)(spark, sf_dir), bf.flat_lines(sf_dir))
 
 
 @pytest.mark.parametrize("name", ["normalize_works", "json_columns"])
+@on_every_input
 def test_flat_works_with_json_lists(spark, sf_dir, name):
     actual = rows_of(getattr(normalization, name)(spark, sf_dir))
     assert not any("\\u00e9" in row["subjects_json"] + row["authors_json"] for row in actual)
@@ -26,10 +28,11 @@ def test_flat_works_with_json_lists(spark, sf_dir, name):
     assert_same_rows(parsed, expected)
 
 
+@on_every_input
 def test_first_values(spark, sf_dir):
     def first(row, member):
         text = bf.scalar_text(bf.reach(bf.json_object(row["payload"]), member, 0))
-        return text and text.strip()
+        return text and bf.stripped(text)
 
     expected = [
         row | {"first_title": first(row, "title"), "first_venue": first(row, "container-title")}
@@ -38,6 +41,7 @@ def test_first_values(spark, sf_dir):
     assert_same_rows(normalization.first_values(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_normalize_authors(spark, sf_dir):
     expected = [
         row | entry | {"author_position": position, "given_name": entry["given"], "family_name": entry["family"]}
@@ -47,6 +51,7 @@ def test_normalize_authors(spark, sf_dir):
     assert_same_rows(normalization.normalize_authors(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_payload_backfill(spark, sf_dir):
     def backfilled(row):
         item = bf.json_object(row["raw_payload"])
@@ -69,6 +74,7 @@ def test_payload_backfill(spark, sf_dir):
     assert_same_rows(normalization.payload_backfill(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_extract_fields(spark, sf_dir):
     expected = []
     for row in bf.flat_lines(sf_dir):
@@ -83,10 +89,12 @@ def test_extract_fields(spark, sf_dir):
     assert_same_rows(actual, expected)
 
 
+@on_every_input
 def test_extract_type_window(spark, sf_dir):
     assert_same_rows(extraction.extract_type_window(spark, sf_dir), list(filter(bf.in_window, bf.flat_lines(sf_dir))))
 
 
+@on_every_input
 def test_extract_title_search(spark, sf_dir):
     search = "artificial intelligence"
     expected = [
@@ -97,6 +105,7 @@ def test_extract_title_search(spark, sf_dir):
     assert_same_rows(extraction.extract_title_search(spark, sf_dir), expected)
 
 
+@on_every_input
 def test_extract_since_mark(spark, sf_dir):
     mark = bf.default_mark(sf_dir)
     assert_same_rows(
@@ -104,11 +113,13 @@ def test_extract_since_mark(spark, sf_dir):
     )
 
 
+@on_every_input
 def test_extract_oldest_n(spark, sf_dir):
     expected = sorted(bf.flat_lines(sf_dir), key=bf.backlog_place)[:100]
     assert_same_rows(extraction.extract_oldest_n(spark, sf_dir), expected, ordered=True)
 
 
+@on_every_input
 def test_extract_all_scopes(spark, sf_dir):
     marks = {row["scope_id"]: row["mark_used"] for row in sql_rows("scoped_mark_lookup", sf_dir)}
     expected = [

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from scholarspark import queries
-from tests.support import assert_same_rows, sql_table
+from tests.support import assert_same_rows, on_every_input, sql_table
 
 SORTED_RESULTS = {"papers_by_month", "topic_trends", "publisher_stats", "top_publishers", "topic_totals"}
 
@@ -23,6 +23,7 @@ def _kind(field) -> str:
 
 
 @pytest.mark.parametrize("query", list(_queries_with_statements()))
+@on_every_input
 def test_query_matches_its_statement(spark, sf_dir, query):
     actual, expected = query(spark, sf_dir).toArrow(), sql_table(query.__name__, sf_dir)
     assert [(field.name, _kind(field)) for field in actual.schema] == [

@@ -9,15 +9,28 @@ from pyspark.sql import functions as F
 
 from scholarspark.plans.maintenance import refresh_export
 from scholarspark.schemas import KEY
-from scholarspark.session import session_settings
 from scholarspark.sources import scratch
 from scholarspark.sources import warehouse as warehouse_module
+from scholarspark.sources.buckets import bucket_count
 from scholarspark.sources.catalog import BRONZE, DICTIONARY, MARKS
 from scholarspark.sources.dictionary import load_dictionary, save_dictionary
 from scholarspark.sources.export import YearlyExport
 from scholarspark.sources.tables import table_path
 from scholarspark.sources.warehouse import ConcurrentWriteError
-from tests.support import TODAY, assert_same_rows, delivery, files_below, frame, line, store, valid, values_of, work
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    delivery,
+    executed_plan,
+    files_below,
+    frame,
+    line,
+    session_settings,
+    store,
+    valid,
+    values_of,
+    work,
+)
 
 
 def test_tables_appear_together_and_only_when_published(spark, warehouse):
@@ -80,6 +93,31 @@ def test_many_upserts_are_folded_and_rewrite_only_a_small_table(
     assert values_of(same, "citation_count", "delivery_id") == [(2, 2)]
 
 
+def test_bucketed_bronze_is_not_shuffled_and_stays_bucketed(spark, warehouse):
+    store(warehouse, BRONZE, [work(str(n)) for n in range(20)])
+    with warehouse.transaction() as transaction:
+        transaction.compact(BRONZE, buckets=8)
+        transaction.upsert(BRONZE, frame(spark, "raw_works", [work("3", citation_count=5), work("new")]))
+    # Another application finds only the folder.
+    for table in spark.catalog.listTables(pattern="scholarspark_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(warehouse.read(BRONZE))
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1
+
+    with warehouse.transaction() as transaction:
+        transaction.compact(BRONZE)
+    assert [bucket_count(folder) for folder in warehouse.snapshot().folders[BRONZE.name]] == [8]
+    assert values_of(warehouse.read(BRONZE), "citation_count") == [0] * 20 + [5]
+
+
+def test_stored_tables_can_be_queried_in_sql(spark, warehouse):
+    store(warehouse, BRONZE, [work("a"), work("b")])
+    warehouse.snapshot().create_views()
+    assert values_of(spark.sql("SELECT doi FROM raw_works WHERE doi > 'a'"), "doi") == ["b"]
+
+
 def _archived(warehouse, batch_id=None) -> list[str]:
     return [row.payload for row in warehouse.archive.read(batch_id).orderBy("batch_id", "line_order").collect()]
 

@@ -120,7 +120,7 @@ def test_daily_figures_count_a_repeated_portion_once(warehouse, deliveries):
     assert values_of(warehouse.read(INDEX_ACTIVITY), "deliveries", "missing_doi_rows") == [(4, 1)]
 
 
-def test_replay_delivers_every_row_once_in_several_portions_and_restores_the_session(spark):
+def test_replay_delivers_every_row_once_in_several_portions_and_leaves_the_session_alone(spark):
     portions, before = [], spark.conf.getAll
     replay(
         spark.range(90),
