@@ -16,11 +16,11 @@ from scholarspark.plans.bulk_load import replay_archive
 from scholarspark.plans.ingest import ingest
 from scholarspark.plans.refresh import bootstrap, refresh
 from scholarspark.plans.report import publish_report
-from scholarspark.session import create_session
+from scholarspark.runtime.files import Files
+from scholarspark.runtime.records import only_record
+from scholarspark.runtime.session import create_session
 from scholarspark.sources.catalog import BRONZE, LEDGER, MARKS
-from scholarspark.sources.files import Files
 from scholarspark.sources.json_lines import read_json_lines
-from scholarspark.sources.records import only_record
 from scholarspark.sources.tables import spread_for_parsing, table_path
 from scholarspark.sources.warehouse import Warehouse
 from scholarspark.streaming.bronze import ingest_stream

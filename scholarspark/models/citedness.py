@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.models.holdout import is_held_out, report_quality
+from scholarspark.runtime.scratch import materialize
 from scholarspark.schemas import KEY
-from scholarspark.sources.scratch import materialize
 
 MAX_WEIGHTS = 1 << 18
 # The ridge penalty per weight, in total over all works: a venue needs some dozen works to stand out.

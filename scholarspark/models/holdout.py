@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from scholarspark.runtime.files import Files, join
 from scholarspark.schemas import KEY
-from scholarspark.sources.files import Files, join
 
 _log = logging.getLogger(__name__)
 

@@ -19,8 +19,8 @@ from pyspark.sql.types import ArrayType
 from scholarspark.functions.text import words
 from scholarspark.operators.frames import join_summary
 from scholarspark.operators.gold import publication_month
+from scholarspark.runtime.records import from_records
 from scholarspark.schemas import INT, TEXT, struct
-from scholarspark.sources.records import from_records
 
 NO_THEME = 0
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from scholarspark.functions.text import words
 from scholarspark.models.holdout import is_held_out, report_quality
 from scholarspark.operators.upsert import last_per_key
+from scholarspark.runtime.files import join
+from scholarspark.runtime.records import only_record
+from scholarspark.runtime.scratch import Scratch
+from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
-from scholarspark.session import run_together
-from scholarspark.sources.files import join
-from scholarspark.sources.records import only_record
-from scholarspark.sources.scratch import Scratch
 
 # The most frequent words that the model may use; this bounds what is shipped to the executors.
 VOCABULARY_SIZE = 1 << 18

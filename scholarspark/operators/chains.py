@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.operators.frames import join_summary
-from scholarspark.sources.scratch import Scratch, materialize
+from scholarspark.runtime.scratch import Scratch, materialize
 
 # A fetch with at most this many pages is walked inside one row.
 MAX_PAGES_IN_ROW = 200

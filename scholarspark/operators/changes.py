@@ -18,8 +18,8 @@ from scholarspark.operators.gold import paper_totals
 from scholarspark.operators.ordered import ROWS_PER_SLICE, SlicedOrder
 from scholarspark.operators.upsert import stored_versions
 from scholarspark.operators.validation import is_valid
+from scholarspark.runtime.scratch import materialize
 from scholarspark.schemas import KEY
-from scholarspark.sources.scratch import materialize
 
 # The content of a work: the flat columns without its key, its indexed time and its payload.
 CONTENT_COLUMNS = [name for name in schemas.FLAT_WORK.names if name not in (KEY, "indexed_at", "raw_payload")]

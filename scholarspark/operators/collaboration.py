@@ -8,7 +8,7 @@ from scholarspark.operators.components import connected_components
 from scholarspark.operators.frames import join_summary
 from scholarspark.operators.network import WORKS_PER_PART, Network
 from scholarspark.operators.silver import publication_span
-from scholarspark.sources.scratch import Scratch, materialize
+from scholarspark.runtime.scratch import Scratch, materialize
 
 # The persons of a larger team are compared in tiles of about this many.
 TILE_SIZE = 500

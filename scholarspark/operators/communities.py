@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from scholarspark.operators.authors import person_works, with_team
 from scholarspark.operators.frames import join_summary
 from scholarspark.operators.network import WORKS_PER_PART, Network
+from scholarspark.runtime.scratch import Scratch, materialize
 from scholarspark.schemas import KEY
-from scholarspark.sources.scratch import Scratch, materialize
 
 
 def assign_communities(

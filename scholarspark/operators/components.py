@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.sources.scratch import Scratch, materialize
+from scholarspark.runtime.scratch import Scratch, materialize
 
 # Arrow batches, by default of 10,000 edges, that a task holds in memory at a time.
 BATCHES_AT_A_TIME = 100

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.operators.ordered import ROWS_PER_SLICE, SlicedOrder, equal_slices
-from scholarspark.sources.scratch import materialize
+from scholarspark.runtime.scratch import materialize
 
 _PARTNERS_PER_ROW = 10_000
 

@@ -6,8 +6,8 @@ A work with k authors is k links and never k(k-1)/2 pairs, so huge teams cost no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.session import run_together
-from scholarspark.sources.scratch import Scratch
+from scholarspark.runtime.scratch import Scratch
+from scholarspark.runtime.session import run_together
 
 # A person's works are listed in parts of about this many, so that no row or task holds a hub whole.
 WORKS_PER_PART = 20_000

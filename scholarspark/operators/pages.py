@@ -8,7 +8,7 @@ from scholarspark.functions.numbers import sum_where
 from scholarspark.functions.text import empty_to_null
 from scholarspark.operators.chains import MAX_PAGES_IN_ROW, with_reached
 from scholarspark.operators.flatten import parse_objects
-from scholarspark.sources.scratch import materialize
+from scholarspark.runtime.scratch import materialize
 
 FIRST_CURSOR = "*"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarspark import schemas
 from scholarspark.operators.frames import stack
-from scholarspark.sources.records import from_records
+from scholarspark.runtime.records import from_records
 
 
 def missing_values(table: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -15,12 +15,12 @@ from scholarspark.operators.quality import Check, Relationship, RowCheck, Unique
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.topics import topic_trends
 from scholarspark.operators.validation import quarantine_works
+from scholarspark.runtime.files import Files
+from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
-from scholarspark.session import run_together
 from scholarspark.sources import catalog
 from scholarspark.sources.catalog import Table
 from scholarspark.sources.dictionary import load_dictionary, starter_dictionary
-from scholarspark.sources.files import Files
 from scholarspark.sources.warehouse import Transaction, Warehouse
 
 _log = logging.getLogger(__name__)

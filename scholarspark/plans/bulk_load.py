@@ -10,10 +10,10 @@ from scholarspark.operators.flatten import flatten_lines
 from scholarspark.operators.ledger import SUCCESS
 from scholarspark.operators.pages import page_items
 from scholarspark.operators.upsert import last_per_key, load_counts
+from scholarspark.runtime.scratch import Scratch, materialize
+from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
-from scholarspark.session import run_together
 from scholarspark.sources.catalog import BRONZE, LEDGER
-from scholarspark.sources.scratch import Scratch, materialize
 from scholarspark.sources.warehouse import Warehouse
 
 _ITEM_ORDER = ["response_id", "item_position"]

@@ -15,11 +15,11 @@ from scholarspark.operators.flatten import flatten_lines
 from scholarspark.operators.marks import with_marks
 from scholarspark.operators.upsert import last_per_key, line_counts, stored_versions
 from scholarspark.plans.runs import LoadCounts, Run, logged_run
+from scholarspark.runtime.records import from_records, only_record, utc_text
+from scholarspark.runtime.scratch import Scratch
+from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
-from scholarspark.session import run_together
 from scholarspark.sources.catalog import BRONZE, MARKS
-from scholarspark.sources.records import from_records, only_record, utc_text
-from scholarspark.sources.scratch import Scratch
 from scholarspark.sources.warehouse import Snapshot, Transaction, Warehouse
 
 

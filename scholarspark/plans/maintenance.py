@@ -10,7 +10,7 @@ from scholarspark.operators.frames import stack
 from scholarspark.operators.payloads import backfill_from_payloads
 from scholarspark.operators.silver import silver_works
 from scholarspark.operators.upsert import as_bronze_rows, merge_deliveries, stored_versions
-from scholarspark.session import run_together
+from scholarspark.runtime.session import run_together
 from scholarspark.sources import catalog
 from scholarspark.sources.dictionary import load_dictionary
 from scholarspark.sources.export import YearlyExport

@@ -8,9 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from scholarspark.operators.metrics import LAYER_COUNTS, report_figures
+from scholarspark.runtime.files import Files
+from scholarspark.runtime.records import from_records, only_record, utc_text
 from scholarspark.sources import catalog
-from scholarspark.sources.files import Files
-from scholarspark.sources.records import from_records, only_record, utc_text
 from scholarspark.sources.warehouse import Warehouse
 
 

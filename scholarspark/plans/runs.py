@@ -7,8 +7,8 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 from scholarspark.operators.ledger import FAILED, RUNNING, SUCCESS
+from scholarspark.runtime.records import from_records, utc_text
 from scholarspark.sources.catalog import LEDGER
-from scholarspark.sources.records import from_records, utc_text
 from scholarspark.sources.warehouse import Transaction, Warehouse
 
 

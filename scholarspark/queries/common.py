@@ -8,9 +8,9 @@ from scholarspark.operators.flatten import parse_items
 from scholarspark.operators.silver import silver_works
 from scholarspark.operators.tagging import Tagger
 from scholarspark.plans.build import tables_from_bronze, tables_from_silver
+from scholarspark.runtime.scratch import new_folder
 from scholarspark.sources.catalog import BRONZE, SILVER_WORKS, Table
 from scholarspark.sources.dictionary import save_dictionary
-from scholarspark.sources.scratch import new_folder
 from scholarspark.sources.tables import read_table, spread_for_parsing, table_path
 from scholarspark.sources.warehouse import Warehouse
 

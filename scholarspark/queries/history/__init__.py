@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from scholarspark.operators import changes
 from scholarspark.plans import maintenance
 from scholarspark.queries.common import TODAY, bronze_and_deliveries, new_warehouse, valid_works
+from scholarspark.runtime.scratch import new_folder
 from scholarspark.sources.catalog import BRONZE, CITATION_HISTORY
 from scholarspark.sources.export import YEAR, YearlyExport, describe_years
-from scholarspark.sources.scratch import new_folder
 from scholarspark.sources.tables import read_table
 
 RECENT_MONTH_STARTS = (date(2026, 7, 1), date(2026, 8, 1), date(2026, 9, 1))

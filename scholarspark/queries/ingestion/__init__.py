@@ -11,11 +11,11 @@ from scholarspark.operators.extract import USUAL_CAP, Scope
 from scholarspark.plans import bulk_load, maintenance
 from scholarspark.plans.ingest import ingest, position_of
 from scholarspark.queries.common import bronze_and_deliveries, new_warehouse, saved_responses, source_lines
+from scholarspark.runtime.records import from_records, only_record
+from scholarspark.runtime.session import run_together
 from scholarspark.schemas import INSTANT, INT, KEY, LONG, TEXT, struct
-from scholarspark.session import run_together
 from scholarspark.sources.archive import describe_batches
 from scholarspark.sources.catalog import BRONZE, LEDGER, MARKS
-from scholarspark.sources.records import from_records, only_record
 from scholarspark.sources.tables import read_table
 from scholarspark.sources.warehouse import Snapshot, Warehouse
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarspark.models import citedness, themes
 from scholarspark.models.topic_classifier import train_and_classify
 from scholarspark.queries.common import TODAY, valid_works
-from scholarspark.sources.scratch import new_folder
+from scholarspark.runtime.scratch import new_folder
 from scholarspark.sources.tables import read_table
 
 

@@ -12,8 +12,8 @@ from scholarspark.operators.frames import stack
 from scholarspark.operators.upsert import merge_deliveries
 from scholarspark.plans import build
 from scholarspark.queries.common import TODAY, bronze_and_deliveries, derived_tables, valid_works
+from scholarspark.runtime.records import from_records
 from scholarspark.schemas import BOOLEAN, KEY, LONG, TEXT, struct
-from scholarspark.sources.records import from_records
 from scholarspark.sources.tables import read_table
 
 

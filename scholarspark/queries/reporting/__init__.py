@@ -22,9 +22,9 @@ from scholarspark.queries.common import (
     tagged_works,
     valid_works,
 )
+from scholarspark.runtime.records import from_records, only_record
 from scholarspark.schemas import BOOLEAN, INSTANT, LONG, TEXT, struct
 from scholarspark.sources.catalog import BRONZE, BUILT_TABLES, LEDGER, MARKS
-from scholarspark.sources.records import from_records, only_record
 from scholarspark.sources.tables import read_table
 from scholarspark.sources.warehouse import Warehouse
 

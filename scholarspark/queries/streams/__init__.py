@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.queries.common import TODAY, current_tagger, new_warehouse, source_lines
+from scholarspark.runtime.scratch import new_folder
 from scholarspark.schemas import KEY
 from scholarspark.sources.catalog import BRONZE, DELIVERY_ID, INDEX_ACTIVITY, RUN_STATES, TOPIC_TRENDS
-from scholarspark.sources.scratch import new_folder
 from scholarspark.sources.tables import read_table
 from scholarspark.streaming import bronze, filters, monitors
 from scholarspark.streaming.landing import replay

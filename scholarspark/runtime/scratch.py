@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarspark.sources.files import Files, join, unique_name
+from scholarspark.runtime.files import Files, join, unique_name
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark import schemas
-from scholarspark.sources.files import Files, join, unique_name
+from scholarspark.runtime.files import Files, join, unique_name
+from scholarspark.runtime.records import from_records
 from scholarspark.sources.json_lines import line_order
-from scholarspark.sources.records import from_records
 
 _FOLDER_PREFIX = "batch_id="
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark import schemas
 from scholarspark.functions.text import empty_to_null
-from scholarspark.sources.records import from_records
+from scholarspark.runtime.records import from_records
 
 # The dictionary that a new warehouse starts with: each topic and the keyword that finds it in titles.
 STARTER_KEYWORDS = {

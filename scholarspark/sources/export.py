@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark import schemas
-from scholarspark.sources.files import Files, join, unique_name
+from scholarspark.runtime.files import Files, join, unique_name
 
 YEAR = "publication_year"
 

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark import schemas
-from scholarspark.sources.files import Files, join
+from scholarspark.runtime.files import Files, join
 
 INPUT_SCHEMAS = {
     "raw_works": schemas.RAW_WORKS,

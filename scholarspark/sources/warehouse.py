@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from scholarspark import schemas
 from scholarspark.operators.frames import stack
 from scholarspark.operators.upsert import last_per_key, replace_by_key
+from scholarspark.runtime.files import Files, join, unique_name
+from scholarspark.runtime.records import from_records
 from scholarspark.sources.archive import Archive
 from scholarspark.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from scholarspark.sources.catalog import ALL_TABLES, Table
-from scholarspark.sources.files import Files, join, unique_name
-from scholarspark.sources.records import from_records
 
 # Beyond this many upserts since the last full write, they are folded into one folder.
 MAX_UPSERT_FOLDERS = 8

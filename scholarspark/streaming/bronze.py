@@ -20,10 +20,10 @@ from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.topics import topic_month_totals
 from scholarspark.operators.upsert import line_counts, stored_versions
 from scholarspark.plans.runs import LoadCounts, logged_run
+from scholarspark.runtime.scratch import Scratch
+from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
-from scholarspark.session import run_together
 from scholarspark.sources.catalog import BRONZE, DELIVERY_ID, LEDGER, TOPIC_TRENDS
-from scholarspark.sources.scratch import Scratch
 from scholarspark.sources.warehouse import Snapshot, Warehouse
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from scholarspark.session import ON_DISK_STATE, session_with
-from scholarspark.sources.files import Files, join
-from scholarspark.sources.scratch import new_folder
+from scholarspark.runtime.files import Files, join
+from scholarspark.runtime.scratch import new_folder
+from scholarspark.runtime.session import ON_DISK_STATE, session_with
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 1024 * 1024
@@ -23,7 +23,8 @@ def read_landing(
     spark: SparkSession, folder: str, schema: StructType, max_bytes_per_portion: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that is a week older than the newest, however recently it was moved in.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_portion is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_portion)
     return reader.parquet(folder)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from scholarspark.session import create_session
+from scholarspark.runtime.session import create_session
 from scholarspark.sources.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
 

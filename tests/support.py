@@ -17,9 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from scholarspark.operators.silver import silver_works
 from scholarspark.queries.statements import statement
-from scholarspark.session import run_together
+from scholarspark.runtime.records import from_records
+from scholarspark.runtime.session import run_together
 from scholarspark.sources.catalog import Table
-from scholarspark.sources.records import from_records
 from scholarspark.sources.tables import INPUT_SCHEMAS, table_path
 from scholarspark.sources.warehouse import Warehouse
 

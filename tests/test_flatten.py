@@ -11,8 +11,8 @@ from scholarspark.functions import text, times
 from scholarspark.functions.numbers import floor_divide
 from scholarspark.operators import extract
 from scholarspark.operators.flatten import flatten_lines
+from scholarspark.runtime.records import from_records
 from scholarspark.schemas import INSTANT, LONG, TEXT, struct
-from scholarspark.sources.records import from_records
 from tests import brute_force as bf
 from tests.support import at, frame, item, line, rows_of, values_of
 

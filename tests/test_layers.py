@@ -9,10 +9,10 @@ from scholarspark.operators import gold, silver, topics
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.validation import quarantine_works
 from scholarspark.plans.build import quality_gate
+from scholarspark.runtime.records import from_records
 from scholarspark.schemas import KEY
 from scholarspark.sources import catalog
 from scholarspark.sources.dictionary import starter_dictionary
-from scholarspark.sources.records import from_records
 from scholarspark.sources.tables import read_table
 from tests.support import (
     TODAY,

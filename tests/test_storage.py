@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarspark.plans.maintenance import refresh_export
+from scholarspark.runtime import scratch
 from scholarspark.schemas import KEY
-from scholarspark.sources import scratch
 from scholarspark.sources import warehouse as warehouse_module
 from scholarspark.sources.buckets import bucket_count
 from scholarspark.sources.catalog import BRONZE, DICTIONARY, MARKS

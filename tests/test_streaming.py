@@ -1,5 +1,6 @@
 """Restarts, repeats and disorder in the streaming jobs."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ class Landing:
 
     def __init__(self, spark, folder: Path, table: str, schema):
         self.folder, self.table, self.portions = folder, table, 0
-        (folder / "landing").mkdir()
+        (folder / "landing").mkdir(parents=True)
         self.stream = read_landing(spark, str(folder / "landing"), schema)
 
     def land(self, rows):
@@ -62,6 +63,24 @@ def test_a_late_or_repeated_portion_overwrites_nothing_newer_and_is_logged_once(
     assert warehouse.archive.read().count() == 3
 
 
+def test_a_file_with_an_old_date_is_still_loaded(warehouse, lines):
+    job = bronze.ingest_stream(lines.stream, warehouse)
+    lines.land([line(2, item("a"))])
+    lines.drain(job)
+    lines.land([line(1, item("b"))])
+    os.utime(lines.folder / "landing" / "portion1.parquet", (1e9, 1e9))
+    lines.drain(job)
+    assert values_of(warehouse.read(BRONZE), KEY) == ["a", "b"]
+
+
+def test_a_new_stream_is_not_mistaken_for_a_repeat_of_an_earlier_one(spark, warehouse, tmp_path):
+    for line_id, name in enumerate("ab"):
+        landing = Landing(spark, tmp_path / name, "work_lines", schemas.WORK_LINES)
+        landing.land([line(line_id, item(name))])
+        landing.drain(bronze.ingest_stream(landing.stream, warehouse))
+    assert values_of(warehouse.read(BRONZE), KEY) == ["a", "b"]
+
+
 def test_a_portion_that_failed_is_finished_under_its_batch_id(warehouse, lines, monkeypatch):
     def crash(*_):
         raise OSError("storage is away")
