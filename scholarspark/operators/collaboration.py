@@ -1,4 +1,4 @@
-"""Who publishes with whom: lasting pairs, connected groups and central persons."""
+"""The shape of the collaboration network: its connected groups and its central persons."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,59 +7,11 @@ from scholarspark.operators.authors import with_team
 from scholarspark.operators.components import connected_components
 from scholarspark.operators.frames import join_summary
 from scholarspark.operators.network import WORKS_PER_PART, Network
-from scholarspark.operators.silver import publication_span
 from scholarspark.runtime.scratch import Scratch, materialize
 
-# The persons of a larger team are compared in tiles of about this many.
-TILE_SIZE = 500
 _ITERATIONS_PER_STORE = 2
 
 
-def lasting_pairs(works: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs of persons with at least two works in common; each work adds 1 / (team size - 1) to ``strength``.
-
-    Teams are not expanded into all their pairs. Of two shared works, the smaller team is neither
-    person's largest. So each person's largest work is set aside, pairs are sought among the rest, and
-    one lookup then finds the only shared work that can have been set aside. A huge team, being its
-    members' largest, yields no candidates and still counts in full.
-    """
-    # The size leads the struct, so works compare by it; the number only tells equal sizes apart.
-    work = F.struct(F.size("team").alias("size"), F.monotonically_increasing_id().alias("number"))
-    teams = with_team(works).where(F.size("team") > 1).select("team", work.alias("work"), "published_date")
-    links = materialize(teams.select(F.explode("team").alias("person"), "work", "published_date"), "teams")
-    largest = links.groupBy("person").agg(F.max("work").alias("largest"), F.count("*").alias("papers"))
-    rest = join_summary(links, largest.where("papers > 1"), ["person"]).where("work != largest")
-    rest = materialize(rest.select("person", "largest", "work.*", "published_date"), "smaller-teams")
-
-    def side(name: str) -> DataFrame:
-        return rest.withColumnsRenamed({"person": f"person_{name}", "largest": f"largest_{name}"})
-
-    tiles = F.ceil(F.col("size") / tile_size)
-    firsts = side("a").withColumn("tile", F.pmod(F.xxhash64("person_a"), tiles))
-    seconds = side("b").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("size", "published_date")
-    candidates = (
-        firsts.join(seconds, ["number", "tile"])
-        .where("person_a < person_b")
-        .groupBy("person_a", "person_b", "largest_a", "largest_b")
-        .agg(F.count("*").alias("shared_papers"), F.sum(1 / (F.col("size") - 1)).alias("strength"), *publication_span())
-    )
-    # Only the smaller of the two largest works can be shared: it is if the other person is on it.
-    other_person = F.when(F.col("largest_a") < F.col("largest_b"), F.col("person_b")).otherwise(F.col("person_a"))
-    return (
-        candidates.withColumns({"person": other_person, "number": F.least("largest_a", "largest_b")["number"]})
-        .join(links.select("person", "work.*", "published_date"), ["person", "number"], "left")
-        .select(
-            "person_a",
-            "person_b",
-            (F.col("shared_papers") + F.isnotnull("size").cast("int")).alias("shared_papers"),
-            (F.col("strength") + F.zeroifnull(1 / (F.col("size") - 1))).alias("strength"),
-            F.least("first_publication_date", "published_date").alias("first_publication_date"),
-            F.greatest("latest_publication_date", "published_date").alias("latest_publication_date"),
-        )
-        .where("shared_papers > 1")
-    )
-
-
 def components(works: DataFrame) -> DataFrame:
     """Each person's connected group, named after its least person, with its persons and papers.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarspark.operators import authors, collaboration, communities
+from scholarspark.operators import authors, collaboration, communities, pairs
 from scholarspark.operators.silver import silver_authors
 from scholarspark.queries.common import new_warehouse, tagged_works, valid_works
 from scholarspark.sources.catalog import PERSON_SKETCHES
@@ -28,7 +28,7 @@ def approx_distinct_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def coauthor_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lasting collaborations: authors with at least two works in common, where huge teams weigh less."""
-    return collaboration.lasting_pairs(valid_works(spark, sf_dir))
+    return pairs.lasting_pairs(valid_works(spark, sf_dir))
 
 
 def coauthor_components(spark: SparkSession, sf_dir: str) -> DataFrame:
