@@ -74,15 +74,11 @@ def ingest(
         raw_file = warehouse.archive.add_batch(run.batch_id, lines, ["fetch_order"])
         with warehouse.transaction() as transaction:
             tally = _tally(transaction.read(BRONZE), lines)
-
-            def record_outcome() -> tuple[LoadCounts, datetime | None]:
-                found = only_record(tally)
-                newest, counts = found.pop("newest"), LoadCounts(**found)
-                _save_mark(transaction, position.state_key, newest)
-                run.log_success(transaction, counts)
-                return counts, newest or position.mark_used
-
-            (counts, new_mark), _ = run_together(spark, record_outcome, lambda: _upsert_lines(transaction, lines, run))
+            _, (counts, new_mark) = run_together(
+                spark,
+                lambda: _upsert_lines(transaction, lines, run),
+                lambda: _record_success(transaction, tally, run, position),
+            )
             if audit:
                 audit(transaction)
     return IngestResult(run.batch_id, position.mode, position.mark_used, *astuple(counts), new_mark, raw_file)
@@ -106,7 +102,16 @@ def _tally(bronze: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _save_mark(transaction: Transaction, state_key: str, mark: datetime | None) -> None:
-    if mark is not None:
-        row = {"state_key": state_key, "state_value": utc_text(mark), "updated_at": datetime.now(UTC)}
-        transaction.upsert(MARKS, from_records(transaction.spark, [row], MARKS.schema))
+def _record_success(
+    transaction: Transaction, tally: DataFrame, run: Run, position: Position
+) -> tuple[LoadCounts, datetime | None]:
+    """Write the run's counts and, if it fetched any indexed time, the scope's new mark. Returns both."""
+    figures = only_record(tally)
+    newest = figures.pop("newest")
+    counts = LoadCounts(**figures)
+    run.log_success(transaction, counts)
+    if newest is None:
+        return counts, position.mark_used
+    mark = {"state_key": position.state_key, "state_value": utc_text(newest), "updated_at": datetime.now(UTC)}
+    transaction.upsert(MARKS, from_records(transaction.spark, [mark], MARKS.schema))
+    return counts, newest

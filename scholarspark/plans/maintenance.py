@@ -25,9 +25,13 @@ def store_dictionary(warehouse: Warehouse, dictionary_csv: str) -> None:
 
 
 def upsert_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Merge flattened deliveries into Bronze; the last arrival of a key replaces its whole row."""
+    """Merge flattened deliveries into Bronze; the last arrival of a key replaces its whole row.
+
+    A backlog that is large beside Bronze is written out with it as one merged table.
+    """
     with warehouse.transaction() as transaction:
         transaction.upsert(catalog.BRONZE, as_bronze_rows(deliveries))
+        transaction.compact_if_due(catalog.BRONZE)
 
 
 def advance_marks(warehouse: Warehouse, deliveries: DataFrame, scopes: DataFrame) -> DataFrame:

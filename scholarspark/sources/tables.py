@@ -3,6 +3,7 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarspark import schemas
 from scholarspark.runtime.files import Files, join
@@ -21,8 +22,8 @@ INPUT_SCHEMAS = {
     "extract_state": schemas.EXTRACT_STATE,
 }
 
-# Spark makes no scan split smaller than this, so a lesser table cannot occupy every core by itself.
-_BYTES_PER_CORE = 4 * 1024 * 1024
+# The sizes between which Spark cuts a scan into splits by default.
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 << 20, 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,11 +37,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread_for_parsing(table: DataFrame) -> DataFrame:
     """A stored table whose JSON is about to be parsed, in enough partitions to occupy every core.
 
-    Parsing costs far more than scanning, so a small table in a few files is first spread by its first
-    column, the id. A large table already splits by itself and is not shuffled.
+    Parsing costs far more than scanning, so a table that is too small to split, or has too few row groups,
+    is first spread by its first column, the id. A large table is never shuffled.
     """
     spark, paths = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= cores or sum(Files(spark).size(unquote(path)) for path in paths) >= cores * _BYTES_PER_CORE:
+    if len(paths) >= cores:
+        return table
+    bytes_per_core = sum(Files(spark).size(unquote(path)) for path in paths) / cores
+    if bytes_per_core >= _LARGEST_SPLIT or (bytes_per_core >= _SMALLEST_SPLIT and 2 * _busy_splits(table) > cores):
         return table
     return table.repartition(cores, table.columns[0])
+
+
+def _busy_splits(table: DataFrame) -> int:
+    return table.select(F.spark_partition_id()).distinct().count()

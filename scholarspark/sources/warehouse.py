@@ -23,7 +23,7 @@ from scholarspark.sources.catalog import ALL_TABLES, Table
 
 # Beyond this many upserts since the last full write, they are folded into one folder.
 MAX_UPSERT_FOLDERS = 8
-# When folding finds that they have reached this share of the table's bytes, it rewrites the table.
+# A table is due for a rewrite once its upserts have reached this share of its bytes.
 REWRITE_SHARE = 0.1
 
 
@@ -107,12 +107,17 @@ class Transaction(Snapshot):
         buckets = buckets or (bucket_count(self.folders[table.name][0]) if self.has(table) else None)
         self.folders[table.name] = [self._write(table, self.read(table, with_bookkeeping=True), buckets)]
 
-    def _fold_upserts(self, table: Table) -> None:
+    def compact_if_due(self, table: Table) -> None:
+        """Compact a table whose upserts have grown so large that laying them over it slows every read."""
         base, *upserts = self.folders[table.name]
         files = Files(self.spark)
-        if sum(map(files.size, upserts)) >= REWRITE_SHARE * files.size(base):
+        if upserts and sum(map(files.size, upserts)) >= REWRITE_SHARE * files.size(base):
             self.compact(table)
-        else:
+
+    def _fold_upserts(self, table: Table) -> None:
+        self.compact_if_due(table)
+        base, *upserts = self.folders[table.name]
+        if upserts:
             self.folders[table.name] = [base, self._write(table, self._newest_rows(table, upserts))]
 
     def _write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> str:
