@@ -1,7 +1,6 @@
 """The jobs as commands, for ``python -m scholarspark`` or spark-submit. Results are printed as JSON."""
 
 import argparse
-import json
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
@@ -17,7 +16,7 @@ from scholarspark.plans.ingest import ingest
 from scholarspark.plans.refresh import bootstrap, refresh
 from scholarspark.plans.report import publish_report
 from scholarspark.runtime.files import Files
-from scholarspark.runtime.records import only_record
+from scholarspark.runtime.records import json_document, only_record
 from scholarspark.runtime.session import create_session
 from scholarspark.sources.catalog import BRONZE, LEDGER, MARKS
 from scholarspark.sources.json_lines import read_json_lines
@@ -157,5 +156,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or create_session()
     outcome = options.command(Warehouse(spark, options.warehouse), options)
-    print(json.dumps(outcome, indent=2, ensure_ascii=False, default=str))
+    print(json_document(outcome), end="")
     return 1 if outcome.get("failed_checks") else 0

@@ -1,6 +1,5 @@
 """The split into training and held-out works, and the record of how a model did on the latter."""
 
-import json
 import logging
 from collections.abc import Mapping
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.runtime.files import Files, join
+from scholarspark.runtime.records import json_document
 from scholarspark.schemas import KEY
 
 _log = logging.getLogger(__name__)
@@ -20,5 +20,5 @@ def is_held_out() -> Column:
 
 def report_quality(spark: SparkSession, folder: str, figures: Mapping[str, float | None]) -> None:
     """Log the held-out figures and keep them as ``quality.json`` in the model's folder."""
-    _log.info("held-out quality of %s: %s", folder, dict(figures))
-    Files(spark).create_text(join(folder, "quality.json"), json.dumps(dict(figures), indent=2) + "\n")
+    _log.info("held-out quality of %s: %s", folder, figures)
+    Files(spark).create_text(join(folder, "quality.json"), json_document(figures))

@@ -22,15 +22,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace whole stored rows by the changes, which hold at most one row per key, and add the new ones.
-
-    Only the changed keys are joined, so the stored rows are not shuffled when those are few.
-    """
-    untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
-    return untouched.unionByName(changes).select(*stored.columns)
-
-
 def as_bronze_rows(deliveries: DataFrame) -> DataFrame:
     """The last arrival of each key as a Bronze row. It wins even if it is older, emptier or invalid."""
     latest = last_per_key(deliveries, [KEY], ["arrival_id"])

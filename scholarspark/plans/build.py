@@ -1,6 +1,5 @@
 """The transform job: rebuild the Silver, quarantine and Gold tables from Bronze, and test them."""
 
-import json
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -16,6 +15,7 @@ from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.topics import topic_trends
 from scholarspark.operators.validation import quarantine_works
 from scholarspark.runtime.files import Files
+from scholarspark.runtime.records import json_document
 from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
 from scholarspark.sources import catalog
@@ -139,7 +139,7 @@ def build(warehouse: Warehouse, today: date, dictionary_csv: str | None = None)
     built = warehouse.snapshot()
     verdict = quality_gate(built.read_all(catalog.BRONZE, *catalog.BUILT_TABLES), today)
     record = {"status": verdict.status, "warehouse_version": built.version, **asdict(verdict)}
-    Files(warehouse.spark).replace_text(warehouse.verdict_path, json.dumps(record, indent=2) + "\n")
+    Files(warehouse.spark).replace_text(warehouse.verdict_path, json_document(record))
     return verdict
 
 

@@ -1,15 +1,13 @@
 """The metrics job: one JSON document that describes the built warehouse."""
 
-import json
 from collections.abc import Mapping
-from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from scholarspark.operators.metrics import LAYER_COUNTS, report_figures
 from scholarspark.runtime.files import Files
-from scholarspark.runtime.records import from_records, only_record, utc_text
+from scholarspark.runtime.records import from_records, json_document, only_record
 from scholarspark.sources import catalog
 from scholarspark.sources.warehouse import Warehouse
 
@@ -21,14 +19,12 @@ def publish_report(warehouse: Warehouse) -> DataFrame:
         raise ValueError(f"the warehouse in {warehouse.root} has not been built yet")
     figures = report_figures(snapshot.read_all(catalog.BRONZE, catalog.LEDGER, *catalog.BUILT_TABLES))
     record = only_record(figures)
-    text = json.dumps(_document(record), indent=2, ensure_ascii=False)
-    Files(warehouse.spark).replace_text(warehouse.report_path, text + "\n")
+    Files(warehouse.spark).replace_text(warehouse.report_path, json_document(_in_sections(record)))
     return from_records(warehouse.spark, [record], figures.schema)
 
 
-def _document(record: Mapping[str, Any]) -> dict[str, Any]:
-    """The flat figures grouped into the report's sections, with dates and instants as ISO text."""
-    flat = {name: _as_json_value(value) for name, value in record.items()}
+def _in_sections(flat: Mapping[str, Any]) -> dict[str, Any]:
+    """The flat figures grouped into the report's sections."""
 
     def section(prefix: str) -> dict[str, Any]:
         return {name.removeprefix(prefix): value for name, value in flat.items() if name.startswith(prefix)}
@@ -42,13 +38,3 @@ def _document(record: Mapping[str, Any]) -> dict[str, Any]:
         "latest_ingestion": section("latest_"),
         "generated_at": flat["generated_at"],
     }
-
-
-def _as_json_value(value: Any) -> Any:
-    match value:
-        case datetime():
-            return utc_text(value)
-        case date():
-            return value.isoformat()
-        case _:
-            return value

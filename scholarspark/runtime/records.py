@@ -3,8 +3,9 @@
 Both directions go through Arrow: instants keep their zone and no Python worker is started.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -27,3 +28,12 @@ def only_record(summary: DataFrame) -> dict[str, Any]:
 def utc_text(moment: datetime | None) -> str | None:
     """An instant as UTC ISO text, the form in which marks are stored and reported."""
     return moment and moment.astimezone(UTC).isoformat().replace("+00:00", "Z")
+
+
+def json_document(record: Mapping[str, Any]) -> str:
+    """A record as the text of a JSON file, with dates and instants in ISO form."""
+
+    def iso_form(day: date) -> str:
+        return utc_text(day) if isinstance(day, datetime) else day.isoformat()
+
+    return json.JSONEncoder(indent=2, ensure_ascii=False, default=iso_form).encode(record) + "\n"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scholarspark import schemas
 from scholarspark.operators.frames import stack
-from scholarspark.operators.upsert import last_per_key, replace_by_key
+from scholarspark.operators.upsert import last_per_key
 from scholarspark.runtime.files import Files, join, unique_name
 from scholarspark.runtime.records import from_records
 from scholarspark.sources.archive import Archive
@@ -50,7 +50,8 @@ class Snapshot:
             base, *upserts = self.folders[table.name]
             rows = self._scan(table, base)
             if upserts:
-                rows = replace_by_key(rows, self._newest_rows(table, upserts), table.key)
+                untouched = rows.join(self._scan(table, *upserts), list(table.key), "left_anti")
+                rows = self._newest_rows(table, upserts).unionByName(untouched)
         return rows if with_bookkeeping else rows.select(*table.schema.names)
 
     def read_all(self, *tables: Table) -> dict[str, DataFrame]:
@@ -61,11 +62,11 @@ class Snapshot:
         for table in filter(self.has, ALL_TABLES):
             self.read(table).createOrReplaceTempView(table.name)
 
-    def _scan(self, table: Table, folder: str) -> DataFrame:
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
         schema = schemas.struct(table.schema, table.bookkeeping)
-        if bucket_count(folder):
-            return read_bucketed(self.spark, folder, schema, table.key)
-        return self.spark.read.schema(schema).parquet(folder)
+        if len(folders) == 1 and bucket_count(folders[0]):
+            return read_bucketed(self.spark, folders[0], schema, table.key)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _newest_rows(self, table: Table, upserts: list[str]) -> DataFrame:
         if len(upserts) == 1:
