@@ -27,7 +27,8 @@ class Scope:
 
 def typed_items(lines: DataFrame) -> DataFrame:
     """The lines with the members that can be read, and filtered on, without cleaning any text."""
-    return flatten.with_typed_fields(flatten.with_publication_date(flatten.parse_items(lines)))
+    items = flatten.parse_items(lines, flatten.KEY_MEMBERS + flatten.TYPED_MEMBERS)
+    return flatten.with_typed_fields(flatten.with_publication_date(items))
 
 
 def _published_between(first: Column, last: Column) -> Column:

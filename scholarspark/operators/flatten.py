@@ -7,6 +7,7 @@ its own column and never fails a batch; validation later decides what that means
 The larger expressions are cached, because a stream would otherwise rebuild them for every portion.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,11 @@ REQUESTED_MEMBERS = (
 
 # The members that can hold a publication date, in order of preference.
 DATE_MEMBERS = ("published-print", "published-online", "published")
+# The members that ``with_typed_fields`` and ``with_clean_text`` read.
+TYPED_MEMBERS = ("type", "is-referenced-by-count", "references-count", "subject", "indexed", "URL")
+TEXT_MEMBERS = ("title", "container-title", "publisher")
+# The members that decide a record's key.
+KEY_MEMBERS = ("DOI", *TEXT_MEMBERS, *DATE_MEMBERS)
 
 # A record without a DOI is keyed by this prefix and so many hex digits of a hash.
 FALLBACK_KEY_PREFIX = "missing-doi-"
@@ -63,10 +69,10 @@ def parse_objects(rows: DataFrame, source: Column, shape: str, target: str = "it
     return rows.withColumn("_json", parsed).select(*rows.columns, computed_once(only_value).alias(target))
 
 
-def parse_items(rows: DataFrame, source: str = "payload") -> DataFrame:
-    """Add ``item``, the requested members of the work item in ``source``; others are skipped unread."""
-    members = ", ".join(f"`{name}`: variant" for name in REQUESTED_MEMBERS)
-    return parse_objects(rows, F.col(source), f"struct<{members}>")
+def parse_items(rows: DataFrame, members: Sequence[str] = REQUESTED_MEMBERS, source: str = "payload") -> DataFrame:
+    """Add ``item``, the named members of the work item in ``source``. Others are skipped, which is cheaper."""
+    fields = ", ".join(f"`{name}`: variant" for name in members)
+    return parse_objects(rows, F.col(source), f"struct<{fields}>")
 
 
 def item_member(name: str) -> Column:

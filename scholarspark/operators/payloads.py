@@ -77,7 +77,7 @@ def backfill_from_payloads(bronze: DataFrame) -> DataFrame:
     sent_names = F.flatten(F.transform(js.elements(item_member("author")), affiliations_of))
     both_have_days = (F.size("_online") >= 3) & (F.size("_print") >= 3)
     return (
-        parse_items(bronze, "raw_payload")
+        parse_items(bronze, ["published-online", "published-print", "author"], "raw_payload")
         .withColumns({"_online": date_parts("published-online"), "_print": date_parts("published-print")})
         .withColumns({"online_date": date_from_parts(F.col("_online")), "print_date": date_from_parts(F.col("_print"))})
         .select(

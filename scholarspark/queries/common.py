@@ -1,5 +1,6 @@
 """What the ready-made queries share: the reporting date and the usual inputs."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,8 @@ def saved_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_for_parsing(read_table(spark, sf_dir, "response_pages"))
 
 
-def source_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parse_items(source_lines(spark, sf_dir))
+def source_items(spark: SparkSession, sf_dir: str, members: Sequence[str]) -> DataFrame:
+    return parse_items(source_lines(spark, sf_dir), members)
 
 
 def bronze_and_deliveries(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -26,7 +26,8 @@ def extract_type_window(spark: SparkSession, sf_dir: str, scope: Scope = Scope()
 
 def extract_title_search(spark: SparkSession, sf_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The records whose title has any word of the search text, and whether it has the whole phrase."""
-    found = extract.title_search(flatten.with_clean_text(source_items(spark, sf_dir)), scope.search_text)
+    works = flatten.with_clean_text(source_items(spark, sf_dir, flatten.TEXT_MEMBERS))
+    found = extract.title_search(works, scope.search_text)
     return found.select("line_id", "title", "matched_words", "has_phrase")
 
 

@@ -12,33 +12,36 @@ from scholarspark.sources.catalog import BACKFILLED_WORKS, BRONZE
 
 def first_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first title and venue of each line as the source sent them, before any cleaning."""
-    return flatten.with_first_values(source_items(spark, sf_dir)).select("line_id", "first_title", "first_venue")
+    items = source_items(spark, sf_dir, flatten.TEXT_MEMBERS)
+    return flatten.with_first_values(items).select("line_id", "first_title", "first_venue")
 
 
 def clean_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's title, venue and publisher as plain text."""
-    return flatten.with_clean_text(source_items(spark, sf_dir)).select("line_id", "title", "venue", "publisher")
+    items = source_items(spark, sf_dir, flatten.TEXT_MEMBERS)
+    return flatten.with_clean_text(items).select("line_id", "title", "venue", "publisher")
 
 
 def resolve_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's publication date and the member that it was taken from."""
-    return flatten.with_publication_date(source_items(spark, sf_dir)).select("line_id", "date_source", "published_date")
+    items = source_items(spark, sf_dir, flatten.DATE_MEMBERS)
+    return flatten.with_publication_date(items).select("line_id", "date_source", "published_date")
 
 
 def normalize_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every author entry of every line in order, with cleaned names and the researcher id as sent."""
-    return explode_authors(flatten.with_authors(source_items(spark, sf_dir)), "line_id")
+    return explode_authors(flatten.with_authors(source_items(spark, sf_dir, ["author"])), "line_id")
 
 
 def record_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's stable key: its lower-cased DOI, or else a hash of what describes it."""
-    described = flatten.with_clean_text(flatten.with_publication_date(source_items(spark, sf_dir)))
+    described = flatten.with_clean_text(flatten.with_publication_date(source_items(spark, sf_dir, flatten.KEY_MEMBERS)))
     return flatten.with_record_key(described).select("line_id", "doi", KEY, "key_kind")
 
 
 def typed_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's two counts and indexed time; a bad value gives 0 or null and fails nothing."""
-    typed = flatten.with_typed_fields(source_items(spark, sf_dir))
+    typed = flatten.with_typed_fields(source_items(spark, sf_dir, flatten.TYPED_MEMBERS))
     return typed.select("line_id", "citation_count", "reference_count", "indexed_at")
 
 
