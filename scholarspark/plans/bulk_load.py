@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.times import instant
@@ -16,8 +16,6 @@ from scholarspark.schemas import KEY
 from scholarspark.sources.catalog import BRONZE, LEDGER
 from scholarspark.sources.warehouse import Warehouse
 
-_ITEM_ORDER = ["response_id", "item_position"]
-
 
 def load_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Archive, flatten and upsert the items of saved responses, and log one run for each fetch.
@@ -29,36 +27,25 @@ def load_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     with Scratch(spark, "responses") as scratch, warehouse.transaction() as transaction:
         loaded = transaction.read(LEDGER).where(F.col("status") == SUCCESS)
         pending = responses.join(loaded, "batch_id", "left_anti")
-        items = page_items(pending).select("batch_id", *_ITEM_ORDER, F.col("item_json").alias("payload"))
-        items = scratch.store(items)
-        _, works = run_together(
-            spark,
-            lambda: warehouse.archive.add_batches(items, _ITEM_ORDER),
-            lambda: scratch.store(flatten_lines(items)),
-        )
+        works = scratch.store(flatten_lines(warehouse.archive.add_bundle(page_items(pending))))
         runs = _finished_runs(pending, load_counts(transaction.read(BRONZE), works)).withColumn("started_at", started)
-        latest = last_per_key(works, [KEY], ["batch_id", *_ITEM_ORDER]).withColumn("ingested_at", started)
         tally, *_ = run_together(
             spark,
             lambda: materialize(delivery_tally(works), "tally"),
-            lambda: transaction.upsert(BRONZE, latest),
+            lambda: transaction.upsert(BRONZE, _bronze_rows(works, started)),
             lambda: transaction.upsert(LEDGER, runs),
         )
     return tally
 
 
 def replay_archive(warehouse: Warehouse) -> DataFrame:
-    """Replace Bronze with what the archive alone yields, and return the ``delivery_tally``.
-
-    Batches replay in ``batch_id`` order and lines in delivery order, so the last line of a key wins.
-    """
+    """Replace Bronze with what the archive alone yields, and return the ``delivery_tally``."""
     with Scratch(warehouse.spark, "replay") as scratch, warehouse.transaction() as transaction:
         works = scratch.store(flatten_lines(warehouse.archive.read()))
-        latest = last_per_key(works, [KEY], ["batch_id", "line_order"])
         tally, _ = run_together(
             warehouse.spark,
             lambda: materialize(delivery_tally(works), "tally"),
-            lambda: transaction.replace(BRONZE, latest.withColumn("ingested_at", F.current_timestamp())),
+            lambda: transaction.replace(BRONZE, _bronze_rows(works, F.current_timestamp())),
         )
     return tally
 
@@ -68,6 +55,11 @@ def delivery_tally(works: DataFrame) -> DataFrame:
     return works.groupBy(KEY).agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("deliveries"))
 
 
+def _bronze_rows(works: DataFrame, now: Column) -> DataFrame:
+    """The last line of each key, with batches taken in ``batch_id`` order and lines in delivery order."""
+    return last_per_key(works, [KEY], ["batch_id", "line_order"]).withColumn("ingested_at", now)
+
+
 def _finished_runs(responses: DataFrame, counts: DataFrame) -> DataFrame:
     """A successful ledger row for each fetch, also for one that yielded no items."""
     return (

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark import schemas
@@ -14,76 +14,103 @@ from scholarspark.runtime.records import from_records
 from scholarspark.sources.json_lines import line_order
 
 _FOLDER_PREFIX = "batch_id="
+# A line of a bundle is a JSON object: the item's origin, then this member with the item itself.
+_ORIGIN = "batch_id string, response_id bigint, item_position bigint"
+_ITEM_MEMBER = ',"item":'
 
 
 class Archive:
-    """One folder of text files per batch, named ``batch_id=<id>``.
+    """Text files in two layouts: a folder for each large batch, and bundles of many small ones.
 
-    Lines are range-partitioned before writing, so a huge batch is spread over many tasks and its
-    files, taken by part number, hold its lines in delivery order. A batch is written beside the
-    archive and moved in when complete: a folder that exists is whole and is never touched again.
+    ``batches/batch_id=<id>`` holds a batch's lines as they came. They are range-partitioned before writing,
+    so a huge batch is spread over many tasks and its files, taken by part number, are in delivery order.
+    ``bundles/<name>`` holds the items of saved responses, whose fetches are far too many for a folder each.
+
+    Either is written aside and moved in when complete: a folder that exists is whole and never changes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root)
+        self._batches, self._bundles = join(root, "batches"), join(root, "bundles")
         self._spark = spark
         self._files = Files(spark)
 
     def batch_ids(self) -> list[str]:
-        return [unquote(name.removeprefix(_FOLDER_PREFIX)) for name in self._files.names(self.root)]
+        """The batches that have a folder of their own."""
+        return [unquote(name.removeprefix(_FOLDER_PREFIX)) for name in self._files.names(self._batches)]
 
     def batch_path(self, batch_id: str) -> str:
         if not re.fullmatch(r"[\w.-]+", batch_id, re.ASCII):
             raise ValueError(f"not a plain batch id: {batch_id!r}")
-        return join(self.root, _FOLDER_PREFIX + batch_id)
+        return join(self._batches, _FOLDER_PREFIX + batch_id)
 
-    def add_batch(self, batch_id: str, lines: DataFrame, order: Sequence[Column | str]) -> str:
+    def add_batch(self, batch_id: str, lines: DataFrame, order: Sequence[str]) -> str:
         """Archive the ``payload`` column as one batch, also if it is empty, and return the folder."""
         folder = self.batch_path(batch_id)
         if not self._files.exists(folder):
-            with self._draft_folder() as draft:
+            with self._draft_in(self._batches) as draft:
                 _ordered_writer(lines, order).text(draft)
                 self._files.move(draft, folder)
         return folder
 
-    def add_batches(self, lines: DataFrame, order: Sequence[Column | str]) -> None:
+    def add_batches(self, lines: DataFrame, order: Sequence[str]) -> None:
         """Archive each ``payload`` under its ``batch_id`` in one pass, skipping batches already there."""
         archived = [{"batch_id": batch_id} for batch_id in self.batch_ids()]
         if archived:
             known = from_records(self._spark, archived, schemas.struct(batch_id=schemas.TEXT))
             lines = lines.join(known, "batch_id", "left_anti")
-        with self._draft_folder() as draft:
+        with self._draft_in(self._batches) as draft:
             _ordered_writer(lines, ["batch_id", *order], "batch_id").partitionBy("batch_id").text(draft)
-            for name in sorted(set(self._files.names(draft)) - set(self._files.names(self.root))):
-                self._files.move(join(draft, name), join(self.root, name))
-
-    def read(self, batch_id: str | None = None) -> DataFrame:
-        """One batch, or all, as ``batch_id``, ``line_order`` and ``payload``.
+            for name in sorted(set(self._files.names(draft)) - set(self._files.names(self._batches))):
+                self._files.move(join(draft, name), join(self._batches, name))
+
+    def add_bundle(self, items: DataFrame) -> DataFrame:
+        """Archive ``page_items``, each with its batch, page and position, and return them as ``read`` does."""
+        origin = F.to_json(F.struct("batch_id", "response_id", "item_position"))
+        line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(_ITEM_MEMBER), "item_json", F.lit("}"))
+        folder = join(self._bundles, unique_name("bundle"))
+        with self._draft_in(self._bundles) as draft:
+            items.select(line).write.text(draft)
+            self._files.move(draft, folder)
+        return self._read_bundles([folder])
+
+    def read(self) -> DataFrame:
+        """All lines as ``batch_id``, ``line_order`` and ``payload``.
 
         ``line_order`` sorts the lines of a batch as they were delivered. Like any text reader, this
         takes a U+FEFF at the very start of a file for a byte-order mark; the file itself keeps it.
         """
-        if batch_id is None and self.batch_ids():
-            lines = self._spark.read.schema("payload string, batch_id string").text(self.root)
-            # Spark reads an empty partition value back as null.
-            batch = F.coalesce("batch_id", F.lit(""))
-        else:
-            folders = [] if batch_id is None else [self.batch_path(batch_id)]
-            lines = self._spark.read.schema("payload string").text(folders)
-            batch = F.lit(batch_id).cast("string")
+        bundled = self._read_bundles([join(self._bundles, name) for name in self._files.names(self._bundles)])
+        return self._read_batches().unionByName(bundled) if self.batch_ids() else bundled
+
+    def _read_batches(self) -> DataFrame:
+        lines = self._spark.read.schema("payload string, batch_id string").text(self._batches)
         part_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
-        return lines.select(batch.alias("batch_id"), line_order(part_number).alias("line_order"), "payload")
+        # Spark reads an empty partition value back as null.
+        batch_id = F.coalesce("batch_id", F.lit(""))
+        return lines.select(batch_id.alias("batch_id"), line_order(part_number).alias("line_order"), "payload")
+
+    def _read_bundles(self, folders: list[str]) -> DataFrame:
+        line = F.col("line")
+        origin = F.concat(F.substring_index(line, _ITEM_MEMBER, 1), F.lit("}"))
+        item_start = F.instr(line, _ITEM_MEMBER) + len(_ITEM_MEMBER)
+        lines = self._spark.read.schema("line string").text(folders).withColumn("origin", F.from_json(origin, _ORIGIN))
+        return lines.select(
+            "origin.batch_id",
+            F.expr("struct(origin.response_id AS file, 0 AS split, origin.item_position AS line) AS line_order"),
+            line.substr(item_start, F.length(line) - item_start).alias("payload"),
+        )
 
     @contextmanager
-    def _draft_folder(self) -> Iterator[str]:
-        draft = join(self.root, unique_name("_draft"))
+    def _draft_in(self, folder: str) -> Iterator[str]:
+        draft = join(folder, unique_name("_draft"))
         try:
             yield draft
         finally:
             self._files.remove(draft)
 
 
-def _ordered_writer(lines: DataFrame, order: Sequence[Column | str], *kept: str) -> DataFrameWriter:
+def _ordered_writer(lines: DataFrame, order: Sequence[str], *kept: str) -> DataFrameWriter:
     one_line = F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     # One file per task and batch, so that the part number alone gives the order of files.

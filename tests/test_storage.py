@@ -1,5 +1,6 @@
 """The warehouse, the archive, the dictionary file, the export and the scratch folders."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -118,8 +119,8 @@ def test_stored_tables_can_be_queried_in_sql(spark, warehouse):
     assert values_of(spark.sql("SELECT doi FROM raw_works WHERE doi > 'a'"), "doi") == ["b"]
 
 
-def _archived(warehouse, batch_id=None) -> list[str]:
-    return [row.payload for row in warehouse.archive.read(batch_id).orderBy("batch_id", "line_order").collect()]
+def _archived(warehouse) -> list[str]:
+    return [row.payload for row in warehouse.archive.read().orderBy("batch_id", "line_order").collect()]
 
 
 def test_a_large_batch_is_split_and_keeps_its_order(spark, warehouse):
@@ -145,7 +146,21 @@ def test_an_archived_batch_is_never_altered(spark, warehouse):
     archive.add_batch("b1", later, ["line_id"])
     assert files_below(archive.batch_path("b1")) == before
     assert _archived(warehouse) == ["one  two", "", "", "new"]
-    assert sorted(path.name for path in Path(archive.root).iterdir()) == ["batch_id=b1", "batch_id=b2"]
+    assert sorted(path.name for path in Path(archive.root, "batches").iterdir()) == ["batch_id=b1", "batch_id=b2"]
+
+
+def test_many_small_batches_share_a_bundle_of_traceable_lines(spark, warehouse):
+    payload = '{"a":"\U0001f600","item":{"b":{}}}'
+    batch_id = F.concat(F.lit('},"item":'), F.lpad(F.col("id").cast("string"), 3, "0"))
+    origin = {"batch_id": batch_id, "response_id": -F.col("id"), "item_position": F.lit(1)}
+    items = spark.range(0, 500, 1, 2).withColumns(origin).withColumn("item_json", F.lit(payload))
+    warehouse.archive.add_bundle(items)
+
+    assert values_of(warehouse.archive.read(), "batch_id", "payload") == values_of(items, "batch_id", "item_json")
+    files = files_below(warehouse.archive.root)
+    assert len(files) == 2
+    first_line = json.loads(files[min(files)].splitlines()[0])
+    assert first_line == {"batch_id": '},"item":000', "response_id": 0, "item_position": 1, "item": json.loads(payload)}
 
 
 def test_a_batch_id_cannot_leave_the_archive(warehouse):
