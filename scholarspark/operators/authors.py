@@ -12,7 +12,7 @@ from scholarspark.operators.frames import computed_once, join_summary
 from scholarspark.operators.gold import publication_year
 from scholarspark.operators.silver import full_name, publication_span
 
-# 2**14 registers: at most 8 KB per sketch, with a standard error below 1%.
+# 2**14 registers: at most 16 KB per sketch, with a standard error below 1%.
 SKETCH_PRECISION = 14
 
 
@@ -87,12 +87,19 @@ def identity_groups(authorships: DataFrame) -> DataFrame:
     )
 
 
-def person_sketches(works: DataFrame) -> DataFrame:
-    """Per publisher and year: the exact ``authorships`` and a mergeable HyperLogLog ``sketch`` of the persons."""
+def person_sketches(works: DataFrame, salts: int = 64) -> DataFrame:
+    """Per publisher and year: the exact ``authorships`` and a mergeable HyperLogLog ``sketch`` of the persons.
+
+    A large publisher has a sketch in every scan task. The salt lets several tasks merge those first.
+    """
     return (
         person_works(works)
-        .groupBy("publisher", publication_year())
+        .select("publisher", publication_year(), "person")
+        .withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+        .groupBy("publisher", "publication_year", "salt")
         .agg(F.count("*").alias("authorships"), F.hll_sketch_agg("person", SKETCH_PRECISION).alias("sketch"))
+        .groupBy("publisher", "publication_year")
+        .agg(F.sum("authorships").alias("authorships"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

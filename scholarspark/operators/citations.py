@@ -1,6 +1,8 @@
 """Where papers and publishers stand within the collection."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.operators.frames import join_summary
@@ -38,17 +40,29 @@ def citation_percentiles(works: DataFrame) -> DataFrame:
     )
 
 
-def citation_quantiles(works: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def citation_quantiles(works: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Median and upper tail of citations per publisher and, with a null publisher, overall.
 
-    The estimates come from mergeable summaries; their rank is off by at most ``1 / accuracy``.
+    They are read from histograms. Citation counts take so few values that these are smaller than quantile
+    sketches, which would all meet in one task for the overall row, and they leave no error.
     """
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("citation_count", list(shares.values()), accuracy)
-    return works.rollup("publisher").agg(
-        F.count("*").alias("paper_count"),
-        F.max("citation_count").alias("maximum_citations"),
-        *(estimates[place].alias(name) for place, name in enumerate(shares)),
+    citations, papers = F.col("citation_count"), F.col("papers")
+    histogram = (
+        works.groupBy("publisher", citations)
+        .count()
+        .groupingSets([["publisher", citations], [citations]], "publisher", citations)
+        .agg(F.sum("count").alias("papers"))
+    )
+    group = Window.partitionBy("publisher")
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("up_to_here") * 100 >= F.col("in_all") * percent, citations)).alias(f"p{percent}")
+
+    return (
+        histogram.withColumn("up_to_here", F.sum(papers).over(group.orderBy(citations)))
+        .withColumn("in_all", F.sum(papers).over(group))
+        .groupBy("publisher")
+        .agg(F.sum(papers).alias("paper_count"), F.max(citations).alias("maximum_citations"), *map(quantile, percents))
     )
 
 

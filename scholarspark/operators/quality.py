@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark import schemas
 from scholarspark.operators.frames import stack
 from scholarspark.runtime.records import from_records
+from scholarspark.schemas import TEXT, struct
 
 
 def missing_values(table: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -83,43 +83,35 @@ def not_null(table: str, column: str) -> RowCheck:
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures`` and whether it ``passed``. A failure never stops the rest.
-
-    A table's row checks share one scan, and all uniqueness checks share one shuffle.
-    """
-    finders = {RowCheck: _broken_rows, Unique: _repeats, Relationship: _orphaned_rows}
-    counts = []
-    for kind, find_failures in finders.items():
-        if of_kind := {check_no: check for check_no, check in enumerate(checks) if isinstance(check, kind)}:
-            counts.append(find_failures(tables, of_kind).groupBy("check_no").count())
+    """One row per check with its ``failures`` and whether it ``passed``. A failure never stops the rest."""
+    numbered = {str(check_no): check for check_no, check in enumerate(checks)}
+    within_tables = {check_no: check for check_no, check in numbered.items() if not isinstance(check, Relationship)}
+    counts = [_failures_within_tables(tables, within_tables)] if within_tables else []
+    for check_no, check in numbered.items():
+        if isinstance(check, Relationship):
+            lost = orphans(tables[check.table], tables[check.parent], check.column)
+            counts.append(lost.agg(F.lit(check_no).alias("check_no"), F.count("*").alias("failures")))
     roster = from_records(
         counts[0].sparkSession,
-        [{"check_no": n, "table_name": check.table, "check_name": check.name} for n, check in enumerate(checks)],
-        schemas.struct(check_no=schemas.INT, table_name=schemas.TEXT, check_name=schemas.TEXT),
-    )
-    return roster.join(stack(*counts), "check_no", "left").select(
-        "table_name", "check_name", F.zeroifnull("count").alias("failures"), F.isnull("count").alias("passed")
+        [{"check_no": n, "table_name": check.table, "check_name": check.name} for n, check in numbered.items()],
+        struct(check_no=TEXT, table_name=TEXT, check_name=TEXT),
     )
+    results = roster.join(stack(*counts), "check_no", "left").fillna(0).drop("check_no")
+    return results.withColumn("passed", F.col("failures") == 0)
 
 
-def _checked_values(tables: Mapping[str, DataFrame], values: Mapping[int, tuple[str, Column]]) -> DataFrame:
-    """Each check's non-null ``value`` on every row of its table, from one scan per table."""
-    by_table = defaultdict(list)
-    for check_no, (table, value) in values.items():
-        by_table[table].append(value.alias(str(check_no)))
-    scans = (tables[name].select(*columns).unpivot([], None, "check_no", "value") for name, columns in by_table.items())
-    return stack(*scans).where(F.isnotnull("value")).withColumn("check_no", F.col("check_no").cast("int"))
-
-
-def _broken_rows(tables: Mapping[str, DataFrame], checks: Mapping[int, RowCheck]) -> DataFrame:
-    return _checked_values(tables, {n: (check.table, check.broken) for n, check in checks.items()}).where("value")
+def _failures_within_tables(tables: Mapping[str, DataFrame], checks: Mapping[str, RowCheck | Unique]) -> DataFrame:
+    """Count failures with one scan per table and one large shuffle in all.
 
-
-def _repeats(tables: Mapping[str, DataFrame], checks: Mapping[int, Unique]) -> DataFrame:
-    values = {n: (check.table, F.col(check.column).cast("string")) for n, check in checks.items()}
-    return _checked_values(tables, values).groupBy("check_no", "value").count().where("count > 1").drop("count")
-
-
-def _orphaned_rows(tables: Mapping[str, DataFrame], checks: Mapping[int, Relationship]) -> DataFrame:
-    lost = {n: orphans(tables[check.table], tables[check.parent], check.column) for n, check in checks.items()}
-    return stack(*(rows.select(F.lit(check_no).alias("check_no")) for check_no, rows in lost.items()))
+    A row gives each uniqueness check its value and each row check that it breaks a constant, and equal
+    values of a check are counted.
+    """
+    values = defaultdict(list)
+    for check_no, check in checks.items():
+        value = F.col(check.column).cast("string") if isinstance(check, Unique) else F.when(check.broken, "broken")
+        values[check.table].append(value.alias(check_no))
+    scans = (tables[name].select(*columns).unpivot([], None, "check_no", "value") for name, columns in values.items())
+    for_uniqueness = F.col("check_no").isin([n for n, check in checks.items() if isinstance(check, Unique)])
+    failures = F.when(for_uniqueness, (F.col("count") > 1).cast("long")).otherwise(F.col("count"))
+    counted = stack(*scans).where(F.isnotnull("value")).groupBy("check_no", "value").count()
+    return counted.groupBy("check_no").agg(F.sum(failures).alias("failures"))

@@ -12,7 +12,7 @@ def citation_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_citation_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The estimated median and upper tail of citations for every publisher and for the whole collection."""
+    """The median and upper tail of citations for every publisher and for the whole collection."""
     return citations.citation_quantiles(valid_works(spark, sf_dir))
 
 
