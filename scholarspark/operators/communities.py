@@ -15,6 +15,12 @@ from scholarspark.operators.network import WORKS_PER_PART, Network
 from scholarspark.runtime.scratch import Scratch, materialize
 from scholarspark.schemas import KEY
 
+# A name on more papers than this probably stands for many people, and its votes are scaled down. With
+# full votes it would win ties all over the network and draw everyone into one group.
+PLAUSIBLE_PAPERS = 200
+# Votes are whole numbers, so that their sums and ties do not depend on the order of rows.
+_FULL_VOTE = 1000
+
 
 def assign_communities(
     works: DataFrame, sweeps: int = 4, merge_share: float = 0.1, works_per_part: int = WORKS_PER_PART
@@ -28,9 +34,7 @@ def assign_communities(
         network = Network(with_team(works).where(F.size("team") > 1), scratch, works_per_part)
         labels = network.persons.select("person", "paper_count", F.col("person").alias("label"))
         for _ in range(sweeps):
-            at_works = _majority(network.to_works(labels), "work").drop("votes")
-            at_persons = _majority(network.to_persons(at_works), "person")
-            labels = scratch.store(at_persons.withColumnRenamed("votes", "paper_count"))
+            labels = scratch.store(_sweep(network, labels))
 
         merged = scratch.store(
             labels.join(_fragment_merges(network, labels, merge_share, scratch), "label", "left")
@@ -42,39 +46,54 @@ def assign_communities(
         return materialize(members, "communities")
 
 
-def _majority(heard: DataFrame, voter: str) -> DataFrame:
-    """The ``label`` that each voter heard most often, and all the ``votes`` that it heard."""
-    tally = heard.groupBy(voter, "label").count()
-    return tally.groupBy(voter).agg(_most_counted("label"), F.sum("count").alias("votes"))
+def _votes_at_works(network: Network, labels: DataFrame) -> DataFrame:
+    """Per work and label, the ``votes`` of the authors who have that label."""
+    vote = F.least(F.lit(_FULL_VOTE), F.ceil(_FULL_VOTE * PLAUSIBLE_PAPERS / F.col("paper_count")))
+    return network.to_works(labels).groupBy("work", "label").agg(F.sum(vote).alias("votes"))
+
+
+def _sweep(network: Network, labels: DataFrame) -> DataFrame:
+    """Let the works choose a label, and then the persons."""
+    # A work speaks to an author for the rest of its team, so one shared only with a hub says little.
+    weight = F.least(F.lit(_FULL_VOTE), F.greatest(F.sum("votes") - _FULL_VOTE, F.lit(1)))
+    at_works = _votes_at_works(network, labels).groupBy("work").agg(_most_voted("label"), weight.alias("weight"))
+    return (
+        network.to_persons(at_works)
+        .groupBy("person", "label")
+        .agg(F.count("*").alias("papers"), F.sum("weight").alias("votes"))
+        .groupBy("person")
+        .agg(F.sum("papers").alias("paper_count"), _most_voted("label"))
+    )
 
 
-def _most_counted(label: str) -> Column:
-    return F.min(F.struct(-F.col("count"), label))[label].alias(label)
+def _most_voted(label: str) -> Column:
+    """The label with the most votes; of several, the lowest."""
+    return F.min(F.struct(-F.col("votes"), label))[label].alias(label)
 
 
 def _fragment_merges(network: Network, labels: DataFrame, merge_share: float, scratch: Scratch) -> DataFrame:
     """Each ``label`` that has at least ``merge_share`` of its links with a larger one, and that one as ``into``.
 
-    A link ties the label of a person to the label of one of their works.
+    A link ties the label of a person to the label of one of their works, and weighs as their vote does.
     """
-    most_counted_first = Window.partitionBy("work").orderBy(F.desc("count"), "label")
-    links = network.to_works(labels).groupBy("work", "label").count()
+    most_voted_first = Window.partitionBy("work").orderBy(F.desc("votes"), "label")
     both_ways = F.array(F.struct("label", "into"), F.struct(F.col("into").alias("label"), F.col("label").alias("into")))
     ties = scratch.store(
-        links.withColumn("into", F.first("label").over(most_counted_first))
-        .select(F.inline(both_ways), "count")
+        _votes_at_works(network, labels)
+        .withColumn("into", F.first("label").over(most_voted_first))
+        .select(F.inline(both_ways), "votes")
         .groupBy("label", "into")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("votes").alias("votes"))
     )
 
-    volumes = ties.groupBy("label").agg(F.sum("count").alias("volume"))
+    volumes = ties.groupBy("label").agg(F.sum("votes").alias("volume"))
     wishes = scratch.store(
         join_summary(ties, volumes, ["label"])
-        .where(F.col("count") >= merge_share * F.col("volume"))
+        .where(F.col("votes") >= merge_share * F.col("volume"))
         .transform(join_summary, volumes.toDF("into", "into_volume"), ["into"])
-        .where(F.array("volume", "into") < F.array("into_volume", "label"))
+        .where("into_volume > volume OR (into_volume = volume AND `into` < label)")
         .groupBy("label")
-        .agg(_most_counted("into"))
+        .agg(_most_voted("into"))
     )
     # Nothing merges into a group that is itself moving, so merges cannot chain distant groups together.
     return wishes.join(wishes.select(F.col("label").alias("into")), "into", "left_anti")

@@ -5,6 +5,7 @@ rows. Each slice is summarized, a window over the few summaries finds what every
 its neighbours, and that value enters the slice as one extra row.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -22,16 +23,16 @@ _MAX_LONG_GROUPS = 10_000
 
 def equal_slices(rows: DataFrame, position: str, row_count: int, rows_per_slice: int = ROWS_PER_SLICE) -> Column:
     """A slice number that rises with the integer ``position`` and cuts ``rows`` at its quantiles."""
-    slices = min(-(-row_count // rows_per_slice), _MAX_SLICES)
+    slices = min(math.ceil(row_count / rows_per_slice), _MAX_SLICES)
     shares = [n / slices for n in range(1, slices)]
     bounds = sorted(set(rows.approxQuantile(position, shares, 0.25 / slices))) if shares else []
     bound_list = F.from_json(F.lit(str(bounds)), "array<double>")
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length() + 1))])
 
-    def search(passed: Column, step: Column) -> Column:
+    def binary_search(passed: Column, step: Column) -> Column:
         return F.when(F.get(bound_list, passed + step - 1) <= F.col(position), passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), search)
+    return F.aggregate(steps, F.lit(0), binary_search)
 
 
 @dataclass(frozen=True)

@@ -92,9 +92,10 @@ def _state_after_run(warehouse: Warehouse, batch_id: str) -> dict:
         )
     )
     run, records, position = run_together(
-        warehouse.spark, lambda: only_record(logged), warehouse.read(BRONZE).count, lambda: position_of(
-            warehouse, Scope()
-        )
+        warehouse.spark,
+        lambda: only_record(logged),
+        lambda: warehouse.read(BRONZE).count(),
+        lambda: position_of(warehouse, Scope()),
     )
     return run | {"bronze_records": records, "saved_mark": position.mark_used}
 

@@ -91,9 +91,8 @@ def flat(payload: str) -> dict:
         "reference_count": count_of(reach(item, "references-count")),
         "subjects": [typed(subject, str) for subject in typed(reach(item, "subject"), list) or []],
         "authors": [
-            {part: plain(reach(entry, part)) for part in ("given", "family")} | {
-                "orcid": typed(reach(entry, "ORCID"), str)
-            }
+            {part: plain(reach(entry, part)) for part in ("given", "family")}
+            | {"orcid": typed(reach(entry, "ORCID"), str)}
             for entry in typed(reach(item, "author"), list) or []
         ],
         "indexed_at": instant_of(reach(item, "indexed", "date-time")),

@@ -89,9 +89,8 @@ UNREADABLE = [
     '{"title": ["cut',
 ]
 
-KEYS = ["10.1/a", "10.1/A", " 10.1/a", "missing-doi-1", "é", "\U0001f600", "\uffee", ""] + [
-    f"10.2/{n}" for n in range(190)
-]
+KEYS = ["10.1/a", "10.1/A", " 10.1/a", "missing-doi-1", "é", "\U0001f600", "\uffee", ""]
+KEYS += [f"10.2/{n}" for n in range(190)]
 TITLES = [
     "Graph networks and tree search",
     "  graph  networks, and TREE-search!  ",

@@ -18,15 +18,14 @@ def _queries_with_statements():
             yield pytest.param(getattr(package, path.stem), id=path.stem)
 
 
-def _kind(field) -> str:
-    return str(field.type).split("<")[0].split("[")[0]
+def _columns(table) -> list[tuple[str, str]]:
+    """Names and types, without time zones and the details of nested types."""
+    return [(field.name, str(field.type).split("<")[0].split("[")[0]) for field in table.schema]
 
 
 @pytest.mark.parametrize("query", list(_queries_with_statements()))
 @on_every_input
 def test_query_matches_its_statement(spark, sf_dir, query):
     actual, expected = query(spark, sf_dir).toArrow(), sql_table(query.__name__, sf_dir)
-    assert [(field.name, _kind(field)) for field in actual.schema] == [
-        (field.name, _kind(field)) for field in expected.schema
-    ]
+    assert _columns(actual) == _columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), ordered=query.__name__ in SORTED_RESULTS)
