@@ -10,6 +10,7 @@ from scholarspark.functions.text import words
 from scholarspark.functions.times import instant
 from scholarspark.operators import flatten
 from scholarspark.operators.frames import broadcast_if_few, computed_once, where_computed
+from scholarspark.operators.limits import first_rows
 from scholarspark.schemas import KEY
 
 JOURNAL_ARTICLE = "journal-article"
@@ -67,7 +68,7 @@ def _backlog_order() -> Column:
 
 def oldest_indexed(works: DataFrame, max_records: int) -> DataFrame:
     """The oldest-indexed works, so that a capped run's mark leaves none behind. A cap below 1 gives none."""
-    return works.orderBy(_backlog_order()).limit(max(max_records, 0))
+    return first_rows(works, _backlog_order(), max(max_records, 0))
 
 
 def fetch(lines: DataFrame, scope: Scope, mark: datetime | None, max_records: int | None = None) -> DataFrame:
