@@ -1,6 +1,6 @@
 """Estimate each work's chance of having been cited, to spot works that are unexpectedly uncited.
 
-The model is a logistic regression on age, length of the reference list, team size, venue, publisher and
+The model is a logistic regression on age, number of references, team size, venue, publisher and
 work type. Names are hashed into a fixed number of weights, so the model does not grow with the data, and
 a rare or unseen venue stays near the average.
 """

@@ -22,7 +22,8 @@ _SECONDS_PER_DAY = 86_400
 def reconcile_ledger(bronze: DataFrame, ledger: DataFrame, today: date) -> DataFrame:
     """Compare each batch's Bronze rows with its ledger row and name the first ``finding``.
 
-    Fewer rows than were fetched is no finding, because later loads replace rows.
+    A batch is ``unlogged``, has ``rows_without_success``, has a ``count_mismatch``, or is ``ok``. Fewer
+    rows than were fetched is no mismatch, because later loads replace rows.
     """
     stored = bronze.groupBy("batch_id").agg(
         F.count("*").alias("bronze_records"), F.count_if(is_valid(today)).alias("valid_records")
@@ -67,7 +68,11 @@ def overlapping_runs(ledger: DataFrame) -> DataFrame:
 
 
 def late_records(deliveries: DataFrame) -> DataFrame:
-    """Per scope and batch, the rows ahead of, on and behind the greatest time of the scope's earlier batches."""
+    """Per scope and batch, its rows ahead of, on and behind the ``prior_mark``, and those without a time.
+
+    The prior mark is the greatest indexed time of the scope's earlier batches. An incremental run misses
+    the rows behind it. The window runs over one row per batch.
+    """
     keys = ["scope_id", "batch_id"]
     earlier_batches = Window.partitionBy("scope_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = (
@@ -92,7 +97,10 @@ def late_records(deliveries: DataFrame) -> DataFrame:
 
 
 def crowded_seconds(bronze: DataFrame, cap: int = USUAL_CAP) -> DataFrame:
-    """The indexed seconds that several works share. At ``cap`` works a capped run ``stalls`` there."""
+    """The indexed seconds that several works share. At ``cap`` works a capped run ``stalls`` there.
+
+    ``works_before`` counts the works of all earlier seconds: how deep into a backfill the second lies.
+    """
     second, works = F.col("second"), F.col("work_count")
     seconds = (
         bronze.where(F.col("indexed_at").isNotNull())

@@ -26,7 +26,10 @@ CONTENT_COLUMNS = [name for name in schemas.FLAT_WORK.names if name not in (KEY,
 
 
 def change_feed(bronze: DataFrame, deliveries: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Class each delivery as insert, update or unchanged against the version just before it."""
+    """Class each delivery as insert, update or unchanged against the version just before it.
+
+    Only ``CONTENT_COLUMNS`` are compared. A delivery ``is_stale`` if it was indexed before that version.
+    """
     version = F.struct(*CONTENT_COLUMNS, "indexed_at").alias("version")
     versions = stack(
         deliveries.select(KEY, "arrival_id", version), stored_versions(bronze, deliveries).select(KEY, version)

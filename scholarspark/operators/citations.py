@@ -15,7 +15,9 @@ UNMATCHED = "Unmatched"
 def citation_percentiles(works: DataFrame) -> DataFrame:
     """Place each work among those of its publication year, which makes counts comparable across ages.
 
-    Ranks are read from each year's histogram of citation counts, so no year's works are ever sorted.
+    ``share_below`` is the share of that cohort with fewer citations, ``relative_citations`` the ratio to its
+    mean, and ``is_top_tenth`` says that at most a tenth are cited as often. They are read from each year's
+    histogram of citation counts, so no year's works are ever sorted.
     """
     citations, papers, size = F.col("citation_count"), F.col("papers"), F.col("cohort_size")
     cohort = Window.partitionBy("publication_year")

@@ -27,6 +27,7 @@ def average_citations() -> Column:
 
 
 def monthly_totals(works: DataFrame) -> DataFrame:
+    """Papers and citations per month, unsorted and without the mean, so that totals can be added up."""
     return works.groupBy(publication_month()).agg(*paper_totals())
 
 

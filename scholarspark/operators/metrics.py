@@ -27,14 +27,17 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def layer_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with the ``LAYER_COUNTS`` of tables that are given by name."""
     return row_counts({figure: tables[name] for figure, name in LAYER_COUNTS.items()})
 
 
 def publication_window(works: DataFrame) -> DataFrame:
+    """One row with the earliest and the latest publication date; nulls without works."""
     return works.agg(F.min("published_date").alias("window_from"), F.max("published_date").alias("window_to"))
 
 
 def top_publishers(publisher_stats: DataFrame, count: int = 5) -> DataFrame:
+    """The publishers with the most papers; ties go to more citations, then to the name."""
     largest = publisher_stats.orderBy(*publisher_order()).limit(count)
     return largest.select("publisher", "paper_count", "total_citations")
 

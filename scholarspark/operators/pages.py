@@ -52,7 +52,10 @@ def page_items(responses: DataFrame) -> DataFrame:
 
 
 def cursor_walks(responses: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
-    """Per fetch: how far its cursor chain leads from the first page, why it stops and what it misses."""
+    """Per fetch: how far its cursor chain leads from the first page, why it stops and what it misses.
+
+    A walk stops at a ``missing_page``, an ``empty_page``, a page with ``no_cursor`` or a ``repeated_cursor``.
+    """
     page = F.struct("response_id", F.size("items").alias("items"), "next_cursor")
     items, reached = F.col("page.items"), F.col("reached")
     requests = (

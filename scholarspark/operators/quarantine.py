@@ -34,7 +34,10 @@ def reasons_by_publisher(bronze: DataFrame, today: date) -> DataFrame:
 
 
 def transitions(bronze: DataFrame, deliveries: DataFrame, today: date) -> DataFrame:
-    """The works whose quarantine reasons change when their last delivery replaces the stored row."""
+    """The works whose quarantine reasons change when their last delivery replaces the stored row.
+
+    Such a work is ``released``, ``quarantined``, ``new_invalid``, or stays with its ``reason_changed``.
+    """
     reason = quarantine_reason(today)
     before, after = F.col("reason_before"), F.col("reason_after")
     delivered = deliveries.select(KEY, "arrival_id", "batch_id", reason.alias("reason_after"))

@@ -57,7 +57,8 @@ def _months_between(earlier: Column, later: Column) -> Column:
 def topic_growth(works: DataFrame, tagged: DataFrame) -> DataFrame:
     """Each topic's gap-free monthly series with its share of ``works`` and year-on-year growth.
 
-    The windows run over one row per topic and month, never over works.
+    A series runs from the topic's first month to the latest month of any work. ``growth`` compares the last
+    twelve months with the twelve before. The windows run over one row per topic and month, never over works.
     """
     month = F.col("publication_month")
     by_month = Window.partitionBy("topic").orderBy("publication_month")

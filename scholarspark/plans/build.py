@@ -96,6 +96,7 @@ def quality_gate(tables: Mapping[str, DataFrame], today: date) -> Verdict:
 
 
 def tables_from_bronze(bronze: DataFrame, today: date) -> dict[Table, DataFrame]:
+    """The two tables between which validation divides Bronze."""
     return {
         catalog.SILVER_WORKS: silver.silver_works(bronze, today),
         catalog.QUARANTINE: quarantine_works(bronze, today),
@@ -103,6 +104,7 @@ def tables_from_bronze(bronze: DataFrame, today: date) -> dict[Table, DataFrame]
 
 
 def tables_from_silver(works: DataFrame, dictionary: DataFrame) -> dict[Table, DataFrame]:
+    """The six tables that are derived from the valid works."""
     return {
         catalog.SILVER_AUTHORS: silver.silver_authors(works),
         catalog.SILVER_VENUES: silver.silver_venues(works),

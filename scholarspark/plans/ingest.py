@@ -25,6 +25,8 @@ from scholarspark.sources.warehouse import Snapshot, Transaction, Warehouse
 
 @dataclass(frozen=True)
 class IngestResult:
+    """What a run did. The counts are of lines, repeats included; ``raw_file`` is its archive folder."""
+
     batch_id: str
     mode: str
     mark_used: datetime | None
@@ -45,6 +47,7 @@ class Position:
 
 
 def position_of(warehouse: Warehouse, scope: Scope, full_refresh: bool = False) -> Position:
+    """Look up a scope's saved mark. The mode is ``incremental`` with one and ``full`` without."""
     wanted = from_records(warehouse.spark, [{**asdict(scope), "full_refresh": full_refresh}], schemas.EXTRACT_SCOPES)
     marked = with_marks(wanted, warehouse.read(MARKS))
     return Position(**only_record(marked.select("state_key", "mark_used", "mode")))

@@ -14,6 +14,8 @@ from scholarspark.sources.warehouse import Transaction, Warehouse
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """Delivered lines: all of them, those with a new key, and those whose key was stored before."""
+
     fetched: int = 0
     inserted: int = 0
     updated: int = 0

@@ -44,6 +44,7 @@ def current_tagger(spark: SparkSession, sf_dir: str) -> Tagger:
 
 
 def tagged_works(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The valid works with their ``matches`` and ``topics`` under the current dictionary."""
     return current_tagger(spark, sf_dir).tag(valid_works(spark, sf_dir))
 
 

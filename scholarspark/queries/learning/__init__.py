@@ -9,15 +9,15 @@ from scholarspark.runtime.scratch import new_folder
 from scholarspark.sources.tables import read_table
 
 
-def topic_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A topic for every valid work, learnt from the curators' labels."""
+def topic_classifier(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """A topic for every valid work, learnt from curators' labels. ``folder`` gets the model and its accuracy."""
     labels = read_table(spark, sf_dir, "topic_labels")
-    return train_and_classify(valid_works(spark, sf_dir), labels, new_folder(spark, "topic-classifier"))
+    return train_and_classify(valid_works(spark, sf_dir), labels, folder or new_folder(spark, "topic-classifier"))
 
 
-def cited_work_predictor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each paper's chance of having been cited, given its age, venue and other metadata."""
-    return citedness.train_and_predict(valid_works(spark, sf_dir), TODAY, new_folder(spark, "citedness"))
+def cited_work_predictor(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Each paper's chance of having been cited, given its metadata. ``folder`` gets the held-out quality."""
+    return citedness.train_and_predict(valid_works(spark, sf_dir), TODAY, folder or new_folder(spark, "citedness"))
 
 
 def semantic_topic_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql
 
 
 def statement_names() -> list[str]:
+    """All statements: those named after a query, and the shared steps that they include."""
     return list(_FILES)
 
 

@@ -26,6 +26,7 @@ def write_bucketed(rows: DataFrame, folder_stem: str, key: Sequence[str], bucket
 
 
 def read_bucketed(spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]) -> DataFrame:
+    """Read a folder of ``write_bucketed`` through an external table, which is declared if it is new here."""
     name, columns = _table_name(folder), ", ".join(key)
     location = re.sub(r"['\\]", r"\\\g<0>", folder)
     spark.sql(

@@ -41,4 +41,5 @@ def first_sightings_stream(deliveries: DataFrame, folder: str, salts: int = 64)
 
 
 def read_first_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that ``first_sightings_stream`` has passed on so far."""
     return spark.read.schema(schemas.STAGED_WORKS).parquet(folder)
