@@ -104,6 +104,7 @@ def _with_terms(works: DataFrame) -> DataFrame:
 def _neighbour_counts(titles: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """How often each two vocabulary words are neighbours. The work is linear in the length of a title."""
     entries = [{"word": word, "id": place} for place, word in enumerate(vocabulary)]
+    # The vocabulary size bounds both this broadcast and the counts that are collected below.
     ids = F.broadcast(from_records(titles.sparkSession, entries, struct(word=TEXT, id=INT)))
     following = F.slice("terms", F.col("place") + 1 + _NEAREST, _FARTHEST - _NEAREST + 1)
     cells = (

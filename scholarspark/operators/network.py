@@ -11,6 +11,8 @@ from scholarspark.runtime.session import run_together
 
 # A person's works are listed in parts of about this many, so that no row or task holds a hub whole.
 WORKS_PER_PART = 20_000
+# A hash join saves sorting but cannot spill, so it is used only up to this many links per partition.
+_LINKS_PER_HASH_TABLE = 2_000_000
 
 
 class Network:
@@ -32,13 +34,15 @@ class Network:
         )
         self._parts = F.ceil(F.col("paper_count") / works_per_part)
         links = named.join(self.persons, "name").withColumn("part", F.pmod(F.xxhash64("work"), self._parts))
-        self._works_of, self._persons_of, most_papers = run_together(
+        self._works_of, self._persons_of, (most_papers, all_links) = run_together(
             teams.sparkSession,
             lambda: scratch.store(links.groupBy("person", "part").agg(F.collect_list("work").alias("works"))),
             lambda: scratch.store(links.groupBy("work").agg(F.collect_list("person").alias("persons"))),
-            lambda: self.persons.agg(F.zeroifnull(F.max("paper_count"))).first()[0],
+            lambda: self.persons.agg(F.max("paper_count"), F.sum("paper_count")).fillna(0).first(),
         )
         self._has_hubs = most_papers > works_per_part
+        partitions = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._join_method = "shuffle_hash" if all_links <= partitions * _LINKS_PER_HASH_TABLE else "merge"
 
     def to_works(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` (``person``, ``paper_count``, ...) once for every ``work`` of its person.
@@ -51,10 +55,10 @@ class Network:
             # Joining by part spreads a hub over many tasks, but costs a shuffle that is otherwise saved.
             keys.append("part")
             values = values.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
-        listed = self._works_of.join(values.hint("shuffle_hash"), keys)
+        listed = self._works_of.join(values.hint(self._join_method), keys)
         return listed.withColumn("work", F.explode("works")).drop("works", "part").repartition("work")
 
     def to_persons(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` (``work``, ...) once for every ``person`` on its work."""
-        listed = self._persons_of.join(values.hint("shuffle_hash"), "work")
+        listed = self._persons_of.join(values.hint(self._join_method), "work")
         return listed.withColumn("person", F.explode("persons")).drop("persons")

@@ -13,11 +13,13 @@ from scholarspark.runtime import scratch
 from scholarspark.schemas import KEY
 from scholarspark.sources import warehouse as warehouse_module
 from scholarspark.sources.buckets import bucket_count
-from scholarspark.sources.catalog import BRONZE, DICTIONARY, MARKS
+from scholarspark.sources.catalog import BRONZE, DICTIONARY, LEDGER, MARKS
 from scholarspark.sources.dictionary import load_dictionary, save_dictionary
 from scholarspark.sources.export import YearlyExport
 from scholarspark.sources.tables import table_path
 from scholarspark.sources.warehouse import ConcurrentWriteError
+from scholarspark.streaming.bronze import ingest_stream
+from scholarspark.streaming.landing import replay
 from tests.support import (
     TODAY,
     assert_same_rows,
@@ -25,6 +27,7 @@ from tests.support import (
     executed_plan,
     files_below,
     frame,
+    item,
     line,
     session_settings,
     store,
@@ -113,6 +116,16 @@ def test_bucketed_bronze_is_not_shuffled_and_stays_bucketed(spark, warehouse):
     assert values_of(warehouse.read(BRONZE), "citation_count") == [0] * 20 + [5]
 
 
+def test_a_load_into_bucketed_bronze(spark, warehouse):
+    store(warehouse, BRONZE, [work("a"), work("b")])
+    with warehouse.transaction() as transaction:
+        transaction.compact(BRONZE, buckets=4)
+    lines = frame(spark, "work_lines", [line(1, item("a")), line(2, item("c"))])
+    replay(lines, lambda stream: ingest_stream(stream, warehouse), portions=1)
+    assert values_of(warehouse.read(LEDGER), "inserted_count", "updated_count") == [(1, 1)]
+    assert values_of(warehouse.read(BRONZE), KEY, "venue") == [("a", None), ("b", "Tide Letters"), ("c", None)]
+
+
 def test_stored_tables_can_be_queried_in_sql(spark, warehouse):
     store(warehouse, BRONZE, [work("a"), work("b")])
     warehouse.snapshot().create_views()

@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 from scholarspark import schemas
 from scholarspark.operators.tagging import Tagger
 from scholarspark.plans.runs import Run
+from scholarspark.queries import streams
 from scholarspark.schemas import KEY
 from scholarspark.sources.catalog import BRONZE, INDEX_ACTIVITY, LEDGER, TOPIC_TRENDS
 from scholarspark.sources.dictionary import starter_dictionary
 from scholarspark.streaming import bronze, filters, monitors
 from scholarspark.streaming.landing import read_landing, replay, start
-from tests.support import TODAY, delivery, frame, item, line, values_of, write_table
+from tests import brute_force as bf
+from tests.support import TODAY, assert_same_rows, delivery, frame, item, line, sql_rows, values_of, write_table
 
 
 class Landing:
@@ -139,6 +141,16 @@ def test_daily_figures_count_a_repeated_portion_once(warehouse, deliveries):
     assert values_of(warehouse.read(INDEX_ACTIVITY), "deliveries", "missing_doi_rows") == [(4, 1)]
 
 
+@pytest.mark.parametrize("rewrite_share", [0, 1_000], ids=["rewritten", "folded"])
+def test_streams_stay_right_while_their_upserts_are_compacted(spark, odd_dir, monkeypatch, rewrite_share):
+    monkeypatch.setattr("scholarspark.sources.warehouse.MAX_UPSERT_FOLDERS", 0)
+    monkeypatch.setattr("scholarspark.sources.warehouse.REWRITE_SHARE", rewrite_share)
+    assert_same_rows(streams.streaming_topic_trends(spark, odd_dir), sql_rows("streaming_topic_trends", odd_dir))
+    last_lines = {row[KEY]: row["line_id"] for row in bf.flat_lines(odd_dir)}
+    loaded = streams.streaming_ingest(spark, odd_dir).dropna(subset=["last_line_id"])
+    assert values_of(loaded, KEY, "last_line_id") == sorted(last_lines.items())
+
+
 def test_replay_delivers_every_row_once_in_several_portions_and_leaves_the_session_alone(spark):
     portions, before = [], spark.conf.getAll
     replay(
