@@ -76,7 +76,11 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a UTF-8 file that appears whole or not at all. The file must not exist yet."""
-        draft = self._write_draft(path, text)
+        self.create_bytes(path, text.encode("utf-8"))
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Make a file that appears whole or not at all. The file must not exist yet."""
+        draft = self._write_draft(path, content)
         try:
             self.move(draft, path)
         except OSError:
@@ -85,19 +89,19 @@ class Files:
 
     def replace_text(self, path: str, text: str) -> None:
         """Give a UTF-8 file new content in one step, so that readers see the old text or the new."""
-        draft = self._write_draft(path, text)
+        draft = self._write_draft(path, text.encode("utf-8"))
         system, location = self._locate(path)
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
         context.rename(self._path(draft), location, options)
 
-    def _write_draft(self, path: str, text: str) -> str:
+    def _write_draft(self, path: str, content: bytes) -> str:
         draft = join(posixpath.dirname(path), unique_name("_draft"))
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         return draft

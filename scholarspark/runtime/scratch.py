@@ -1,6 +1,7 @@
 """Working folders below ``spark.checkpoint.dir``, which every executor can reach and none takes down."""
 
 import tempfile
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,12 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scholarspark-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="scholarspark-")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
