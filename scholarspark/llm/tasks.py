@@ -49,18 +49,20 @@ def map_column(
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(results)
     types = [to_arrow_type(field.dataType) for field in added]
-    [column] = rows.select(named(column)).columns
     carried = names_except(rows.columns, added.names if keep else [*added.names, column])
+    sent = [*carried, *names_except([column], carried)]
+    place = [name.lower() for name in sent].index(column.lower())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch[column] if pa.types.is_nested(batch[column].type) else _as_texts(batch[column])
+            values = batch[place] if pa.types.is_nested(batch[place].type) else _as_texts(batch[place])
             for start, end in portions(_sizes(values), PORTION_SIZE):
                 computed = [pa.array(each, kind) for each, kind in zip(compute(values[start:end]), types, strict=True)]
-                yield pa.record_batch([*(batch[name][start:end] for name in carried), *computed], carried + added.names)
+                yield pa.record_batch(batch[start:end].columns[: len(carried)] + computed, carried + added.names)
 
-    sent = rows.select(*map(named, [*carried, *names_except([column], carried)]))
-    return sent.mapInArrow(run, StructType([*(rows.schema[name] for name in carried), *added]))
+    # Columns travel by position, because ``mapInArrow`` takes a dot in a name for a field access.
+    numbered = rows.select(*(named(name).alias(f"column_{number}") for number, name in enumerate(sent)))
+    return numbered.mapInArrow(run, StructType([*(rows.schema[name] for name in carried), *added]))
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
