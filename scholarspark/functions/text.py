@@ -37,7 +37,10 @@ def _entity_decoder(result_type: DataType):
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode every HTML5 character entity once, as a browser does in text."""
+    """Decode every HTML5 character entity once, as a browser does in text.
+
+    Numeric references to noncharacters and to ASCII controls other than HTML's white space are deleted.
+    """
     return _entity_decoder(StringType())(text)
 
 
@@ -50,7 +53,10 @@ def strip_tags(text: Column) -> Column:
     """Turn each run of tags and white space into one space, trim, and turn empty text into null."""
     # Most text is tidy ASCII, for which this test is several times cheaper than the replacement.
     untidy = text.contains("<") | text.contains("  ") | text.rlike("[^ -~]")
-    return blank_to_null(F.when(untidy, F.regexp_replace(text, f"(?:{_TAG}|{_SPACE})++", " ")).otherwise(text))
+    # No tag starts after the last ">", and each "<" there would be followed to the end of the text in vain.
+    tail = F.substring_index(text, ">", -1)
+    untagged = F.concat(F.regexp_replace(F.left(text, F.length(text) - F.length(tail)), _TAG, " "), tail)
+    return blank_to_null(F.when(untidy, F.regexp_replace(untagged, f"{_SPACE}++", " ")).otherwise(text))
 
 
 def plain_text(text: Column) -> Column:
@@ -65,7 +71,7 @@ def plain_texts(texts: Column) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` removes only U+0020."""
-    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", "")
 
 
 def empty_to_null(text: Column | str) -> Column:

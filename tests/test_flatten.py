@@ -108,6 +108,10 @@ def test_plain_text_examples(spark):
         "caf&eacute;&nbsp;x": "café x",
         "&copy 1 &#150; &unlisted;": "© 1 – &unlisted;",
         "k < 5": "k < 5",
+        "a <> b <i>c</i> < d": "a <> b c < d",
+        "a&#11;b&#x1c;c&#1;d&#127;e&#xfffe;f": "abcdef",
+        "a&#9;b&#12;c&#13;d\x1ce": "a b c d e",
+        "<p>" + "a < " * 250_000: ("a < " * 250_000).strip(),
         "<br/>": None,
         "a" + " <b>\t" * 50_000 + "b": "a b",
         f"&#{'9' * 5_000};&#{'0' * 5_000}65;": "\ufffdA",
