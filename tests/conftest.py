@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,9 +46,10 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def input_dirs(typical_dir, odd_dir, tmp_path_factory) -> list[str]:
-    """The supplied tables, small tables full of odd rows, and tables without rows."""
-    return [typical_dir, odd_dir, write_empty_tables(tmp_path_factory.mktemp("empty"))]
+def input_dirs(data_root, typical_dir, odd_dir, tmp_path_factory) -> list[str]:
+    """The supplied tables and their odd copy if there is one, small tables full of odd rows, and empty tables."""
+    empty_dir = write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return [typical_dir, *map(str, data_root.glob("odd")), odd_dir, empty_dir]
 
 
 @pytest.fixture

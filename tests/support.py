@@ -22,6 +22,7 @@ from scholarspark.runtime.session import run_together
 from scholarspark.sources.catalog import Table
 from scholarspark.sources.tables import INPUT_SCHEMAS, table_path
 from scholarspark.sources.warehouse import Warehouse
+from tests.result_schemas import RESULT_SCHEMAS
 
 TODAY = date(2026, 9, 12)
 
@@ -161,6 +162,13 @@ def sql_rows(name: str, sf_dir: str, **replacements: list[dict]) -> list[dict]:
     return sql_table(name, sf_dir, **replacements).to_pylist()
 
 
+def checked(query: Callable, spark, sf_dir: str) -> DataFrame:
+    """The result of a query, which must have exactly its declared columns and types."""
+    result = query(spark, sf_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_SCHEMAS[query.__name__]
+    return result
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

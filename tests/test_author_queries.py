@@ -5,7 +5,7 @@ from collections import Counter
 
 from scholarspark.queries import authors, citations
 from tests import brute_force as bf
-from tests.support import assert_same_rows, on_every_input, rows_of, sql_rows
+from tests.support import assert_same_rows, checked, on_every_input, rows_of, sql_rows
 
 
 def _teams(sf_dir) -> dict[str, list[str]]:
@@ -24,7 +24,7 @@ def test_coauthor_components(spark, sf_dir):
             "component_papers": sum(led[person] for person in members),
         }
         expected += [figures | {"person": person} for person in members]
-    assert_same_rows(authors.coauthor_components(spark, sf_dir), expected)
+    assert_same_rows(checked(authors.coauthor_components, spark, sf_dir), expected)
 
 
 @on_every_input
@@ -42,17 +42,18 @@ def test_author_identity_groups(spark, sf_dir):
             "is_ambiguous": len(ids) > 1,
         }
         expected += [figures | {"author_name": name, "authorships": len(ids_of[name])} for name in names]
-    assert_same_rows(authors.author_identity_groups(spark, sf_dir), expected)
+    assert_same_rows(checked(authors.author_identity_groups, spark, sf_dir), expected)
 
 
 @on_every_input
 def test_author_influence_rank(spark, sf_dir):
-    assert_same_rows(authors.author_influence_rank(spark, sf_dir), bf.walk_scores(list(_teams(sf_dir).values())))
+    expected = bf.walk_scores(list(_teams(sf_dir).values()))
+    assert_same_rows(checked(authors.author_influence_rank, spark, sf_dir), expected)
 
 
 @on_every_input
 def test_communities_cover_all_collaborators_and_are_described_exactly(spark, sf_dir):
-    actual = rows_of(authors.coauthor_communities(spark, sf_dir))
+    actual = rows_of(checked(authors.coauthor_communities, spark, sf_dir))
     teams = _teams(sf_dir)
     topics_of = bf.grouped((row[bf.KEY], row["topic"]) for row in sql_rows("work_topics", sf_dir))
     works_of = bf.grouped((person, key) for key, team in teams.items() for person in team)
@@ -86,7 +87,7 @@ def test_distinct_author_estimates_are_close(spark, sf_dir):
         for publisher in (row["publisher"], None)
         for year in (row["publication_year"], None)
     )
-    actual = rows_of(authors.approx_distinct_authors(spark, sf_dir))
+    actual = rows_of(checked(authors.approx_distinct_authors, spark, sf_dir))
     assert Counter((row["publisher"], row["publication_year"]) for row in actual) == Counter(exact.keys())
     for row in actual:
         persons = exact[row["publisher"], row["publication_year"]]
@@ -98,7 +99,7 @@ def test_distinct_author_estimates_are_close(spark, sf_dir):
 def test_citation_quantile_estimates_are_close(spark, sf_dir):
     works = sql_rows("silver_works", sf_dir)
     exact = bf.grouped((publisher, row["citation_count"]) for row in works for publisher in (row["publisher"], None))
-    actual = rows_of(citations.approx_citation_quantiles(spark, sf_dir))
+    actual = rows_of(checked(citations.approx_citation_quantiles, spark, sf_dir))
     assert Counter(row["publisher"] for row in actual) == Counter(exact.keys())
     for row in actual:
         counts = sorted(exact[row["publisher"]])

@@ -6,12 +6,12 @@ from pathlib import Path
 
 from scholarspark.queries import ingestion, reporting, streams
 from tests import brute_force as bf
-from tests.support import assert_same_rows, input_rows, on_every_input, rows_of, sql_rows
+from tests.support import assert_same_rows, checked, input_rows, on_every_input, rows_of, sql_rows
 
 
 @on_every_input
 def test_ingest_incremental(spark, sf_dir):
-    [row] = rows_of(ingestion.ingest_incremental(spark, sf_dir))
+    [row] = rows_of(checked(ingestion.ingest_incremental, spark, sf_dir))
     assert re.fullmatch(r"\d{8}T\d{6}Z_[0-9a-f]{8}", row.pop("batch_id"))
     files = list(Path(row.pop("raw_file")).glob("part-*"))
     assert files
@@ -23,7 +23,7 @@ def test_ingest_incremental(spark, sf_dir):
 def test_ingest_full_refresh(spark, sf_dir):
     bronze = bf.stored_bronze(sf_dir)
     bf.run_ingest(bronze, bf.flat_lines(sf_dir), mark=None)
-    assert_same_rows(ingestion.ingest_full_refresh(spark, sf_dir), list(bronze.values()))
+    assert_same_rows(checked(ingestion.ingest_full_refresh, spark, sf_dir), list(bronze.values()))
 
 
 @on_every_input
@@ -32,7 +32,7 @@ def test_ingest_capped_runs(spark, sf_dir):
     for run_no in (1, 2, 3):
         expected.append(bf.run_ingest(bronze, bf.flat_lines(sf_dir), mark, cap=100) | {"run_no": run_no})
         mark = expected[-1]["new_mark"]
-    assert_same_rows(ingestion.ingest_capped_runs(spark, sf_dir), expected)
+    assert_same_rows(checked(ingestion.ingest_capped_runs, spark, sf_dir), expected)
 
 
 @on_every_input
@@ -44,13 +44,13 @@ def test_ingest_resume_after_failure(spark, sf_dir):
         mark, failed = run["new_mark"], attempt == 1
         outcome = {"status": "failed" if failed else "success", "error_message": failed or None}
         expected.append(run | outcome | {"attempt": attempt, "saved_mark": mark})
-    actual = rows_of(ingestion.ingest_resume_after_failure(spark, sf_dir))
+    actual = rows_of(checked(ingestion.ingest_resume_after_failure, spark, sf_dir))
     assert_same_rows([row | {"error_message": row["error_message"] and True} for row in actual], expected)
 
 
 @on_every_input
 def test_page_scan(spark, sf_dir):
-    actual = rows_of(ingestion.page_scan(spark, sf_dir))
+    actual = rows_of(checked(ingestion.page_scan, spark, sf_dir))
     for row in actual:
         row["item"] = json.loads(row.pop("item_json"))
     assert_same_rows(actual, bf.page_items(input_rows(sf_dir, "response_pages")))
@@ -58,12 +58,13 @@ def test_page_scan(spark, sf_dir):
 
 @on_every_input
 def test_page_cursor_walk(spark, sf_dir):
-    assert_same_rows(ingestion.page_cursor_walk(spark, sf_dir), bf.cursor_walks(input_rows(sf_dir, "response_pages")))
+    expected = bf.cursor_walks(input_rows(sf_dir, "response_pages"))
+    assert_same_rows(checked(ingestion.page_cursor_walk, spark, sf_dir), expected)
 
 
 @on_every_input
 def test_ingest_response_pages(spark, sf_dir):
-    assert_same_rows(ingestion.ingest_response_pages(spark, sf_dir), bf.bronze_from_pages(sf_dir))
+    assert_same_rows(checked(ingestion.ingest_response_pages, spark, sf_dir), bf.bronze_from_pages(sf_dir))
 
 
 @on_every_input
@@ -80,21 +81,21 @@ def test_raw_archive(spark, sf_dir):
         }
         for batch_id, lines in batches.items()
     ]
-    assert_same_rows(ingestion.raw_archive(spark, sf_dir), expected)
+    assert_same_rows(checked(ingestion.raw_archive, spark, sf_dir), expected)
 
 
 @on_every_input
 def test_archive_replay(spark, sf_dir):
     by_batch = sorted(bf.flat_lines(sf_dir), key=lambda row: row["batch_id"])
     expected = bf.replayed((row["batch_id"], bf.archived_text(row["payload"])) for row in by_batch)
-    assert_same_rows(ingestion.archive_replay(spark, sf_dir), expected)
+    assert_same_rows(checked(ingestion.archive_replay, spark, sf_dir), expected)
 
 
 @on_every_input
 def test_streaming_ingest(spark, sf_dir):
     bronze = bf.stored_bronze(sf_dir) | {row[bf.KEY]: row for row in bf.flat_lines(sf_dir)}
     expected = [row | {"last_line_id": row.get("line_id")} for row in bronze.values()]
-    assert_same_rows(streams.streaming_ingest(spark, sf_dir), expected)
+    assert_same_rows(checked(streams.streaming_ingest, spark, sf_dir), expected)
 
 
 def _failed_checks(sf_dir, bronze):
@@ -110,7 +111,7 @@ def test_refresh_and_report(spark, sf_dir):
     [counts] = sql_rows("layer_counts", sf_dir, raw_works=bronze)
     failed = _failed_checks(sf_dir, bronze)
     expected = run | counts | {"failed_checks": ";".join(failed), "report_written": not failed}
-    assert_same_rows(reporting.refresh_and_report(spark, sf_dir), [expected])
+    assert_same_rows(checked(reporting.refresh_and_report, spark, sf_dir), [expected])
 
 
 @on_every_input
@@ -126,12 +127,12 @@ def test_bootstrap_and_report(spark, sf_dir):
     }
     for name in ("layer_counts", "publication_window", "citation_metrics"):
         expected |= sql_rows(name, sf_dir, raw_works=bronze)[0]
-    assert_same_rows(reporting.bootstrap_and_report(spark, sf_dir), [expected])
+    assert_same_rows(checked(reporting.bootstrap_and_report, spark, sf_dir), [expected])
 
 
 @on_every_input
 def test_metrics_report(spark, sf_dir):
-    [row] = rows_of(reporting.metrics_report(spark, sf_dir))
+    [row] = rows_of(checked(reporting.metrics_report, spark, sf_dir))
     assert row.pop("generated_at") is not None
     expected = {name: None for name in row if name.startswith("latest_")}
     for name in ("layer_counts", "publication_window", "citation_metrics"):

@@ -7,19 +7,19 @@ import pytest
 from scholarspark.operators.flatten import REQUESTED_MEMBERS
 from scholarspark.queries import extraction, normalization
 from tests import brute_force as bf
-from tests.support import assert_same_rows, input_rows, on_every_input, rows_of, sql_rows
+from tests.support import assert_same_rows, checked, input_rows, on_every_input, rows_of, sql_rows
 
 
 @pytest.mark.parametrize("name", ["clean_text", "resolve_dates", "record_keys", "typed_fields"])
 @on_every_input
 def test_one_row_per_line(spark, sf_dir, name):
-    assert_same_rows(getattr(normalization, name)(spark, sf_dir), bf.flat_lines(sf_dir))
+    assert_same_rows(checked(getattr(normalization, name), spark, sf_dir), bf.flat_lines(sf_dir))
 
 
 @pytest.mark.parametrize("name", ["normalize_works", "json_columns"])
 @on_every_input
 def test_flat_works_with_json_lists(spark, sf_dir, name):
-    actual = rows_of(getattr(normalization, name)(spark, sf_dir))
+    actual = rows_of(checked(getattr(normalization, name), spark, sf_dir))
     assert not any("\\u00e9" in row["subjects_json"] + row["authors_json"] for row in actual)
     parsed = [row | {column: json.loads(row[column]) for column in ("subjects_json", "authors_json")} for row in actual]
     expected = [
@@ -38,7 +38,7 @@ def test_first_values(spark, sf_dir):
         row | {"first_title": first(row, "title"), "first_venue": first(row, "container-title")}
         for row in bf.flat_lines(sf_dir)
     ]
-    assert_same_rows(normalization.first_values(spark, sf_dir), expected)
+    assert_same_rows(checked(normalization.first_values, spark, sf_dir), expected)
 
 
 @on_every_input
@@ -48,7 +48,7 @@ def test_normalize_authors(spark, sf_dir):
         for row in bf.flat_lines(sf_dir)
         for position, entry in enumerate(row["authors"], start=1)
     ]
-    assert_same_rows(normalization.normalize_authors(spark, sf_dir), expected)
+    assert_same_rows(checked(normalization.normalize_authors, spark, sf_dir), expected)
 
 
 @on_every_input
@@ -71,7 +71,7 @@ def test_payload_backfill(spark, sf_dir):
         }
 
     expected = [backfilled(row) for row in input_rows(sf_dir, "raw_works")]
-    assert_same_rows(normalization.payload_backfill(spark, sf_dir), expected)
+    assert_same_rows(checked(normalization.payload_backfill, spark, sf_dir), expected)
 
 
 @on_every_input
@@ -84,14 +84,16 @@ def test_extract_fields(spark, sf_dir):
                 row | {"kept_fields": ",".join(kept), "dropped_count": len(item) - len(kept), "item_json": kept}
             )
     actual = [
-        row | {"item_json": json.loads(row["item_json"])} for row in rows_of(extraction.extract_fields(spark, sf_dir))
+        row | {"item_json": json.loads(row["item_json"])}
+        for row in rows_of(checked(extraction.extract_fields, spark, sf_dir))
     ]
     assert_same_rows(actual, expected)
 
 
 @on_every_input
 def test_extract_type_window(spark, sf_dir):
-    assert_same_rows(extraction.extract_type_window(spark, sf_dir), list(filter(bf.in_window, bf.flat_lines(sf_dir))))
+    expected = list(filter(bf.in_window, bf.flat_lines(sf_dir)))
+    assert_same_rows(checked(extraction.extract_type_window, spark, sf_dir), expected)
 
 
 @on_every_input
@@ -102,21 +104,20 @@ def test_extract_title_search(spark, sf_dir):
         for row in bf.flat_lines(sf_dir)
         if (shared := bf.words(search) & bf.words(row["title"]))
     ]
-    assert_same_rows(extraction.extract_title_search(spark, sf_dir), expected)
+    assert_same_rows(checked(extraction.extract_title_search, spark, sf_dir), expected)
 
 
 @on_every_input
 def test_extract_since_mark(spark, sf_dir):
     mark = bf.default_mark(sf_dir)
-    assert_same_rows(
-        extraction.extract_since_mark(spark, sf_dir), [row for row in bf.flat_lines(sf_dir) if bf.is_since(row, mark)]
-    )
+    expected = [row for row in bf.flat_lines(sf_dir) if bf.is_since(row, mark)]
+    assert_same_rows(checked(extraction.extract_since_mark, spark, sf_dir), expected)
 
 
 @on_every_input
 def test_extract_oldest_n(spark, sf_dir):
     expected = sorted(bf.flat_lines(sf_dir), key=bf.backlog_place)[:100]
-    assert_same_rows(extraction.extract_oldest_n(spark, sf_dir), expected, ordered=True)
+    assert_same_rows(checked(extraction.extract_oldest_n, spark, sf_dir), expected, ordered=True)
 
 
 @on_every_input
@@ -130,4 +131,4 @@ def test_extract_all_scopes(spark, sf_dir):
         and bf.is_since(row, marks[scope["scope_id"]])
         and bf.words(scope["search_text"]) & bf.words(row["title"])
     ]
-    assert_same_rows(extraction.extract_all_scopes(spark, sf_dir), expected)
+    assert_same_rows(checked(extraction.extract_all_scopes, spark, sf_dir), expected)
