@@ -37,7 +37,9 @@ def string_or_digits(value: Column) -> Column:
 
 def integer(value: Column) -> Column:
     """A JSON number cut toward zero, or a string of digits with an optional sign; otherwise null."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    kind = F.schema_of_variant(value)
+    # Spark would cast the double 2**63 to the largest integer, although it is one beyond.
+    is_number = kind.rlike("^(BIGINT|DECIMAL)") | ((kind == "DOUBLE") & (value.try_cast("double") < 2.0**63))
     return F.when(is_number | value.cast("string").rlike(r"\A[+-]?[0-9]+\z"), value.try_cast("bigint"))
 
 

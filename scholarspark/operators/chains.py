@@ -10,8 +10,8 @@ from scholarspark.runtime.scratch import Scratch, materialize
 MAX_PAGES_IN_ROW = 200
 
 
-def with_reached(pages: DataFrame, start: str, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
-    """Add ``reached``: whether following ``successor`` from the cursor ``start`` leads to the page.
+def with_steps(pages: DataFrame, start: str, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
+    """Add ``step``, the page's place from 0 on the way along ``successor`` from ``start``; null if never reached.
 
     ``pages`` has one row per ``batch_id`` and ``cursor`` and is read several times, so it should be stored.
     """
@@ -35,23 +35,24 @@ def _walk_in_row(pages: DataFrame, start: str) -> DataFrame:
         .agg(F.collect_list(F.struct(*pages.columns)).alias("pages"))
         .withColumn("walked", F.array_compact(F.aggregate("pages", F.lit([start]), step)))
         .select(F.inline("pages"), "walked")
-        .withColumn("reached", F.array_contains("walked", F.col("cursor")))
+        .withColumn("step", F.nullifzero(F.array_position("walked", F.col("cursor"))) - 1)
         .drop("walked")
     )
 
 
 def _walk_by_doubling(pages: DataFrame, start: str, longest: int) -> DataFrame:
-    """After k steps each ``jump`` spans 2**k pages and the first 2**k pages of each chain are reached."""
+    """After k doublings each ``jump`` spans 2**k pages and the first 2**k pages of each chain are reached."""
     page = ["batch_id", "cursor"]
     with Scratch(pages.sparkSession, "chains") as scratch:
-        is_first = F.col("cursor") == start
-        state = scratch.store(pages.select(*page, F.col("successor").alias("jump"), is_first.alias("reached")))
-        for _ in range((longest - 1).bit_length()):
-            landings = state.where("reached").select("batch_id", F.col("jump").alias("cursor")).distinct()
+        first_step = F.when(F.col("cursor") == start, 0).cast("long")
+        state = scratch.store(pages.select(*page, F.col("successor").alias("jump"), first_step.alias("step")))
+        for doublings in range((longest - 1).bit_length()):
+            jumps = state.where(F.isnotnull("step")).groupBy("batch_id", F.col("jump").alias("cursor"))
+            landings = jumps.agg((F.min("step") + 2**doublings).alias("landed"))
             onward = state.select("batch_id", F.col("cursor").alias("jump"), F.col("jump").alias("double_jump"))
             state = scratch.store(
-                state.join(landings.withColumn("landed", F.lit(True)), page, "left")
+                state.join(landings, page, "left")
                 .join(onward, ["batch_id", "jump"], "left")
-                .select(*page, F.col("double_jump").alias("jump"), F.coalesce("landed", "reached").alias("reached"))
+                .select(*page, F.col("double_jump").alias("jump"), F.coalesce("step", "landed").alias("step"))
             )
         return materialize(pages.join(state.drop("jump"), page), "reached-pages")

@@ -7,6 +7,7 @@ its own column and never fails a batch; validation later decides what that means
 The larger expressions are cached, because a stream would otherwise rebuild them for every portion.
 """
 
+import secrets
 from collections.abc import Sequence
 from functools import cache
 
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from scholarspark import schemas
 from scholarspark.functions import json_values as js
 from scholarspark.functions import text
+from scholarspark.functions.json_source import without_repeated_names
 from scholarspark.functions.times import date_from_parts, parse_instant
 from scholarspark.operators.frames import computed_once
+from scholarspark.runtime.session import ALLOW_REPEATED_NAMES
 from scholarspark.schemas import KEY
 
 # The members of a work item that the warehouse asks the source for.
@@ -50,6 +53,8 @@ KEY_MEMBERS = ("DOI", *TEXT_MEMBERS, *DATE_MEMBERS)
 FALLBACK_KEY_PREFIX = "missing-doi-"
 FALLBACK_KEY_DIGITS = 24
 
+# Names the envelope's own members. It is random, so that no text can close the envelope from within.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -60,12 +65,28 @@ _STRICT_JSON = {
 def parse_objects(rows: DataFrame, source: Column, shape: str, target: str = "item") -> DataFrame:
     """Add ``target``: the text as a struct or map of variants, or null unless it is exactly one JSON object.
 
-    Spark's parser ignores whatever follows the first value, so two records glued together would pass
-    as one. Parsing the text inside an envelope shows whether its end really comes next.
+    Of members that share a name the last counts. A session that makes Spark reject such texts gets the same
+    result by a longer way: what was rejected is rid of repeated names and parsed again.
     """
-    enveloped = F.concat(F.lit('{"values":['), source, F.lit('],"closed":true}'))
-    parsed = F.from_json(enveloped, f"values array<{shape}>, closed boolean, damaged string", _STRICT_JSON)
-    only_value = F.expr("IF(_json.closed AND _json.damaged IS NULL AND size(_json.values) = 1, _json.values[0], NULL)")
+    if rows.sparkSession.conf.get(ALLOW_REPEATED_NAMES).lower() == "true":
+        return _parse_once(rows, source, shape, target)
+    rejected = F.when(F.isnull("_first_try"), source)
+    return (
+        _parse_once(rows, source, shape, "_first_try")
+        .transform(_parse_once, without_repeated_names(rejected), shape, "_second_try")
+        .select(*rows.columns, F.coalesce("_first_try", "_second_try").alias(target))
+    )
+
+
+def _parse_once(rows: DataFrame, source: Column, shape: str, target: str) -> DataFrame:
+    """Spark's parser ignores whatever follows the first value, so two records glued together would pass as one.
+
+    Parsing the text inside an envelope shows whether the envelope's end really comes next.
+    """
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), source, F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(enveloped, f"{_SEAL} map<string, {shape}>, damaged string", _STRICT_JSON)
+    intact = f"_json.damaged IS NULL AND map_keys(_json.{_SEAL}) = array('value', '{_SEAL}')"
+    only_value = F.expr(f"IF({intact}, _json.{_SEAL}['value'], NULL)")
     return rows.withColumn("_json", parsed).select(*rows.columns, computed_once(only_value).alias(target))
 
 
@@ -185,8 +206,8 @@ def _key_columns() -> dict[str, Column]:
     }
 
 
-def flatten_lines(lines: DataFrame) -> DataFrame:
-    """One flat work per line: the line's other columns, then those of ``schemas.FLAT_WORK``."""
+def flatten_lines(lines: DataFrame, *details: str) -> DataFrame:
+    """One flat work per line: its other columns, those of ``schemas.FLAT_WORK``, and details such as ``key_kind``."""
     works = (
         parse_items(lines)
         .transform(with_publication_date)
@@ -196,7 +217,7 @@ def flatten_lines(lines: DataFrame) -> DataFrame:
         .transform(with_record_key)
         .withColumnRenamed("payload", "raw_payload")
     )
-    return works.select(*(name for name in lines.columns if name != "payload"), *schemas.FLAT_WORK.names)
+    return works.select(*(name for name in lines.columns if name != "payload"), *schemas.FLAT_WORK.names, *details)
 
 
 def with_json_lists(works: DataFrame) -> DataFrame:

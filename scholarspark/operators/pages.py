@@ -3,82 +3,74 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarspark.functions import json_values as js
+from scholarspark.functions.json_source import page_content
 from scholarspark.functions.numbers import sum_where
-from scholarspark.functions.text import empty_to_null
-from scholarspark.operators.chains import MAX_PAGES_IN_ROW, with_reached
-from scholarspark.operators.flatten import parse_objects
+from scholarspark.operators.chains import MAX_PAGES_IN_ROW, with_steps
+from scholarspark.operators.frames import computed_once
 from scholarspark.runtime.scratch import materialize
 
 FIRST_CURSOR = "*"
 
 
-def _read_responses(responses: DataFrame) -> DataFrame:
-    """Each response with its ``items`` and ``next_cursor``, and whether it is ``usable`` at all."""
+def read_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its ``items``, ``item_count`` and ``next_cursor``, and whether it is ``usable`` at all."""
     answer = F.when(F.col("http_status") == 200, F.col("response_body"))
-    message = F.col("body.message")
-    return parse_objects(responses, answer, "struct<message: variant>", "body").select(
-        "response_id",
-        "batch_id",
-        F.col("request_cursor").alias("cursor"),
-        js.is_object(message).alias("usable"),
-        js.elements(message, "items").alias("items"),
-        empty_to_null(js.string(js.member(message, "next-cursor"))).alias("next_cursor"),
-    )
-
+    read = responses.withColumn("content", computed_once(page_content(answer)))
+    cursor, usable = F.col("request_cursor").alias("cursor"), F.isnotnull("content").alias("usable")
+    return read.select("response_id", "batch_id", cursor, usable, "content.*")
 
-def page_items(responses: DataFrame) -> DataFrame:
-    """One row per work item, with its position from 1 and its whole JSON.
 
-    Failed requests, broken bodies and second copies of a page give no items.
-    """
+def first_copies(read: DataFrame) -> DataFrame:
+    """Of ``read_responses``, the usable answer that was saved first for each page."""
     first_saved = Window.partitionBy("batch_id", "cursor").orderBy("response_id")
-    item = F.col("item")
-    return (
-        _read_responses(responses)
-        .where("usable")
-        .withColumn("copy_no", F.row_number().over(first_saved))
-        .where("copy_no = 1")
-        .select("response_id", "batch_id", F.posexplode("items").alias("offset", "item"))
-        .where(js.is_object(item))
-        .select(
-            "response_id",
-            (F.col("offset") + 1).alias("item_position"),
-            "batch_id",
-            js.string(js.member(item, "DOI")).alias("raw_doi"),
-            F.to_json(item).alias("item_json"),
-        )
-    )
+    numbered = read.where("usable").withColumn("copy_no", F.row_number().over(first_saved))
+    return numbered.where("copy_no = 1").drop("copy_no")
 
 
-def cursor_walks(responses: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
-    """Per fetch: how far its cursor chain leads from the first page, why it stops and what it misses.
+def items_of(pages: DataFrame, *carried: str) -> DataFrame:
+    """One row per work item of read pages, with its position from 1 and its JSON as it was sent."""
+    items = pages.select("response_id", "batch_id", *carried, F.inline("items"))
+    return items.select("response_id", "item_position", "batch_id", "raw_doi", "item_json", *carried)
 
-    A walk stops at a ``missing_page``, an ``empty_page``, a page with ``no_cursor`` or a ``repeated_cursor``.
-    """
-    page = F.struct("response_id", F.size("items").alias("items"), "next_cursor")
-    items, reached = F.col("page.items"), F.col("reached")
+
+def page_items(responses: DataFrame) -> DataFrame:
+    """The items of saved responses. Failed requests, broken bodies and second copies of a page give none."""
+    return items_of(first_copies(read_responses(responses)))
+
+
+def walked_requests(read: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
+    """Per fetch and cursor of ``read_responses``: the ``page`` that counts, and its ``step`` in the cursor chain."""
+    page = F.struct("response_id", "item_count", "next_cursor")
     requests = (
-        _read_responses(responses)
-        .groupBy("batch_id", "cursor")
+        read.groupBy("batch_id", "cursor")
         .agg(F.min(F.when(F.col("usable"), page)).alias("page"), F.count_if(~F.col("usable")).alias("unusable"))
-        .withColumn("successor", F.when(items > 0, F.col("page.next_cursor")))
+        .withColumn("successor", F.when(F.col("page.item_count") > 0, F.col("page.next_cursor")))
     )
-    was_read = reached & F.col("page").isNotNull()
-    dead_end = F.when(items == 0, "empty_page").when(F.isnull("successor"), "no_cursor")
+    return with_steps(materialize(requests, "requests"), FIRST_CURSOR, max_pages_in_row)
+
+
+def describe_walks(walked: DataFrame) -> DataFrame:
+    """Per fetch of ``walked_requests``: the figures of ``cursor_walks``, and the ``missing_cursor`` if there is one."""
+    items, has_page, reached = F.col("page.item_count"), F.isnotnull("page"), F.isnotnull("step")
+    was_read = reached & has_page
+    dead_end = F.max(F.when(was_read, F.when(items == 0, "empty_page").when(F.isnull("successor"), "no_cursor")))
     # Without a dead end, the walk either asked for one more cursor than it found pages, or came back.
     later_cursor = F.when(was_read & (F.col("successor") != FIRST_CURSOR), F.col("successor"))
     ran_out = F.count_distinct(later_cursor) + 1 > F.count_if(was_read)
-    return (
-        with_reached(materialize(requests, "requests"), FIRST_CURSOR, max_pages_in_row)
-        .groupBy("batch_id")
-        .agg(
-            F.count_if(was_read).alias("pages_read"),
-            sum_where(was_read, items).alias("item_count"),
-            F.coalesce(
-                F.max(F.when(was_read, dead_end)), F.when(ran_out, "missing_page").otherwise("repeated_cursor")
-            ).alias("stop_reason"),
-            F.count_if(~reached & F.col("page").isNotNull()).alias("unreached_pages"),
-            F.sum("unusable").alias("unusable_responses"),
-        )
+    last_asked = F.coalesce(F.max_by("successor", F.when(was_read, F.col("step"))), F.lit(FIRST_CURSOR))
+    return walked.groupBy("batch_id").agg(
+        F.count_if(was_read).alias("pages_read"),
+        sum_where(was_read, items).alias("item_count"),
+        F.coalesce(dead_end, F.when(ran_out, "missing_page").otherwise("repeated_cursor")).alias("stop_reason"),
+        F.count_if(~reached & has_page).alias("unreached_pages"),
+        F.sum("unusable").alias("unusable_responses"),
+        F.when(ran_out, last_asked).alias("missing_cursor"),
     )
+
+
+def cursor_walks(responses: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
+    """Per fetch: how far its cursor chain leads from the first page, why it stops and what it misses.
+
+    A walk stops at a ``missing_page``, an ``empty_page``, a page with ``no_cursor`` or a ``repeated_cursor``.
+    """
+    return describe_walks(walked_requests(read_responses(responses), max_pages_in_row)).drop("missing_cursor")

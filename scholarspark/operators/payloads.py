@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions import json_values as js
+from scholarspark.functions.json_source import chosen_members
 from scholarspark.functions.text import plain_texts
 from scholarspark.functions.times import date_from_parts
 from scholarspark.operators.flatten import REQUESTED_MEMBERS, date_parts, item_member, parse_items, parse_objects
-from scholarspark.operators.frames import join_summary
+from scholarspark.operators.frames import computed_once, join_summary
 
 
 def _with_members(lines: DataFrame) -> DataFrame:
@@ -20,16 +21,16 @@ def _with_members(lines: DataFrame) -> DataFrame:
 def keep_members(lines: DataFrame, wanted: Sequence[str] = REQUESTED_MEMBERS) -> DataFrame:
     """Cut each JSON object down to the wanted members; lines that are no object give no row.
 
-    Adds ``kept_fields`` (in the order of ``wanted``), ``dropped_count`` and the smaller ``item_json``.
+    Adds ``kept_fields`` (in the order of ``wanted``), ``dropped_count`` and the smaller ``item_json``, whose
+    values keep their source text.
     """
-    names, wanted_names = F.map_keys("members"), F.lit(list(wanted))
-    objects = _with_members(lines).where(F.col("members").isNotNull())
-    return objects.select(
-        *lines.columns,
-        F.array_join(F.array_intersect(wanted_names, names), ",").alias("kept_fields"),
-        F.size(F.array_except(names, wanted_names)).alias("dropped_count"),
-        js.json_text(F.map_filter("members", lambda name, _: name.isin(*wanted))).alias("item_json"),
-    )
+    chosen = lines.withColumn("_chosen", computed_once(chosen_members(F.col("payload"), tuple(wanted))))
+    return chosen.where(F.isnotnull("_chosen")).select(*lines.columns, "_chosen.*")
+
+
+def trim_payloads(lines: DataFrame, wanted: Sequence[str] = REQUESTED_MEMBERS) -> DataFrame:
+    """``keep_members`` with the smaller object as the ``payload``."""
+    return keep_members(lines, wanted).withColumn("payload", F.col("item_json")).drop("item_json", "kept_fields")
 
 
 def member_profile(lines: DataFrame) -> DataFrame:

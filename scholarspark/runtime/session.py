@@ -15,13 +15,15 @@ ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
     **ON_DISK_STATE,
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Read the last of two JSON members with one name instead of rejecting the record.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Read the last of two JSON members with one name, which spares rejected records a second parse.
+    ALLOW_REPEATED_NAMES: "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
