@@ -18,7 +18,7 @@ from scholarspark.models.holdout import is_held_out, report_quality
 from scholarspark.runtime.scratch import materialize
 from scholarspark.schemas import KEY
 
-MAX_WEIGHTS = 1 << 18
+WEIGHTS = 1 << 18
 # The ridge penalty per weight, in total over all works: a venue needs some dozen works to stand out.
 _PENALTY = 5.0
 _PROBABILITY_BINS = 10_000
@@ -52,7 +52,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
         return None
     inputs = examples.drop(KEY, "is_cited", "held_out").columns
     stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=min(MAX_WEIGHTS, max(size, 1 << 12))),
+        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=WEIGHTS),
         LogisticRegression(family="binomial", regParam=_PENALTY / size, standardization=False, maxIter=25, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(training)

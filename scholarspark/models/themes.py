@@ -2,25 +2,26 @@
 
 Titles are too short for models that learn from each document's own word counts. This one learns from
 how often words occur near each other in all titles together, and factorizes those associations into
-non-negative themes (Yan, Guo, Liu, Cheng and Wang, SDM 2013). Spark counts words, counts their
-neighbours, and assigns the titles. The factorization sees only a matrix whose size the vocabulary fixes.
+non-negative themes (Yan, Guo, Liu, Cheng and Wang, SDM 2013). Subspace iteration finds their leading
+eigenvectors, which are then rotated to be non-negative (Huang, Sidiropoulos and Swami, 2014).
+
+Every word takes part. Associations and weights are tables that meet in joins, and nothing that grows with
+the vocabulary is collected or broadcast.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from scholarspark.functions.text import words
-from scholarspark.operators.frames import join_summary
+from scholarspark.models.tall_matrix import sum_over_blocks, times, vector_sum
+from scholarspark.operators.frames import join_summary, single_value
 from scholarspark.operators.gold import publication_month
-from scholarspark.runtime.records import from_records
-from scholarspark.schemas import INT, TEXT, struct
+from scholarspark.runtime.scratch import Scratch, materialize
+from scholarspark.schemas import KEY
 
 NO_THEME = 0
 
@@ -29,61 +30,57 @@ NO_THEME = 0
 _NEAREST, _FARTHEST = 2, 8
 # Added to observed and expected counts, so that a few chance meetings of rare words mean nothing.
 _SMOOTHING = 3
-_FACTORIZATION_STEPS = 200
+_SUBSPACE_STEPS = 6
+_ROTATION_STEPS = 15
 
 
 @dataclass(frozen=True)
 class Themes:
-    """``weights`` has a row per word of ``vocabulary`` and a column per theme; themes count from 1."""
-
-    vocabulary: list[str]
-    weights: np.ndarray
-
-    def top_words(self, count: int = 8) -> dict[int, list[str]]:
-        return {
-            theme_id: [self.vocabulary[row] for row in np.argsort(-column, kind="stable")[:count] if column[row] > 0]
-            for theme_id, column in enumerate(self.weights.T, start=1)
-        }
-
-    def assign(self, works: DataFrame) -> DataFrame:
-        """Add ``theme_id``: the theme in which the title's words weigh most, or ``NO_THEME`` if none does."""
-        vocabulary = self.vocabulary
-        weights = np.pad(self.weights, ((0, 1), (1, 0)))
-
-        @F.arrow_udf(INT)
-        def heaviest_theme(terms: pa.Array) -> pa.Array:
-            flat = terms.flatten()
-            rows = pc.index_in(flat, pa.array(vocabulary, flat.type)).fill_null(len(vocabulary)).to_numpy()
-            titles = pc.list_parent_indices(terms).to_numpy()
-            scores = [np.bincount(titles, theme[rows], len(terms)) for theme in weights.T]
-            return pa.array(np.argmax(scores, axis=0), pa.int32())
-
-        return _with_terms(works).select(*works.columns, heaviest_theme("terms").alias("theme_id"))
-
-
-def learn_themes(works: DataFrame, themes: int = 16, vocabulary_size: int = 3_000, min_titles: int = 5) -> Themes:
-    """Learn themes from all titles, over the ``vocabulary_size`` most frequent words. The result is repeatable."""
-    titles = _with_terms(works).select("terms")
-    frequent = (
-        titles.select(F.explode_outer("terms").alias("word"))
-        .groupBy("word")
-        .agg(F.count("word").alias("titles"))
-        .where(F.col("titles") >= min_titles)
-        .orderBy(F.desc("titles"), "word")
-    )
-    vocabulary = [row.word for row in frequent.take(vocabulary_size)]
-    return Themes(vocabulary, _factorize(_associations(_neighbour_counts(titles, vocabulary)), themes))
+    """``weights`` gives each ``word`` a ``vector`` with its weight in each of ``count`` themes, which count from 1."""
+
+    weights: DataFrame
+    count: int
+
+    def top_words(self, count: int = 8) -> DataFrame:
+        """Each ``theme_id`` with its heaviest ``theme_words``."""
+        place = F.row_number().over(Window.partitionBy("offset").orderBy(F.desc("weight"), "word"))
+        return (
+            self.weights.select("word", F.posexplode("vector").alias("offset", "weight"))
+            .where("weight > 0")
+            .withColumn("place", place)
+            .where(F.col("place") <= count)
+            .groupBy("offset")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("theme_words"))
+            .select((F.col("offset") + 1).alias("theme_id"), "theme_words")
+        )
+
+    def assign(self, works: DataFrame, *carried: str) -> DataFrame:
+        """Each work's key with the ``theme_id`` in which its title's words weigh most, or ``NO_THEME``."""
+        terms = _with_terms(works).select(KEY, *carried, F.explode_outer("terms").alias("word"))
+        weighted = terms.join(self.weights, "word", "left").withColumn("weight", F.lit(1))
+        heaviest = F.array_max("vector")
+        theme_id = F.when(heaviest > 0, F.array_position("vector", heaviest)).otherwise(NO_THEME).cast("int")
+        return vector_sum(weighted, [KEY, *carried], self.count).select(KEY, *carried, theme_id.alias("theme_id"))
+
+
+def learn_themes(works: DataFrame, themes: int = 16) -> Themes:
+    """Learn themes from all words of all titles. The result is repeatable."""
+    with Scratch(works.sparkSession, "themes") as scratch:
+        factors = scratch.store(_leading_factors(_associations(works, scratch), themes, scratch))
+        rotated = times(factors, _rotation(factors, themes))
+        # Whole millionths add up exactly, so a title's theme does not depend on the order of summation.
+        weights = F.transform("vector", lambda weight: F.rint(F.greatest(weight, F.lit(0)) * 1e6))
+        return Themes(materialize(rotated.withColumn("vector", weights), "theme-weights"), themes)
 
 
 def theme_trends(works: DataFrame, model: Themes) -> DataFrame:
     """Per theme and month: its ``theme_words``, its papers and their share of all the month's papers."""
-    entries = [{"theme_id": theme_id, "theme_words": found} for theme_id, found in model.top_words().items()]
-    described = from_records(works.sparkSession, entries, struct(theme_id=INT, theme_words=ArrayType(TEXT)))
-    counts = model.assign(works).groupBy("theme_id", publication_month()).agg(F.count("*").alias("paper_count"))
+    assigned = model.assign(works.select(KEY, "title", publication_month()), "publication_month")
+    counts = assigned.groupBy("theme_id", "publication_month").agg(F.count("*").alias("paper_count"))
     months = works.groupBy(publication_month()).agg(F.count("*").alias("month_papers"))
     return (
         join_summary(counts, months, ["publication_month"])
-        .join(described, "theme_id", "left")
+        .join(model.top_words(), "theme_id", "left")
         .select(
             "theme_id",
             F.coalesce("theme_words", F.array()).alias("theme_words"),
@@ -101,40 +98,58 @@ def _with_terms(works: DataFrame) -> DataFrame:
     return remover.transform(works.withColumn("title_words", telling))
 
 
-def _neighbour_counts(titles: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two vocabulary words are neighbours. The work is linear in the length of a title."""
-    entries = [{"word": word, "id": place} for place, word in enumerate(vocabulary)]
-    # The vocabulary size bounds both this broadcast and the counts that are collected below.
-    ids = F.broadcast(from_records(titles.sparkSession, entries, struct(word=TEXT, id=INT)))
+def _associations(works: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``weight`` by which a ``word`` and an ``other`` meet more often than by chance, where they do.
+
+    It is their pointwise mutual information. The work is linear in the length of a title.
+    """
     following = F.slice("terms", F.col("place") + 1 + _NEAREST, _FARTHEST - _NEAREST + 1)
-    cells = (
-        titles.select("terms", F.posexplode_outer("terms").alias("place", "word"))
-        .join(ids.toDF("word", "row"), "word")
-        .select("row", F.explode(following).alias("word"))
-        .join(ids.toDF("word", "column"), "word")
-        .groupBy("row", "column")
+    both_ways = F.expr("inline(array(struct(word, other), struct(other AS word, word AS other)))")
+    counts = scratch.store(
+        _with_terms(works)
+        .select("terms", F.posexplode_outer("terms").alias("place", "word"))
+        .select("word", F.explode(following).alias("other"))
+        .select(both_ways)
+        .groupBy("word", "other")
         .count()
-        .toArrow()
     )
-    counts = np.zeros((len(vocabulary), len(vocabulary)))
-    counts[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["count"].to_numpy()
-    return counts + counts.T
-
-
-def _associations(counts: np.ndarray) -> np.ndarray:
-    """Positive pointwise mutual information: how far two words meet more often than by chance."""
-    totals = counts.sum(axis=0)
-    expected = np.outer(totals, totals) / max(totals.sum(), 1)
-    return np.log((counts + _SMOOTHING) / (expected + _SMOOTHING)).clip(min=0)
-
-
-def _factorize(associations: np.ndarray, themes: int) -> np.ndarray:
-    """Non-negative ``W`` with ``W @ W.T`` near the associations, starting from their leading eigenvectors."""
-    strengths, directions = np.linalg.eigh(associations)
-    leading = [place for place in np.argsort(-strengths)[:themes] if strengths[place] > 1e-9]
-    start = directions[:, leading] * np.sqrt(strengths[leading])
-    heavier_side = np.where((start * np.abs(start)).sum(axis=0) < 0, -1, 1)
-    weights = (start * heavier_side).clip(min=0) + 0.01
-    for _ in range(_FACTORIZATION_STEPS):
-        weights *= 0.5 + 0.5 * (associations @ weights) / (weights @ (weights.T @ weights) + 1e-12)
-    return weights.round(6)
+    totals = scratch.store(counts.groupBy("word").agg(F.sum("count").cast("double").alias("total")))
+    expected = F.col("total") * F.col("other_total") / single_value(totals, F.sum("total"))
+    weight = F.log((F.col("count") + _SMOOTHING) / (expected + _SMOOTHING))
+    pairs = counts.join(totals, "word").join(totals.toDF("other", "other_total"), "other")
+    return scratch.store(pairs.select("word", "other", weight.alias("weight")).where("weight > 0"))
+
+
+def _leading_factors(associations: DataFrame, themes: int, scratch: Scratch) -> DataFrame:
+    """Per word, its entries in the leading eigenvectors, each scaled by the root of its eigenvalue."""
+    width = 2 * themes
+    start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda column: F.xxhash64(column, "word") / 2.0**63)
+    basis = associations.select("word").distinct().withColumn("vector", start)
+
+    def product() -> DataFrame:
+        return scratch.store(vector_sum(associations.join(basis.toDF("other", "vector"), "other"), ["word"], width))
+
+    for _ in range(_SUBSPACE_STEPS):
+        image = product()
+        lengths, axes = np.linalg.eigh(sum_over_blocks(image, lambda block: block.T @ block, width))
+        spanned = lengths > 1e-12 * lengths.max()
+        basis = times(image, axes * spanned / np.sqrt(np.where(spanned, lengths, 1)))
+
+    both = basis.join(product().toDF("word", "image"), "word").select(F.concat("vector", "image").alias("vector"))
+    within = sum_over_blocks(both, lambda block: block[:, :width].T @ block[:, width:], 2 * width)
+    strengths, directions = (np.flip(part, -1)[..., :themes] for part in np.linalg.eigh(within))
+    return times(basis, directions * np.sqrt(strengths.clip(min=0)))
+
+
+def _rotation(factors: DataFrame, themes: int) -> np.ndarray:
+    """The rotation that leaves the least of the factors below zero. It changes none of their products."""
+    leaning = sum_over_blocks(factors, lambda block: (block * np.abs(block)).sum(axis=0), themes)
+    rotation = np.diag(np.where(leaning < 0, -1.0, 1.0))
+
+    def overlap(block: np.ndarray) -> np.ndarray:
+        return block.T @ (block @ rotation).clip(min=0)
+
+    for _ in range(_ROTATION_STEPS):
+        left, _, right = np.linalg.svd(sum_over_blocks(factors, overlap, themes))
+        rotation = left @ right
+    return rotation

@@ -1,27 +1,51 @@
 """Learn topics from curators' labels and give one to every work, also where no keyword matches.
 
-The model is naive Bayes over title words. It trains in one aggregation, does well on few and partly
-wrong labels, and scores works where they lie, without a shuffle.
+The model is naive Bayes over title words. It trains in one aggregation and does well on few and partly
+wrong labels. It is a table with a row for every word that a training title has, which titles meet in a
+join; only the list of topics is collected.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import json
+import math
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.functions.text import words
 from scholarspark.models.holdout import is_held_out, report_quality
+from scholarspark.models.tall_matrix import vector_sum
 from scholarspark.operators.upsert import last_per_key
-from scholarspark.runtime.files import join
+from scholarspark.runtime.files import Files, join
 from scholarspark.runtime.records import only_record
-from scholarspark.runtime.scratch import Scratch
+from scholarspark.runtime.scratch import Scratch, materialize
 from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
 
-# The most frequent words that the model may use; this bounds what is shipped to the executors.
-VOCABULARY_SIZE = 1 << 18
+_SMOOTHING = 0.5
+# Logarithms are kept as whole numbers of this unit, so that their sums do not depend on the order of rows.
+_UNIT = 2.0**-24
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A topic and the number of training titles that have it."""
+
+    name: str
+    titles: int
+
+
+@dataclass(frozen=True)
+class Model:
+    """``likelihoods`` gives each ``word`` a ``vector`` with its log-likelihood under each of the ``topics``."""
+
+    topics: list[Topic]
+    likelihoods: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.likelihoods.write.parquet(join(folder, "likelihoods"))
+        listing = json.dumps(list(map(asdict, self.topics)))
+        Files(self.likelihoods.sparkSession).create_text(join(folder, "topics.json"), listing)
 
 
 def with_labels(works: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,56 +56,68 @@ def with_labels(works: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("data_role", role)
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
+def train(labelled: DataFrame) -> Model | None:
     """Fit the model to the titles of the training works; ``None`` if there are none."""
     examples = _with_terms(labelled.where(F.col("data_role") == "train"))
-    if examples.isEmpty():
+    sizes = sorted(examples.groupBy("labelled_topic").agg(F.count("*"), F.sum(F.size("terms"))).collect())
+    if not sizes:
         return None
-    stages = [
-        StringIndexer(inputCol="labelled_topic", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.5),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    names, titles, terms = map(list, zip(*sizes, strict=True))
+    by_topic = examples.select("labelled_topic", F.explode("terms").alias("word")).groupBy("word", "labelled_topic")
+    counts = F.map_from_entries(F.collect_list(F.struct("labelled_topic", "count")))
+    with Scratch(labelled.sparkSession, "word-counts") as scratch:
+        by_word = scratch.store(by_topic.count().groupBy("word").agg(counts.alias("counts")))
+        unseen_terms = _SMOOTHING * by_word.count()
+        shares = F.zip_with(
+            F.lit(names),
+            F.lit([total + unseen_terms for total in terms]),
+            lambda name, total: (F.zeroifnull(F.try_element_at("counts", name)) + _SMOOTHING) / total,
+        )
+        vector = F.transform(shares, lambda share: F.rint(F.log(share) / _UNIT)).alias("vector")
+        return Model(list(map(Topic, names, titles)), materialize(by_word.select("word", vector), "likelihoods"))
 
 
-def predict(model: PipelineModel | None, works: DataFrame) -> DataFrame:
-    """Add ``predicted_topic`` and its ``confidence`` to any works with a title."""
+def predict(model: Model | None, works: DataFrame) -> DataFrame:
+    """Add ``predicted_topic`` and its ``confidence`` to any works with a title and a key of their own."""
     if model is None:
         return works.withColumns(
             {"predicted_topic": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
-    indexer, *scorers = model.stages
-    return PipelineModel(scorers).transform(_with_terms(works)).select(
-        *works.columns,
-        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_topic"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    terms = _with_terms(works).select(KEY, F.explode_outer("terms").alias("word"), F.lit(_UNIT).alias("weight"))
+    summed = vector_sum(terms.join(model.likelihoods, "word", "left"), [KEY], len(model.topics))
+    priors = F.lit([math.log(topic.titles) for topic in model.topics])
+    scored = summed.withColumn("scores", F.zip_with("vector", priors, lambda likelihood, prior: likelihood + prior))
+    best = F.array_max("scores")
+    place = F.array_position("scores", best).cast("int")
+    predictions = scored.select(
+        KEY,
+        F.element_at(F.lit([topic.name for topic in model.topics]), place).alias("predicted_topic"),
+        (1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))).alias("confidence"),
     )
+    return works.join(predictions, KEY)
 
 
-def load(folder: str) -> PipelineModel:
+def load(spark: SparkSession, folder: str) -> Model:
     """The model that ``train_and_classify`` saved, for scoring later loads with ``predict``."""
-    return PipelineModel.load(join(folder, "model"))
+    topics = [Topic(**topic) for topic in json.loads(Files(spark).read_text(join(folder, "topics.json")))]
+    return Model(topics, spark.read.schema("word string, vector array<double>").parquet(join(folder, "likelihoods")))
 
 
 def train_and_classify(works: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Train, save the model and its held-out accuracy in a new folder, and classify all works."""
-    labelled = with_labels(works.select(KEY, "title"), labels)
     spark = works.sparkSession
     with Scratch(spark, "classifier") as scratch:
-        examples = scratch.store(labelled.where(F.isnotnull("labelled_topic")))
-        model = train(examples)
-        tested = predict(model, examples.where(F.col("data_role") == "test"))
-        is_right = (F.col("predicted_topic") == F.col("labelled_topic")).cast("double")
-        quality = tested.agg(F.count("*").alias("held_out_works"), F.avg(is_right).alias("accuracy"))
-        run_together(
-            spark,
-            lambda: model and model.save(join(folder, "model")),
-            lambda: report_quality(spark, folder, only_record(quality)),
-        )
-    return predict(model, labelled).drop("title")
+        labelled = scratch.store(with_labels(works.select(KEY, "title"), labels))
+        model = train(labelled)
+        classified = materialize(predict(model, labelled).drop("title"), "classified-works")
+    is_right = (F.col("predicted_topic") == F.col("labelled_topic")).cast("double")
+    tested = classified.where(F.col("data_role") == "test")
+    quality = tested.agg(F.count("*").alias("held_out_works"), F.avg(is_right).alias("accuracy"))
+    run_together(
+        spark, lambda: model and model.save(folder), lambda: report_quality(spark, folder, only_record(quality))
+    )
+    return classified
 
 
 def _with_terms(works: DataFrame) -> DataFrame:
-    # The constant term keeps the vocabulary from being empty when no title has a word.
-    return works.withColumn("terms", F.array_append(words("title"), ""))
+    return works.withColumn("terms", F.array_distinct(words("title")))

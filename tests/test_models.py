@@ -1,6 +1,7 @@
 """The trained models, judged on works that they have not seen."""
 
 import json
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from statistics import mean
@@ -18,6 +19,7 @@ from tests import brute_force as bf
 from tests.support import (
     TODAY,
     assert_same_rows,
+    checked,
     frame,
     input_rows,
     on_every_input,
@@ -40,7 +42,7 @@ def newest_labels(sf_dir: str) -> dict[str, str]:
 
 @on_every_input
 def test_every_work_gets_a_role_and_a_training_topic(spark, sf_dir):
-    actual, labels = rows_of(learning.topic_classifier(spark, sf_dir)), newest_labels(sf_dir)
+    actual, labels = rows_of(checked(learning.topic_classifier, spark, sf_dir)), newest_labels(sf_dir)
     titles = {row[KEY]: row["title"].lower() for row in sql_rows("silver_works", sf_dir)}
     assert sorted(row[KEY] for row in actual) == sorted(titles)
     taught = {row["labelled_topic"] for row in actual if row["data_role"] == "train"}
@@ -62,7 +64,7 @@ def test_the_classifier_is_accurate_reports_it_and_can_be_reloaded(spark, data_r
     accuracy = mean(row["predicted_topic"] == row["labelled_topic"] for row in classified if row["data_role"] == "test")
     assert accuracy >= least_accuracy
     assert json.loads((tmp_path / "quality.json").read_text())["accuracy"] == pytest.approx(accuracy)
-    rescored = topic_classifier.predict(topic_classifier.load(str(tmp_path)), works)
+    rescored = topic_classifier.predict(topic_classifier.load(spark, str(tmp_path)), works)
     assert_same_rows(rescored.select(KEY, "predicted_topic", "confidence"), classified)
 
 
@@ -83,7 +85,7 @@ def test_one_topic_and_titles_without_words_are_enough_to_train(spark):
 
 @on_every_input
 def test_every_work_gets_a_chance_of_being_cited(spark, sf_dir):
-    actual = rows_of(learning.cited_work_predictor(spark, sf_dir))
+    actual = rows_of(checked(learning.cited_work_predictor, spark, sf_dir))
     assert all(0 <= row.pop("cited_probability") <= 1 for row in actual)
     works = sql_rows("silver_works", sf_dir)
     assert_same_rows(
@@ -121,7 +123,7 @@ def test_training_works_that_all_agree(spark, citations):
 
 @on_every_input
 def test_theme_shares_cover_every_work_of_every_month(spark, sf_dir):
-    actual = rows_of(learning.semantic_topic_model(spark, sf_dir))
+    actual = rows_of(checked(learning.semantic_topic_model, spark, sf_dir))
     months = {row["publication_month"]: row["paper_count"] for row in sql_rows("papers_by_month", sf_dir)}
     counted = bf.grouped((row["publication_month"], row["paper_count"]) for row in actual)
     assert {month: sum(counts) for month, counts in counted.items()} == months
@@ -137,3 +139,28 @@ def test_themes_agree_with_curators_labels_that_they_never_saw(spark, data_root)
     topics_in = bf.grouped((theme_id, labels[key]) for theme_id, key in assigned if key in labels)
     purity = sum(max(Counter(topics).values()) for topics in topics_in.values()) / sum(map(len, topics_in.values()))
     assert purity >= 0.6
+
+
+def test_a_small_theme_of_rare_words_is_found_in_a_large_vocabulary(spark):
+    draw = random.Random(2)
+    planted = [theme for theme, titles in enumerate([5_400] * 7 + [2_000]) for _ in range(titles)]
+    rows = [
+        work(f"{theme}/{n}", title=" ".join(f"t{theme}w{word}" for word in draw.sample(range(440), 8)))
+        for n, theme in enumerate(planted)
+    ]
+    works = valid(spark, rows)
+    model = themes.learn_themes(works)
+    assert model.weights.count() == 8 * 440
+    found = bf.grouped((theme_id, key[0]) for theme_id, key in values_of(model.assign(works), "theme_id", KEY))
+    assert themes.NO_THEME not in found
+    assert all(len(set(origins)) == 1 for origins in found.values())
+
+
+def test_the_classifier_knows_every_training_word_however_many_and_rare(spark):
+    many = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(900)), lambda n: F.concat_ws("x", "id", n)), " ")
+    columns = {KEY: F.col("id").cast("string"), "labelled_topic": (F.col("id") % 2).cast("string"), "title": many}
+    labelled = spark.range(300).withColumns(columns | {"data_role": F.lit("train")})
+    model = topic_classifier.train(labelled)
+    assert model.likelihoods.count() == 270_000
+    one_word = topic_classifier.predict(model, labelled.withColumn("title", F.concat_ws("x", "id", F.lit(900))))
+    assert one_word.where("predicted_topic != labelled_topic").isEmpty()
