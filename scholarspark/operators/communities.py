@@ -15,25 +15,26 @@ from scholarspark.operators.network import WORKS_PER_PART, Network
 from scholarspark.runtime.scratch import Scratch, materialize
 from scholarspark.schemas import KEY
 
-# A name on more papers than this probably stands for many people, and its votes are scaled down. With
-# full votes it would win ties all over the network and draw everyone into one group.
-PLAUSIBLE_PAPERS = 200
-# Votes are whole numbers, so that their sums and ties do not depend on the order of rows.
-_FULL_VOTE = 1000
+# A vote grows slowly with its person's papers and fades on this scale, as a name on very many papers
+# probably stands for many people. With a full vote it would draw everyone into one group.
+_TYPICAL_CAREER = 100
+# Votes are whole numbers of this fineness, so that their sums and ties do not depend on the order of rows.
+_VOTE_UNIT = 1_000_000
 
 
-def assign_communities(
-    works: DataFrame, sweeps: int = 4, merge_share: float = 0.1, works_per_part: int = WORKS_PER_PART
-) -> DataFrame:
+def assign_communities(works: DataFrame, merge_share: float = 0.1, works_per_part: int = WORKS_PER_PART) -> DataFrame:
     """Each ``person`` who has a co-author, with their ``community``, named after its least person.
 
     The result does not depend on row order or partitioning: tied votes go to the label that started
-    at the more prolific person.
+    at the more prolific person. Labels spread until none changes. That always happens, because every change
+    raises the total weight of the links whose ends agree, or keeps it and lowers a label.
     """
     with Scratch(works.sparkSession, "communities") as scratch:
         network = Network(with_team(works).where(F.size("team") > 1), scratch, works_per_part)
         labels = network.persons.select("person", "paper_count", F.col("person").alias("label"))
-        for _ in range(sweeps):
+        states = set()
+        while (state := _checksum(labels)) not in states:
+            states.add(state)
             labels = scratch.store(_sweep(network, labels))
 
         merged = scratch.store(
@@ -46,16 +47,22 @@ def assign_communities(
         return materialize(members, "communities")
 
 
+def _checksum(labels: DataFrame) -> int | None:
+    return labels.agg(F.bit_xor(F.xxhash64("person", "label"))).first()[0]
+
+
 def _votes_at_works(network: Network, labels: DataFrame) -> DataFrame:
-    """Per work and label, the ``votes`` of the authors who have that label."""
-    vote = F.least(F.lit(_FULL_VOTE), F.ceil(_FULL_VOTE * PLAUSIBLE_PAPERS / F.col("paper_count")))
-    return network.to_works(labels).groupBy("work", "label").agg(F.sum(vote).alias("votes"))
+    """Per work and label, the ``votes`` of the authors who have that label, and the ``strongest`` of them."""
+    papers = F.col("paper_count")
+    vote = F.ceil(_VOTE_UNIT * F.log2(1 + papers) / (1 + (papers / _TYPICAL_CAREER) ** 2))
+    by_label = network.to_works(labels.withColumn("vote", vote)).groupBy("work", "label")
+    return by_label.agg(F.sum("vote").alias("votes"), F.max("vote").alias("strongest"))
 
 
 def _sweep(network: Network, labels: DataFrame) -> DataFrame:
     """Let the works choose a label, and then the persons."""
     # A work speaks to an author for the rest of its team, so one shared only with a hub says little.
-    weight = F.least(F.lit(_FULL_VOTE), F.greatest(F.sum("votes") - _FULL_VOTE, F.lit(1)))
+    weight = F.least(F.max("strongest"), F.sum("votes") - F.max("strongest"))
     at_works = _votes_at_works(network, labels).groupBy("work").agg(_most_voted("label"), weight.alias("weight"))
     return (
         network.to_persons(at_works)
