@@ -16,6 +16,7 @@ from scholarspark.operators.topics import topic_trends
 from scholarspark.operators.validation import quarantine_works
 from scholarspark.runtime.files import Files
 from scholarspark.runtime.records import json_document
+from scholarspark.runtime.scratch import Scratch
 from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
 from scholarspark.sources import catalog
@@ -49,6 +50,8 @@ UNIQUE_COLUMNS = {
 
 MONTHLY_FIGURES = ("paper_count", "total_citations", "average_citations")
 
+_TESTED_IN_SILVER = (KEY, "doi", "title", "publisher", "venue", "published_date", "citation_count", "authors")
+
 
 @dataclass(frozen=True)
 class CheckResult:
@@ -115,13 +118,24 @@ def tables_from_silver(works: DataFrame, dictionary: DataFrame) -> dict[Table, D
     }
 
 
+def trial_build(bronze: DataFrame, dictionary: DataFrame, today: date) -> Verdict:
+    """The verdict that a build would get, without a warehouse. Only what the tests need of Silver is stored."""
+    with Scratch(bronze.sparkSession, "trial-build") as scratch:
+        tables = {catalog.BRONZE: bronze} | tables_from_bronze(bronze, today)
+        works = tables[catalog.SILVER_WORKS] = scratch.store(tables[catalog.SILVER_WORKS].select(*_TESTED_IN_SILVER))
+        tables |= tables_from_silver(works, dictionary)
+        return quality_gate({table.name: rows for table, rows in tables.items()}, today)
+
+
 def rebuild_tables(warehouse: Warehouse, today: date, dictionary_csv: str | None = None) -> None:
     """Replace the dictionary and the eight derived tables, all in one version of the warehouse.
 
     Without a CSV file the stored dictionary stays, or the starter dictionary is used if there is none.
+    Loads are merged into Bronze once, so that the build, its tests and the report read it without a join.
     Silver is written first and read back, so the six tables that follow scan only their own columns.
     """
     with warehouse.transaction() as transaction:
+        transaction.merge_upserts(catalog.BRONZE)
         first = tables_from_bronze(transaction.read(catalog.BRONZE), today)
         if dictionary_csv is not None:
             first[catalog.DICTIONARY] = load_dictionary(warehouse.spark, dictionary_csv)

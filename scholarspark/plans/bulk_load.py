@@ -6,36 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.times import instant
+from scholarspark.operators import pages
 from scholarspark.operators.flatten import flatten_lines
-from scholarspark.operators.ledger import SUCCESS
-from scholarspark.operators.pages import page_items
-from scholarspark.operators.upsert import last_per_key, load_counts
+from scholarspark.operators.frames import join_summary, stack
+from scholarspark.operators.ledger import FAILED, SUCCESS
+from scholarspark.operators.upsert import last_per_key, line_counts, stored_versions
 from scholarspark.runtime.scratch import Scratch, materialize
 from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
-from scholarspark.sources.catalog import BRONZE, LEDGER
-from scholarspark.sources.warehouse import Warehouse
+from scholarspark.sources.catalog import BRONZE, DELIVERY_ID, INSERTED_BY, LEDGER, LOADED_PAGES
+from scholarspark.sources.warehouse import Transaction, Warehouse
+
+_COUNTS = ("fetched", "inserted", "updated")
 
 
 def load_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Archive, flatten and upsert the items of saved responses, and log one run for each fetch.
+    """Archive, flatten and upsert the items of every usable saved page, and log one run for each fetch.
+
+    Pages that are already loaded are skipped, so the job can be repeated over a growing table of responses,
+    and Bronze ends as if all had been loaded at once. A fetch is logged as failed until it has a usable page.
+    Returns the ``delivery_tally`` of what was loaded.
+    """
+    with Scratch(warehouse.spark, "responses") as scratch, warehouse.transaction() as transaction:
+        pending = responses.join(transaction.read(LOADED_PAGES), list(LOADED_PAGES.key), "left_anti")
+        new_pages = scratch.store(pages.first_copies(pages.read_responses(pending)))
+        answered = new_pages.select("batch_id").distinct()
+        logged = stack(answered, transaction.read(LEDGER).select("batch_id"))
+        unanswered = pending.select("batch_id").distinct().join(logged, "batch_id", "left_anti")
+        outcomes = stack(answered, unanswered.withColumn("error_message", F.lit("no request got a usable page")))
+        return _load_pages(warehouse, transaction, scratch, new_pages, outcomes)
+
+
+def load_complete_fetches(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Load each fetch whole or not at all: the pages along its cursor chain, unless one of them is missing.
 
-    Fetches that the ledger already shows as loaded are skipped, so the job can be repeated over a
-    growing table of responses. Returns the ``delivery_tally`` of what was loaded.
+    A broken fetch is logged as failed and tried again by the next call; a successful one is skipped from then
+    on. Returns each tried fetch's ``batch_id`` with its ``missing_cursor``, which is null on success.
     """
-    spark, started = warehouse.spark, instant(datetime.now(UTC))
-    with Scratch(spark, "responses") as scratch, warehouse.transaction() as transaction:
+    with Scratch(warehouse.spark, "fetches") as scratch, warehouse.transaction() as transaction:
         loaded = transaction.read(LEDGER).where(F.col("status") == SUCCESS)
-        pending = responses.join(loaded, "batch_id", "left_anti")
-        works = scratch.store(flatten_lines(warehouse.archive.add_bundle(page_items(pending))))
-        runs = _finished_runs(pending, load_counts(transaction.read(BRONZE), works)).withColumn("started_at", started)
-        tally, *_ = run_together(
-            spark,
-            lambda: materialize(delivery_tally(works), "tally"),
-            lambda: transaction.upsert(BRONZE, _bronze_rows(works, started)),
-            lambda: transaction.upsert(LEDGER, runs),
-        )
-    return tally
+        read = scratch.store(pages.read_responses(responses.join(loaded, "batch_id", "left_anti")))
+        walked = scratch.store(pages.walked_requests(read))
+        walks = materialize(pages.describe_walks(walked).select("batch_id", "missing_cursor"), "walks")
+        whole = walked.where(F.isnotnull("step")).join(walks.where(F.isnull("missing_cursor")), "batch_id")
+        error = F.concat(F.lit("no usable page was saved for cursor "), "missing_cursor").alias("error_message")
+        new_pages = read.join(whole.select("page.response_id", "step"), "response_id")
+        _load_pages(warehouse, transaction, scratch, new_pages, walks.select("batch_id", error))
+    return walks
 
 
 def replay_archive(warehouse: Warehouse) -> DataFrame:
@@ -45,7 +62,7 @@ def replay_archive(warehouse: Warehouse) -> DataFrame:
         tally, _ = run_together(
             warehouse.spark,
             lambda: materialize(delivery_tally(works), "tally"),
-            lambda: transaction.replace(BRONZE, _bronze_rows(works, F.current_timestamp())),
+            lambda: transaction.replace(BRONZE, _replayed(works).withColumn("ingested_at", F.current_timestamp())),
         )
     return tally
 
@@ -55,22 +72,59 @@ def delivery_tally(works: DataFrame) -> DataFrame:
     return works.groupBy(KEY).agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("deliveries"))
 
 
-def _bronze_rows(works: DataFrame, now: Column) -> DataFrame:
+def _last_lines(works: DataFrame) -> DataFrame:
     """The last line of each key, with batches taken in ``batch_id`` order and lines in delivery order."""
-    return last_per_key(works, [KEY], ["batch_id", "line_order"]).withColumn("ingested_at", now)
-
-
-def _finished_runs(responses: DataFrame, counts: DataFrame) -> DataFrame:
-    """A successful ledger row for each fetch, also for one that yielded no items."""
-    return (
-        responses.select("batch_id")
-        .distinct()
-        .join(counts, "batch_id", "left")
-        .select(
-            "batch_id",
-            F.current_timestamp().alias("completed_at"),
-            F.lit(SUCCESS).alias("status"),
-            *(F.zeroifnull(name).alias(f"{name}_count") for name in ("fetched", "inserted", "updated")),
-            *(F.lit(None).cast("string").alias(name) for name in ("search_text", "incremental_from", "error_message")),
-        )
+    return last_per_key(works, [KEY], ["batch_id", "line_order"])
+
+
+def _replayed(works: DataFrame) -> DataFrame:
+    """A batch load replaces whatever is stored. Of the lines streamed in after it, the greatest id wins."""
+    loaded, streamed = _last_lines(works.where(F.isnull(DELIVERY_ID))), works.where(F.isnotnull(DELIVERY_ID))
+    if streamed.isEmpty():
+        return loaded
+    streamed = join_summary(streamed, loaded.select(KEY, F.col("batch_id").alias("last_load")), [KEY], "left")
+    since_load = streamed.where("last_load IS NULL OR batch_id > last_load").drop("last_load")
+    return last_per_key(stack(loaded, since_load), [KEY], [DELIVERY_ID, "batch_id"])
+
+
+def _load_pages(
+    warehouse: Warehouse, transaction: Transaction, scratch: Scratch, new_pages: DataFrame, outcomes: DataFrame
+) -> DataFrame:
+    """Load the pages, log each fetch of ``outcomes`` (``batch_id``, ``error_message``), and return the tally."""
+    started = instant(datetime.now(UTC))
+    items = pages.items_of(new_pages, *{"step"}.intersection(new_pages.columns))
+    works = scratch.store(flatten_lines(warehouse.archive.add_bundle(items)))
+    tally = materialize(delivery_tally(works), "tally")
+
+    page = F.struct("batch_id", "response_id")
+    stored = stored_versions(transaction.read(BRONZE, with_bookkeeping=True), tally)
+    keys = tally.join(stored.select(KEY, INSERTED_BY, page.alias("stored")), KEY, "left")
+    inserted_by = F.when(F.isnull("stored"), F.col("first_batch_id")).otherwise(F.col(INSERTED_BY))
+    keys = scratch.store(keys.select(KEY, "stored", inserted_by.alias(INSERTED_BY)))
+
+    # A page that was saved late must not undo what a later page or fetch has delivered.
+    winners = _last_lines(works).join(keys, KEY).where(F.isnull("stored.response_id") | (page > F.col("stored")))
+    lines = join_summary(works.groupBy(KEY, "batch_id").agg(F.count("*").alias("lines")), keys, [KEY])
+    counts = lines.groupBy("batch_id").agg(*line_counts(F.col("batch_id").eqNullSafe(F.col(INSERTED_BY)), "lines"))
+    runs = _ledger_rows(outcomes.join(counts, "batch_id", "left"), transaction.read(LEDGER), started)
+    run_together(
+        warehouse.spark,
+        lambda: transaction.upsert(BRONZE, winners.withColumn("ingested_at", started)),
+        lambda: transaction.upsert(LOADED_PAGES, new_pages.withColumnRenamed("cursor", "request_cursor")),
+        lambda: transaction.upsert(LEDGER, runs),
+    )
+    return tally
+
+
+def _ledger_rows(fetches: DataFrame, ledger: DataFrame, started: Column) -> DataFrame:
+    """A row for each fetch, also for one without items. Counts add to those of its earlier pages."""
+    earlier = ledger.select("batch_id", "started_at", *(f"{name}_count" for name in _COUNTS))
+    return fetches.join(earlier, "batch_id", "left").select(
+        "batch_id",
+        F.coalesce("started_at", started).alias("started_at"),
+        F.current_timestamp().alias("completed_at"),
+        F.when(F.isnull("error_message"), SUCCESS).otherwise(FAILED).alias("status"),
+        *((F.zeroifnull(name) + F.zeroifnull(f"{name}_count")).alias(f"{name}_count") for name in _COUNTS),
+        *(F.lit(None).cast("string").alias(name) for name in ("search_text", "incremental_from")),
+        "error_message",
     )

@@ -13,6 +13,7 @@ from scholarspark.operators import extract
 from scholarspark.operators.extract import Scope
 from scholarspark.operators.flatten import flatten_lines
 from scholarspark.operators.marks import with_marks
+from scholarspark.operators.payloads import trim_payloads
 from scholarspark.operators.upsert import last_per_key, line_counts, stored_versions
 from scholarspark.plans.runs import LoadCounts, Run, logged_run
 from scholarspark.runtime.records import from_records, only_record, utc_text
@@ -60,20 +61,23 @@ def ingest(
     *,
     max_records: int | None = None,
     full_refresh: bool = False,
+    trim_members: bool = False,
     audit: Callable[[Snapshot], None] | None = None,
 ) -> IngestResult:
     """Load the lines of ``source`` (``line_id``, ``payload``) that the scope asks for into Bronze.
 
     ``max_records`` caps the run at its oldest-indexed records. The mark is inclusive, so capped runs
     stop advancing once that many records share one instant. ``full_refresh`` ignores the saved mark
-    but empties nothing. ``audit`` sees the warehouse as the load would leave it and may raise to stop it.
+    but empties nothing. ``trim_members`` cuts records down to the requested members before they are archived
+    and stored. ``audit`` sees the warehouse as the load would leave it and may raise to stop it.
 
     Works, mark and success are published together. After any error only the failed ledger row and the
     archive remain, and the next run starts from the same place.
     """
     spark, position = warehouse.spark, position_of(warehouse, scope, full_refresh)
     with Scratch(spark, "ingest") as scratch, logged_run(warehouse, scope.search_text, position.mark_used) as run:
-        lines = scratch.store(extract.fetch(source, scope, position.mark_used, max_records))
+        fetched = extract.fetch(source, scope, position.mark_used, max_records)
+        lines = scratch.store(trim_payloads(fetched) if trim_members else fetched)
         raw_file = warehouse.archive.add_batch(run.batch_id, lines, ["fetch_order"])
         with warehouse.transaction() as transaction:
             tally = _tally(transaction.read(BRONZE), lines)

@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators import changes, gold, ledger, marks
+from scholarspark.operators import changes, gold, ledger, marks, repair
 from scholarspark.operators.frames import stack
 from scholarspark.operators.payloads import backfill_from_payloads
 from scholarspark.operators.silver import silver_works
 from scholarspark.operators.upsert import as_bronze_rows, merge_deliveries, stored_versions
+from scholarspark.runtime.scratch import Scratch, materialize
 from scholarspark.runtime.session import run_together
+from scholarspark.schemas import KEY
 from scholarspark.sources import catalog
 from scholarspark.sources.dictionary import load_dictionary
 from scholarspark.sources.export import YearlyExport
@@ -18,6 +20,10 @@ from scholarspark.sources.tables import spread_for_parsing
 from scholarspark.sources.warehouse import Warehouse
 
 
+class LateDeliveryError(ValueError):
+    """A delivery belongs before one that the citation history of its work already holds."""
+
+
 def store_dictionary(warehouse: Warehouse, dictionary_csv: str) -> None:
     """Replace the stored topic dictionary with a CSV file's rows."""
     with warehouse.transaction() as transaction:
@@ -25,13 +31,10 @@ def store_dictionary(warehouse: Warehouse, dictionary_csv: str) -> None:
 
 
 def upsert_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Merge flattened deliveries into Bronze; the last arrival of a key replaces its whole row.
-
-    A backlog that is large beside Bronze is written out with it as one merged table.
-    """
+    """Write Bronze and flattened deliveries as one merged table; the last arrival of a key replaces its whole row."""
     with warehouse.transaction() as transaction:
         transaction.upsert(catalog.BRONZE, as_bronze_rows(deliveries))
-        transaction.compact_if_due(catalog.BRONZE)
+        transaction.merge_upserts(catalog.BRONZE)
 
 
 def advance_marks(warehouse: Warehouse, deliveries: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -55,6 +58,23 @@ def backfill_payload_columns(warehouse: Warehouse) -> None:
         transaction.replace(catalog.BACKFILLED_WORKS, backfill_from_payloads(bronze))
 
 
+def repair_bronze(warehouse: Warehouse) -> DataFrame:
+    """Derive Bronze's keys and columns anew from its payloads, and return what that did to each stored row.
+
+    Rows that lose to another row of the same work are added, whole, to the table ``merged_works``.
+    """
+    with warehouse.transaction() as transaction:
+        bronze = spread_for_parsing(transaction.read(catalog.BRONZE, with_bookkeeping=True))
+        judged = repair.with_actions(materialize(repair.reflatten(bronze), "reflattened"))
+        merged = stack(transaction.read(catalog.MERGED_WORKS), repair.merged_rows(judged))
+        run_together(
+            warehouse.spark,
+            lambda: transaction.replace(catalog.BRONZE, repair.repaired_rows(judged)),
+            lambda: transaction.replace(catalog.MERGED_WORKS, merged),
+        )
+    return judged.select(f"stored.{KEY}", "new_key", "action", "changed_columns")
+
+
 def restate_months(warehouse: Warehouse, deliveries: DataFrame, today: date) -> DataFrame:
     """Load deliveries, correct the monthly table by their difference, and return the restated months.
 
@@ -83,24 +103,33 @@ def restate_months(warehouse: Warehouse, deliveries: DataFrame, today: date) ->
 def extend_citation_history(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Close and extend the stored citation history, which starts from Bronze if there is none.
 
-    The greatest applied ``arrival_id`` is published with the history, and deliveries up to it are skipped.
+    The applied deliveries are published with the history and skipped from then on. The history keeps changes
+    only, so it cannot take in a delivery that precedes an applied one of the same work. Such a delivery
+    raises ``LateDeliveryError`` and nothing is changed.
     """
-    with warehouse.transaction() as transaction:
+    with Scratch(warehouse.spark, "history") as scratch, warehouse.transaction() as transaction:
+        fresh = deliveries.select(KEY, "arrival_id", "citation_count", "received_at", "batch_id")
         if transaction.has(catalog.CITATION_HISTORY):
-            [applied] = transaction.read(catalog.HISTORY_PROGRESS).first()
+            applied = transaction.read(catalog.APPLIED_DELIVERIES)
+            fresh = scratch.store(fresh.join(applied, "arrival_id", "left_anti"))
+            _refuse_late_deliveries(fresh, applied)
         else:
-            applied = None
             transaction.replace(catalog.CITATION_HISTORY, changes.open_history(transaction.read(catalog.BRONZE)))
-        fresh = deliveries if applied is None else deliveries.where(F.col("arrival_id") > applied)
         updates = changes.history_updates(transaction.read(catalog.CITATION_HISTORY), fresh)
-        progress = fresh.agg(F.coalesce(F.max("arrival_id"), F.lit(applied)).alias("last_arrival_id"))
         run_together(
             warehouse.spark,
             lambda: transaction.upsert(catalog.CITATION_HISTORY, updates),
-            lambda: transaction.replace(catalog.HISTORY_PROGRESS, progress),
+            lambda: transaction.upsert(catalog.APPLIED_DELIVERIES, fresh),
         )
 
 
+def _refuse_late_deliveries(fresh: DataFrame, applied: DataFrame) -> None:
+    earliest = fresh.groupBy(KEY).agg(F.min("arrival_id").alias("earliest"))
+    latest = stored_versions(applied, fresh).groupBy(KEY).agg(F.max("arrival_id").alias("latest"))
+    if late := earliest.join(latest, KEY).where("earliest < latest").first():
+        raise LateDeliveryError(f"delivery {late.earliest} of {late[KEY]!r} precedes the applied {late.latest}")
+
+
 def refresh_export(export: YearlyExport, bronze: DataFrame, deliveries: DataFrame, today: date) -> list[int]:
     """Bring an export of ``bronze`` up to date with deliveries, and return the years that were rewritten.
 

@@ -37,10 +37,13 @@ def refresh(
     *,
     max_records: int | None = None,
     full_refresh: bool = False,
+    trim_members: bool = False,
     dictionary_csv: str | None = None,
 ) -> RefreshResult:
     """The regular run: ingest, build, test, report. The load and its mark stay even if a test fails."""
-    load = ingest(warehouse, source, scope, max_records=max_records, full_refresh=full_refresh)
+    load = ingest(
+        warehouse, source, scope, max_records=max_records, full_refresh=full_refresh, trim_members=trim_members
+    )
     return RefreshResult(load, build_and_report(warehouse, today, dictionary_csv))
 
 

@@ -1,10 +1,11 @@
 """Logging of load attempts in the warehouse's ledger."""
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from typing import Self
 
 from scholarspark.operators.ledger import FAILED, RUNNING, SUCCESS
 from scholarspark.runtime.records import from_records, utc_text
@@ -36,31 +37,47 @@ class Run:
     updated_count: int = 0
     error_message: str | None = None
 
-    def log(self, transaction: Transaction) -> None:
-        transaction.upsert(LEDGER, from_records(transaction.spark, [asdict(self)], LEDGER.schema))
+    def succeeded(self, counts: LoadCounts) -> Self:
+        figures = {f"{name}_count": value for name, value in asdict(counts).items()}
+        return replace(self, status=SUCCESS, completed_at=datetime.now(UTC), **figures)
+
+    def failed(self, error: Exception) -> Self:
+        message = str(error) or type(error).__name__
+        return replace(self, status=FAILED, completed_at=datetime.now(UTC), error_message=message)
 
     def log_success(self, transaction: Transaction, counts: LoadCounts) -> None:
         """Record success in the transaction that holds the run's works, so both appear together."""
-        figures = {f"{name}_count": value for name, value in asdict(counts).items()}
-        replace(self, status=SUCCESS, completed_at=datetime.now(UTC), **figures).log(transaction)
+        log_runs(transaction, [self.succeeded(counts)])
 
 
-@contextmanager
-def logged_run(
-    warehouse: Warehouse, search_text: str | None = None, mark: datetime | None = None, batch_id: str | None = None
-) -> Iterator[Run]:
-    """Publish a run as running. If the block raises, publish it as failed and pass the error on.
+def new_batch_id(start: datetime) -> str:
+    """The UTC start, which makes ids sort by time, and eight random hex digits."""
+    return f"{start:%Y%m%dT%H%M%SZ}_{secrets.token_hex(4)}"
 
-    A new batch id is the UTC start, which makes ids sort by time, and eight random hex digits.
-    """
-    now = datetime.now(UTC)
-    run = Run(batch_id or f"{now:%Y%m%dT%H%M%SZ}_{secrets.token_hex(4)}", now, search_text, utc_text(mark))
+
+def log_runs(transaction: Transaction, runs: Sequence[Run]) -> None:
+    transaction.upsert(LEDGER, from_records(transaction.spark, list(map(asdict, runs)), LEDGER.schema))
+
+
+@contextmanager
+def running(warehouse: Warehouse, runs: Sequence[Run]) -> Iterator[None]:
+    """Publish the runs as running. If the block raises, publish them as failed and pass the error on."""
     with warehouse.transaction() as transaction:
-        run.log(transaction)
+        log_runs(transaction, runs)
     try:
-        yield run
+        yield
     except Exception as error:
-        message = str(error) or type(error).__name__
         with warehouse.transaction() as transaction:
-            replace(run, status=FAILED, completed_at=datetime.now(UTC), error_message=message).log(transaction)
+            log_runs(transaction, [run.failed(error) for run in runs])
         raise
+
+
+@contextmanager
+def logged_run(
+    warehouse: Warehouse, search_text: str | None = None, mark: datetime | None = None, batch_id: str | None = None
+) -> Iterator[Run]:
+    """One run that starts now and is ``running`` during the block."""
+    now = datetime.now(UTC)
+    run = Run(batch_id or new_batch_id(now), now, search_text, utc_text(mark))
+    with running(warehouse, [run]):
+        yield run

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system a path names: local, HDFS or an object store."""
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,12 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def first_match(self, folder: str, pattern: str) -> str | None:
+        """The first path that matches a glob pattern, both relative to a folder; ``None`` if none does."""
+        system, _ = self._locate(folder)
+        found = system.globStatus(self._path(join(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder), pattern)))
+        return "/".join(found[0].getPath().toString().split("/")[-1 - pattern.count("/") :]) if found else None
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)

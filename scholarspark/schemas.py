@@ -113,7 +113,9 @@ INDEX_ACTIVITY = struct(
     max_delay_seconds=LONG,
 )
 
-HISTORY_PROGRESS = struct(last_arrival_id=LONG)
+APPLIED_DELIVERIES = struct(arrival_id=LONG, source_record_key=TEXT)
+
+LOADED_PAGES = struct(batch_id=TEXT, request_cursor=TEXT)
 
 # Bronze, Silver and quarantine.
 

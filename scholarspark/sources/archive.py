@@ -5,116 +5,164 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark import schemas
+from scholarspark.operators.frames import broadcast_if_few, stack
 from scholarspark.runtime.files import Files, join, unique_name
-from scholarspark.runtime.records import from_records
+from scholarspark.runtime.scratch import Scratch
+from scholarspark.sources.catalog import DELIVERY_ID
 from scholarspark.sources.json_lines import line_order
 
 _FOLDER_PREFIX = "batch_id="
 # A line of a bundle is a JSON object: the item's origin, then this member with the item itself.
-_ORIGIN = "batch_id string, response_id bigint, item_position bigint"
+_ORIGIN = {"batch_id": "string", "response_id": "bigint", "step": "bigint", "item_position": "bigint"}
 _ITEM_MEMBER = ',"item":'
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary, batch_id string"
+_BYTE_ORDER_MARK = "\ufeff"
+# ``monotonically_increasing_id`` counts a partition's rows below this number.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 class Archive:
-    """Text files in two layouts: a folder for each large batch, and bundles of many small ones.
+    """Text files in a layout for each way in which lines arrive.
 
-    ``batches/batch_id=<id>`` holds a batch's lines as they came. They are range-partitioned before writing,
-    so a huge batch is spread over many tasks and its files, taken by part number, are in delivery order.
+    ``batches/batch_id=<id>`` holds the lines of one run as they came, and ``imports/import=<name>/batch_id=<id>``
+    those of many batches that were archived at once. Lines are range-partitioned before writing, so a huge
+    batch is spread over many tasks and its files, taken by part number, are in delivery order.
     ``bundles/<name>`` holds the items of saved responses, whose fetches are far too many for a folder each.
+    ``portions/batch_id=<id>`` holds streamed lines with their ids, which order them across portions.
 
-    Either is written aside and moved in when complete: a folder that exists is whole and never changes.
+    Each is written aside and published by one move when complete: a folder that exists is whole and never changes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root)
-        self._batches, self._bundles = join(root, "batches"), join(root, "bundles")
+        layouts = ("batches", "imports", "bundles", "portions")
+        self._batches, self._imports, self._bundles, self._portions = (join(root, name) for name in layouts)
         self._spark = spark
         self._files = Files(spark)
 
     def batch_ids(self) -> list[str]:
-        """The batches that have a folder of their own."""
+        """The batches that ``add_batch`` has archived."""
         return [unquote(name.removeprefix(_FOLDER_PREFIX)) for name in self._files.names(self._batches)]
 
     def batch_path(self, batch_id: str) -> str:
-        if not re.fullmatch(r"[\w.-]+", batch_id, re.ASCII):
-            raise ValueError(f"not a plain batch id: {batch_id!r}")
-        return join(self._batches, _FOLDER_PREFIX + batch_id)
+        """The folder that holds a batch, or will once ``add_batch`` has archived it."""
+        name = _folder_name(batch_id)
+        imported = self._files.first_match(self._imports, f"import=*/{name}")
+        return join(self._imports, imported) if imported else join(self._batches, name)
 
     def add_batch(self, batch_id: str, lines: DataFrame, order: Sequence[str]) -> str:
         """Archive the ``payload`` column as one batch, also if it is empty, and return the folder."""
         folder = self.batch_path(batch_id)
         if not self._files.exists(folder):
-            with self._draft_in(self._batches) as draft:
-                _ordered_writer(lines, order).text(draft)
-                self._files.move(draft, folder)
+            with self._published_as(self._batches, _folder_name(batch_id)) as draft:
+                _ordered_writer(lines, order, F.lit(False)).text(draft)
         return folder
 
     def add_batches(self, lines: DataFrame, order: Sequence[str]) -> None:
         """Archive each ``payload`` under its ``batch_id`` in one pass, skipping batches already there."""
-        archived = [{"batch_id": batch_id} for batch_id in self.batch_ids()]
-        if archived:
-            known = from_records(self._spark, archived, schemas.struct(batch_id=schemas.TEXT))
-            lines = lines.join(known, "batch_id", "left_anti")
-        with self._draft_in(self._batches) as draft:
-            _ordered_writer(lines, ["batch_id", *order], "batch_id").partitionBy("batch_id").text(draft)
-            for name in sorted(set(self._files.names(draft)) - set(self._files.names(self._batches))):
-                self._files.move(join(draft, name), join(self._batches, name))
+        for folder in self._folders_of_batches():
+            # Selecting only the partition column makes this a table of the archived files; none is opened.
+            files = self._spark.read.schema(_FILE_LISTING).format("binaryFile").load(folder)
+            lines = lines.join(files.select(_stored_batch_id()).distinct(), "batch_id", "left_anti")
+
+        place, marked = F.struct(*order), F.col("payload").startswith(_BYTE_ORDER_MARK)
+        first_line = F.min(F.struct(place.alias("place"), marked.alias("marked")))
+        marked_starts = lines.groupBy("batch_id").agg(first_line.alias("first_line")).where("first_line.marked")
+        with Scratch(self._spark, "archive") as scratch:
+            lines = lines.join(broadcast_if_few(scratch.store(marked_starts)), "batch_id", "left")
+            writer = _ordered_writer(lines, ["batch_id", *order], place == F.col("first_line.place"), "batch_id")
+            with self._published_as(self._imports, unique_name("import=lines")) as draft:
+                writer.partitionBy("batch_id").text(draft)
 
     def add_bundle(self, items: DataFrame) -> DataFrame:
-        """Archive ``page_items``, each with its batch, page and position, and return them as ``read`` does."""
-        origin = F.to_json(F.struct("batch_id", "response_id", "item_position"))
+        """Archive ``page_items``, each with its batch, page and position, and return them as ``read`` does.
+
+        Pages are in the order of their ``step`` if that is given, and else of their ``response_id``.
+        """
+        origin = F.to_json(F.struct(*(name for name in _ORIGIN if name in items.columns)))
         line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(_ITEM_MEMBER), "item_json", F.lit("}"))
-        folder = join(self._bundles, unique_name("bundle"))
-        with self._draft_in(self._bundles) as draft:
+        name = unique_name("bundle")
+        with self._published_as(self._bundles, name) as draft:
             items.select(line).write.text(draft)
-            self._files.move(draft, folder)
-        return self._read_bundles([folder])
+        return self._read_bundles([join(self._bundles, name)])
+
+    def add_portion(self, batch_id: str, lines: DataFrame) -> None:
+        """Archive the ``line_id`` and ``payload`` of streamed lines, unless the batch is already there."""
+        name = _folder_name(batch_id)
+        if not self._files.exists(join(self._portions, name)):
+            with self._published_as(self._portions, name) as draft:
+                lines.select("line_id", "payload").write.json(draft)
 
     def read(self) -> DataFrame:
         """All lines as ``batch_id``, ``line_order`` and ``payload``.
 
-        ``line_order`` sorts the lines of a batch as they were delivered. Like any text reader, this
-        takes a U+FEFF at the very start of a file for a byte-order mark; the file itself keeps it.
+        ``line_order`` sorts the lines of a batch as they were delivered. Streamed lines have a ``delivery_id``
+        instead, and the items of saved responses also have their ``response_id``.
         """
-        bundled = self._read_bundles([join(self._bundles, name) for name in self._files.names(self._bundles)])
-        return self._read_batches().unionByName(bundled) if self.batch_ids() else bundled
-
-    def _read_batches(self) -> DataFrame:
-        lines = self._spark.read.schema("payload string, batch_id string").text(self._batches)
+        bundled = self._read_bundles(list(filter(self._files.exists, [self._bundles])))
+        layouts = [bundled.withColumn(DELIVERY_ID, F.lit(None).cast("long"))]
+        layouts += map(self._read_batches, self._folders_of_batches())
+        if self._files.first_match(self._portions, f"{_FOLDER_PREFIX}*"):
+            streamed = self._spark.read.schema("line_id bigint, payload string, batch_id string").json(self._portions)
+            layouts.append(streamed.withColumnRenamed("line_id", DELIVERY_ID))
+        return stack(*layouts)
+
+    def _folders_of_batches(self) -> list[str]:
+        patterns = {self._batches: f"{_FOLDER_PREFIX}*", self._imports: f"import=*/{_FOLDER_PREFIX}*"}
+        return [folder for folder, pattern in patterns.items() if self._files.first_match(folder, pattern)]
+
+    def _read_batches(self, folder: str) -> DataFrame:
+        lines = self._spark.read.schema("payload string, batch_id string").text(folder)
         part_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
-        # Spark reads an empty partition value back as null.
-        batch_id = F.coalesce("batch_id", F.lit(""))
-        return lines.select(batch_id.alias("batch_id"), line_order(part_number).alias("line_order"), "payload")
+        return lines.select(_stored_batch_id(), line_order(part_number).alias("line_order"), "payload")
 
     def _read_bundles(self, folders: list[str]) -> DataFrame:
         line = F.col("line")
         origin = F.concat(F.substring_index(line, _ITEM_MEMBER, 1), F.lit("}"))
+        origin = F.from_json(origin, ", ".join(map(" ".join, _ORIGIN.items())))
         item_start = F.instr(line, _ITEM_MEMBER) + len(_ITEM_MEMBER)
-        lines = self._spark.read.schema("line string").text(folders).withColumn("origin", F.from_json(origin, _ORIGIN))
-        return lines.select(
+        lines = self._spark.read.schema("line string").text(folders, recursiveFileLookup=True)
+        page = "coalesce(origin.step, origin.response_id)"
+        return lines.withColumn("origin", origin).select(
             "origin.batch_id",
-            F.expr("struct(origin.response_id AS file, 0 AS split, origin.item_position AS line) AS line_order"),
+            F.expr(f"struct({page} AS file, 0 AS split, origin.item_position AS line) AS line_order"),
             line.substr(item_start, F.length(line) - item_start).alias("payload"),
+            "origin.response_id",
         )
 
     @contextmanager
-    def _draft_in(self, folder: str) -> Iterator[str]:
+    def _published_as(self, folder: str, name: str) -> Iterator[str]:
         draft = join(folder, unique_name("_draft"))
         try:
             yield draft
+            self._files.move(draft, join(folder, name))
         finally:
             self._files.remove(draft)
 
 
-def _ordered_writer(lines: DataFrame, order: Sequence[str], *kept: str) -> DataFrameWriter:
+def _folder_name(batch_id: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", batch_id, re.ASCII):
+        raise ValueError(f"not a plain batch id: {batch_id!r}")
+    return _FOLDER_PREFIX + batch_id
+
+
+def _stored_batch_id() -> Column:
+    """Spark reads an empty partition value back as null."""
+    return F.coalesce("batch_id", F.lit("")).alias("batch_id")
+
+
+def _ordered_writer(lines: DataFrame, order: Sequence[str], opens_batch: Column, *kept: str) -> DataFrameWriter:
+    """Readers drop a U+FEFF that starts a file, so a file whose first line starts with one gets a further one."""
     one_line = F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    opens_file = (F.col("_row") % _ROWS_PER_PARTITION == 0) | opens_batch
+    guard = F.when(opens_file & F.col("payload").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("_row", F.monotonically_increasing_id())
     # One file per task and batch, so that the part number alone gives the order of files.
-    return ordered.select(*kept, one_line.alias("payload")).write.option("maxRecordsPerFile", 0)
+    return ordered.select(*kept, F.concat(guard, one_line).alias("payload")).write.option("maxRecordsPerFile", 0)
 
 
 def describe_batches(archived: DataFrame) -> DataFrame:

@@ -9,27 +9,37 @@ from scholarspark.schemas import KEY
 
 # The id of the streamed delivery that a Bronze row came from; null for rows of batch loads.
 DELIVERY_ID = "delivery_id"
+# For a Bronze row from a saved response: the fetch that brought its key, if one did. It also has the ``response_id``.
+INSERTED_BY = "inserted_by"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. ``key`` allows upserts; ``bookkeeping`` columns are shown only on request."""
+    """A stored table. ``key`` allows upserts; ``bookkeeping`` columns are shown only on request.
+
+    A ``bucketed`` table is laid out by its key whenever it is written whole, so joins on the key never shuffle it.
+    """
 
     layer: str
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     bookkeeping: StructType = field(default_factory=StructType)
+    bucketed: bool = False
+
 
+_ROW_ORIGIN = schemas.struct(**{DELIVERY_ID: schemas.LONG, "response_id": schemas.LONG, INSERTED_BY: schemas.TEXT})
 
-BRONZE = Table("bronze", "raw_works", schemas.RAW_WORKS, (KEY,), schemas.struct(**{DELIVERY_ID: schemas.LONG}))
+BRONZE = Table("bronze", "raw_works", schemas.RAW_WORKS, (KEY,), _ROW_ORIGIN, bucketed=True)
 BACKFILLED_WORKS = Table("bronze", "backfilled_works", schemas.BACKFILLED_WORKS)
+MERGED_WORKS = Table("bronze", "merged_works", schemas.struct(schemas.RAW_WORKS, merged_into=schemas.TEXT))
 
 MARKS = Table("ops", "extract_state", schemas.EXTRACT_STATE, ("state_key",))
 LEDGER = Table("ops", "ingestion_runs", schemas.INGESTION_RUNS, ("batch_id",))
 RUN_STATES = Table("ops", "run_states", schemas.RUN_STATES, ("batch_id",))
 INDEX_ACTIVITY = Table("ops", "index_activity", schemas.INDEX_ACTIVITY, ("scope_id", "indexed_day"))
-HISTORY_PROGRESS = Table("ops", "history_progress", schemas.HISTORY_PROGRESS)
+APPLIED_DELIVERIES = Table("ops", "applied_deliveries", schemas.APPLIED_DELIVERIES, ("arrival_id",))
+LOADED_PAGES = Table("ops", "loaded_pages", schemas.LOADED_PAGES, ("batch_id", "request_cursor"))
 
 DICTIONARY = Table("reference", "topic_dictionary", schemas.DICTIONARY)
 
@@ -62,11 +72,13 @@ BUILT_TABLES = (
 ALL_TABLES = (
     BRONZE,
     BACKFILLED_WORKS,
+    MERGED_WORKS,
     MARKS,
     LEDGER,
     RUN_STATES,
     INDEX_ACTIVITY,
-    HISTORY_PROGRESS,
+    APPLIED_DELIVERIES,
+    LOADED_PAGES,
     CITATION_HISTORY,
     PERSON_SKETCHES,
     *BUILT_TABLES,

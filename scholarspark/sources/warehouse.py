@@ -86,46 +86,48 @@ class Transaction(Snapshot):
         """Adopt existing Parquet data as the table's rows, without copying or ever changing it."""
         self.folders[table.name] = [path]
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.folders[table.name] = [self._write(table, rows)]
+    def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> None:
+        """Write a table whole. It keeps its number of ``buckets``, which at first is that of shuffle partitions."""
+        buckets = buckets or (bucket_count(self.folders[table.name][0]) if self.has(table) else None)
+        if table.bucketed and not buckets:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.folders[table.name] = [self._write(table, rows, buckets)]
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let the rows, at most one per key, replace or extend the stored ones. Returns them as written."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
-        folder = self._write(table, rows)
-        self.folders[table.name] = [*self.folders.get(table.name, []), folder]
+        if self.has(table):
+            self.folders[table.name] = [*self.folders[table.name], self._write(table, rows)]
+        else:
+            self.replace(table, rows)
+        written = self._scan(table, self.folders[table.name][-1]).select(*table.schema.names)
         if len(self.folders[table.name]) > 1 + MAX_UPSERT_FOLDERS:
             self._fold_upserts(table)
-        return self._scan(table, folder).select(*table.schema.names)
+        return written
 
     def compact(self, table: Table, buckets: int | None = None) -> None:
-        """Rewrite a table as one folder, so that reading it needs no join.
+        """Rewrite a table as one folder, so that reading it needs no join."""
+        self.replace(table, self.read(table, with_bookkeeping=True), buckets)
 
-        With ``buckets`` it is laid out by key, and stays so in later rewrites. Loads and reads then join
-        it where it lies, also when the delivered keys are too many to broadcast.
-        """
-        buckets = buckets or (bucket_count(self.folders[table.name][0]) if self.has(table) else None)
-        self.folders[table.name] = [self._write(table, self.read(table, with_bookkeeping=True), buckets)]
-
-    def compact_if_due(self, table: Table) -> None:
-        """Compact a table whose upserts have grown so large that laying them over it slows every read."""
-        base, *upserts = self.folders[table.name]
-        files = Files(self.spark)
-        if upserts and sum(map(files.size, upserts)) >= REWRITE_SHARE * files.size(base):
+    def merge_upserts(self, table: Table) -> None:
+        """Compact a table unless it is one folder already."""
+        if len(self.folders.get(table.name, ())) > 1:
             self.compact(table)
 
     def _fold_upserts(self, table: Table) -> None:
-        self.compact_if_due(table)
         base, *upserts = self.folders[table.name]
-        if upserts:
+        files = Files(self.spark)
+        if sum(map(files.size, upserts)) >= REWRITE_SHARE * files.size(base):
+            self.compact(table)
+        else:
             self.folders[table.name] = [base, self._write(table, self._newest_rows(table, upserts))]
 
     def _write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> str:
         folder = join(self._root, table.layer, table.name, unique_name(f"v{self.version}"))
-        given = {field.name: field.dataType for field in table.bookkeeping if field.name in rows.columns}
-        schema = schemas.struct(table.schema, **given)
-        rows = rows.select(*schema.names).to(schema)
+        absent = {field.name: F.lit(None) for field in table.bookkeeping if field.name not in rows.columns}
+        schema = schemas.struct(table.schema, table.bookkeeping)
+        rows = rows.withColumns(absent).select(*schema.names).to(schema)
         if buckets:
             return write_bucketed(rows, folder, table.key, buckets)
         rows.write.parquet(folder)
@@ -142,6 +144,7 @@ class Warehouse:
         self.archive = Archive(spark, join(self.root, "raw"))
         self.report_path = join(self.root, "reports", "latest_metrics.json")
         self.verdict_path = join(self.root, "reports", "latest_build.json")
+        self.catalog_path = join(self.root, "reports", "latest_catalog.json")
 
     def snapshot(self) -> Snapshot:
         version = self._newest_version()

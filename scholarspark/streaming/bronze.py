@@ -19,7 +19,8 @@ from scholarspark.operators.silver import silver_works
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.topics import topic_month_totals
 from scholarspark.operators.upsert import line_counts, stored_versions
-from scholarspark.plans.runs import LoadCounts, logged_run
+from scholarspark.plans.runs import LoadCounts, logged_run, new_batch_id
+from scholarspark.runtime.files import Files, join
 from scholarspark.runtime.scratch import Scratch
 from scholarspark.runtime.session import run_together
 from scholarspark.schemas import KEY
@@ -41,21 +42,24 @@ def ingest_stream(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def load_portion(warehouse: Warehouse, lines: DataFrame, portion_id: str) -> None:
     """Load raw lines as one logged batch, exactly once per ``portion_id``.
 
-    The batch id ends in a digest of the portion's id. A repeated portion thereby finds its earlier
-    attempt in the ledger, and either skips the work or finishes it under the same batch id.
+    The first attempt notes its batch id in a file named after the portion. A repeated portion thereby finds
+    its ledger row, and either skips the work or finishes it under the same batch id.
     """
-    suffix = "_" + hashlib.sha256(portion_id.encode()).hexdigest()[:16]
-    attempt = warehouse.read(LEDGER).where(F.col("batch_id").endswith(suffix)).select("batch_id", "status").first()
-    if attempt and attempt.status == SUCCESS:
-        return
-    batch_id = attempt.batch_id if attempt else f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}{suffix}"
-    spark = warehouse.spark
+    spark, files = warehouse.spark, Files(warehouse.spark)
+    note = join(warehouse.root, "portions", hashlib.sha256(portion_id.encode()).hexdigest())
+    if files.exists(note):
+        batch_id = files.read_text(note)
+        if warehouse.read(LEDGER).where((F.col("batch_id") == batch_id) & (F.col("status") == SUCCESS)).first():
+            return
+    else:
+        batch_id = new_batch_id(datetime.now(UTC))
+        files.create_text(note, batch_id)
     with Scratch(spark, "portion") as scratch, logged_run(warehouse, batch_id=batch_id) as run:
-        warehouse.archive.add_batch(batch_id, lines, ["line_id"])
+        warehouse.archive.add_portion(batch_id, lines)
         numbered = lines.select(F.col("line_id").alias(DELIVERY_ID), F.lit(batch_id).alias("batch_id"), "payload")
         works = scratch.store(_last_deliveries(flatten_lines(numbered)))
         with warehouse.transaction() as transaction:
-            compared = _with_stored_ids(transaction, works)
+            compared = _with_stored_ids(works, scratch.store(_look_up(transaction, works).select(KEY, DELIVERY_ID)))
             counts = compared.agg(*line_counts(F.isnull("known"), "lines"))
             winners = _winners(compared).withColumn("ingested_at", instant(run.started_at))
             run_together(
@@ -86,10 +90,10 @@ def restate_topic_trends(warehouse: Warehouse, deliveries: DataFrame, tagger: Ta
     Both tables are published together, so a repeated portion has no new versions and changes nothing.
     """
     works = deliveries.withColumnsRenamed({"arrival_id": DELIVERY_ID, "received_at": "ingested_at"})
-    with warehouse.transaction() as transaction:
-        bronze = transaction.read(BRONZE)
-        winners = transaction.upsert(BRONZE, _winners(_with_stored_ids(transaction, _last_deliveries(works))))
-        added, withdrawn = (_topic_totals(rows, tagger, today) for rows in (winners, stored_versions(bronze, winners)))
+    with Scratch(warehouse.spark, "portion") as scratch, warehouse.transaction() as transaction:
+        stored = scratch.store(_look_up(transaction, works).drop("raw_payload"))
+        winners = transaction.upsert(BRONZE, _winners(_with_stored_ids(_last_deliveries(works), stored)))
+        added, withdrawn = (_topic_totals(rows, tagger, today) for rows in (winners, stored_versions(stored, winners)))
         trends = restate(transaction.read(TOPIC_TRENDS), added, withdrawn, ["publication_month", "topic"])
         transaction.replace(TOPIC_TRENDS, trends)
 
@@ -104,9 +108,13 @@ def _last_deliveries(works: DataFrame) -> DataFrame:
     return works.groupBy(KEY).agg(last.alias("last"), F.count("*").alias("lines")).select(KEY, "last.*", "lines")
 
 
-def _with_stored_ids(snapshot: Snapshot, works: DataFrame) -> DataFrame:
-    """Add ``known`` and the ``stored_id`` of its delivery to each work whose key Bronze holds."""
-    stored = stored_versions(snapshot.read(BRONZE, with_bookkeeping=True), works)
+def _look_up(snapshot: Snapshot, works: DataFrame) -> DataFrame:
+    """The Bronze rows with the keys of a portion. Callers store them, so that Bronze is read once per portion."""
+    return stored_versions(snapshot.read(BRONZE, with_bookkeeping=True), works)
+
+
+def _with_stored_ids(works: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``known`` and the ``stored_id`` of its delivery to each work whose key is among the stored rows."""
     known = stored.select(KEY, F.lit(True).alias("known"), F.col(DELIVERY_ID).alias("stored_id"))
     return works.join(known, KEY, "left")
 

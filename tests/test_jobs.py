@@ -1,6 +1,7 @@
 """What the batch jobs leave in the warehouse, also when they fail or are repeated."""
 
 import json
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from scholarspark.schemas import KEY
 from scholarspark.sources import catalog
 from scholarspark.sources.catalog import BRONZE, LEDGER, MARKS
 from scholarspark.sources.tables import read_table
+from scholarspark.sources.warehouse import Transaction
 from tests import brute_force as bf
 from tests.support import (
     TODAY,
@@ -30,6 +32,7 @@ from tests.support import (
     item,
     line,
     rows_of,
+    session_settings,
     sql_rows,
     store,
     values_of,
@@ -249,3 +252,41 @@ def test_history_built_in_steps_equals_history_built_at_once(spark, odd_dir):
     for portion in (deliveries.where("arrival_id < 400"), deliveries, deliveries):
         maintenance.extend_citation_history(warehouse, portion)
     assert_same_rows(warehouse.read(catalog.CITATION_HISTORY), sql_rows("citation_history", odd_dir))
+
+
+def test_a_late_delivery_is_applied_or_refused_but_never_skipped(spark, warehouse):
+    def extend(*deliveries):
+        maintenance.extend_citation_history(warehouse, frame(spark, "staged_works", list(deliveries)))
+
+    extend(delivery(10, "a", citation_count=1))
+    extend(delivery(5, "b", citation_count=2))
+    with pytest.raises(maintenance.LateDeliveryError, match="delivery 7 of 'a'"):
+        extend(delivery(7, "a", citation_count=3), delivery(11, "c"))
+    assert values_of(warehouse.read(catalog.CITATION_HISTORY), KEY, "citation_count") == [("a", 1), ("b", 2)]
+
+
+def test_one_delivery_is_written_out_as_a_merged_table(spark, typical_dir):
+    warehouse = new_warehouse(spark, typical_dir, BRONZE)
+    maintenance.upsert_deliveries(warehouse, frame(spark, "staged_works", [delivery(1, "a")]))
+    [folder] = warehouse.snapshot().folders[BRONZE.name]
+    assert spark.read.parquet(folder).count() == len(input_rows(typical_dir, "raw_works")) + 1
+
+
+def test_a_run_can_trim_records_to_the_requested_members(spark, warehouse):
+    ingest(warehouse, source(spark, item("a", abstract="Long and unwanted")), trim_members=True)
+    stored = values_of(warehouse.read(BRONZE), "raw_payload") + values_of(warehouse.archive.read(), "payload")
+    assert list(map(json.loads, stored)) == [item("a")] * 2
+
+
+def test_a_build_after_a_load_reads_bronze_without_a_join(spark, warehouse, monkeypatch):
+    plans, replace = {}, Transaction.replace
+
+    def recording(transaction, table, rows, *buckets):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        replace(transaction, table, rows, *buckets)
+
+    store(warehouse, BRONZE, [work("a"), work("b")])
+    monkeypatch.setattr(Transaction, "replace", recording)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refresh(warehouse, source(spark, item("a")), TODAY)
+    assert not re.search("Join|Exchange", plans[catalog.SILVER_WORKS] + plans[catalog.QUARANTINE])

@@ -8,8 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from scholarspark.operators.upsert import stored_versions
+from scholarspark.plans.ingest import ingest
 from scholarspark.plans.maintenance import refresh_export
 from scholarspark.runtime import scratch
+from scholarspark.runtime.files import Files
 from scholarspark.schemas import KEY
 from scholarspark.sources import warehouse as warehouse_module
 from scholarspark.sources.buckets import bucket_count
@@ -116,6 +119,14 @@ def test_bucketed_bronze_is_not_shuffled_and_stays_bucketed(spark, warehouse):
     assert values_of(warehouse.read(BRONZE), "citation_count") == [0] * 20 + [5]
 
 
+def test_a_second_load_does_not_shuffle_what_the_first_one_wrote(spark, warehouse):
+    ingest(warehouse, frame(spark, "work_lines", [line(1, item("a"))]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(stored_versions(warehouse.read(BRONZE), frame(spark, "raw_works", [work("a")])))
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1
+
+
 def test_a_load_into_bucketed_bronze(spark, warehouse):
     store(warehouse, BRONZE, [work("a"), work("b")])
     with warehouse.transaction() as transaction:
@@ -159,7 +170,31 @@ def test_an_archived_batch_is_never_altered(spark, warehouse):
     archive.add_batch("b1", later, ["line_id"])
     assert files_below(archive.batch_path("b1")) == before
     assert _archived(warehouse) == ["one  two", "", "", "new"]
-    assert sorted(path.name for path in Path(archive.root, "batches").iterdir()) == ["batch_id=b1", "batch_id=b2"]
+    assert sorted(path.name for path in Path(archive.root).rglob("batch_id=*")) == ["batch_id=b1", "batch_id=b2"]
+    assert not list(Path(archive.root).rglob("_draft*"))
+
+    archive.add_batch("b3", later, ["line_id"])
+    archive.add_batches(frame(spark, "work_lines", [line(6, "again", batch_id="b3")]), ["line_id"])
+    assert _archived(warehouse) == ["one  two", "", "", "new", "other", "new"]
+
+
+def test_many_batches_are_published_by_one_move(spark, warehouse, monkeypatch):
+    moves, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda files, *paths: moves.append(move(files, *paths)))
+    warehouse.archive.add_batches(frame(spark, "work_lines", [line(n, "x", f"b{n}") for n in range(20)]), ["line_id"])
+    assert len(moves) == 1
+    assert warehouse.archive.read().count() == 20
+
+
+def test_a_byte_order_mark_survives_at_any_place(spark, warehouse):
+    texts = ["\ufeff" * (n % 4) + ("" if n % 5 == 0 else str(n)) for n in range(1, 91)]
+    lines = frame(spark, "work_lines", [line(n, text, f"a{n // 7:02}") for n, text in enumerate(texts)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.archive.add_batches(lines, ["line_id"])
+        warehouse.archive.add_batch("b", lines, ["line_id"])
+    assert _archived(warehouse) == texts + texts
+    warehouse.archive.add_portion("c", lines)
+    assert values_of(warehouse.archive.read().where("batch_id = 'c'"), "delivery_id", "payload") == [*enumerate(texts)]
 
 
 def test_many_small_batches_share_a_bundle_of_traceable_lines(spark, warehouse):

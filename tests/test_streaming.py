@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from scholarspark import schemas
 from scholarspark.operators.tagging import Tagger
+from scholarspark.plans.bulk_load import replay_archive
 from scholarspark.plans.runs import Run
 from scholarspark.queries import streams
+from scholarspark.queries.common import new_warehouse
 from scholarspark.schemas import KEY
 from scholarspark.sources.catalog import BRONZE, INDEX_ACTIVITY, LEDGER, TOPIC_TRENDS
 from scholarspark.sources.dictionary import starter_dictionary
@@ -65,6 +68,36 @@ def test_a_late_or_repeated_portion_overwrites_nothing_newer_and_is_logged_once(
     assert warehouse.archive.read().count() == 3
 
 
+def test_the_archive_restores_a_stream_that_came_out_of_order(spark, warehouse):
+    newer, older = line(10, item("a", title=["Newer"])), line(5, item("a", title=["Older"]))
+    for name, portion in (("first", [newer]), ("second", [older, line(6, "cut\noff")])):
+        bronze.load_portion(warehouse, frame(spark, "work_lines", portion), name)
+    streamed = warehouse.snapshot().read(BRONZE, with_bookkeeping=True)
+    warehouse.archive.add_batch("1999", frame(spark, "work_lines", [line(99, item("a"))]), ["line_id"])
+    replay_archive(warehouse)
+    assert_same_rows(warehouse.snapshot().read(BRONZE, with_bookkeeping=True).drop("ingested_at"), streamed)
+
+    warehouse.archive.add_batch("2999", frame(spark, "work_lines", [line(1, item("a", title=["Last"]))]), ["line_id"])
+    replay_archive(warehouse)
+    assert values_of(warehouse.read(BRONZE).where("doi = 'a'"), "title") == ["Last"]
+
+
+def test_a_portion_looks_bronze_up_once(spark, typical_dir, monkeypatch):
+    scans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        scans.extend(name for name in writer._df.inputFiles() if name.endswith("raw_works.parquet"))
+        write(writer, path)
+
+    warehouse = new_warehouse(spark, typical_dir, BRONZE)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    bronze.load_portion(warehouse, frame(spark, "work_lines", [line(1, item("a"))]), "only")
+    assert len(scans) == 1
+    tagger = Tagger(starter_dictionary(spark))
+    bronze.restate_topic_trends(warehouse, frame(spark, "staged_works", [delivery(2, "a")]), tagger, TODAY)
+    assert len(scans) == 2
+
+
 def test_a_file_with_an_old_date_is_still_loaded(warehouse, lines):
     job = bronze.ingest_stream(lines.stream, warehouse)
     lines.land([line(2, item("a"))])
