@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarspark import schemas
 from scholarspark.operators.extract import Scope
 from scholarspark.plans.build import Verdict, build
-from scholarspark.plans.bulk_load import replay_archive
+from scholarspark.plans.bulk_load import load_complete_fetches, replay_archive
+from scholarspark.plans.documentation import publish_catalog
 from scholarspark.plans.ingest import ingest
+from scholarspark.plans.ingest_all import ingest_all
+from scholarspark.plans.maintenance import repair_bronze
 from scholarspark.plans.refresh import bootstrap, refresh
 from scholarspark.plans.report import publish_report
 from scholarspark.runtime.files import Files
@@ -46,6 +49,28 @@ def ingest_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome
     return asdict(ingest(warehouse, _source(warehouse, options), **_extraction(options)))
 
 
+def ingest_all_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
+    """Load new source lines for every configured extraction."""
+    scopes = warehouse.spark.read.schema(schemas.EXTRACT_SCOPES).parquet(options.scopes)
+    return {"runs": ingest_all(warehouse, _source(warehouse, options), scopes).toArrow().to_pylist()}
+
+
+def load_fetches_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
+    """Load the saved fetches whose pages are all there, and log the others as failed."""
+    walks = load_complete_fetches(warehouse, _responses(warehouse, options))
+    return only_record(walks.selectExpr("count(*) AS tried_fetches", "count(missing_cursor) AS failed_fetches"))
+
+
+def repair_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
+    """Derive Bronze's keys and columns anew from its payloads."""
+    return dict(sorted(repair_bronze(warehouse).groupBy("action").count().collect()))
+
+
+def catalog_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
+    """Write the catalog of all stored columns."""
+    return {"columns": publish_catalog(warehouse, options.today).count(), "file": warehouse.catalog_path}
+
+
 def build_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
     """Rebuild and test the derived tables."""
     return _tests(build(warehouse, options.today, options.dictionary))
@@ -65,8 +90,7 @@ def run_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
 
 def bootstrap_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
     """Load saved service responses, build and test, and write the report if all tests pass."""
-    responses = warehouse.spark.read.schema(schemas.RESPONSE_PAGES).parquet(options.responses)
-    return _tests(bootstrap(warehouse, spread_for_parsing(responses), options.today, options.dictionary))
+    return _tests(bootstrap(warehouse, _responses(warehouse, options), options.today, options.dictionary))
 
 
 def stream_command(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
@@ -95,9 +119,13 @@ def _source(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return spread_for_parsing(warehouse.spark.read.schema(schemas.WORK_LINES).parquet(options.source))
 
 
+def _responses(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return spread_for_parsing(warehouse.spark.read.schema(schemas.RESPONSE_PAGES).parquet(options.responses))
+
+
 def _extraction(options: argparse.Namespace) -> dict[str, Any]:
     scope = Scope(options.search, options.from_pub_date, options.until_pub_date)
-    return {"scope": scope, "max_records": options.max_records, "full_refresh": options.full_refresh}
+    return {"scope": scope} | {name: getattr(options, name) for name in ("max_records", "full_refresh", "trim_members")}
 
 
 def _tests(verdict: Verdict) -> Outcome:
@@ -110,19 +138,21 @@ def _bronze_size(warehouse: Warehouse) -> Outcome:
 
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    extracting = {
+    responses = {"--responses": {"required": True, "help": "Parquet table of saved responses"}}
+    source = {
         "--source": {"required": True, "help": "file or folder of source lines"},
         "--source-format": {"choices": ["parquet", "jsonl"], "default": "parquet"},
+    }
+    extracting = source | {
         "--search": {"default": Scope.search_text, "help": "words to look for in titles"},
         "--from-pub-date": {**day, "default": Scope.from_pub_date, "help": "first publication date"},
         "--until-pub-date": {**day, "help": "last publication date"},
         "--max-records": {"type": int, "help": "take only so many of the oldest-indexed records"},
         "--full-refresh": {"action": "store_true", "help": "ignore the saved mark"},
+        "--trim-members": {"action": "store_true", "help": "store only the 14 requested members of each record"},
     }
-    building = {
-        "--today": {**day, "default": datetime.now(UTC).date(), "help": "the day as of which works are validated"},
-        "--dictionary": {"help": "CSV file that replaces the stored topic dictionary"},
-    }
+    today = {"--today": {**day, "default": datetime.now(UTC).date(), "help": "the day as of which works are validated"}}
+    building = today | {"--dictionary": {"help": "CSV file that replaces the stored topic dictionary"}}
     streaming = {
         "--landing": {"required": True, "help": "folder in which Parquet files of source lines land"},
         "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
@@ -131,19 +161,23 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         adopt_command: {"--tables": {"required": True, "help": "folder with raw_works.parquet and its companions"}},
-        bootstrap_command: {"--responses": {"required": True, "help": "Parquet table of saved responses"}} | building,
+        bootstrap_command: responses | building,
         ingest_command: extracting,
+        ingest_all_command: source | {"--scopes": {"required": True, "help": "Parquet table of extractions"}},
+        load_fetches_command: responses,
+        repair_command: {},
+        catalog_command: today,
         build_command: building,
         metrics_command: {},
         run_command: extracting | building,
         stream_command: streaming,
         replay_command: {},
-        compact_command: {"--buckets": {"type": int, "help": "lay Bronze out by key, so that loads never shuffle it"}},
+        compact_command: {"--buckets": {"type": int, "help": "a new number of buckets for a table that has grown"}},
     }
     parser = argparse.ArgumentParser(prog="scholarspark", description="Run a job on a warehouse of scholarly works.")
     choices = parser.add_subparsers(required=True)
     for command, flags in commands.items():
-        choice = choices.add_parser(command.__name__.removesuffix("_command"), help=command.__doc__)
+        choice = choices.add_parser(command.__name__.removesuffix("_command").replace("_", "-"), help=command.__doc__)
         choice.set_defaults(command=command)
         choice.add_argument("--warehouse", required=True, help="root folder of the warehouse")
         for flag, settings in flags.items():

@@ -1,6 +1,6 @@
 """Aids for editing the topic dictionary: what an edit would change, and what the dictionary misses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.numbers import sum_where
@@ -69,3 +69,37 @@ def subject_trends(tagged: DataFrame) -> DataFrame:
             F.count_if(F.size("matches") > 0).alias("matched_papers"),
         )
     )
+
+
+def dictionary_accuracy(judged: DataFrame, tagger: Tagger) -> DataFrame:
+    """Each topic's precision and recall against the ``labelled_topic`` of works that have one.
+
+    ``worst_keyword`` is the topic's keyword that matches the most works labelled otherwise. A work leaves
+    one mark under its label, one under each of its tags and one under each misleading keyword.
+    """
+    label, tags = F.col("labelled_topic"), F.col("topics")
+
+    def mark(kind: str, topic: Column, keyword: Column | None = None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), topic.alias("topic"), F.lit(keyword).cast("string").alias("keyword"))
+
+    misleading = F.filter(F.array_distinct("matches"), lambda match: match.topic != label)
+    marks = F.concat(
+        F.array(
+            mark("labelled", label),
+            mark("agreed", F.when(F.array_contains(tags, label), label)),
+            mark("untagged", F.when(F.size(tags) == 0, label)),
+        ),
+        F.transform(tags, lambda tag: mark("tagged", tag)),
+        F.transform(misleading, lambda match: mark("misled", match.topic, match.keyword)),
+    )
+    counts = tagger.tag(judged).select(F.inline(marks)).groupBy("kind", "topic", "keyword").count()
+    kinds = ("labelled", "tagged", "agreed", "untagged")
+    papers = {kind: sum_where(F.col("kind") == kind, "count") for kind in kinds}
+    worst = F.min(F.when(F.col("kind") == "misled", F.struct(-F.col("count"), "keyword")))
+    topics = stack(counts, tagger.dictionary.select("topic")).where(F.isnotnull("topic")).groupBy("topic")
+    return topics.agg(
+        *(papers[kind].alias(f"{kind}_papers") for kind in kinds),
+        F.try_divide(papers["agreed"], papers["tagged"]).alias("tag_precision"),
+        F.try_divide(papers["agreed"], papers["labelled"]).alias("tag_recall"),
+        worst["keyword"].alias("worst_keyword"),
+    )

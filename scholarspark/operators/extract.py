@@ -1,5 +1,6 @@
 """Select from raw source lines what an extraction asks for: type, dates, title words and recency."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -84,7 +85,9 @@ def fetch(lines: DataFrame, scope: Scope, mark: datetime | None, max_records: in
     return found.withColumn("fetch_order", order).drop("line_id")
 
 
-def fetch_for_scopes(lines: DataFrame, marked_scopes: DataFrame, work_type: str = JOURNAL_ARTICLE) -> DataFrame:
+def fetch_for_scopes(
+    lines: DataFrame, marked_scopes: DataFrame, work_type: str = JOURNAL_ARTICLE, carried: Sequence[str] = ()
+) -> DataFrame:
     """Pair every scope of ``marks.with_marks`` with the lines it would fetch, in one pass over them.
 
     Lines meet scopes in an equi-join on title words. Of the words that a pair shares only the least
@@ -94,8 +97,8 @@ def fetch_for_scopes(lines: DataFrame, marked_scopes: DataFrame, work_type: str
     facts = F.struct(KEY, "published_date", "indexed_at", F.array_distinct(words("title")).alias("title_words"))
     title_words = (
         flatten.with_record_key(flatten.with_clean_text(articles))
-        .select("line_id", computed_once(facts).alias("facts"))
-        .select("line_id", "facts.*")
+        .select("line_id", *carried, computed_once(facts).alias("facts"))
+        .select("line_id", *carried, "facts.*")
         .withColumn("word", F.explode("title_words"))
     )
     searches = marked_scopes.withColumn("search_words", F.array_distinct(words("search_text")))
@@ -107,5 +110,5 @@ def fetch_for_scopes(lines: DataFrame, marked_scopes: DataFrame, work_type: str
         .where(_published_between(F.col("from_pub_date"), F.col("until_pub_date")))
         .where(mark.isNull() | (F.col("indexed_at") >= mark))
         .withColumn("at_boundary", F.coalesce(F.col("indexed_at") == mark, F.lit(False)))
-        .select("scope_id", "line_id", KEY, "published_date", "indexed_at", "at_boundary")
+        .select("scope_id", "line_id", KEY, "published_date", "indexed_at", "at_boundary", *carried)
     )

@@ -1,12 +1,14 @@
 """The first rows of a table in some order, also when they are too many for one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.runtime.scratch import Scratch, materialize
 
 # Spark's own top-k ends in one task, which is right up to about this many rows.
-MAX_ROWS_IN_ONE_TASK = 10_000
+MAX_ROWS_IN_ONE_TASK = 1_000
+# That task hears from at most this many groups of tasks, however many scanned the table.
+_TASK_GROUPS = 256
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition's number.
 _ROW_BITS = 33
 
@@ -14,11 +16,14 @@ _ROW_BITS = 33
 def first_rows(rows: DataFrame, order: Column, count: int, max_in_one_task: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
     """Exactly the ``count`` least rows by ``order``, or all if there are fewer.
 
+    A small count is reduced in every task, then in groups of tasks, and only then in one.
     For a large count the rows are range-sorted and stored. The sizes of the ranges then tell in which
     of them, and at which row, the count is reached.
     """
     if count <= max_in_one_task:
-        return rows.orderBy(order).limit(count)
+        grouped = rows.withColumn("_group", F.spark_partition_id() % _TASK_GROUPS)
+        ranked = grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(order)))
+        return ranked.where(F.col("_rank") <= count).drop("_group", "_rank").orderBy(order).limit(count)
     with Scratch(rows.sparkSession, "unsorted") as scratch:
         placed = scratch.store(rows).orderBy(order).withColumn("_place", F.monotonically_increasing_id())
         placed = materialize(placed, "sorted")

@@ -1,13 +1,19 @@
 """The figures of the metrics report, computed from built tables."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.functions.numbers import sum_where
 from scholarspark.operators.frames import side_by_side, stack
-from scholarspark.operators.gold import publisher_order
+from scholarspark.operators.gold import publication_month, publisher_order
 from scholarspark.operators.ledger import latest_run
+from scholarspark.operators.silver import silver_works
+from scholarspark.operators.tagging import Tagger
+from scholarspark.operators.topics import topic_month_totals
+from scholarspark.operators.validation import is_valid
 
 # The report's row counts and the tables that they count.
 LAYER_COUNTS = {
@@ -31,6 +37,25 @@ def layer_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return row_counts({figure: tables[name] for figure, name in LAYER_COUNTS.items()})
 
 
+def expected_layer_counts(bronze: DataFrame, tagger: Tagger, today: date) -> DataFrame:
+    """The ``layer_counts`` that a build of Bronze would give, from two scans and without building anything."""
+    valid = is_valid(today)
+    named_authors = F.filter("authors", lambda author: F.isnotnull(F.coalesce(author.given, author.family)))
+    by_month = bronze.groupBy(F.when(valid, publication_month()).alias("month")).agg(
+        F.count("*").alias("works"), F.sum(F.array_size(named_authors)).alias("authors")
+    )
+    in_silver = F.isnotnull("month")
+    counts = by_month.agg(
+        F.zeroifnull(F.sum("works")).alias("bronze_records"),
+        sum_where(in_silver, "works").alias("silver_valid_works"),
+        sum_where(~in_silver, "works").alias("quarantined_records"),
+        sum_where(in_silver, "authors").alias("silver_authors"),
+        F.count("month").alias("gold_month_rows"),
+    )
+    topic_months = topic_month_totals(tagger.tag(silver_works(bronze, today)))
+    return side_by_side(counts, topic_months.agg(F.count("*").alias("gold_topic_month_rows")))
+
+
 def publication_window(works: DataFrame) -> DataFrame:
     """One row with the earliest and the latest publication date; nulls without works."""
     return works.agg(F.min("published_date").alias("window_from"), F.max("published_date").alias("window_to"))

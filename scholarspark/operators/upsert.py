@@ -71,6 +71,22 @@ def load_counts(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def load_effects(bronze: DataFrame, works: DataFrame, position: str) -> DataFrame:
+    """``load_counts`` with each batch's ``citation_change`` to Bronze, where the greatest ``position`` wins."""
+    citations = F.zeroifnull("citation_count")
+    stored = stored_versions(bronze, works).select(KEY, citations.alias("stored"))
+    before = F.coalesce(F.lag("citations").over(Window.partitionBy(KEY).orderBy("batch_id")), "stored")
+    is_new, change = F.isnull("before"), F.col("citations") - F.zeroifnull("before")
+    return (
+        works.groupBy(KEY, "batch_id")
+        .agg(F.count("*").alias("rows"), F.max_by(citations, position).alias("citations"))
+        .join(stored, KEY, "left")
+        .withColumn("before", before)
+        .groupBy("batch_id")
+        .agg(*line_counts(is_new, "rows"), F.count_if(is_new).alias("new_keys"), F.sum(change).alias("citation_change"))
+    )
+
+
 def with_bronze_size(counts: DataFrame, bronze: DataFrame) -> DataFrame:
     """Add to ``load_counts`` the number of keys stored after each batch."""
     # Batch ids begin with their day, which makes a slice of each day's batches.

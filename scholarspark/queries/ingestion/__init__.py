@@ -6,10 +6,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.operators import pages, upsert
+from scholarspark.operators import gold, pages, upsert
 from scholarspark.operators.extract import USUAL_CAP, Scope
 from scholarspark.plans import bulk_load, maintenance
 from scholarspark.plans.ingest import ingest, position_of
+from scholarspark.plans.ingest_all import ingest_all
 from scholarspark.queries.common import bronze_and_deliveries, new_warehouse, saved_responses, source_lines
 from scholarspark.runtime.records import from_records, only_record
 from scholarspark.runtime.session import run_together
@@ -110,6 +111,36 @@ def ingest_response_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded.select(*_DESCRIPTION, *figures, author_count, "indexed_at", "batch_id", "deliveries")
 
 
+def ingest_complete_fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load each saved fetch whole or not at all: its ledger row, and the works of it that Bronze ends up with."""
+    warehouse = new_warehouse(spark, sf_dir, BRONZE)
+    walks = bulk_load.load_complete_fetches(warehouse, saved_responses(spark, sf_dir))
+    from_pages = warehouse.snapshot().read(BRONZE, with_bookkeeping=True).where(F.isnotnull("response_id"))
+    surviving = from_pages.groupBy("batch_id").agg(*gold.paper_totals())
+    fetches = warehouse.read(LEDGER).join(walks, "batch_id").join(surviving, "batch_id", "left")
+    return fetches.select(
+        "batch_id",
+        "status",
+        *(F.col(f"{name}_count").alias(name) for name in ("fetched", "inserted", "updated")),
+        F.col("missing_cursor").alias("failed_cursor"),
+        "error_message",
+        F.zeroifnull("paper_count").alias("surviving_works"),
+        F.zeroifnull("total_citations").alias("surviving_citations"),
+    )
+
+
+def scheduled_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One run of every configured extraction into one warehouse, with Bronze and the mark as each leaves them."""
+    warehouse = new_warehouse(spark, sf_dir, BRONZE, MARKS, LEDGER)
+    scopes = read_table(spark, sf_dir, "extract_scopes")
+    return ingest_all(warehouse, source_lines(spark, sf_dir), scopes).drop("batch_id")
+
+
+def bronze_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repair Bronze from its own payloads: each stored row's new key, what became of it and what changed."""
+    return maintenance.repair_bronze(new_warehouse(spark, sf_dir, BRONZE))
+
+
 def _archived_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark, sf_dir)
     warehouse.archive.add_batches(read_table(spark, sf_dir, "work_lines"), ["line_id"])

@@ -11,7 +11,7 @@ from scholarspark.operators.audits import unvalidated_months
 from scholarspark.operators.frames import stack
 from scholarspark.operators.upsert import merge_deliveries
 from scholarspark.plans import build
-from scholarspark.queries.common import TODAY, bronze_and_deliveries, derived_tables, valid_works
+from scholarspark.queries.common import TODAY, bronze_and_deliveries, valid_works
 from scholarspark.runtime.records import from_records
 from scholarspark.schemas import BOOLEAN, KEY, LONG, TEXT, struct
 from scholarspark.sources.tables import read_table
@@ -19,7 +19,8 @@ from scholarspark.sources.tables import read_table
 
 def quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All data tests of a build, on Bronze and the derived tables, with each one's failures."""
-    verdict = build.quality_gate(derived_tables(spark, sf_dir), TODAY)
+    bronze, dictionary = (read_table(spark, sf_dir, name) for name in ("raw_works", "topic_keywords"))
+    verdict = build.trial_build(bronze, dictionary, TODAY)
     schema = struct(table_name=TEXT, check_name=TEXT, failures=LONG, passed=BOOLEAN)
     return from_records(spark, [asdict(check) for check in verdict.checks], schema)
 

@@ -10,11 +10,12 @@ from scholarspark.operators.frames import side_by_side
 from scholarspark.operators.ledger import latest_run
 from scholarspark.operators.topics import topic_month_totals
 from scholarspark.plans.build import build, rebuild_tables
+from scholarspark.plans.documentation import publish_catalog
 from scholarspark.plans.refresh import bootstrap, refresh
 from scholarspark.plans.report import publish_report
 from scholarspark.queries.common import (
     TODAY,
-    derived_tables,
+    current_tagger,
     dictionary_csv,
     new_warehouse,
     saved_responses,
@@ -61,6 +62,13 @@ def metrics_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_report(warehouse)
 
 
+def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the tables and document each stored column: its type, how full and varied it is, and its tests."""
+    warehouse = new_warehouse(spark, sf_dir, BRONZE)
+    rebuild_tables(warehouse, TODAY, dictionary_csv(spark, sf_dir))
+    return publish_catalog(warehouse, TODAY)
+
+
 def refresh_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The regular run on an existing warehouse: what it loaded, what it built, and whether it could report."""
     warehouse = new_warehouse(spark, sf_dir, BRONZE, MARKS, LEDGER)
@@ -91,7 +99,7 @@ def bootstrap_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of rows in Bronze, Silver, the quarantine and the two monthly Gold tables."""
-    return metrics.layer_counts(derived_tables(spark, sf_dir))
+    return metrics.expected_layer_counts(read_table(spark, sf_dir, BRONZE.name), current_tagger(spark, sf_dir), TODAY)
 
 
 def publication_window(spark: SparkSession, sf_dir: str) -> DataFrame:

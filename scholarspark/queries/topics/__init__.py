@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scholarspark.models.topic_classifier import with_labels
 from scholarspark.operators import curation, topics
 from scholarspark.operators.tagging import Tagger
 from scholarspark.plans.maintenance import store_dictionary
@@ -60,6 +61,12 @@ def dictionary_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curation.change_impact(valid_works(spark, sf_dir), current_tagger(spark, sf_dir), draft)
 
 
+def dictionary_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each topic's keywords agree with curators' labels, and which keyword misleads most."""
+    labelled = with_labels(valid_works(spark, sf_dir), read_table(spark, sf_dir, "topic_labels"))
+    return curation.dictionary_accuracy(labelled.dropna(subset=["labelled_topic"]), current_tagger(spark, sf_dir))
+
+
 def keyword_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suggested keywords: two-word phrases that recur in titles which the dictionary misses."""
     return curation.keyword_candidates(tagged_works(spark, sf_dir))

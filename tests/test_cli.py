@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from datetime import date
 
 import pytest
 
@@ -56,6 +57,21 @@ def test_every_way_of_loading_feeds_one_archive(command, tmp_path):
     assert command("replay")[1] == {"bronze_records": 3}
 
 
+def test_bulk_loads_repair_and_catalog(command, tmp_path):
+    scope = {"scope_id": 1, "search_text": "sea", "from_pub_date": date(2024, 1, 1), "full_refresh": False}
+    write_table(tmp_path, "extract_scopes", [scope])
+    write_table(tmp_path, "work_lines", [line(1, item("a"))])
+    write_table(tmp_path, "response_pages", [response(1, "whole", "*", None), response(2, "broken", "*", "lost")])
+
+    source, scopes = tmp_path / "work_lines.parquet", tmp_path / "extract_scopes.parquet"
+    assert command("ingest-all", "--source", source, "--scopes", scopes)[1]["runs"][0]["inserted"] == 1
+    loaded = command("load-fetches", "--responses", tmp_path / "response_pages.parquet")
+    assert loaded == (0, {"tried_fetches": 2, "failed_fetches": 1})
+    assert command("repair") == (0, {"unchanged": 2})
+    command("build")
+    assert command("catalog")[1]["columns"] == 82
+
+
 def test_json_lines_files_load_in_the_order_of_their_names(command, warehouse, tmp_path):
     def versions(*numbers: int) -> bytes:
         return "".join(json.dumps(item("a", **{"references-count": n})) + "\n" for n in numbers).encode()
