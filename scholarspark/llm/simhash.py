@@ -75,8 +75,9 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("content"))
     groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, max_distance)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("identity"))
-    return unpack(pack(docs, identity=identity).dropDuplicates(["identity"]).join(first, "identity", "semi"))
+    # As text both keys have one type, so dropping repeats and joining share a single shuffle of the documents.
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").cast("string").alias("key"))
+    return unpack(pack(docs, key=identity.cast("string")).dropDuplicates(["key"]).join(first, "key", "semi"))
 
 
 def group_fingerprints(
