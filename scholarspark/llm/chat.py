@@ -15,11 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.operators.frames import broadcast_if_few
+from scholarspark.operators.frames import broadcast_if_few, stack
 
 TURNS_PER_PART = 1024
 
-_SPANS = "array<struct<start:bigint,length:bigint>>"
 _BLOCKS = "array<struct<role:string,texts:array<string>>>"
 
 
@@ -62,7 +61,7 @@ class Template:
 DEFAULT_TEMPLATE = Template()
 
 
-def format_parts(
+def format_conversations(
     turns: DataFrame,
     template: Template = DEFAULT_TEMPLATE,
     trained_roles: Sequence[str] = ("assistant",),
@@ -72,7 +71,7 @@ def format_parts(
 
     A part covers ``turns_per_part`` consecutive turn numbers, so an endless conversation is spread over
     many rows and tasks; all others have just part 0. ``loss_spans`` marks the texts of ``trained_roles`` in
-    ``formatted``, in code points from 0.
+    ``formatted``, in code points from 0. An empty table gives no samples.
 
     Null roles and texts are empty. Null turn numbers come last, in part null; equal ones are ordered by role
     and text, and a repeated row is a further turn. Rows without ``conv_id`` form one conversation. Other
@@ -80,7 +79,8 @@ def format_parts(
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
-    collected = turns.groupBy("conv_id", _part(turns_per_part).alias("part")).agg(F.collect_list(turn).alias("turns"))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    collected = turns.groupBy("conv_id", part).agg(F.collect_list(turn).alias("turns"))
     blocks = collected.withColumn("blocks", _merge_runs(F.sort_array("turns"), template))
 
     def render(block: Column) -> Column:
@@ -88,42 +88,8 @@ def format_parts(
         return F.concat(F.lit(template.open), block.role, F.lit(template.say), said, F.lit(template.close))
 
     formatted = F.array_join(F.transform("blocks", render), "").alias("formatted")
-    return blocks.select("conv_id", "part", formatted, _loss_spans(template, trained_roles).alias("loss_spans"))
-
-
-def format_conversations(
-    turns: DataFrame,
-    template: Template = DEFAULT_TEMPLATE,
-    trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = TURNS_PER_PART,
-) -> DataFrame:
-    """As ``format_parts``, but one row ``(conv_id, formatted, loss_spans)`` per conversation.
-
-    Only conversations with several parts are shuffled a second time, to be joined. Each must fit into one
-    value; where that is in doubt, use the parts.
-    """
-    long_ids = broadcast_if_few(
-        turns.where(~_part(turns_per_part).eqNullSafe(0)).select(F.col("conv_id").alias("long_id")).distinct()
-    )
-
-    def parts(how: str) -> DataFrame:
-        chosen = turns.select("conv_id", "turn", "role", "text").join(
-            long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how
-        )
-        return format_parts(chosen, template, trained_roles, turns_per_part)
-
-    def add_spans(passed: Column, part: Column) -> Column:
-        shifted = F.transform(part.loss_spans, lambda span: span.withField("start", span.start + passed.at))
-        return _progress(passed.at + F.length(part.formatted), F.concat(passed.spans, shifted))
-
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "formatted", "loss_spans")))
-    joined = parts("semi").groupBy("conv_id").agg(in_order.alias("parts"))
-    joined = joined.select(
-        "conv_id",
-        F.array_join("parts.formatted", "").alias("formatted"),
-        F.aggregate("parts", _progress(F.lit(0), F.array()), add_spans).spans.alias("loss_spans"),
-    )
-    return parts("anti").drop("part").unionByName(joined)
+    laid_out = blocks.withColumn("layout", _text_layout(F.col("blocks"), template, trained_roles))
+    return laid_out.select("conv_id", "part", formatted, _loss_spans(F.col("layout"), template).alias("loss_spans"))
 
 
 def read_turns(formatted: Column, template: Template = DEFAULT_TEMPLATE) -> Column:
@@ -148,29 +114,44 @@ def trained_text(formatted: Column, loss_spans: Column, template: Template = DEF
 
 
 def audit(samples: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
-    """Counts and digests of what formatted conversations hold, read back from the text and its mask alone."""
+    """Per conversation, counts and digests of what its samples hold, read back from their texts and masks alone.
+
+    Every part is read where it lies. A SHA-256 cannot be put together from pieces, so the few conversations
+    with several parts are then shuffled again, and each one's text must fit into one value.
+    """
     formatted = F.col("formatted")
-    read = samples.select(
-        "conv_id",
-        read_turns(formatted, template).alias("turns"),
-        trained_text(formatted, F.col("loss_spans"), template).alias("trained"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read.select(
+    further_parts = samples.where(~F.col("part").eqNullSafe(0))
+    long_ids = broadcast_if_few(further_parts.select(F.col("conv_id").alias("long_id")).distinct())
+
+    def read_back(how: str) -> DataFrame:
+        chosen = samples.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how)
+        return chosen.withColumn("turns", read_turns(formatted, template)).select(
+            "conv_id",
+            F.isnull("part").alias("unnumbered"),
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.length(formatted).cast("long").alias("formatted_chars"),
+            F.array_join(lines, "").alias("transcript"),
+            trained_text(formatted, F.col("loss_spans"), template).alias("trained"),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "part", "transcript", "trained")))
+    joined = read_back("semi").groupBy("conv_id")
+    joined = joined.agg(
+        *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[text], "").alias(text) for text in ("transcript", "trained")),
+    )
+    return stack(read_back("anti"), joined).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
-def _part(turns_per_part: int) -> Column:
-    return F.floor(F.col("turn") / turns_per_part)
-
-
 def _merge_runs(turns: Column, template: Template) -> Column:
     """Sorted turns as blocks of one role each, with roles and texts escaped."""
 
@@ -186,21 +167,29 @@ def _merge_runs(turns: Column, template: Template) -> Column:
     return F.aggregate(F.transform(turns, as_block), F.array().cast(_BLOCKS), add)
 
 
-def _progress(at: Column, spans: Column) -> Column:
-    return F.struct(at.cast("long").alias("at"), spans.cast(_SPANS).alias("spans"))
+def _text_layout(blocks: Column, template: Template, trained_roles: Sequence[str]) -> Column:
+    """For each turn's text: the ``gap`` of markup since the text before, its ``length``, and if it is ``trained``."""
+
+    def of_block(block: Column) -> Column:
+        heading = F.length(block.role) + len(template.close + template.open + template.say)
+        trained = template.unescape(block.role).isin(list(trained_roles)).alias("trained")
+
+        def of_text(text: Column, place: Column) -> Column:
+            gap = F.when(place == 0, heading).otherwise(len(template.more))
+            return F.struct(gap.alias("gap"), F.length(text).alias("length"), trained)
+
+        return F.transform(block.texts, of_text)
 
+    return F.flatten(F.transform(blocks, of_block))
 
-def _loss_spans(template: Template, trained_roles: Sequence[str]) -> Column:
-    def pass_block(passed: Column, block: Column) -> Column:
-        trained = template.unescape(block.role).isin(list(trained_roles))
 
-        def pass_text(state: Column, text: Column) -> Column:
-            span = F.array(F.struct(state.at, F.length(text))).cast(_SPANS)
-            spans = F.when(trained, F.concat(state.spans, span)).otherwise(state.spans)
-            return _progress(state.at + F.length(text) + len(template.more), spans)
+def _loss_spans(layout: Column, template: Template) -> Column:
+    def add_end(ends: Column, text: Column) -> Column:
+        return F.concat(ends, F.array(F.element_at(ends, -1) + text.gap + text.length))
 
-        opened = _progress(passed.at + F.length(block.role) + len(template.open + template.say), passed.spans)
-        closing = len(template.close) - len(template.more)
-        return F.aggregate(block.texts, opened, pass_text, lambda state: _progress(state.at + closing, state.spans))
+    def span(text: Column, previous_end: Column) -> Column:
+        return F.when(text.trained, F.struct((previous_end + text.gap).alias("start"), text.length.alias("length")))
 
-    return F.aggregate("blocks", _progress(F.lit(0), F.array()), pass_block).spans
+    # The first gap counts the close of a block that is not there.
+    ends = F.aggregate(layout, F.array(F.lit(-len(template.close))), add_end)
+    return F.array_compact(F.zip_with(layout, ends, span))

@@ -70,10 +70,12 @@ def test_the_supplied_conversations_survive_the_round_trip(spark, typical_dir):
     assert_same_rows(audit.drop("formatted_chars"), plain_audit(rows))
 
 
-def test_an_endless_conversation_is_cut_into_bounded_parts(spark):
-    parts = chat.format_parts(turns_of(spark, [(1, n, "user", "hi") for n in range(2500)]))
+def test_an_endless_conversation_is_formatted_and_read_in_bounded_parts(spark):
+    rows = [(1, n, ["user", "assistant"][n % 2], f"é {n} " * 20) for n in range(30_000)]
+    parts = chat.format_conversations(turns_of(spark, rows))
     sizes = parts.withColumn("n_turns", F.size(chat.read_turns(F.col("formatted"))))
-    assert values_of(sizes, "part", "n_turns") == [(0, 1024), (1, 1024), (2, 452)]
+    assert values_of(sizes, "n_turns") == [304] + [1024] * 29
+    assert_same_rows(chat.audit(parts).drop("formatted_chars"), plain_audit(rows))
 
 
 def test_no_turns_give_no_samples(spark):
