@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions.numbers import floor_divide
@@ -12,7 +12,7 @@ from scholarspark.operators.frames import join_summary
 from scholarspark.operators.gold import publication_month
 from scholarspark.operators.intervals import overlapping_pairs
 from scholarspark.operators.ledger import COUNT_COLUMNS, SUCCESS
-from scholarspark.operators.ordered import SlicedOrder
+from scholarspark.operators.ordered import SlicedOrder, text_slices
 from scholarspark.operators.validation import is_valid
 from scholarspark.schemas import KEY
 
@@ -71,15 +71,12 @@ def late_records(deliveries: DataFrame) -> DataFrame:
     """Per scope and batch, its rows ahead of, on and behind the ``prior_mark``, and those without a time.
 
     The prior mark is the greatest indexed time of the scope's earlier batches. An incremental run misses
-    the rows behind it. The window runs over one row per batch.
+    the rows behind it.
     """
     keys = ["scope_id", "batch_id"]
-    earlier_batches = Window.partitionBy("scope_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        deliveries.groupBy(*keys)
-        .agg(F.max("indexed_at").alias("newest"))
-        .select(*keys, F.max("newest").over(earlier_batches).alias("prior_mark"))
-    )
+    in_load_order = SlicedOrder(["scope_id"], ["batch_id"], text_slices(deliveries, "batch_id"))
+    newest = deliveries.groupBy(*keys).agg(F.max("indexed_at").alias("newest"))
+    marks = in_load_order.with_greatest_before(newest, "prior_mark", F.col("newest")).drop("newest")
     indexed, mark = F.col("indexed_at"), F.col("prior_mark")
     late = indexed < mark
     return (

@@ -5,6 +5,7 @@ rows. Each slice is summarized, a window over the few summaries finds what every
 its neighbours, and that value enters the slice as one extra row.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ ROWS_PER_SLICE = 20_000
 # Bounds on what is measured and shipped in a plan. Beyond them tasks get longer; results stay exact.
 _MAX_SLICES = 20_000
 _MAX_LONG_GROUPS = 10_000
+_TEXT_SLICES = 256
 
 
 def equal_slices(rows: DataFrame, position: str, row_count: int, rows_per_slice: int = ROWS_PER_SLICE) -> Column:
@@ -26,11 +28,24 @@ def equal_slices(rows: DataFrame, position: str, row_count: int, rows_per_slice:
     slices = min(math.ceil(row_count / rows_per_slice), _MAX_SLICES)
     shares = [n / slices for n in range(1, slices)]
     bounds = sorted(set(rows.approxQuantile(position, shares, 0.25 / slices))) if shares else []
-    bound_list = F.from_json(F.lit(str(bounds)), "array<double>")
+    return _bounds_passed(position, bounds, "double")
+
+
+def text_slices(rows: DataFrame, column: str) -> Column:
+    """A slice number that rises with a text column, null first, and cuts its distinct values at a random few.
+
+    Unlike a prefix, it divides them evenly whatever they have in common.
+    """
+    drawn = rows.select(column).dropna().distinct().orderBy(F.xxhash64(column)).take(_TEXT_SLICES)
+    return _bounds_passed(column, sorted(text for (text,) in drawn), "string")
+
+
+def _bounds_passed(column: str, bounds: list, bound_type: str) -> Column:
+    bound_list = F.from_json(F.lit(json.dumps(bounds)), f"array<{bound_type}>")
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length() + 1))])
 
     def binary_search(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bound_list, passed + step - 1) <= F.col(position), passed + step).otherwise(passed)
+        return F.when(F.get(bound_list, passed + step - 1) <= F.col(column), passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), binary_search)
 
@@ -78,6 +93,14 @@ class SlicedOrder:
 
         return self._scan(rows, name, amount, F.sum("_value"), total_before)
 
+    def with_greatest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the greatest value of all earlier rows of the group; null if they have none."""
+
+        def greatest_before(window: WindowSpec) -> Column:
+            return F.max("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        return self._scan(rows, name, value, F.max("_value"), greatest_before)
+
     def _scan(
         self,
         rows: DataFrame,

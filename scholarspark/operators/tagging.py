@@ -49,14 +49,15 @@ class Tagger:
         def pieces(length: int) -> Column:
             return F.regexp_extract_all("_title", F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
 
+        # Titles stay behind while their pieces find candidate rules, and meet those once per work.
         found = (
-            works.select(KEY, "_title", F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))).alias("anchor"))
+            works.select(KEY, F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))).alias("anchor"))
             .join(rules, "anchor")
-            .where(_matches_title(F.col("rule")))
             .groupBy(KEY)
-            .agg(F.collect_list("rule.entry").alias("matches"))
+            .agg(F.collect_list("rule").alias("_candidates"))
         )
-        return works.join(found, KEY, "left").withColumn("matches", F.coalesce("matches", F.array()))
+        matches = F.coalesce(F.filter("_candidates", _matches_title)["entry"], F.array())
+        return works.join(found, KEY, "left").withColumn("matches", matches).drop("_candidates")
 
 
 def _matching_rules(dictionary: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scholarspark import schemas
 from scholarspark.functions.numbers import sum_where
 from scholarspark.operators.frames import single_value
-from scholarspark.operators.ordered import SlicedOrder
+from scholarspark.operators.ordered import SlicedOrder, text_slices
 from scholarspark.schemas import KEY
 
 
@@ -87,10 +87,10 @@ def load_effects(bronze: DataFrame, works: DataFrame, position: str) -> DataFram
     )
 
 
-def with_bronze_size(counts: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Add to ``load_counts`` the number of keys stored after each batch."""
-    # Batch ids begin with their day, which makes a slice of each day's batches.
-    in_load_order = SlicedOrder([], ["batch_id"], F.substring("batch_id", 1, 8))
+def counts_with_bronze_size(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``load_counts`` with the number of keys stored after each batch."""
+    counts = load_counts(bronze, deliveries)
+    in_load_order = SlicedOrder([], ["batch_id"], text_slices(deliveries, "batch_id"))
     stored = single_value(bronze, F.count("*")) + F.col("added_before") + F.col("new_keys")
     grown = in_load_order.with_total_before(counts, "added_before", F.col("new_keys"))
     return grown.withColumn("bronze_records", stored).drop("added_before")

@@ -180,8 +180,7 @@ def upsert_works(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, updates and the size of Bronze for each staged batch, loaded one after another."""
-    bronze, deliveries = bronze_and_deliveries(spark, sf_dir)
-    return upsert.with_bronze_size(upsert.load_counts(bronze, deliveries), bronze)
+    return upsert.counts_with_bronze_size(*bronze_and_deliveries(spark, sf_dir))
 
 
 def advance_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
