@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from scholarspark.operators.frames import broadcast_if_few, stack
 from scholarspark.runtime.files import Files, join, unique_name
-from scholarspark.runtime.scratch import Scratch
 from scholarspark.sources.catalog import DELIVERY_ID
 from scholarspark.sources.json_lines import line_order
 
@@ -69,13 +68,14 @@ class Archive:
             lines = lines.join(files.select(_stored_batch_id()).distinct(), "batch_id", "left_anti")
 
         place, marked = F.struct(*order), F.col("payload").startswith(_BYTE_ORDER_MARK)
-        first_line = F.min(F.struct(place.alias("place"), marked.alias("marked")))
-        marked_starts = lines.groupBy("batch_id").agg(first_line.alias("first_line")).where("first_line.marked")
-        with Scratch(self._spark, "archive") as scratch:
-            lines = lines.join(broadcast_if_few(scratch.store(marked_starts)), "batch_id", "left")
-            writer = _ordered_writer(lines, ["batch_id", *order], place == F.col("first_line.place"), "batch_id")
-            with self._published_as(self._imports, unique_name("import=lines")) as draft:
-                writer.partitionBy("batch_id").text(draft)
+        opens_batch = F.lit(False)
+        if not lines.where(marked).isEmpty():
+            first_line = F.min(F.struct(place.alias("place"), marked.alias("marked"))).alias("first_line")
+            marked_starts = lines.groupBy("batch_id").agg(first_line).where("first_line.marked")
+            lines = lines.join(broadcast_if_few(marked_starts), "batch_id", "left")
+            opens_batch = place == F.col("first_line.place")
+        with self._published_as(self._imports, unique_name("import=lines")) as draft:
+            _ordered_writer(lines, ["batch_id", *order], opens_batch, "batch_id").partitionBy("batch_id").text(draft)
 
     def add_bundle(self, items: DataFrame) -> DataFrame:
         """Archive ``page_items``, each with its batch, page and position, and return them as ``read`` does.

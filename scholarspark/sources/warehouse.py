@@ -51,7 +51,11 @@ class Snapshot:
             rows = self._scan(table, base)
             if upserts:
                 untouched = rows.join(self._scan(table, *upserts), list(table.key), "left_anti")
-                rows = self._newest_rows(table, upserts).unionByName(untouched)
+                newest = self._newest_rows(table, upserts)
+                if buckets := bucket_count(base):
+                    # A union of equally partitioned sides keeps the layout, for later joins and for a rewrite.
+                    newest = newest.repartition(buckets, *table.key)
+                rows = newest.unionByName(untouched)
         return rows if with_bookkeeping else rows.select(*table.schema.names)
 
     def read_all(self, *tables: Table) -> dict[str, DataFrame]:

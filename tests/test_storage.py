@@ -1,6 +1,7 @@
 """The warehouse, the archive, the dictionary file, the export and the scratch folders."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -110,8 +111,13 @@ def test_bucketed_bronze_is_not_shuffled_and_stays_bucketed(spark, warehouse):
         spark.sql(f"DROP TABLE {table.name}")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(warehouse.read(BRONZE))
-    assert "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+        rewrite = executed_plan(warehouse.read(BRONZE).repartition(8, KEY))
+    for shown in (plan, rewrite):
+        assert "Bucketed: true" in shown
+        # Only the scan of the bucketed folder has a table's name.
+        shuffled_scans = re.findall(r"(?s)Exchange.*?FileScan parquet (\w*)", shown)
+        assert set(shuffled_scans) == {""}
+    assert warehouse.read(BRONZE).join(warehouse.read(BRONZE).groupBy(KEY).count().hint("merge"), KEY).count() == 21
 
     with warehouse.transaction() as transaction:
         transaction.compact(BRONZE)
