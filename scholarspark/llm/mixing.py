@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.llm.columns import named, pack, put_text_back, set_text_apart, unpack, word_count
 from scholarspark.operators.frames import broadcast_if_few
-from scholarspark.operators.ordered import SlicedOrder
+from scholarspark.operators.ordered import SlicedOrder, text_slices
 from scholarspark.runtime.scratch import materialize
 
 SLICE_BITS = 10
@@ -28,8 +28,8 @@ _MAX_BROADCAST_FILES = 1_000_000
 
 def rotating_schedules(docs: DataFrame, rotation: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the schedules of ``rotation`` in turn to the sources, taken by code point with null last."""
-    sources = docs.select("source").distinct().withColumn("unnamed", F.isnull("source"))
-    by_name = SlicedOrder([], ["unnamed", "source"], F.struct("unnamed", F.substring("source", 1, 3)))
+    sources = docs.select(F.col("source").cast("string")).distinct().withColumn("unnamed", F.isnull("source"))
+    by_name = SlicedOrder([], ["unnamed", "source"], F.struct("unnamed", text_slices(sources, "source")))
     choices = F.array(*(F.lit([float(weight) for weight in schedule]) for schedule in rotation))
     ranked = by_name.with_total_before(sources, "rank", F.lit(1))
     return ranked.select("source", F.get(choices, (F.col("rank") % len(rotation)).cast("int")).alias("weights"))

@@ -91,3 +91,10 @@ def test_a_stored_order_can_be_numbered(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert mixing.mix_documents(docs, mixing.rotating_schedules(docs, queries.CURRICULUM)).isEmpty()
+
+
+def test_thousands_of_sources_with_one_prefix_are_weighted_by_code_point(spark):
+    names = [f"https://example.org/{n}" for n in range(3000)] + ["\uffff", "\U0001f600", "", None]
+    docs = documents(spark, [{"source": name} for name in names])
+    dealt = dict(values_of(mixing.rotating_schedules(docs, [[5], [2], [1]]), "source", "weights"))
+    assert dealt == {name: [(5, 2, 1)[n % 3]] for n, name in enumerate([*sorted(names[:-1]), None])}
