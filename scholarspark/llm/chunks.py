@@ -66,9 +66,17 @@ class ChunkedEncoder:
             self._known, self._ids = self._known[:half], self._ids[:half]
 
         chunks, starts = cut_into_chunks(texts)
-        remembered = len(self._known)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known, chunks]))
-        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(coded.dictionary[remembered:])])
-        self._known = coded.dictionary
-        encoded = self._ids.take(coded.indices[remembered:])
+        coded = chunks.dictionary_encode()
+        encoded = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(starts), encoded.values)
+
+    def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
+        # Searching this way round hashes only the few chunks at hand into a table.
+        met = pc.index_in(self._known, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._ids.take(rows)
