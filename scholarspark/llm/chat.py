@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.llm.hot_groups import numbered_within, split_crowded
 from scholarspark.operators.frames import broadcast_if_few, stack
 
 TURNS_PER_PART = 1024
@@ -69,18 +70,16 @@ def format_conversations(
 ) -> DataFrame:
     """Training samples ``(conv_id, part, formatted, loss_spans)`` from rows ``(conv_id, turn, role, text)``.
 
-    A part covers ``turns_per_part`` consecutive turn numbers, so an endless conversation is spread over
-    many rows and tasks; all others have just part 0. ``loss_spans`` marks the texts of ``trained_roles`` in
+    A part has at most ``turns_per_part`` consecutive turns, so an endless conversation is spread over many
+    rows and tasks; all others have just part 0. ``loss_spans`` marks the texts of ``trained_roles`` in
     ``formatted``, in code points from 0. An empty table gives no samples.
 
-    Null roles and texts are empty. Null turn numbers come last, in part null; equal ones are ordered by role
-    and text, and a repeated row is a further turn. Rows without ``conv_id`` form one conversation. Other
-    columns are ignored.
+    Null roles and texts are empty. Null turn numbers come last, equal ones are ordered by role and text, and a
+    repeated row is a further turn. Rows without ``conv_id`` form one conversation. Other columns are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    collected = turns.groupBy("conv_id", part).agg(F.collect_list(turn).alias("turns"))
+    rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"))
+    collected = _with_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(F.collect_list("turn").alias("turns"))
     blocks = collected.withColumn("blocks", _merge_runs(F.sort_array("turns"), template))
 
     def render(block: Column) -> Column:
@@ -121,14 +120,13 @@ def audit(samples: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFram
     """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    further_parts = samples.where(~F.col("part").eqNullSafe(0))
+    further_parts = samples.where(F.col("part") > 0)
     long_ids = broadcast_if_few(further_parts.select(F.col("conv_id").alias("long_id")).distinct())
 
     def read_back(how: str) -> DataFrame:
         chosen = samples.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how)
         return chosen.withColumn("turns", read_turns(formatted, template)).select(
             "conv_id",
-            F.isnull("part").alias("unnumbered"),
             "part",
             F.size("turns").cast("long").alias("n_turns"),
             F.length(formatted).cast("long").alias("formatted_chars"),
@@ -136,7 +134,7 @@ def audit(samples: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFram
             trained_text(formatted, F.col("loss_spans"), template).alias("trained"),
         )
 
-    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "part", "transcript", "trained")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "transcript", "trained")))
     joined = read_back("semi").groupBy("conv_id")
     joined = joined.agg(
         *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
@@ -152,6 +150,15 @@ def audit(samples: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFram
     )
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    short, long = split_crowded(rows, F.col("conv_id"), turns_per_part)
+    short = short.withColumn("part", F.lit(0).cast("long"))
+    if long is None:
+        return short
+    numbered = numbered_within(long.orderBy("conv_id", "turn"), "conv_id")
+    return short.unionByName(numbered.withColumn("part", F.floor(F.col("number") / turns_per_part)).drop("number"))
+
+
 def _merge_runs(turns: Column, template: Template) -> Column:
     """Sorted turns as blocks of one role each, with roles and texts escaped."""
 

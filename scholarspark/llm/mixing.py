@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.llm.columns import named, pack, put_text_back, set_text_apart, unpack, word_count
+from scholarspark.llm.hot_groups import spread_repeats
 from scholarspark.operators.frames import broadcast_if_few
 from scholarspark.operators.ordered import SlicedOrder, text_slices
 from scholarspark.runtime.scratch import materialize
 
-SLICE_BITS = 10
+SLICE_BITS = 16
 
 _MAX_BROADCAST_FILES = 1_000_000
 
@@ -57,9 +58,9 @@ def place_documents(
     Null and negative weights count as 0. A task sorts one of ``2 ** slice_bits`` slices of a source at a time.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    draw = F.xxhash64(F.lit(seed), *map(named, identity))
-    slice_id = F.shiftright(draw, 64 - slice_bits)
-    rows = pack(docs, source=_source_key(), size=size, draw=draw, slice=slice_id)
+    rows = pack(docs, source=_source_key(), size=size, draw=F.xxhash64(F.lit(seed), "source", *map(named, identity)))
+    rows = spread_repeats(rows, F.col("row")[identity[0]], "draw")
+    rows = rows.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
     slices = materialize(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")), "mix-slices")
 
     supply = slices.select("source", "slice", _total_before(["source"], ["slice"]).alias("slice_start"))
@@ -96,7 +97,9 @@ def numbered_as_stored(mixed: DataFrame) -> DataFrame:
     except AnalysisException:
         return mixed.withColumn("sequence", F.lit(None).cast("long"))
     files = rows.groupBy("file").agg((F.max("in_file") + 1).alias("size"))
-    starts = materialize(files.select("file", _total_before([], ["file"]).alias("file_start")), "file-starts")
+    # Part numbers are padded to five digits only, so a longer name is a later one.
+    file_start = _total_before([], [F.length("file"), "file"]).alias("file_start")
+    starts = materialize(files.select("file", file_start), "file-starts")
     numbered = rows.join(broadcast_if_few(starts, _MAX_BROADCAST_FILES), "file")
     return unpack(numbered.withColumn("sequence", F.col("file_start") + F.col("in_file")), "sequence")
 
@@ -106,7 +109,7 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
-def _total_before(group: Sequence[str], order: Sequence[str]) -> Column:
+def _total_before(group: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarspark.llm.columns import named, pack, unpack
+from scholarspark.llm.hot_groups import spread_repeats
 from scholarspark.runtime.files import Files, join
 
 VIRTUAL_SLOTS = 8192
@@ -97,7 +98,7 @@ def assign_shards(
     The newest map in ``map_folder`` is edited to fit these records and this number of shards, and stored as
     a new version if it changed. The first call fixes the number of ``virtual_slots``, which should be a
     hundred times the shards or more. ``size`` defaults to ``record_bytes``. Null keys hash like any value.
-    Copies of a text under different ids spread over all shards; rows with equal keys stay side by side.
+    Copies of a text under different ids spread over all shards, and so do the repeats of a much-repeated row.
     """
     spark = docs.sparkSession
     previous = SlotMap.latest(spark, map_folder) or SlotMap(0, 0, [-1] * virtual_slots)
@@ -106,8 +107,8 @@ def assign_shards(
         raise ValueError(f"the number of shards must lie between 1 and the {slots} virtual slots")
 
     size = record_bytes() if size is None else F.greatest(size.cast("long"), F.lit(0))
-    virtual_slot = F.pmod(F.xxhash64(*map(named, key)), F.lit(slots)).cast("int")
-    rows = pack(docs, size=size, virtual_slot=virtual_slot)
+    rows = spread_repeats(pack(docs, size=size, hash=F.xxhash64(*map(named, key))), F.col("row")[key[0]], "hash")
+    rows = rows.withColumn("virtual_slot", F.pmod("hash", F.lit(slots)).cast("int"))
     slot_bytes, slot_rows = [0] * slots, [0] * slots
     for slot, total, count in rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
         slot_bytes[slot], slot_rows[slot] = total, count
@@ -120,7 +121,7 @@ def assign_shards(
     for shard, count in zip(current.owners, slot_rows, strict=True):
         first_positions.append(filled[shard])
         filled[shard] += count
-    within_slot = Window.partitionBy("virtual_slot").orderBy(*(F.col("row")[name] for name in key))
+    within_slot = Window.partitionBy("virtual_slot").orderBy("hash")
     results = {
         "shard": _by_slot(current.owners).cast("int"),
         "position": _by_slot(first_positions) + F.row_number().over(within_slot) - 1,
@@ -130,7 +131,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a Parquet folder per shard. A large shard becomes several files, whose names sort by position."""
+    """Write a Parquet folder per shard. A large shard becomes several files, numbered by position."""
     ordered = assigned.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scholarspark.llm.hot_groups import spread_repeats
 from scholarspark.llm.tasks import map_column, offsets_of
 from scholarspark.llm.tokenizing import DEFAULT_TOKENIZER, broadcast_tokenizer
 from scholarspark.operators.frames import broadcast_if_few
@@ -66,6 +67,7 @@ def write_token_files(
 
     order = F.asc_nulls_last("doc_id"), F.col("tie")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+    texts = spread_repeats(texts, F.col("doc_id"), "tie")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
     encoded = map_column(ordered, "text", encode, _ENCODED, keep=False).withColumn("shard", F.spark_partition_id())
     encoded.write.options(**_ORC_OPTIONS).option("orc.stripe.size", stripe_bytes).orc(join(folder, "tokens"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from scholarspark.llm import chat
 from tests.brute_force import grouped
-from tests.llm.support import is_native, table, with_clashes
-from tests.support import assert_same_rows, input_rows, rows_of, values_of
+from tests.llm.support import FRAGMENTED, is_native, table, with_clashes
+from tests.support import assert_same_rows, input_rows, rows_of, session_settings, values_of
 
 
 def turns_of(spark, rows):
@@ -59,7 +59,7 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, template):
     rows = [(chance.choice(ids), chance.choice(numbers), role(), hostile()) for _ in range(400)]
     rows += [*rows[:9], (77, 0, "assistant", "long </s> " * 50_000), (78, 0, None, None)]
     turns = with_clashes(turns_of(spark, rows), "part", "turns", "formatted", "long_id")
-    audit = chat.audit(chat.format_conversations(turns, template, turns_per_part=4), template)
+    audit = chat.audit(chat.format_conversations(turns, template, turns_per_part=9), template)
     assert is_native(audit)
     assert_same_rows(audit.drop("formatted_chars"), plain_audit(rows))
 
@@ -70,9 +70,11 @@ def test_the_supplied_conversations_survive_the_round_trip(spark, typical_dir):
     assert_same_rows(audit.drop("formatted_chars"), plain_audit(rows))
 
 
-def test_an_endless_conversation_is_formatted_and_read_in_bounded_parts(spark):
-    rows = [(1, n, ["user", "assistant"][n % 2], f"é {n} " * 20) for n in range(30_000)]
-    parts = chat.format_conversations(turns_of(spark, rows))
+@pytest.mark.parametrize("numbers", [range(30_000), [None, 0, 7 << 40]], ids=["numbered", "tied"])
+def test_an_endless_conversation_is_formatted_and_read_in_bounded_parts(spark, numbers):
+    rows = [(None, numbers[n % len(numbers)], ["user", "assistant"][n % 2], f"é {n}") for n in range(30_000)]
+    with session_settings(spark, FRAGMENTED):
+        parts = chat.format_conversations(turns_of(spark, rows))
     sizes = parts.withColumn("n_turns", F.size(chat.read_turns(F.col("formatted"))))
     assert values_of(sizes, "n_turns") == [304] + [1024] * 29
     assert_same_rows(chat.audit(parts).drop("formatted_chars"), plain_audit(rows))

@@ -80,6 +80,14 @@ def test_sources_without_weight_are_left_out_even_if_the_budget_is_missed(spark)
     assert values_of(order, "source", "epoch", "target") == [("on", epoch, 6.0) for epoch in range(3)]
 
 
+def test_the_repeats_of_a_much_repeated_row_are_spread_over_all_of_training(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "'only' AS source", "'a b' AS text")
+    order = rows_of(mixing.training_order(mixing.place_documents(docs, schedules_of(spark, only=[1.0]))))
+    assert [row["position"] for row in order] == pytest.approx((np.arange(3000) + 0.5) / 3000)
+    tenths = Counter(int(10 * row["position"]) for row in order if row["doc_id"] == -1)
+    assert all(60 <= tenths[tenth] <= 140 for tenth in range(10))
+
+
 def test_a_stored_order_can_be_numbered(spark, tmp_path):
     with session_settings(spark, FRAGMENTED):
         spark.range(500).repartition(3).orderBy("id").write.parquet(str(tmp_path / "sorted"))

@@ -65,6 +65,14 @@ def test_a_further_shard_takes_about_its_share_and_the_old_map_stays(spark, tmp_
         SlotMap.latest(spark, str(tmp_path)).save(spark, str(tmp_path))
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_alike_in_every_run(spark, tmp_path):
+    docs = copies(spark, 6000).withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    rows = rows_of(assign_shards(docs, 40, str(tmp_path)))
+    assert max(loads_of(rows)) <= 1.02 * min(loads_of(rows))
+    assert_gapless(rows, "position")
+    assert_same_rows(assign_shards(docs.repartition(5), 40, str(tmp_path)), rows)
+
+
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(-1, 7)), min_size=1, max_size=60), st.integers(1, 8))
 def test_any_map_is_evened_out_to_within_one_slot(slots, shards):
     sizes, owners = map(list, zip(*slots, strict=True))

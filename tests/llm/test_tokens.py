@@ -74,6 +74,15 @@ def test_odd_documents_are_written_in_order_without_gaps(spark, tmp_path):
     assert_same_rows([{"doc_id": row["doc_id"], "ids": [*plain_ids(row["text"]), 0]} for row in rows], stored)
 
 
+def test_a_much_repeated_row_does_not_fill_one_file(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("greatest(id, 2000) AS doc_id", "'a' AS text")
+    with session_settings(spark, FRAGMENTED):
+        token_files.write_token_files(docs, str(tmp_path))
+    assert max(values_of(token_files.read_manifest(spark, str(tmp_path)), "documents")) <= 600
+    stored = values_of(token_files.read_token_files(spark, str(tmp_path)), "doc_id", "start")
+    assert stored == [(max(n, 2000), 2 * n) for n in range(3000)]
+
+
 def test_stripes_are_read_in_parallel_and_bloom_filters_skip_row_groups(spark, tmp_path):
     docs = spark.range(0, 80_000, 2).selectExpr("id AS doc_id", "md5(string(id)) AS text")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
