@@ -16,7 +16,9 @@ from scholarspark.sources.tables import spread_for_parsing, table_path
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and the documents that the rules reject; null and empty texts are among those."""
     cleaned = quality.clean_documents(spread_for_parsing(docs))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
