@@ -48,6 +48,7 @@ class ShardSearch:
     The shard's ``vectors`` are sorted by ``ids``, so that among equal scores the earlier row wins. Each query
     brings the score and id of its kth hit elsewhere, or ``LOWEST`` and ``HIGHEST``. Rows that do not reach that bar
     are not returned, and the bar rises as hits are found. ``own_rows`` holds each query's own row, or -1.
+    ``products`` counts the inner products that pruning did not save.
     """
 
     def __init__(
