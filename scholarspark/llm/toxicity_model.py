@@ -1,10 +1,8 @@
 """The toxicity network: what it reads of each word, how it is fitted, and how it scores whole texts.
 
 A word enters the recurrent network as a learned vector for the whole word, a learned vector for its
-character n-grams, and the evidence of the word, its prefixes and its suffixes: the log ratio of the toxic
-to the clean training texts that hold them (Wang and Manning, "Baselines and Bigrams", ACL 2012). The
-evidence lets a few hundred labels suffice. During training it leaves the text's own label out, so the network
-learns how far evidence can be trusted on texts that it has not seen.
+character n-grams, and the ``evidence`` of the word, its prefixes and its suffixes. During training a text
+gets the evidence of the other folds only, so the network learns how far it can be trusted on unseen texts.
 
 A label says that a text is toxic somewhere, so a text scores as its worst window and is trained on that window.
 """
@@ -15,12 +13,11 @@ from itertools import pairwise
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from scholarspark.llm import gru
+from scholarspark.llm.evidence import FOLDS, Evidence, Labelled, gather_evidence
 from scholarspark.llm.tasks import portions
-from scholarspark.llm.word_windows import PREFIXES, SUFFIXES, WHOLE, Words, scrambled
+from scholarspark.llm.word_windows import Words, scrambled
 
 HIDDEN = 12
 EMBEDDING = 4
@@ -32,37 +29,6 @@ _WINDOWS_AT_A_TIME = 512
 _CHARS_AT_A_TIME = 1 << 19
 
 
-@dataclass(frozen=True)
-class Evidence:
-    """For each feature that two or more toxic training texts hold: in how many clean and toxic ones it occurs."""
-
-    features: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def gather(cls, groups: Sequence[tuple[Sequence[str], int]]) -> Self:
-        toxic = [_features_by_text(Words.of(texts)) for texts, label in groups if label]
-        features, in_toxic = np.unique(np.concatenate([np.zeros(0, np.uint64), *toxic]), return_counts=True)
-        kept = (in_toxic > 1) & (features != 0)
-        # The last row stands for all other features and stays zero.
-        evidence = cls(features[kept], np.zeros((kept.sum() + 1, 2), np.float32))
-        evidence.counts[:-1, 1] = in_toxic[kept]
-        for texts in (texts for texts, label in groups if not label):
-            rows = evidence._rows(_features_by_text(Words.of(texts)))
-            evidence.counts[:-1, 0] += np.bincount(rows, minlength=len(evidence.counts))[:-1]
-        return evidence
-
-    def of(self, features: np.ndarray, own_label: int | None = None) -> np.ndarray:
-        """The strongest evidence of each word as a whole, of its prefixes and of its suffixes."""
-        clean, toxic = np.maximum(self.counts - (np.arange(2) == own_label), 0).T
-        ratios = np.where(toxic > 1, np.log(np.maximum((toxic + 1) / (clean + 1), 1)), 0).astype(np.float32)
-        found = ratios[self._rows(features.T.ravel())].reshape(features.T.shape)
-        return np.stack([found[kind].max(axis=0) for kind in (WHOLE, PREFIXES, SUFFIXES)], axis=1)
-
-    def _rows(self, features: np.ndarray) -> np.ndarray:
-        return pc.index_in(features, pa.array(self.features)).fill_null(len(self.features)).to_numpy()
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A fitted network. Its size is bounded by that of the training sample."""
@@ -75,19 +41,19 @@ class ToxicityModel:
     def fit(cls, texts: Sequence[str], labels: Sequence[int], seed: int = 0) -> Self:
         """Fit on texts labelled 0 or 1. Without any toxic text the model scores everything near 0."""
         random = np.random.default_rng(seed)
-        groups = [
-            (group, label)
-            for label in (0, 1)
-            for group in _in_groups(_without_copies([t for t, own in zip(texts, labels, strict=True) if own == label]))
-        ]
+        sample = []
+        for label in (0, 1):
+            originals = _without_copies([text for text, own in zip(texts, labels, strict=True) if own == label])
+            sample += (Labelled(group, label, n) for n in range(FOLDS) for group in _in_groups(originals[n::FOLDS]))
+        overall, of_other_folds = gather_evidence(sample)
         weights = gru.initial_weights(2 * EMBEDDING + 3, HIDDEN, random)
-        model = cls(Evidence.gather(groups), np.zeros((BUCKETS, EMBEDDING), np.float32), weights)
-        if not any(label for _, label in groups):
+        model = cls(overall, np.zeros((BUCKETS, EMBEDDING), np.float32), weights)
+        if not any(group.label for group in sample):
             weights["output_bias"] -= 10
             return model
         descend = gru.adam(weights)
         for finished in range(_PASSES):
-            examples = [model._worst_windows(texts, label, by_network=finished > 0) for texts, label in groups]
+            examples = [model._worst_windows(group, of_other_folds[group.fold], finished > 0) for group in sample]
             buckets, evidence, truth = map(np.concatenate, zip(*examples, strict=True))
             for step in range(_STEPS_PER_PASS):
                 remaining = 1 - (finished + step / _STEPS_PER_PASS) / _PASSES
@@ -122,17 +88,17 @@ class ToxicityModel:
         batches = np.split(windows, range(_WINDOWS_AT_A_TIME, len(windows), _WINDOWS_AT_A_TIME))
         return np.concatenate([gru.logits(self.weights, inputs.take(batch.T, axis=0)) for batch in batches])
 
-    def _worst_windows(self, texts: Sequence[str], label: int, by_network: bool) -> tuple[np.ndarray, ...]:
+    def _worst_windows(self, group: Labelled, known: Evidence, by_network: bool) -> tuple[np.ndarray, ...]:
         """Buckets, evidence and label of each text's most suspicious window; by evidence until the network can tell."""
-        words = Words.of(texts)
+        words = Words.of(group.texts)
         windows, firsts = words.windows()
-        buckets, evidence = _buckets(words.features), self.evidence.of(words.features, own_label=label)
+        buckets, evidence = _buckets(words.features), known.of(words.features)
         if by_network:
             suspicion = self._logits(self._inputs(buckets, evidence), windows)
         else:
             suspicion = evidence.max(axis=1)[windows].max(axis=1)
         worst = windows[firsts + [own.argmax() for own in np.split(suspicion, firsts[1:])]]
-        return buckets[worst], evidence[worst], np.full(len(worst), label, np.float32)
+        return buckets[worst], evidence[worst], np.full(len(worst), group.label, np.float32)
 
 
 def _buckets(features: np.ndarray) -> np.ndarray:
@@ -143,12 +109,6 @@ def _in_groups(texts: Sequence[str]) -> list[Sequence[str]]:
     return [texts[start:end] for start, end in portions([len(text) + 1 for text in texts], _CHARS_AT_A_TIME)]
 
 
-def _features_by_text(words: Words) -> np.ndarray:
-    """Every feature once for each text that holds it."""
-    own = (words.features[words.sequence[start:end]].ravel() for start, end in pairwise(words.bounds))
-    return np.concatenate([pc.unique(features).to_numpy() for features in own])
-
-
 def _without_copies(texts: Sequence[str]) -> list[str]:
     """Training texts that share few min-hashes with earlier ones. Copies would make their every rare word evidence."""
     seen, originals = set(), []

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarspark.llm import gru, queries, toxicity, word_windows
+from scholarspark.llm.evidence import Labelled, gather_evidence
 from scholarspark.llm.toxicity_model import ToxicityModel
 from scholarspark.llm.word_windows import Words
 from scholarspark.sources.tables import table_path
@@ -65,6 +66,15 @@ def test_features_depend_on_the_word_alone(monkeypatch):
     assert np.array_equal(whole.bounds, cut.bounds)
 
 
+def test_a_fold_gets_no_evidence_from_its_own_labels():
+    sample = [Labelled(["grumpf zonk", "grumpf zonk"], 1, 0), Labelled(["grumpf"], 1, 1), Labelled(["zonk"] * 2, 0, 1)]
+    overall, of_other_folds = gather_evidence(sample)
+    words = Words.of(["grumpf zonk grumpfish"])
+    described = words.features[words.sequence]
+    assert overall.of(described) == pytest.approx(np.log([[4, 4, 4], [1, 1, 1], [1, 4, 1]]))
+    assert not of_other_folds[0].of(described).any()
+
+
 def test_unseen_forms_are_found_anywhere_in_a_very_long_text(model):
     long = prose(1000, 120_000)
     toxic, _ = model.score([insulting(500, 60, "ish"), "GRUMPFY " + long, long + " grumpfs", f"{long} grumpf {long}"])
