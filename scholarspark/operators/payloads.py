@@ -24,13 +24,17 @@ def keep_members(lines: DataFrame, wanted: Sequence[str] = REQUESTED_MEMBERS) ->
     Adds ``kept_fields`` (in the order of ``wanted``), ``dropped_count`` and the smaller ``item_json``, whose
     values keep their source text.
     """
-    chosen = lines.withColumn("_chosen", computed_once(chosen_members(F.col("payload"), tuple(wanted))))
-    return chosen.where(F.isnotnull("_chosen")).select(*lines.columns, "_chosen.*")
+    return _with_chosen(lines, wanted).where(F.isnotnull("_chosen")).select(*lines.columns, "_chosen.*")
 
 
 def trim_payloads(lines: DataFrame, wanted: Sequence[str] = REQUESTED_MEMBERS) -> DataFrame:
-    """``keep_members`` with the smaller object as the ``payload``."""
-    return keep_members(lines, wanted).withColumn("payload", F.col("item_json")).drop("item_json", "kept_fields")
+    """Cut each ``payload`` down to the wanted members and add ``dropped_count``. One that is no object stays whole."""
+    payload, dropped_count = F.coalesce("_chosen.item_json", "payload"), F.zeroifnull("_chosen.dropped_count")
+    return _with_chosen(lines, wanted).withColumns({"payload": payload, "dropped_count": dropped_count}).drop("_chosen")
+
+
+def _with_chosen(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    return lines.withColumn("_chosen", computed_once(chosen_members(F.col("payload"), tuple(wanted))))
 
 
 def member_profile(lines: DataFrame) -> DataFrame:
