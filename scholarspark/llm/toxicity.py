@@ -1,12 +1,17 @@
 """Toxicity scores from a recurrent network that is fitted on a bounded sample and then reads every window."""
 
+import io
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.llm.columns import put_text_back, set_text_apart
+from scholarspark.llm.evidence import Evidence
 from scholarspark.llm.tasks import map_column
 from scholarspark.llm.toxicity_model import ToxicityModel
+from scholarspark.runtime.files import Files
 
 THRESHOLD = 0.3
 SAMPLE_ROWS = 16_000
@@ -56,3 +61,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     """The rows, unchanged, whose score stays below the threshold."""
     scored = score_toxicity(set_text_apart(docs), model)
     return put_text_back(scored.where(F.col("score") < threshold), F.col("text"))
+
+
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Keep a model in a new file of NumPy arrays, so that later corpora are scored by the same measure."""
+    content = io.BytesIO()
+    np.savez(content, embeddings=model.embeddings, **vars(model.evidence), **model.weights)
+    Files(spark).create_bytes(path, content.getvalue())
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    arrays = dict(np.load(io.BytesIO(Files(spark).read_bytes(path))))
+    evidence = Evidence(arrays.pop("features"), arrays.pop("strengths"))
+    return ToxicityModel(evidence, arrays.pop("embeddings"), arrays)

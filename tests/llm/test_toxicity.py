@@ -94,6 +94,12 @@ def test_odd_documents_score_as_they_do_alone_and_clean_ones_stay_unchanged(spar
     assert_same_rows(clean, toxicity.drop_toxic(docs, model))
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    toxicity.save_model(spark, model, str(tmp_path / "model.npz"))
+    texts = [insulting(502, 50, "y"), prose(502, 50)]
+    assert np.array_equal(toxicity.load_model(spark, str(tmp_path / "model.npz")).score(texts), model.score(texts))
+
+
 def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark, monkeypatch):
     monkeypatch.setattr(ToxicityModel, "fit", lambda texts, labels, seed: list(zip(texts, labels, strict=True)))
     docs = documents(spark, [{"doc_id": n, "text": text} for n, text in enumerate(["ab", None, "c" * 99, "d", "e"])])
