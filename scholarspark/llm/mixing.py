@@ -63,7 +63,8 @@ def place_documents(
     rows = rows.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
     slices = materialize(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")), "mix-slices")
 
-    supply = slices.select("source", "slice", _total_before(["source"], ["slice"]).alias("slice_start"))
+    in_draw_order = SlicedOrder(["source"], ["slice"], F.shiftright("slice", slice_bits // 2))
+    supply = in_draw_order.with_total_before(slices, "slice_start", F.col("size")).drop("size")
     supply = supply.join(_targets(slices, schedules, budget_share, max_epochs), "source")
     start = F.col("slice_start") + _total_before(["source", "slice"], ["draw", "size"])
     rows = rows.join(supply, ["source", "slice"]).withColumn("middle", start + F.col("size") / 2)
