@@ -33,8 +33,8 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _LEAF_BYTES = 4
 _DECODING_FAN_IN = 256
-# Encodings of short byte strings recur, so each worker remembers this many of at most this length.
-_REMEMBERED, _REMEMBERED_BYTES = 1 << 16, 12
+# Short halves and windows recur, so each worker remembers this many of each, up to these lengths.
+_REMEMBERED, _HALF_BYTES, _WINDOW_BYTES = 1 << 16, 12, 128
 
 Tokens = tuple[int, ...]
 
@@ -67,18 +67,26 @@ class TreeCodec:
         return (self._ranks[piece],) if piece in self._ranks else self._reduce(piece)
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The product of two encodings."""
+        """The product of two encodings.
+
+        The window takes in one token of ``right`` after another, and each time reaches back until its first token
+        comes out unchanged. What has settled is not encoded again, so a change that travels far costs linear time.
+        """
         if not left or not right:
             return left + right
-        back = ahead = 1
-        while True:
-            before = left[-back:] + right[:ahead]
-            window = self._window(b"".join([self._spellings[token] for token in before]))
-            left_stable = back >= len(left) or window[0] == before[0]
-            right_stable = ahead >= len(right) or window[-1] == before[-1]
-            if left_stable and right_stable:
-                return left[:-back] + window + right[ahead:]
-            back, ahead = back if left_stable else 2 * back, ahead if right_stable else 2 * ahead
+        joined, untouched = list(left), iter(right)
+        for token in untouched:
+            back = 1
+            while True:
+                before = [*joined[-back:], token]
+                window = self._window(b"".join(map(self._spellings.__getitem__, before)))
+                if back >= len(joined) or window[0] == before[0]:
+                    break
+                back *= 2
+            joined[-back:] = window
+            if window[-1] == token:
+                break
+        return (*joined, *untouched)
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         """Concatenate spellings level by level until each list is one node; null if it has no whole decoding."""
@@ -95,8 +103,9 @@ class TreeCodec:
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= _LEAF_BYTES:
             return self._window(data)
-        middle = len(data) // 2
-        return self.join(self._half(data[:middle]), self._half(data[middle:]))
+        first, second = _halves(data)
+        left = self._half(first)
+        return self.join(left, left if second == first else self._half(second))
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE for leaves and windows: merge the pair that spells the lowest rank, leftmost first."""
@@ -118,11 +127,11 @@ class TreeCodec:
 
     @cached_property
     def _half(self) -> Callable[[bytes], Tokens]:
-        return _remembering(self._reduce)
+        return _remembering(self._reduce, _HALF_BYTES)
 
     @cached_property
     def _window(self) -> Callable[[bytes], Tokens]:
-        return _remembering(self._merge)
+        return _remembering(self._merge, _WINDOW_BYTES)
 
     @cached_property
     def _spellings(self) -> dict[int, bytes]:
@@ -159,6 +168,16 @@ def _broadcast_codec(spark: SparkSession, ranks_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(TreeCodec(read_ranks(ranks_file)))
 
 
-def _remembering(encode: Callable[[bytes], Tokens]) -> Callable[[bytes], Tokens]:
+def _halves(data: bytes) -> tuple[bytes, bytes]:
+    """Cut within the middle third, after three times a power of two bytes.
+
+    Any cut gives the same tokens. But the tokens of a repeated character double from its one to four bytes, so
+    this cut falls between two of them, where another would shift all that follow and force the window over them.
+    """
+    middle = 3 << ((2 * len(data) // 9).bit_length() - 1)
+    return data[:middle], data[middle:]
+
+
+def _remembering(encode: Callable[[bytes], Tokens], max_bytes: int) -> Callable[[bytes], Tokens]:
     remembered = lru_cache(_REMEMBERED)(encode)
-    return lambda data: remembered(data) if len(data) <= _REMEMBERED_BYTES else encode(data)
+    return lambda data: remembered(data) if len(data) <= max_bytes else encode(data)

@@ -51,6 +51,21 @@ def test_one_very_long_match(codec):
     assert codec.encode(pa.array([text])).to_pylist() == [plain_bpe().encode_ordinary(text)]
 
 
+@pytest.mark.parametrize("lead", ["", " "])
+@pytest.mark.parametrize("unit", ["a", ".", "0", "ha", "哈", "\U0001f602"])
+def test_a_long_run_needs_only_a_few_small_windows(unit, lead):
+    class Counting(bpe.TreeCodec):
+        merged = 0
+
+        def _merge(self, data: bytes) -> bpe.Tokens:
+            self.merged += len(data)
+            return super()._merge(data)
+
+    counting, text = Counting(bpe.read_ranks(bpe.DEFAULT_RANKS)), lead + unit * 20_003
+    assert list(counting.encode_piece(text.encode())) == plain_bpe().encode_ordinary(text)
+    assert counting.merged < 2_000
+
+
 def test_odd_documents_survive_encoding_and_decoding_as_separate_jobs(spark):
     rows = odd_documents()
     encoded = bpe.encode_documents(with_clashes(documents(spark, rows), "IDS", "decoded"))
