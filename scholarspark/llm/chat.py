@@ -15,12 +15,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.llm.digests import sha256_of_parts
 from scholarspark.llm.hot_groups import numbered_within, split_crowded
-from scholarspark.operators.frames import broadcast_if_few, stack
+from scholarspark.operators.frames import broadcast_if_few, join_summary, stack
+from scholarspark.runtime.scratch import materialize
 
 TURNS_PER_PART = 1024
+# A turn fills one place in a part for every so many bytes, so long turns make parts of fewer turns.
+BYTES_PER_TURN = 8 << 10
+# The audit puts the parts of a conversation together only up to this size.
+MAX_JOINED_BYTES = 32 << 20
 
 _BLOCKS = "array<struct<role:string,texts:array<string>>>"
+_DIGESTS = {"transcript": "turns_sha256", "trained": "loss_sha256"}
 
 
 @dataclass(frozen=True)
@@ -70,8 +77,9 @@ def format_conversations(
 ) -> DataFrame:
     """Training samples ``(conv_id, part, formatted, loss_spans)`` from rows ``(conv_id, turn, role, text)``.
 
-    A part has at most ``turns_per_part`` consecutive turns, so an endless conversation is spread over many
-    rows and tasks; all others have just part 0. ``loss_spans`` marks the texts of ``trained_roles`` in
+    A part has at most ``turns_per_part`` consecutive turns, and before its last turn at most ``BYTES_PER_TURN``
+    times as many bytes of text. An endless or huge conversation is thus spread over many rows and tasks, and all
+    others have just part 0. No turn is cut. ``loss_spans`` marks the texts of ``trained_roles`` in
     ``formatted``, in code points from 0. An empty table gives no samples.
 
     Null roles and texts are empty. Null turn numbers come last, equal ones are ordered by role and text, and a
@@ -112,50 +120,61 @@ def trained_text(formatted: Column, loss_spans: Column, template: Template = DEF
     return F.array_join(texts, "")
 
 
-def audit(samples: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
+def audit(
+    samples: DataFrame, template: Template = DEFAULT_TEMPLATE, max_joined_bytes: int = MAX_JOINED_BYTES
+) -> DataFrame:
     """Per conversation, counts and digests of what its samples hold, read back from their texts and masks alone.
 
-    Every part is read where it lies. A SHA-256 cannot be put together from pieces, so the few conversations
-    with several parts are then shuffled again, and each one's text must fit into one value.
+    Every part is read where it lies. The few conversations with several parts are then put together, if they have
+    at most ``max_joined_bytes``. Only larger ones need Python, which hashes them part by part to the same digests.
     """
+    long_ids = samples.where(F.col("part") > 0).select(F.col("conv_id").alias("long_id")).distinct()
+    if long_ids.isEmpty():
+        return _hashed(_read_back(samples, template))
+
+    long_ids, is_long = broadcast_if_few(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    single, several = (_read_back(samples.join(long_ids, is_long, how), template) for how in ("anti", "semi"))
+    several = materialize(several, "chat-parts")
+    joinable, huge = split_crowded(several, F.col("conv_id"), max_joined_bytes, F.octet_length("transcript"))
+
+    totals = [F.sum(count).alias(count) for count in ("n_turns", "loss_chars", "formatted_chars")]
+    in_order = F.sort_array(F.collect_list(F.struct("part", *_DIGESTS)))
+    whole_texts = (F.array_join(in_order[text], "").alias(text) for text in _DIGESTS)
+    audited = _hashed(stack(single, joinable.groupBy("conv_id").agg(*totals, *whole_texts)))
+    if huge is None:
+        return audited
+    digests = sha256_of_parts(huge, "conv_id", "part", list(_DIGESTS)).withColumnsRenamed(_DIGESTS)
+    return audited.unionByName(join_summary(digests, huge.groupBy("conv_id").agg(*totals), ["conv_id"]))
+
+
+def _read_back(samples: DataFrame, template: Template) -> DataFrame:
+    """Per part, its counts, the ``transcript`` of its roles and texts, and the ``trained`` text."""
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    further_parts = samples.where(F.col("part") > 0)
-    long_ids = broadcast_if_few(further_parts.select(F.col("conv_id").alias("long_id")).distinct())
-
-    def read_back(how: str) -> DataFrame:
-        chosen = samples.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how)
-        return chosen.withColumn("turns", read_turns(formatted, template)).select(
-            "conv_id",
-            "part",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-            F.array_join(lines, "").alias("transcript"),
-            trained_text(formatted, F.col("loss_spans"), template).alias("trained"),
-        )
-
-    in_order = F.sort_array(F.collect_list(F.struct("part", "transcript", "trained")))
-    joined = read_back("semi").groupBy("conv_id")
-    joined = joined.agg(
-        *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
-        *(F.array_join(in_order[text], "").alias(text) for text in ("transcript", "trained")),
-    )
-    return stack(read_back("anti"), joined).select(
+    read = {"turns": read_turns(formatted, template), "trained": trained_text(formatted, F.col("loss_spans"), template)}
+    return samples.withColumns(read).select(
         "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("transcript"),
         F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+        "trained",
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
 
 
+def _hashed(conversations: DataFrame) -> DataFrame:
+    digests = {text: F.sha2(text, 256) for text in _DIGESTS}
+    return conversations.drop("part").withColumns(digests).withColumnsRenamed(_DIGESTS)
+
+
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    short, long = split_crowded(rows, F.col("conv_id"), turns_per_part)
+    places = F.least(F.floor(F.octet_length("turn.text") / BYTES_PER_TURN) + 1, F.lit(turns_per_part))
+    short, long = split_crowded(rows, F.col("conv_id"), turns_per_part, places)
     short = short.withColumn("part", F.lit(0).cast("long"))
     if long is None:
         return short
-    numbered = numbered_within(long.orderBy("conv_id", "turn"), "conv_id")
+    numbered = numbered_within(long.orderBy("conv_id", "turn"), "conv_id", places)
     return short.unionByName(numbered.withColumn("part", F.floor(F.col("number") / turns_per_part)).drop("number"))
 
 

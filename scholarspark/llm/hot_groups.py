@@ -13,9 +13,15 @@ MAX_REPEATS = 4
 _SLICE_BITS = 16
 
 
-def split_crowded(rows: DataFrame, key: Column, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys that have at most ``limit``, and the other rows if there are any. Null is a key too."""
-    crowded = rows.groupBy(key.alias("crowded_key")).count().where(F.col("count") > limit)
+def split_crowded(
+    rows: DataFrame, key: Column, limit: int, weight: Column | int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that have at most ``limit``, and the other rows if there are any.
+
+    A row counts ``weight`` times. Null is a key too.
+    """
+    counts = rows.groupBy(key.alias("crowded_key")).agg(F.sum(F.lit(weight)).alias("count"))
+    crowded = counts.where(F.col("count") > limit)
     if crowded.isEmpty():
         return rows, None
     crowded = broadcast_if_few(materialize(crowded.drop("count"), "crowded-keys"))
@@ -23,14 +29,14 @@ def split_crowded(rows: DataFrame, key: Column, limit: int) -> tuple[DataFrame,
     return rows.join(crowded, is_crowded, "anti"), rows.join(crowded, is_crowded, "semi")
 
 
-def numbered_within(rows: DataFrame, group: str) -> DataFrame:
+def numbered_within(rows: DataFrame, group: str, weight: Column | int = 1) -> DataFrame:
     """Add ``number``, which counts each group's rows from 0 as they lie, without gathering the group.
 
-    The rows are stored first, so a lost executor cannot renumber them.
+    A row counts ``weight`` times. The rows are stored first, so a lost executor cannot renumber them.
     """
     placed = materialize(rows.withColumn("place", F.monotonically_increasing_id()), "numbered")
     as_they_lie = SlicedOrder([group], ["place"], F.shiftright("place", _SLICE_BITS))
-    return as_they_lie.with_total_before(placed, "number", F.lit(1)).drop("place")
+    return as_they_lie.with_total_before(placed, "number", F.lit(weight)).drop("place")
 
 
 def spread_repeats(rows: DataFrame, key: Column, hashed: str) -> DataFrame:

@@ -80,6 +80,31 @@ def test_an_endless_conversation_is_formatted_and_read_in_bounded_parts(spark, n
     assert_same_rows(chat.audit(parts).drop("formatted_chars"), plain_audit(rows))
 
 
+def test_long_turns_make_parts_of_fewer_turns_and_are_never_cut(spark):
+    sizes = [1, 1, 3 * chat.BYTES_PER_TURN, 1, 20 * chat.BYTES_PER_TURN, 20 * chat.BYTES_PER_TURN, 1]
+    rows = [(1, n, "assistant", "x" * size) for n, size in enumerate(sizes)]
+    rows += [(2, n, "user", "é" * 2 * chat.BYTES_PER_TURN) for n in range(2)]
+    parts = chat.format_conversations(turns_of(spark, rows), turns_per_part=4)
+    found = parts.select("conv_id", "part", F.size(chat.read_turns(F.col("formatted")))).collect()
+    assert sorted(found) == [(1, 0, 3), (1, 1, 2), (1, 2, 1), (1, 3, 1), (2, 0, 1), (2, 1, 1)]
+    assert_same_rows(chat.audit(parts).drop("formatted_chars"), plain_audit(rows))
+
+
+def test_conversations_too_large_to_put_together_get_the_same_digests(spark):
+    lengths = {None: 200, 1: 150, 2: 170, 3: 12, 4: 1}
+    roles = ["user", "assistant", None]
+    rows = [(key, n, roles[n % 3], f"é </s> {n}" if n % 7 else None) for key in lengths for n in range(lengths[key])]
+    parts = chat.format_conversations(turns_of(spark, rows), turns_per_part=5)
+    joined = chat.audit(parts)
+    with session_settings(spark, FRAGMENTED):
+        streamed = chat.audit(parts, max_joined_bytes=1_000)
+        assert is_native(joined) and not is_native(streamed)
+        assert streamed.dtypes == joined.dtypes
+        found = rows_of(streamed)
+    assert_same_rows(joined, found)
+    assert_same_rows(plain_audit(rows), found)
+
+
 def test_no_turns_give_no_samples(spark):
     assert chat.audit(chat.format_conversations(turns_of(spark, []))).isEmpty()
 
