@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.llm import bpe, mixing, quality, simhash, toxicity
 from scholarspark.llm.queries import CURRICULUM, toxicity_model
-from scholarspark.runtime.scratch import Scratch, materialize
+from scholarspark.runtime.scratch import Scratch
 from scholarspark.sources.tables import spread_for_parsing, table_path
 
 
@@ -51,10 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next stage."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    *earlier, (_, last) = STAGES
-    with Scratch(spark, "corpus-stages") as scratch:
-        for _, stage in earlier:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "corpus-tokens")
+    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next stage.
+
+    A stage's result is removed as soon as the next one's is written, so no more than two are on disk at a time.
+    """
+
+    def after_stages(count: int, destination: Scratch) -> DataFrame:
+        if count == 0:
+            return spark.read.parquet(table_path(sf_dir, "documents"))
+        name, stage = STAGES[count - 1]
+        with Scratch(spark, f"before-{name}") as scratch:
+            return destination.store(stage(spark, after_stages(count - 1, scratch), sf_dir))
+
+    return after_stages(len(STAGES), Scratch(spark, "corpus-tokens"))
