@@ -1,5 +1,8 @@
 """The stages one after another, each judged on its own input."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -48,6 +51,20 @@ def test_every_stage_takes_effect_on_the_supplied_documents(spark, typical_dir,
     assert_same_rows(corpus_pipeline.run(spark, typical_dir), encoded)
 
 
+def test_a_stage_finds_only_its_own_input_still_on_disk(spark, typical_dir, monkeypatch):
+    inputs, present = [], []
+
+    def observe(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([n for n, path in enumerate(inputs) if path.exists()])
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("observe", observe)] * 4)
+    assert_same_rows(corpus_pipeline.run(spark, typical_dir), input_rows(typical_dir, "documents"))
+    assert present == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, data_root, stage, rows):
