@@ -27,6 +27,7 @@ BYTES_PER_TURN = 8 << 10
 MAX_JOINED_BYTES = 32 << 20
 
 _BLOCKS = "array<struct<role:string,texts:array<string>>>"
+_PAGE_CHARS = 1024
 _DIGESTS = {"transcript": "turns_sha256", "trained": "loss_sha256"}
 
 
@@ -84,8 +85,11 @@ def format_conversations(
 
     Null roles and texts are empty. Null turn numbers come last, equal ones are ordered by role and text, and a
     repeated row is a further turn. Rows without ``conv_id`` form one conversation. Other columns are ignored.
+    Bytes that are not UTF-8 become U+FFFD.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    role, text = (
+        F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in ("role", "text")
+    )
     rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"))
     collected = _with_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(F.collect_list("turn").alias("turns"))
     blocks = collected.withColumn("blocks", _merge_runs(F.sort_array("turns"), template))
@@ -115,9 +119,22 @@ def read_turns(formatted: Column, template: Template = DEFAULT_TEMPLATE) -> Colu
 
 
 def trained_text(formatted: Column, loss_spans: Column, template: Template = DEFAULT_TEMPLATE) -> Column:
-    """All text under the loss mask, unescaped."""
-    texts = F.transform(loss_spans, lambda span: template.unescape(F.substr(formatted, span.start + 1, span.length)))
-    return F.array_join(texts, "")
+    """All text under the loss mask, unescaped.
+
+    ``substr`` counts code points from the start of its text, so each span is cut from just the pages that hold it.
+    """
+
+    def under_mask(pages: Column) -> Column:
+        def text_of(span: Column) -> Column:
+            first, whole = (F.floor(chars / _PAGE_CHARS).cast("int") for chars in (span.start, span.length))
+            around = F.array_join(F.slice(pages, first + 1, whole + 2), "")
+            return template.unescape(F.substr(around, span.start % _PAGE_CHARS + 1, span.length))
+
+        return F.array_join(F.transform(loss_spans, text_of), "")
+
+    # As the argument of a function, the pages are computed once and not for every span.
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return F.transform(F.array(paged), under_mask)[0]
 
 
 def audit(

@@ -105,6 +105,13 @@ def test_conversations_too_large_to_put_together_get_the_same_digests(spark):
     assert_same_rows(plain_audit(rows), found)
 
 
+def test_masks_count_code_points_far_into_a_text_and_after_broken_bytes(spark):
+    rows = [(1, n, ["assistant", "user"][n % 2], ("\U0001f600é\n" * 1_000)[: 41 * n]) for n in range(70)]
+    broken = turns_of(spark, [(1, -1, "assistant", None)]).withColumn("text", F.lit(b"a\xf0").cast("string"))
+    audit = chat.audit(chat.format_conversations(turns_of(spark, rows).union(broken)))
+    assert_same_rows(audit.drop("formatted_chars"), plain_audit([*rows, (1, -1, "assistant", "a\ufffd")]))
+
+
 def test_no_turns_give_no_samples(spark):
     assert chat.audit(chat.format_conversations(turns_of(spark, []))).isEmpty()
 
