@@ -9,10 +9,11 @@ import json
 import math
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _BLANK = re.compile(r"[ \t\n\r]*")
 _CLOSERS = {"{": "}", "[": "]"}
 _ITEM = struct(item_position=INT, raw_doi=TEXT, item_json=TEXT)
 
+# Cutting takes several times the size of the texts in memory, so a batch is cut and sent back in slices.
+_SLICE_BYTES = 1 << 20
+
 
 def page_content(body: Column) -> Column:
     """A response's ``next_cursor``, its ``item_count`` and those ``items`` that are objects, each on one line.
@@ -70,7 +74,7 @@ def _for_objects(texts: Column, depth: float, read: Callable[[dict], Any], resul
     """Apply ``read`` to each text that is exactly one JSON object, cut to ``depth``. Any other text gives null."""
     arrow_type = to_arrow_type(result_type)
 
-    def cut_json(values: pa.Array) -> pa.Array:
+    def cut_json(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # The values of numbers are never needed, and ``int`` refuses NaN and Infinity, as JSON does.
         decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).raw_decode
 
@@ -81,12 +85,23 @@ def _for_objects(texts: Column, depth: float, read: Callable[[dict], Any], resul
             except (ValueError, IndexError, RecursionError):
                 return None
 
-        sent = values.cast(pa.large_binary()).to_pylist()
-        return pa.array([result(raw.decode(errors="replace")) if raw else None for raw in sent], arrow_type)
+        for sent in _slices(batches):
+            yield pa.array([result(raw.decode(errors="replace")) if raw else None for raw in sent], arrow_type)
 
     return F.arrow_udf(cut_json, result_type)(texts)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
+    """All texts, whole and in order, in lists of at most ``_SLICE_BYTES`` plus one text."""
+    for batch in batches:
+        texts, start, size = batch.cast(pa.large_binary()), 0, 0
+        for end, length in enumerate(pc.binary_length(texts).to_pylist(), start=1):
+            size += length or 0
+            if size >= _SLICE_BYTES or end == len(texts):
+                yield texts[start:end].to_pylist()
+                start, size = end, 0
+
+
 def _cut(decode: Callable, text: str, at: int, depth: float) -> tuple[dict | list | tuple, int]:
     """The value at a place and the place after it: dicts and lists down to ``depth``, then (value, source text)."""
     at = _BLANK.match(text, at).end()
