@@ -62,6 +62,12 @@ def test_a_walk_holds_few_items_at_once(long_fetch, held_objects):
     assert 0 < held_objects.value < ITEMS
 
 
+def test_a_scan_holds_few_items_at_once(long_fetch, held_objects):
+    items = pages.page_items(long_fetch).select("response_id", "item_position", "item_json").collect()
+    assert sorted(items) == [(n // ITEMS_PER_PAGE, n % ITEMS_PER_PAGE + 1, item_json(n)) for n in range(ITEMS)]
+    assert 0 < held_objects.value < ITEMS
+
+
 def test_pages_of_any_size_stay_whole_and_with_their_rows(spark):
     def body(count: int) -> str:
         return f'{{"message": {{"items": [{",".join(map(item_json, range(count)))}]}}}}'
