@@ -8,6 +8,8 @@ from pyspark import AccumulatorParam
 
 from scholarspark.functions import json_source
 from scholarspark.operators import pages
+from scholarspark.plans.bulk_load import load_complete_fetches
+from scholarspark.sources.catalog import BRONZE, LEDGER
 from tests.support import frame, response, values_of
 
 PAGES, ITEMS_PER_PAGE = 160, 100
@@ -68,6 +70,13 @@ def test_a_scan_holds_few_items_at_once(long_fetch, held_objects):
     assert 0 < held_objects.value < ITEMS
 
 
+def test_loading_a_whole_fetch_holds_few_items_at_once(warehouse, long_fetch, held_objects):
+    load_complete_fetches(warehouse, long_fetch)
+    assert values_of(warehouse.read(LEDGER), "status", "fetched_count", "inserted_count") == [("success", ITEMS, ITEMS)]
+    assert sorted(values_of(warehouse.read(BRONZE), "raw_payload")) == sorted(map(item_json, range(ITEMS)))
+    assert 0 < held_objects.value < ITEMS
+
+
 def test_pages_of_any_size_stay_whole_and_with_their_rows(spark):
     def body(count: int) -> str:
         return f'{{"message": {{"items": [{",".join(map(item_json, range(count)))}]}}}}'
