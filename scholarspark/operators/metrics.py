@@ -26,15 +26,18 @@ LAYER_COUNTS = {
 }
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with a column per table that holds its number of rows."""
-    origins = stack(*(table.select(F.lit(n).alias("origin")) for n, table in enumerate(tables.values())))
-    return origins.agg(*(F.count_if(F.col("origin") == n).alias(name) for n, name in enumerate(tables)))
+def row_counts(tables: Mapping[str, DataFrame], known_counts: Mapping[str, int] | None = None) -> DataFrame:
+    """One row with a column per table that holds its number of rows. A table in ``known_counts`` is not read."""
+    known = known_counts or {}
+    uncounted = (table.limit(0) if name in known else table for name, table in tables.items())
+    origins = stack(*(table.select(F.lit(n).alias("origin")) for n, table in enumerate(uncounted)))
+    counts = (F.count_if(F.col("origin") == n) + known.get(name, 0) for n, name in enumerate(tables))
+    return origins.agg(*counts).toDF(*tables)
 
 
-def layer_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def layer_counts(tables: Mapping[str, DataFrame], known_counts: Mapping[str, int] | None = None) -> DataFrame:
     """One row with the ``LAYER_COUNTS`` of tables that are given by name."""
-    return row_counts({figure: tables[name] for figure, name in LAYER_COUNTS.items()})
+    return row_counts({name: tables[name] for name in LAYER_COUNTS.values()}, known_counts).toDF(*LAYER_COUNTS)
 
 
 def expected_layer_counts(bronze: DataFrame, tagger: Tagger, today: date) -> DataFrame:
@@ -79,13 +82,13 @@ def _as_list(ranking: DataFrame, name: str, *ascending: Column | str) -> DataFra
     return ranking.agg(F.sort_array(entries)["entry"].alias(name))
 
 
-def report_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+def report_figures(tables: Mapping[str, DataFrame], known_counts: Mapping[str, int] | None = None) -> DataFrame:
     """The whole report as one flat row, from Bronze, the built tables and the ledger."""
     most_papers = -F.col("paper_count")
     leaders = top_publishers(tables["publisher_stats"])
     last_run = latest_run(tables["ingestion_runs"])
     return side_by_side(
-        layer_counts(tables),
+        layer_counts(tables, known_counts),
         publication_window(tables["silver_works"]),
         tables["citation_metrics"],
         _as_list(leaders, "top_publishers", most_papers, -F.col("total_citations"), "publisher"),

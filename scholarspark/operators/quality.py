@@ -12,6 +12,8 @@ from scholarspark.operators.frames import stack
 from scholarspark.runtime.records import from_records
 from scholarspark.schemas import TEXT, struct
 
+EVERY_ROW = "every_row"
+
 
 def missing_values(table: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each row once per required column that is null in it, with that ``column_name``."""
@@ -82,6 +84,11 @@ def not_null(table: str, column: str) -> RowCheck:
     return RowCheck(table, f"not_null:{column}", F.isnull(column))
 
 
+def every_row(table: str) -> RowCheck:
+    """Holds for no row, so its failures are the table's rows, counted in the scan that its tests need anyway."""
+    return RowCheck(table, EVERY_ROW, F.lit(True))
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its ``failures`` and whether it ``passed``. A failure never stops the rest."""
     numbered = {str(check_no): check for check_no, check in enumerate(checks)}

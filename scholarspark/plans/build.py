@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
 
@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.operators import gold, silver
-from scholarspark.operators.quality import Check, Relationship, RowCheck, Unique, any_negative, not_null, run_checks
+from scholarspark.operators.quality import (
+    EVERY_ROW,
+    Check,
+    Relationship,
+    RowCheck,
+    Unique,
+    any_negative,
+    every_row,
+    not_null,
+    run_checks,
+)
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.topics import topic_trends
 from scholarspark.operators.validation import quarantine_works
@@ -63,9 +73,10 @@ class CheckResult:
 
 @dataclass(frozen=True)
 class Verdict:
-    """The outcome of all data tests of a build."""
+    """The outcome of all data tests of a build, and the number of rows in each tested table."""
 
     checks: tuple[CheckResult, ...]
+    row_counts: Mapping[str, int] = field(default_factory=dict, compare=False)
 
     @property
     def failed_checks(self) -> list[str]:
@@ -93,7 +104,11 @@ def standard_checks(today: date) -> list[Check]:
 
 def quality_gate(tables: Mapping[str, DataFrame], today: date) -> Verdict:
     """Run every standard check on Bronze and the derived tables, given by name."""
-    verdict = Verdict(tuple(CheckResult(*row) for row in run_checks(tables, standard_checks(today)).collect()))
+    rows = run_checks(tables, [*standard_checks(today), *map(every_row, REQUIRED_COLUMNS)]).collect()
+    verdict = Verdict(
+        tuple(CheckResult(*row) for row in rows if row.check_name != EVERY_ROW),
+        {row.table_name: row.failures for row in rows if row.check_name == EVERY_ROW},
+    )
     _log.info("data tests %s; failed checks: %s", verdict.status, verdict.failed_checks)
     return verdict
 
@@ -154,7 +169,7 @@ def build(warehouse: Warehouse, today: date, dictionary_csv: str | None = None)
     rebuild_tables(warehouse, today, dictionary_csv)
     built = warehouse.snapshot()
     verdict = quality_gate(built.read_all(catalog.BRONZE, *catalog.BUILT_TABLES), today)
-    record = {"status": verdict.status, "warehouse_version": built.version, **asdict(verdict)}
+    record = {"status": verdict.status, "warehouse_version": built.version, "checks": list(map(asdict, verdict.checks))}
     Files(warehouse.spark).replace_text(warehouse.verdict_path, json_document(record))
     return verdict
 

@@ -25,7 +25,7 @@ def build_and_report(warehouse: Warehouse, today: date, dictionary_csv: str | No
     """Rebuild and test. A failed test leaves the previous report in place; the verdict tells the caller."""
     verdict = build(warehouse, today, dictionary_csv)
     if verdict.passed:
-        publish_report(warehouse)
+        publish_report(warehouse, verdict.row_counts)
     return verdict
 
 

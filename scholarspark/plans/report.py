@@ -12,12 +12,15 @@ from scholarspark.sources import catalog
 from scholarspark.sources.warehouse import Warehouse
 
 
-def publish_report(warehouse: Warehouse) -> DataFrame:
-    """Replace ``reports/latest_metrics.json`` and return its figures as one flat row. No table changes."""
+def publish_report(warehouse: Warehouse, known_counts: Mapping[str, int] | None = None) -> DataFrame:
+    """Replace ``reports/latest_metrics.json`` and return its figures as one flat row. No table changes.
+
+    ``known_counts`` has the rows of tables that the caller has just counted; the others are counted here.
+    """
     snapshot = warehouse.snapshot()
     if not snapshot.has(catalog.SILVER_WORKS):
         raise ValueError(f"the warehouse in {warehouse.root} has not been built yet")
-    figures = report_figures(snapshot.read_all(catalog.BRONZE, catalog.LEDGER, *catalog.BUILT_TABLES))
+    figures = report_figures(snapshot.read_all(catalog.BRONZE, catalog.LEDGER, *catalog.BUILT_TABLES), known_counts)
     record = only_record(figures)
     Files(warehouse.spark).replace_text(warehouse.report_path, json_document(_in_sections(record)))
     return from_records(warehouse.spark, [record], figures.schema)

@@ -73,7 +73,7 @@ def refresh_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The regular run on an existing warehouse: what it loaded, what it built, and whether it could report."""
     warehouse = new_warehouse(spark, sf_dir, BRONZE, MARKS, LEDGER)
     result = refresh(warehouse, source_lines(spark, sf_dir), TODAY, dictionary_csv=dictionary_csv(spark, sf_dir))
-    counts = metrics.layer_counts(warehouse.snapshot().read_all(BRONZE, *BUILT_TABLES))
+    counts = metrics.layer_counts(warehouse.snapshot().read_all(BRONZE, *BUILT_TABLES), result.verdict.row_counts)
     outcome = {"failed_checks": ";".join(result.verdict.failed_checks), "report_written": result.verdict.passed}
     loaded = struct(fetched=LONG, inserted=LONG, updated=LONG, new_mark=INSTANT)
     schema = struct(loaded, counts.schema, failed_checks=TEXT, report_written=BOOLEAN)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from scholarspark.operators import gold, silver, topics
+from scholarspark.operators import gold, metrics, silver, topics
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.validation import quarantine_works
 from scholarspark.plans.build import quality_gate
@@ -123,3 +123,11 @@ def test_each_of_the_29_checks_can_fail(broken_tables):
 
 def test_empty_tables_pass(broken_tables):
     assert quality_gate({name: table.where(F.lit(False)) for name, table in broken_tables.items()}, TODAY).passed
+
+
+def test_the_checks_count_null_and_repeated_rows_and_none_in_an_empty_table(broken_tables):
+    tables = broken_tables | {"silver_authors": broken_tables["silver_authors"].limit(0)}
+    known = quality_gate(tables, TODAY).row_counts
+    expected = dict.fromkeys(metrics.LAYER_COUNTS, 3) | {"silver_authors": 0}
+    for counts in (known, {"raw_works": known["raw_works"]}, None):
+        assert rows_of(metrics.layer_counts(tables, counts)) == [expected]
