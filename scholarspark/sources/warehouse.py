@@ -112,13 +112,30 @@ class Transaction(Snapshot):
 
     def compact(self, table: Table, buckets: int | None = None) -> None:
         """Rewrite a table as one folder, so that reading it needs no join."""
-        self.replace(table, self.read(table, with_bookkeeping=True), buckets)
+        folders = self.folders.get(table.name, ())
+        if table.bucketed and len(folders) == 2 and not (buckets or bucket_count(folders[0])):
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.replace(table, self._merged_into_buckets(table, buckets), buckets)
+        else:
+            self.replace(table, self.read(table, with_bookkeeping=True), buckets)
 
     def merge_upserts(self, table: Table) -> None:
         """Compact a table unless it is one folder already."""
         if len(self.folders.get(table.name, ())) > 1:
             self.compact(table)
 
+    def _merged_into_buckets(self, table: Table, buckets: int) -> DataFrame:
+        """An adopted table with one upsert, partitioned so that one shuffle serves the join and the bucketed write.
+
+        A task hashes only its bucket's upserted keys, so the stored rows are sorted once, by the writer.
+        Several upserts meet in a shuffle that Spark may coalesce, which would give a bucket two files.
+        """
+        base, *upserts = self.folders[table.name]
+        stored = self._scan(table, base).repartition(buckets, *table.key)
+        newest = self._newest_rows(table, upserts).repartition(buckets, *table.key)
+        upserted_keys = self._scan(table, *upserts).select(*table.key).repartition(buckets, *table.key)
+        return newest.unionByName(stored.join(upserted_keys.hint("shuffle_hash"), list(table.key), "left_anti"))
+
     def _fold_upserts(self, table: Table) -> None:
         base, *upserts = self.folders[table.name]
         files = Files(self.spark)

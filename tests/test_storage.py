@@ -125,6 +125,33 @@ def test_bucketed_bronze_is_not_shuffled_and_stays_bucketed(spark, warehouse):
     assert values_of(warehouse.read(BRONZE), "citation_count") == [0] * 20 + [5]
 
 
+@pytest.mark.parametrize("loads", [[["b", "new", None]], [["b", "new"], ["new", "c"]], [[]]])
+def test_adopted_bronze_keeps_odd_rows_and_one_load_shuffles_it_once(spark, warehouse, tmp_path, monkeypatch, loads):
+    plans, write_bucketed = [], warehouse_module.write_bucketed
+
+    def recording(rows, folder, key, buckets):
+        plans.append(executed_plan(rows.repartition(buckets, *key)))
+        return write_bucketed(rows, folder, key, buckets)
+
+    monkeypatch.setattr(warehouse_module, "write_bucketed", recording)
+    adopted = str(tmp_path / "adopted")
+    stored_keys = ["a", "a", "b", "b", "c", "", None, None, *map(str, range(100))]
+    frame(spark, "raw_works", [work(key) for key in stored_keys]).write.parquet(adopted)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), warehouse.transaction() as merging:
+        merging.attach(BRONZE, adopted)
+        for n, keys in enumerate(loads, start=1):
+            merging.upsert(BRONZE, frame(spark, "raw_works", [work(key, citation_count=n) for key in keys]))
+        unmerged = merging.read(BRONZE)
+        merging.merge_upserts(BRONZE)
+    [plan] = plans
+    if len(loads) == 1 and loads[0]:
+        assert "Exchange" not in plan.partition("Union")[0]
+        assert "SortMergeJoin" not in plan
+    assert_same_rows(warehouse.read(BRONZE), unmerged)
+    [folder] = warehouse.snapshot().folders[BRONZE.name]
+    assert len(files_below(folder)) == bucket_count(folder) == 8
+
+
 def test_a_second_load_does_not_shuffle_what_the_first_one_wrote(spark, warehouse):
     ingest(warehouse, frame(spark, "work_lines", [line(1, item("a"))]))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
