Let warehouse_catalog's data tests reuse its column figures

Symptom: warehouse_catalog counted the nulls and repeats of every column, and its data tests scanned and shuffled nine tables to count the same again.
Evidence: On the large input the tests read 1,840,899 rows and shuffled 47 MB, although 26 of the 29 only ask for nulls or repeats.
Fix: The tests take those exact failure counts from the column figures and scan only for the other three, with row conditions pushed to Parquet.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 780 -> 598 s, shuffle 2.31 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 3344 -> 2195 s, shuffle 12.93 -> 9.45 GB, spill 2.10 -> 0.00 GB, read 18.75 -> 14.31 GB, longest task 47 -> 17 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 742 -> 624 s, shuffle 2.31 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.39 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -18,6 +18,7 @@ _DIGEST_LENGTH = 64
 def column_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``FIGURES`` per ``table_name`` and ``column_name``, for the tables that have rows.
 
+    ``repeated_values`` is given too: the number of non-null values that several rows hold.
     Each table is scanned once, and all values meet in one shuffle after each task has counted its repeats.
     """
     cells = (
@@ -33,6 +34,7 @@ def column_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
         sum_where(value.isNull(), "count").alias("null_count"),
         sum_where(value == "", "count").alias("empty_count"),
         F.count(value).alias("distinct_values"),
+        F.count_if(value.isNotNull() & (F.col("count") > 1)).alias("repeated_values"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scholarspark.operators.frames import stack
@@ -89,6 +89,17 @@ def every_row(table: str) -> RowCheck:
     return RowCheck(table, EVERY_ROW, F.lit(True))
 
 
+def failures_shown_by(figures: Sequence[Row]) -> dict[tuple[str, str], int]:
+    """By table and check name, the failures that the rows of ``profile.column_figures`` have already counted."""
+    failures = {}
+    for row in figures:
+        table, column = row.table_name, row.column_name
+        failures[table, EVERY_ROW] = row.row_count
+        failures[table, not_null(table, column).name] = row.null_count
+        failures[table, Unique(table, column).name] = row.repeated_values
+    return failures
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its ``failures`` and whether it ``passed``. A failure never stops the rest."""
     numbered = {str(check_no): check for check_no, check in enumerate(checks)}
@@ -111,13 +122,17 @@ def _failures_within_tables(tables: Mapping[str, DataFrame], checks: Mapping[str
     """Count failures with one scan per table and one large shuffle in all.
 
     A row gives each uniqueness check its value and each row check that it breaks a constant, and equal
-    values of a check are counted.
+    values of a check are counted. Where a table has only row checks, its scan can skip the rows that break none.
     """
-    values = defaultdict(list)
+    values, needed = defaultdict(list), defaultdict(lambda: F.lit(False))
     for check_no, check in checks.items():
         value = F.col(check.column).cast("string") if isinstance(check, Unique) else F.when(check.broken, "broken")
         values[check.table].append(value.alias(check_no))
-    scans = (tables[name].select(*columns).unpivot([], None, "check_no", "value") for name, columns in values.items())
+        needed[check.table] |= F.lit(True) if isinstance(check, Unique) else check.broken
+    scans = (
+        tables[name].where(needed[name]).select(*columns).unpivot([], None, "check_no", "value")
+        for name, columns in values.items()
+    )
     for_uniqueness = F.col("check_no").isin([n for n, check in checks.items() if isinstance(check, Unique)])
     failures = F.when(for_uniqueness, (F.col("count") > 1).cast("long")).otherwise(F.col("count"))
     counted = stack(*scans).where(F.isnotnull("value")).groupBy("check_no", "value").count()

@@ -102,12 +102,21 @@ def standard_checks(today: date) -> list[Check]:
     ]
 
 
-def quality_gate(tables: Mapping[str, DataFrame], today: date) -> Verdict:
-    """Run every standard check on Bronze and the derived tables, given by name."""
-    rows = run_checks(tables, [*standard_checks(today), *map(every_row, REQUIRED_COLUMNS)]).collect()
+def quality_gate(
+    tables: Mapping[str, DataFrame], today: date, known_failures: Mapping[tuple[str, str], int] | None = None
+) -> Verdict:
+    """Run every standard check on Bronze and the derived tables, given by name.
+
+    ``known_failures`` has, by table and check name, what the caller has already counted in these same tables.
+    """
+    checks, failures = standard_checks(today), dict(known_failures or {})
+    wanted = [*checks, *map(every_row, REQUIRED_COLUMNS)]
+    if uncounted := [check for check in wanted if (check.table, check.name) not in failures]:
+        failures |= {(row.table_name, row.check_name): row.failures for row in run_checks(tables, uncounted).collect()}
+    names = [(check.table, check.name) for check in checks]
     verdict = Verdict(
-        tuple(CheckResult(*row) for row in rows if row.check_name != EVERY_ROW),
-        {row.table_name: row.failures for row in rows if row.check_name == EVERY_ROW},
+        tuple(CheckResult(*name, failures[name], passed=failures[name] == 0) for name in names),
+        {table: failures[table, EVERY_ROW] for table in REQUIRED_COLUMNS},
     )
     _log.info("data tests %s; failed checks: %s", verdict.status, verdict.failed_checks)
     return verdict

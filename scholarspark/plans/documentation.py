@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from scholarspark.operators.profile import FIGURES, column_figures
+from scholarspark.operators.quality import failures_shown_by
 from scholarspark.plans.build import quality_gate
 from scholarspark.runtime.files import Files
 from scholarspark.runtime.records import from_records, json_document
-from scholarspark.runtime.session import run_together
 from scholarspark.schemas import LONG, TEXT, struct
 from scholarspark.sources import catalog
 from scholarspark.sources.warehouse import Warehouse
@@ -26,8 +26,9 @@ def publish_catalog(warehouse: Warehouse, today: date) -> DataFrame:
     if not snapshot.has(catalog.SILVER_WORKS):
         raise ValueError(f"the warehouse in {warehouse.root} has not been built yet")
     tables = snapshot.read_all(*_DESCRIBED)
-    rows, verdict = run_together(warehouse.spark, column_figures(tables).collect, lambda: quality_gate(tables, today))
-    figures = {(row.table_name, row.column_name): row.asDict() for row in rows}
+    rows = column_figures(tables).collect()
+    verdict = quality_gate(tables, today, failures_shown_by(rows))
+    figures = {(row.table_name, row.column_name): {figure: row[figure] for figure in FIGURES} for row in rows}
 
     entries = []
     for table in _DESCRIBED:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarspark.operators import gold, metrics, silver, topics
+from scholarspark.operators.profile import column_figures
+from scholarspark.operators.quality import failures_shown_by
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.validation import quarantine_works
 from scholarspark.plans.build import quality_gate
@@ -131,3 +133,14 @@ def test_the_checks_count_null_and_repeated_rows_and_none_in_an_empty_table(brok
     expected = dict.fromkeys(metrics.LAYER_COUNTS, 3) | {"silver_authors": 0}
     for counts in (known, {"raw_works": known["raw_works"]}, None):
         assert rows_of(metrics.layer_counts(tables, counts)) == [expected]
+
+
+def test_column_figures_give_the_verdict_that_scanning_gives(spark, broken_tables):
+    keys = [None, None, "", "", "a", "A", "a ", "k" * 80, "k" * 80, "k" * 80, "k" * 81]
+    tables = broken_tables | {
+        "raw_works": frame(spark, "raw_works", [work(key) for key in keys]),
+        "silver_venues": broken_tables["silver_venues"].limit(0),
+    }
+    scanned = quality_gate(tables, TODAY)
+    from_figures = quality_gate(tables, TODAY, failures_shown_by(column_figures(tables).collect()))
+    assert (from_figures.checks, from_figures.row_counts) == (scanned.checks, scanned.row_counts)
