Shrink the rows that warehouse_catalog groups to count distinct values

Symptom: Counting distinct values is warehouse_catalog's largest shuffle and holds its largest hash tables.
Evidence: On the large input it shuffled 187 MB in 5.0 million rows, each carrying a table name, a column name and, for long values, 64 hex digits.
Fix: Group by a column number and the 32 bytes of the same SHA-256, and put the names back on the final rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 780 -> 598 s, shuffle 2.31 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 3344 -> 2195 s, shuffle 12.93 -> 9.45 GB, spill 2.10 -> 0.00 GB, read 18.75 -> 14.31 GB, longest task 47 -> 17 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 742 -> 624 s, shuffle 2.31 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.39 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -12,7 +12,7 @@ from scholarspark.operators.frames import stack
 
 FIGURES = ("row_count", "null_count", "empty_count", "distinct_values")
 
-_DIGEST_LENGTH = 64
+_DIGEST_BYTES = 32
 
 
 def column_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,30 +20,43 @@ def column_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     ``repeated_values`` is given too: the number of non-null values that several rows hold.
     Each table is scanned once, and all values meet in one shuffle after each task has counted its repeats.
+    A value travels with the number of its column, which is far shorter than the two names.
     """
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
     cells = (
-        rows.select(*map(_comparable, rows.schema))
-        .unpivot([], None, "column_name", "value")
-        .withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
+        rows.select(*map(_as_bytes, rows.schema))
+        .select(*(_comparable(name).alias(str(columns.index((table, name)))) for name in rows.columns))
+        .unpivot([], None, "column_no", "value")
+        for table, rows in tables.items()
     )
-    counted = stack(*cells).groupBy("table_name", "column_name", "value").count()
-    value = F.col("value")
-    return counted.groupBy("table_name", "column_name").agg(
+    column_no, value = F.col("column_no"), F.col("value")
+    counted = stack(*cells).withColumn("column_no", column_no.cast("int")).groupBy(column_no, value).count()
+    figures = counted.groupBy(column_no).agg(
         F.sum("count").alias("row_count"),
         sum_where(value.isNull(), "count").alias("null_count"),
-        sum_where(value == "", "count").alias("empty_count"),
+        sum_where(F.length(value) == 0, "count").alias("empty_count"),
         F.count(value).alias("distinct_values"),
         F.count_if(value.isNotNull() & (F.col("count") > 1)).alias("repeated_values"),
     )
+    return figures.select(
+        F.lit([table for table, _ in columns])[column_no].alias("table_name"),
+        F.lit([name for _, name in columns])[column_no].alias("column_name"),
+        *FIGURES,
+        "repeated_values",
+    )
 
 
-def _comparable(field: StructField) -> Column:
-    """A text that is equal for equal values and empty for empty ones. A long value is stood in for by its SHA-256."""
+def _as_bytes(field: StructField) -> Column:
+    """Bytes that are equal for equal values and empty for empty ones."""
     value = F.col(field.name)
     if isinstance(field.dataType, ArrayType):
         value = F.when(F.array_size(value) == 0, "").otherwise(json_text(value))
     elif isinstance(field.dataType, TimestampType):
         value = F.unix_micros(value)
-    text = value.cast("string")
-    return F.when(F.octet_length(text) >= _DIGEST_LENGTH, F.sha2(text, 256)).otherwise(text).alias(field.name)
+    return value.cast("string").cast("binary").alias(field.name)
+
+
+def _comparable(name: str) -> Column:
+    """A value's SHA-256 stands in for it unless the value is shorter, so no kept value can equal a digest."""
+    value = F.col(name)
+    return F.when(F.length(value) >= _DIGEST_BYTES, F.unhex(F.sha2(value, 256))).otherwise(value)

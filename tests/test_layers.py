@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarspark.operators import gold, metrics, silver, topics
-from scholarspark.operators.profile import column_figures
+from scholarspark.operators.profile import FIGURES, column_figures
 from scholarspark.operators.quality import failures_shown_by
 from scholarspark.operators.tagging import Tagger
 from scholarspark.operators.validation import quarantine_works
@@ -144,3 +144,17 @@ def test_column_figures_give_the_verdict_that_scanning_gives(spark, broken_table
     scanned = quality_gate(tables, TODAY)
     from_figures = quality_gate(tables, TODAY, failures_shown_by(column_figures(tables).collect()))
     assert (from_figures.checks, from_figures.row_counts) == (scanned.checks, scanned.row_counts)
+
+
+def test_column_figures_tell_odd_and_long_values_apart(spark):
+    titles = [None, None, "", "", " ", "\u00e9", "e\u0301", *("t" * n for n in (31, 32, 32, 33, 64, 500, 500))]
+    subjects = [None, [], [], [None], [""], ["null"], ["a", "b"], ["b", "a"], ["a,b"], *[["s" * 40]] * 5]
+    rows = [work("a", title=title, subjects=listed) for title, listed in zip(titles, subjects, strict=True)]
+    works = frame(spark, "raw_works", rows).select("title", "subjects")
+    figures = column_figures({"all": works, "none": works.limit(0), "untitled": works.where("title IS NULL")})
+    assert values_of(figures, "table_name", "column_name", *FIGURES) == [
+        ("all", "subjects", 14, 1, 2, 8),
+        ("all", "title", 14, 2, 2, 9),
+        ("untitled", "subjects", 2, 1, 1, 1),
+        ("untitled", "title", 2, 2, 0, 0),
+    ]
