@@ -59,10 +59,11 @@ def replay_archive(warehouse: Warehouse) -> DataFrame:
     """Replace Bronze with what the archive alone yields, and return the ``delivery_tally``."""
     with Scratch(warehouse.spark, "replay") as scratch, warehouse.transaction() as transaction:
         works = scratch.store(flatten_lines(warehouse.archive.read()))
+        replayed = _replayed(works, warehouse.archive.has_portions())
         tally, _ = run_together(
             warehouse.spark,
             lambda: materialize(delivery_tally(works), "tally"),
-            lambda: transaction.replace(BRONZE, _replayed(works).withColumn("ingested_at", F.current_timestamp())),
+            lambda: transaction.replace(BRONZE, replayed.withColumn("ingested_at", F.current_timestamp())),
         )
     return tally
 
@@ -77,10 +78,10 @@ def _last_lines(works: DataFrame) -> DataFrame:
     return last_per_key(works, [KEY], ["batch_id", "line_order"])
 
 
-def _replayed(works: DataFrame) -> DataFrame:
+def _replayed(works: DataFrame, has_portions: bool) -> DataFrame:
     """A batch load replaces whatever is stored. Of the lines streamed in after it, the greatest id wins."""
     loaded, streamed = _last_lines(works.where(F.isnull(DELIVERY_ID))), works.where(F.isnotnull(DELIVERY_ID))
-    if streamed.isEmpty():
+    if not has_portions or streamed.isEmpty():
         return loaded
     streamed = join_summary(streamed, loaded.select(KEY, F.col("batch_id").alias("last_load")), [KEY], "left")
     since_load = streamed.where("last_load IS NULL OR batch_id > last_load").drop("last_load")

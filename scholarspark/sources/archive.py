@@ -96,6 +96,10 @@ class Archive:
             with self._published_as(self._portions, name) as draft:
                 lines.select("line_id", "payload").write.json(draft)
 
+    def has_portions(self) -> bool:
+        """Whether ``add_portion`` has archived anything. Only such lines have a ``delivery_id``."""
+        return self._files.first_match(self._portions, f"{_FOLDER_PREFIX}*") is not None
+
     def read(self) -> DataFrame:
         """All lines as ``batch_id``, ``line_order`` and ``payload``.
 
